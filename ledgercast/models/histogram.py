@@ -1,0 +1,81 @@
+"""Reducing any number of training rows to a bounded table that trees can be grown from.
+
+Under squared error a tree needs only the count and the mean target of the rows on each side of a
+split. So once the features are cut into quantile bins, rows that share all their bins can be
+replaced by a single weighted row. No row is sampled or dropped; the price is that splits fall
+between bins. It takes two passes over the rows, where growing every tree level by level on the
+cluster would take hundreds.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgercast.columns import FEATURES
+from ledgercast.functions.money import exact
+from ledgercast.operators.skew import GroupLookup
+from ledgercast.runtime import materialize
+
+# Quantile bins per feature. The others follow from the calendar month, so a group has at most
+# twelve times the product of these numbers as cells.
+BINS = {"period_index": 4, "rolling_3m_avg": 16, "rolling_12m_avg": 4, "lag_1m": 8, "lag_12m": 4}
+
+# Quantiles are counted on a signed logarithmic scale with this many steps per factor of e. That
+# bounds the distinct values, and unlike a sketch it does not depend on the order of the rows.
+_SCALE_STEPS = 4096
+
+
+def weighted_cells(
+    rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int] = BINS
+) -> DataFrame:
+    """Per group and combination of bins: the rows' count as ``weight``, and their means."""
+    rows = materialize(rows.select(*keys, *FEATURES, "actual_revenue"))
+    edges = GroupLookup(_bin_edges(rows, keys, bins), keys, "lines")
+    passed = {
+        name: " + ".join(f"int(_{name} >= edges_{name}[{edge}])" for edge in range(count - 1))
+        for name, count in bins.items()
+    }
+    binned = edges.join(rows.withColumns({f"_{name}": F.expr(_level(name)) for name in bins}))
+    cell = [F.expr(f"{passed.get(name, name) or 0} AS bin_{name}") for name in FEATURES]
+    return (
+        binned.groupBy(*keys, *cell)
+        .agg(
+            F.expr("count(*) AS weight"),
+            *[F.expr(f"float(avg({name})) AS {name}") for name in FEATURES],
+            F.avg(exact(rows, "actual_revenue")).cast("double").alias("actual_revenue"),
+        )
+        .select(*keys, F.lit(0).alias("series_row"), "weight", *FEATURES, "actual_revenue")
+    )
+
+
+def _level(name: str) -> str:
+    return f"bigint(rint(sign({name}) * ln(1 + abs({name})) * {_SCALE_STEPS}))"
+
+
+def _bin_edges(rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int]) -> DataFrame:
+    """Per group and binned feature, the levels at which its second and later bins begin."""
+    levels = ", ".join(f"'{name}', {_level(name)}" for name in bins)
+    counts = (
+        rows.select(*keys, F.expr(f"stack({len(bins)}, {levels}) AS (feature, level)"))
+        .groupBy(*keys, "feature", "level")
+        .count()
+    )
+    feature = Window.partitionBy(*keys, "feature")
+    ranked = counts.withColumns(
+        {
+            "lines": F.sum("count").over(feature),
+            "below": F.sum("count").over(feature.orderBy("level")) - F.col("count"),
+        }
+    )
+
+    def edges(name: str) -> str:
+        starts = (
+            f"""coalesce(min(level) FILTER (WHERE feature = '{name}'
+                AND below * {bins[name]} >= lines * {edge}), {2**62})"""
+            for edge in range(1, bins[name])
+        )
+        return f"array({', '.join(starts)}) AS edges_{name}"
+
+    wanted = [F.expr(edges(name)) for name in bins if bins[name] > 1]
+    return ranked.groupBy(*keys).agg(F.expr("max(lines) AS lines"), *wanted)
