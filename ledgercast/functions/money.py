@@ -73,6 +73,28 @@ def times(amount: str, count: str) -> Column:
     return F.expr(f"CAST(CAST({shifted} * ({count}) AS DECIMAL(30,6)) * 0.0001 AS {AMOUNT})")
 
 
+def cents_and_rest(value: str) -> tuple[Column, Column]:
+    """An amount as two whole-numbered doubles: its nearest cents, and the rest in 1e-8 cents.
+
+    Whole numbers add up without error, and a sliding window, which sums its frame afresh for
+    every row, adds doubles many times faster than decimals. See ``mean_of_cents``.
+    """
+    cents = f"rint(double({value}) * 100)"
+    rest = f"(CAST({value} AS {AMOUNT}) * 100 - CAST({cents} AS DECIMAL(22,0))) * 100000000"
+    return F.expr(cents), F.expr(f"IF({cents} / 100 = double({value}), 0, double({rest}))")
+
+
+def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Column:
+    """The mean of amounts from the sums of their ``cents_and_rest``; null for a count of 0.
+
+    It is rounded to cents unless ``ties`` is None. A half cent is a binary fraction, so a mean
+    that is on a tie is computed without error.
+    """
+    mean = f"try_divide({cents} + {rest} / 1e8, {count})"
+    to_cents = {Ties.EVEN: "rint", Ties.AWAY: "round", None: ""}[ties]
+    return F.expr(f"{to_cents}({mean}) / 100 + 0")
+
+
 def rounded(value: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
     """An exact amount, or the decimal that a double prints as, rounded."""
     return F.expr(f"{ties.value}({value}, {places})")

@@ -18,7 +18,7 @@ from ledgercast.columns import FEATURES, quoted
 from ledgercast.models.fitted import FittedModels
 from ledgercast.models.histogram import weighted_cells
 from ledgercast.models.training import join_series
-from ledgercast.models.trees import NO_SPLIT, Boosting, boost, tree_outputs
+from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees, tree_outputs
 from ledgercast.operators.history import BLOCK, BLOCK_ROWS, History
 
 TREE_COLUMNS = ("split_features", "thresholds", "leaf_values")
@@ -69,7 +69,7 @@ class BoostedTrees:
     def predict(self, rows: DataFrame, table: DataFrame, history: History) -> DataFrame:
         keys = history.keys
         kept = [name for name in rows.columns if name not in (*keys, *FEATURES)]
-        added = F.arrow_udf(_sum_of_trees, "array<double>")
+        added = F.arrow_udf(_score_blocks, "array<double>")
         return (
             _blocks_with_models(rows, table, history)
             .withColumn("added", added(*TREE_COLUMNS, _flattened(FEATURES)))
@@ -172,12 +172,11 @@ def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructAr
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def _sum_of_trees(
+def _score_blocks(
     features: pa.Array, thresholds: pa.Array, leaves: pa.Array, packs: pa.Array
 ) -> pa.Array:
     models = zip(unpack(features, 1), unpack(thresholds, 1), unpack(leaves, 1))
-    blocks = unpack(packs, len(FEATURES))
-    return to_lists([tree_outputs(*model, rows).sum(axis=0) for model, rows in zip(models, blocks)])
+    return to_lists(list(map(sum_of_trees, models, unpack(packs, len(FEATURES)))))
 
 
 def _staged_squared_errors(
@@ -186,7 +185,7 @@ def _staged_squared_errors(
     """Per block, the summed squared error after each tree; rows end in what is left to explain."""
     models = zip(unpack(features, 1), unpack(thresholds, 1), unpack(leaves, 1))
     errors = (
-        rows[:, -1] - tree_outputs(*model, rows[:, :-1]).cumsum(axis=0)
-        for model, rows in zip(models, unpack(packs, len(FEATURES) + 1))
+        rows[:, -1:] - np.vstack(list(tree_outputs(trees, rows[:, :-1]))).cumsum(axis=1)
+        for trees, rows in zip(models, unpack(packs, len(FEATURES) + 1))
     )
-    return to_lists([(error**2).sum(axis=1) for error in errors])
+    return to_lists([(error**2).sum(axis=0) for error in errors])

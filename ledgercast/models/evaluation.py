@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.columns import FORECAST_AMOUNTS, SERIES_KEYS
-from ledgercast.functions.money import as_exact
+from ledgercast.columns import FORECAST_AMOUNTS, SERIES_KEYS, quoted
+from ledgercast.functions.money import as_doubles, as_exact
 from ledgercast.functions.periods import first_day, month_label
+from ledgercast.functions.sketches import quantiles
+from ledgercast.models.arima import arima_forecast
 from ledgercast.models.boosted import BoostedTrees
 from ledgercast.models.fitted import Method, train
 from ledgercast.models.linear import LinearRegression
@@ -23,6 +25,8 @@ from ledgercast.operators.skew import first_rows
 # The prefix that each model's metrics get in a comparison.
 COMPARED = {"linear": LinearRegression.name, "boosted": BoostedTrees.name}
 
+_COVERED = "actual_revenue BETWEEN lower_bound AND upper_bound"
+
 
 def best_explained(metrics: DataFrame, keys: Sequence[str] = SERIES_KEYS, count: int = 10) -> DataFrame:
     """The ``count`` rows of holdout metrics with the highest ``r2``, numbered by ``r2_rank``."""
@@ -95,7 +99,6 @@ def rolling_backtest(
     models = train(line_history(known, [*keys, "cutoff"]), method)
     forecasts = models.forecast(horizon, with_step=True)
     pairs = as_exact(with_outcomes(forecasts, lines, keys), *FORECAST_AMOUNTS)
-    covered = "actual_revenue BETWEEN lower_bound AND upper_bound"
     return (
         pairs.withColumn("error", F.expr("double(actual_revenue - forecast)"))
         .groupBy(month_label("cutoff").alias("cutoff"), "step")
@@ -104,7 +107,71 @@ def rolling_backtest(
             F.expr("avg(abs(error)) AS mae"),
             F.expr("sqrt(avg(error * error)) AS rmse"),
             F.expr("avg(error) AS bias"),
-            F.expr(f"100 * count_if({covered}) / count(*) AS coverage_pct"),
+            F.expr(f"100 * count_if({_COVERED}) / count(*) AS coverage_pct"),
+        )
+    )
+
+
+def leaderboard(
+    lines: DataFrame, cutoff: str, keys: Sequence[str] = SERIES_KEYS, horizon: int = HORIZON
+) -> DataFrame:
+    """One row per model, ARIMA included: its error from ``cutoff`` on, over the same months.
+
+    ``wape_pct`` is the total absolute error as a percentage of the total absolute revenue, so
+    large series weigh more; ``median_error_pct`` is that of the typical month.
+    """
+    known = up_to(lines, cutoff)
+    history = line_history(known, keys)
+    forecasts = stack(
+        train(history, LinearRegression()).forecast(horizon),
+        train(history, BoostedTrees()).forecast(horizon),
+        arima_forecast(known, keys, horizon).drop("arima_order"),
+    )
+    pairs = as_doubles(with_outcomes(forecasts, lines, keys))
+    miss = "abs(actual_revenue - forecast)"
+    return pairs.groupBy("model").agg(
+        F.expr("count(*) AS pairs"),
+        F.expr(f"avg({miss}) AS mae"),
+        F.expr("avg(actual_revenue - forecast) AS bias"),
+        F.expr(f"try_divide(100 * sum({miss}), sum(abs(actual_revenue))) AS wape_pct"),
+        *quantiles(f"try_divide(100 * {miss}, abs(actual_revenue))", {"median_error_pct": 0.5}),
+        F.expr(f"100 * count_if({_COVERED}) / count(*) AS coverage_pct"),
+    )
+
+
+def calibrated_forecasts(
+    lines: DataFrame,
+    method: Method,
+    cutoff: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    horizon: int = HORIZON,
+    coverage: float = 0.95,
+) -> DataFrame:
+    """Forecasts from all lines, with bounds as wide as a backtest from ``cutoff`` shows they must be.
+
+    The standard bounds are stretched by ``width_factor``: for each step ahead, the factor that
+    would have made them hold the share ``coverage`` of the backtest's outcomes (split conformal
+    prediction). A step without outcomes keeps the factor 1. Only those factors, one per step, are
+    broadcast.
+    """
+    half_width = "(upper_bound - lower_bound) / 2"
+    past = train(line_history(up_to(lines, cutoff), keys), method).forecast(horizon, with_step=True)
+    needed = f"try_divide(abs(double(actual_revenue) - forecast), {half_width})"
+    per_step = with_outcomes(past, lines, keys).groupBy("step")
+    factors = per_step.agg(*quantiles(needed, {"factor": coverage}))
+    margin = f"coalesce(factor, 1) * {half_width}"
+    return (
+        train(line_history(lines, keys), method)
+        .forecast(horizon, with_step=True)
+        .join(F.broadcast(factors), "step", "left")
+        .selectExpr(
+            *map(quoted, keys),
+            "forecast_period",
+            "model",
+            "forecast",
+            f"bround(forecast - {margin}, 2) AS lower_bound",
+            f"bround(forecast + {margin}, 2) AS upper_bound",
+            "coalesce(factor, 1) AS width_factor",
         )
     )
 

@@ -9,7 +9,7 @@ from ledgercast.columns import FEATURES, TRAILING_FEATURES
 from ledgercast.functions.periods import first_day
 from ledgercast.models.boosted import TREE_COLUMNS, BoostedTrees
 from ledgercast.models.histogram import weighted_cells
-from ledgercast.models.trees import Boosting, tree_outputs
+from ledgercast.models.trees import Boosting, sum_of_trees
 from ledgercast.operators.history import History
 from ledgercast.runtime import materialize
 
@@ -46,7 +46,7 @@ def pooled_predictions(history: History, cutoff: str, params: Boosting = Boostin
 
     @F.arrow_udf("double")
     def added(*features: pa.Array) -> pa.Array:
-        return pa.array(tree_outputs(*trees, np.column_stack(features)).sum(axis=0))
+        return pa.array(sum_of_trees(trees, np.column_stack(features)))
 
     prediction = (added(*FEATURES) + models[0]["base_score"]) * F.col("unit")
     return rows.where(f"NOT {known}").select(*names, "actual_revenue", prediction.alias("prediction"))

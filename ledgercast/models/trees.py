@@ -1,12 +1,12 @@
 """The arithmetic of gradient-boosted regression trees, for a batch of series inside one task.
 
-Squared-error boosting (Friedman, 2001) with the regularized split gain of Chen and Guestrin
-(2016). A series has only a few dozen rows, so the series of a batch grow their trees in lockstep
-and every NumPy call serves all of them. A tree is stored level by level: node ``i`` has the
-children ``2i + 1`` and ``2i + 2``, and a node that does not split sends all its rows left.
+Squared-error boosting (Friedman, 2001) with the exact greedy splits and regularized gain of Chen
+and Guestrin (2016). A series has only a few dozen rows, so the series of a batch grow their trees
+in lockstep and every NumPy call serves all of them. A tree is stored level by level: node ``i``
+has the children ``2i + 1`` and ``2i + 2``, and one that does not split sends all its rows left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +14,9 @@ import numpy as np
 
 NO_SPLIT = -1
 
+# Rows scored at a time, few enough for the arrays of rows by trees to stay in cache.
+_SCORING_ROWS = 64
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -26,7 +29,11 @@ class Boosting:
     feature_share: float = 0.8
     seed: int = 42
     l2_penalty: float = 1.0
-    max_bins: int = 256
+
+    def __post_init__(self):
+        shares = (self.learning_rate, self.row_share, self.feature_share)
+        if min(self.trees, self.depth, self.l2_penalty, *shares) <= 0 or max(shares) > 1:
+            raise ValueError(f"Sizes must be positive, and rate and shares at most 1: {self}")
 
 
 class Ensemble(NamedTuple):
@@ -45,100 +52,140 @@ def boost(tables: Sequence[np.ndarray], params: Boosting) -> list[Ensemble]:
     Shorter tables are padded with weightless rows, and the random draws depend on a row's place
     alone, so no series' model depends on the others in its batch.
     """
-    count, length, width = len(tables), max(map(len, tables)), tables[0].shape[1] - 2
-    weight, residual = np.zeros((2, count, length))
-    base, unit = np.zeros((2, count))
-    bins = np.zeros((width, count, length), np.intp)
-    cuts = np.full((width, count, min(length, params.max_bins)), np.inf, np.float32)
-    for place, table in enumerate(tables):
-        rows, target = slice(len(table)), table[:, -1]
-        base[place] = target[0] + np.average(target - target[0], weights=table[:, 0])
-        unit[place] = np.abs(target - base[place]).max() or 1
-        weight[place, rows] = table[:, 0]
-        residual[place, rows] = (target - base[place]) / unit[place]
-        for feature, values in enumerate(table[:, 1:-1].T.astype(np.float32)):
-            points = _cut_points(values, params.max_bins)
-            cuts[feature, place, : len(points)] = points
-            bins[feature, place, rows] = np.searchsorted(points, values, side="right")
-
+    _keep_heap()
+    batch = _Batch(tables, params)
+    width, count, length = batch.values.shape
     random = np.random.default_rng(params.seed)
     offered = max(1, int(width * params.feature_share))
     offers = random.random((params.trees, width)).argsort()[:, :offered]
-    drawn = random.random((length, params.trees), np.float32) < params.row_share
-
-    leaves = 2**params.depth
-    split_features = np.full((count, params.trees, leaves - 1), NO_SPLIT, np.int8)
-    thresholds = np.full(split_features.shape, np.inf, np.float32)
-    gains = np.zeros(split_features.shape)
-    leaf_values = np.zeros((count, params.trees, leaves))
-    series, cell = np.arange(count)[:, None], np.arange(count * length).reshape(count, length)
-    for tree, offer in enumerate(offers):
-        sample = weight * drawn[:, tree]
-        pull = sample * residual
-        node = np.broadcast_to(series, sample.shape)
-        for level in range(params.depth):
-            choice, cut, gain = _best_splits(
-                bins[offer], node, pull, sample, (cuts.shape[2], count << level), params.l2_penalty
-            )
-            feature, splits = offer[choice], gain > 0
-            nodes = np.s_[:, tree, 2**level - 1 : 2 ** (level + 1) - 1]
-            threshold = cuts[feature, np.arange(len(cut)) >> level, cut]
-            split_features[nodes] = np.where(splits, feature, NO_SPLIT).reshape(count, -1)
-            thresholds[nodes] = np.where(splits, threshold, np.inf).reshape(count, -1)
-            gains[nodes] = gain.reshape(count, -1)
-            last_left = np.where(splits, cut, length)
-            node = 2 * node + (bins.take((feature * cell.size)[node] + cell) > last_left[node])
-        leaf_pull = np.bincount(node.ravel(), pull.ravel(), count * leaves)
-        leaf_weight = np.bincount(node.ravel(), sample.ravel(), count * leaves)
-        step = params.learning_rate * leaf_pull / (leaf_weight + params.l2_penalty)
-        residual -= step[node]
-        leaf_values[:, tree] = step.reshape(count, -1) * unit[:, None]
-
-    importances = [_importances(*splits, width) for splits in zip(split_features, gains)]
-    return list(map(Ensemble, base, split_features, thresholds, leaf_values, importances))
-
-
-def tree_outputs(
-    split_features: np.ndarray, thresholds: np.ndarray, leaf_values: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
-    """What each tree of one flattened ensemble adds for each feature row, as (trees, rows)."""
-    trees = leaf_values.size - thresholds.size
-    inner = thresholds.size // trees
-    values, row = rows.astype(np.float32), np.arange(len(rows))
-    first = np.arange(trees)[:, None]
-    node = np.zeros((trees, len(rows)), np.intp)
-    for _ in range(inner.bit_length()):
-        at = first * inner + node
-        node = 2 * node + 1 + (values[row, split_features.take(at)] >= thresholds.take(at))
-    return leaf_values.take(first * (inner + 1) + node - inner).astype(np.float64)
-
-
-def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
-    """The points between neighbouring distinct values, evenly thinned if there are too many."""
-    distinct = np.unique(values)
-    lower, upper = distinct[:-1], distinct[1:]
-    middle = lower / 2 + upper / 2
-    return np.where(middle > lower, middle, upper)[:: len(lower) // (max_bins - 1) + 1]
-
-
-def _best_splits(bins, node, pull, weight, shape, penalty):
-    """For every node: which offered feature to split, the last bin to go left, and the gain."""
-    bin_count, node_count = shape
-    slot = ((bins * len(bins) + np.arange(len(bins))[:, None, None]) * node_count + node).ravel()
-    size = bin_count * len(bins) * node_count
-    left_pull, left_weight = (
-        np.bincount(slot, np.tile(values.ravel(), len(bins)), size).reshape(bin_count, -1)
-        for values in (pull, weight)
-    )
-    for last in range(1, bin_count):
-        left_pull[last] += left_pull[last - 1]
-        left_weight[last] += left_weight[last - 1]
-    right_pull, right_weight = left_pull[-1] - left_pull, left_weight[-1] - left_weight
-    score = left_pull**2 / (left_weight + penalty) + right_pull**2 / (right_weight + penalty)
-    score = score.reshape(-1, node_count)
-    best = score.argmax(axis=0)
-    cut, choice = np.divmod(best, len(bins))
-    return choice, cut, score[best, np.arange(node_count)] - score[-1]
+    draws = random.random((length, params.trees), np.float32).T < params.row_share
+    grown = [batch.add_tree(offer, np.flatnonzero(drawn)) for offer, drawn in zip(offers, draws)]
+    features, thresholds, gains, leaves = (np.stack(part, axis=1) for part in zip(*grown))
+    importances = [_importances(*splits, width) for splits in zip(features, gains)]
+    return list(map(Ensemble, batch.base, features, thresholds, leaves, importances))
+
+
+def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> Iterator[np.ndarray]:
+    """What each tree adds for each feature row, as arrays of a few rows by all trees.
+
+    ``trees`` is an ensemble's split features, thresholds and leaf values, in any shape.
+    """
+    features, thresholds, leaves = trees
+    count = leaves.size - thresholds.size
+    inner = thresholds.size // count
+    roots = np.arange(count) * inner
+    for start in range(0, len(rows), _SCORING_ROWS):
+        values = rows[start : start + _SCORING_ROWS].astype(np.float32)
+        first_value = np.arange(0, values.size, values.shape[1])[:, None]
+        node = 0
+        for _ in range(inner.bit_length()):
+            at = roots + node
+            value = values.take(first_value + features.take(at))
+            node = 2 * node + 1 + (value >= thresholds.take(at))
+        yield leaves.take(node + (roots + np.arange(count) - inner)).astype(np.float64)
+
+
+def sum_of_trees(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """What the whole ensemble adds to its base score for each feature row."""
+    return np.concatenate([[], *(outputs.sum(axis=1) for outputs in tree_outputs(trees, rows))])
+
+
+class _Batch:
+    """The padded rows of several series, and what their trees have left to explain.
+
+    A row's sort key for a feature holds, from the high bits down, its node, the rank of its value
+    and its place. One integer sort per level thus lines up every node's rows by every feature.
+    Padding has the lowest value and rank, so it stays ahead of the first node's rows.
+    """
+
+    def __init__(self, tables: Sequence[np.ndarray], params: Boosting):
+        count, length, width = len(tables), max(map(len, tables)), tables[0].shape[1] - 2
+        self.params = params
+        self.bits = length.bit_length()
+        self.series = np.arange(count)[:, None]
+        self.base = np.zeros(count)
+        self.weight, self.residual = np.zeros((2, count, length))
+        self.values = np.full((width, count, length), -np.inf, np.float32)
+        key_type = np.int32 if 2 * self.bits + params.depth < 31 else np.int64
+        ranks = np.full(self.values.shape, np.iinfo(key_type).min >> self.bits, key_type)
+        for place, table in enumerate(tables):
+            rows, target = slice(len(table)), table[:, -1]
+            self.base[place] = target[0] + np.average(target - target[0], weights=table[:, 0])
+            self.weight[place, rows] = table[:, 0]
+            self.residual[place, rows] = target - self.base[place]
+            self.values[:, place, rows] = table[:, 1:-1].T
+            for feature, values in enumerate(self.values[:, place, rows]):
+                ranks[feature, place, rows] = np.sort(values).searchsorted(values)
+        self.keys = ranks << self.bits | np.arange(length, dtype=key_type)
+
+    def add_tree(self, offer: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Grow one tree per series from the offered features and the drawn rows."""
+        count = len(self.series)
+        keys = self.keys[offer].take(drawn, axis=2)
+        pull = self.weight * self.residual
+        sample = [amounts.take(drawn, axis=1).ravel() for amounts in (pull, self.weight)]
+        cells = np.arange(pull.size).reshape(pull.shape)
+        node = np.broadcast_to(self.series, pull.shape)
+        levels = []
+        for level in range(self.params.depth + 1):
+            drawn_node = node.take(drawn, axis=1)
+            totals = [np.bincount(drawn_node.ravel(), part, count << level) for part in sample]
+            if level == self.params.depth:
+                break
+            own_node = (drawn_node - (self.series << level)).astype(keys.dtype)
+            splits = self._best_splits(keys | own_node << 2 * self.bits, offer, node, pull, totals)
+            levels.append([part.reshape(count, -1) for part in splits])
+            feature, threshold, _ = splits
+            value = self.values.take((feature * np.intp(cells.size)).take(node) + cells)
+            node = 2 * node + (value >= threshold.take(node))
+        step = self.params.learning_rate * totals[0] / (totals[1] + self.params.l2_penalty)
+        self.residual -= step.take(node)
+        return *map(np.hstack, zip(*levels)), step.reshape(count, -1).astype(np.float32)
+
+    def _best_splits(self, keys, offer, node, pull, totals) -> tuple[np.ndarray, ...]:
+        """The feature, threshold and gain of every node of one level, given the nodes' totals."""
+        penalty = self.params.l2_penalty
+        keys.sort()
+        cell = (keys & (1 << self.bits) - 1) + self.series * pull.shape[1]
+        owner = node.take(cell[0])
+        sides = []
+        for amounts, total in zip((pull, self.weight), totals):
+            per_series = total.reshape(len(pull), -1)
+            left = amounts.take(cell).cumsum(axis=2)
+            left -= (per_series.cumsum(axis=1) - per_series).take(owner)
+            sides.append((left, total.take(owner) - left))
+        for side_pull, side_weight in zip(*sides):
+            side_pull *= side_pull
+            side_weight += penalty
+            side_pull /= side_weight
+        score = np.add(*sides[0]).reshape(len(offer), -1)
+
+        # A cut lies between two rows of one node that differ in rank. The first best one wins.
+        change = np.zeros(keys.shape, keys.dtype)
+        np.bitwise_xor(keys[..., :-1], keys[..., 1:], out=change[..., :-1])
+        score *= ((change >= 1 << self.bits) & (change < 1 << 2 * self.bits)).reshape(score.shape)
+        candidate, owner = score.max(axis=0), owner.ravel()
+        best = np.zeros(len(totals[0]))
+        np.maximum.at(best, owner, candidate)
+        gain = np.maximum(best - totals[0] ** 2 / (totals[1] + penalty), 0)
+        winners = np.flatnonzero(candidate == np.where(gain > 0, best, -1).take(owner))
+        cut = winners[np.diff(owner.take(winners), prepend=-1) > 0]
+
+        choice = score[:, cut].argmax(axis=0)
+        values, cell = self.values.reshape(len(self.values), -1), cell.reshape(score.shape)
+        lower, upper = (values[offer[choice], cell[choice, at]] for at in (cut, cut + 1))
+        middle = lower / 2 + upper / 2
+        feature = np.full(len(gain), NO_SPLIT, np.int8)
+        threshold = np.full(len(gain), np.inf, np.float32)
+        feature[owner[cut]] = offer[choice]
+        threshold[owner[cut]] = np.where(middle > lower, middle, upper)
+        return feature, threshold, gain
+
+
+def _keep_heap() -> None:
+    """Allocate and free one large block. After that glibc keeps freed memory for reuse instead of
+    returning it to the system at every step, which takes about as long as the arithmetic."""
+    np.empty(16 << 20, np.uint8)
 
 
 def _importances(split_features: np.ndarray, gains: np.ndarray, width: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """The warehouse ledger: actuals, budget and prior year side by side, one row per cell.
 
 A cell is one month, department, region and product line. Null names form cells too, but match
-nothing in another table or year. Both sides of every join are summed to one row per key first,
-so repeated postings neither multiply nor crowd one task.
+nothing in another table or year. Instead of being joined, the postings of all sides are stacked
+and summed together: that takes one shuffle and no sort, and repeated postings neither multiply
+nor crowd one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import CELL, DEPARTMENT_MONTH, LEDGER_AMOUNTS, PRODUCT_KEYS
@@ -19,6 +20,7 @@ from ledgercast.operators.cleaning import (
     dated,
     has_names,
     require_columns,
+    stack,
     with_filled_amounts,
     with_typed_amounts,
 )
@@ -29,52 +31,40 @@ BOOKED_VALUES = ("actual_revenue", "cost", "transactions")
 
 def booked_cells(actuals: DataFrame) -> DataFrame:
     """The exact sums of raw actuals per cell; a measure without any value stays null."""
-    return sum_amounts(
-        with_typed_amounts(dated(require_columns(actuals, (*CELL, *BOOKED_VALUES)))),
-        CELL,
-        F.expr("sum(transactions) AS transactions"),
-        actual_revenue="actual_revenue",
-        cost="cost",
-    )
-
-
-def budget_totals(budget: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
-    """The exact sum of a raw budget per key, top-ups and cuts included; null without a value."""
-    rows = clean_budget(require_columns(budget, (*keys, "budget_revenue")))
-    return sum_amounts(rows, keys, budget_revenue="budget_revenue")
-
-
-def attach_budget(totals: DataFrame, budget: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
-    """Add ``budget_revenue`` from a raw budget to a table of one row per key; null if it has none.
-
-    The two sides are of similar size and already partitioned alike by their sums, so a merge
-    join needs no further shuffle.
-    """
-    return totals.join(budget_totals(budget, keys).hint("merge"), list(keys), "left")
-
-
-def attach_prior_year(totals: DataFrame, keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
-    """Add ``prior_year_revenue``: the actual of the same names twelve calendar months earlier.
-
-    ``totals`` has one row per month and ``keys``, which bounds the window.
-    """
-    year_ago = Window.partitionBy(*keys).orderBy(month_number("period")).rangeBetween(-12, -12)
-    prior = F.when(has_names(keys), F.first("actual_revenue").over(year_ago))
-    return totals.withColumn("prior_year_revenue", prior)
+    return _sum_cells(_postings(actuals))
 
 
 def budgeted_cells(
-    actuals: DataFrame, budget: DataFrame, cost_ratio: float = COST_RATIO
+    actuals: DataFrame,
+    budget: DataFrame,
+    with_prior_year: bool = False,
+    cost_ratio: float = COST_RATIO,
 ) -> DataFrame:
-    """The cells of raw actuals with their budget, gaps filled, as exact amounts."""
-    return with_filled_amounts(attach_budget(booked_cells(actuals), budget), cost_ratio)
+    """The cells of raw actuals with their budget, gaps filled, as exact amounts.
+
+    ``prior_year_revenue`` is the actual of the same names twelve calendar months earlier, and
+    null if that cell does not exist.
+    """
+    postings = _postings(actuals)
+    named = has_names(PRODUCT_KEYS)
+    sides = [postings.withColumn("booked", F.lit(True)), _plans(budget).where(named)]
+    if with_prior_year:
+        sides.append(
+            postings.where(named).selectExpr(
+                "add_months(period, 12) AS period",
+                *PRODUCT_KEYS,
+                "coalesce(actual_revenue, 0) AS prior_year_revenue",
+            )
+        )
+    cells = _sum_cells(stack(*sides), F.expr("any(booked) AS booked"))
+    return with_filled_amounts(cells.where("booked").drop("booked"), cost_ratio)
 
 
 def warehouse_ledger(
     actuals: DataFrame, budget: DataFrame, cost_ratio: float = COST_RATIO
 ) -> DataFrame:
     """The table that the KPI reports read: ``budgeted_cells`` with prior year, margin and flag."""
-    cells = attach_prior_year(budgeted_cells(actuals, budget, cost_ratio))
+    cells = budgeted_cells(actuals, budget, with_prior_year=True, cost_ratio=cost_ratio)
     return with_line_metrics(cells).selectExpr(
         "period",
         "year(period) AS year",
@@ -89,26 +79,58 @@ def warehouse_ledger(
 
 def reconcile_budget(actuals: DataFrame, budget: DataFrame) -> DataFrame:
     """Per month and department: the cells in both tables, those only booked, those only planned."""
-    booked = booked_cells(actuals).selectExpr(*CELL, "coalesce(actual_revenue, 0) AS actual")
-    planned = budget_totals(budget).selectExpr(*CELL, "coalesce(budget_revenue, 0) AS budget")
+    sides = stack(
+        _postings(actuals).selectExpr(*CELL, "coalesce(actual_revenue, 0) AS actual"),
+        _plans(budget).selectExpr(*CELL, "coalesce(budget_revenue, 0) AS budget"),
+    )
+    kept_apart = sides.withColumn("unmatched", ~has_names(PRODUCT_KEYS) & F.isnull("actual"))
+    cells = sum_amounts(kept_apart, [*CELL, "unmatched"], actual="actual", budget="budget")
     kinds = {
         "matched": "actual IS NOT NULL AND budget IS NOT NULL",
         "unbudgeted": "budget IS NULL",
         "unbooked": "actual IS NULL",
     }
 
-    def amount(kind: str, side: str):
+    def amount(kind: str, side: str) -> Column:
         added = f"sum({side}) FILTER (WHERE {kinds[kind]})"
         return F.expr(f"double(coalesce({added}, 0)) AS {kind}_{side}")
 
-    return (
-        booked.join(planned, list(CELL), "full")
-        .groupBy(*DEPARTMENT_MONTH)
-        .agg(
-            *[F.expr(f"count_if({test}) AS {kind}_keys") for kind, test in kinds.items()],
-            amount("matched", "actual"),
-            amount("matched", "budget"),
-            amount("unbudgeted", "actual"),
-            amount("unbooked", "budget"),
-        )
+    return cells.groupBy(*DEPARTMENT_MONTH).agg(
+        *[F.expr(f"count_if({test}) AS {kind}_keys") for kind, test in kinds.items()],
+        amount("matched", "actual"),
+        amount("matched", "budget"),
+        amount("unbudgeted", "actual"),
+        amount("unbooked", "budget"),
     )
+
+
+def department_budgets(budget: DataFrame) -> DataFrame:
+    """The exact sum of a raw budget per month and department; null without any value."""
+    rows = clean_budget(require_columns(budget, DEPARTMENT_MONTH))
+    return sum_amounts(rows, DEPARTMENT_MONTH, budget_revenue="budget_revenue")
+
+
+def attach_budget(totals: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add ``department_budgets`` to department months; where there is none, the actual stands in."""
+    return with_filled_amounts(totals.join(budgets, list(DEPARTMENT_MONTH), "left"))
+
+
+def attach_prior_year(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``prior_year_revenue`` to totals of one row per month and ``keys``."""
+    year_ago = Window.partitionBy(*keys).orderBy(month_number("period")).rangeBetween(-12, -12)
+    return totals.withColumn("prior_year_revenue", F.first("actual_revenue").over(year_ago))
+
+
+def _postings(actuals: DataFrame) -> DataFrame:
+    names = (*CELL, *BOOKED_VALUES)
+    return with_typed_amounts(dated(require_columns(actuals, names).selectExpr(*names)))
+
+
+def _plans(budget: DataFrame) -> DataFrame:
+    names = (*CELL, "budget_revenue")
+    return clean_budget(require_columns(budget, names).selectExpr(*names))
+
+
+def _sum_cells(postings: DataFrame, *others: Column) -> DataFrame:
+    amounts = {name: name for name in LEDGER_AMOUNTS if name in postings.columns}
+    return sum_amounts(postings, CELL, F.expr("sum(transactions) AS transactions"), *others, **amounts)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from ledgercast.columns import FEATURES, LEDGER_AMOUNTS, SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.labels import LINE_THRESHOLD_PCT, line_flag
 from ledgercast.functions.money import as_doubles, exact, percent_or_zero, sum_amounts
-from ledgercast.functions.periods import calendar_features, month_number
+from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import has_names
 from ledgercast.operators.history import (
-    History,
-    line_history,
     monthly_actuals,
     monthly_history,
+    with_time_features,
     with_trailing_features,
 )
 
@@ -52,26 +51,12 @@ def with_line_metrics(lines: DataFrame, threshold_pct: float = LINE_THRESHOLD_PC
     return lines.drop(*amounts)
 
 
-def with_time_features(lines: DataFrame, history: History) -> DataFrame:
-    """All of ``lines`` with the features from their ``history``.
-
-    A line with a null name belongs to no series: it gets the calendar features only, and skips
-    the shuffle that would put all such lines in one task.
-    """
-    unnamed = lines.where(~has_names(history.keys))
-    return history.rows.drop("series_row", "series_length").unionByName(
-        unnamed.withColumns(calendar_features("period", history.base_year)),
-        allowMissingColumns=True,
-    )
-
-
-def prepared_ledger(lines: DataFrame, history: History | None = None) -> DataFrame:
+def prepared_ledger(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Clean lines with every derived column: line metrics first, then ``TIME_COLUMNS``.
 
-    Pass the lines' ``history`` to use other series keys or to share it with the models. The
-    metrics are derived after the series shuffle, so they are never sent over the network.
+    The metrics are derived after the series shuffle, so they are never sent over the network.
     """
-    featured = with_time_features(lines, history or line_history(lines))
+    featured = with_time_features(lines, keys)
     prepared = with_line_metrics(featured).withColumn("quarter", F.quarter("period"))
     names = dict.fromkeys([*lines.columns, *prepared.columns])
     leading = [quoted(name) for name in names if name not in TIME_COLUMNS]

@@ -9,11 +9,11 @@ block before it, so the features come out the same either way.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgercast.columns import SERIES_KEYS
-from ledgercast.functions.money import Ties, as_doubles, exact, quotient, sum_amounts
+from ledgercast.columns import SERIES_KEYS, TRAILING_FEATURES, quoted
+from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of_cents, sum_amounts
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
 from ledgercast.operators.skew import GroupLookup, number_rows
@@ -60,32 +60,24 @@ def line_history(
     ``base_year`` defaults to the earliest year of all lines, named or not. See
     ``with_trailing_features`` for ``leak_free``. Counting the series takes one narrow pass.
     """
-    require_columns(lines, keys)
-    series_id = F.when(has_names(keys), F.xxhash64(*keys)).alias("_series")
-    sizes = lines.groupBy(series_id).agg(
-        F.expr("count(*) AS _lines"), F.expr("min(period) AS _start")
-    )
-    count, longest, first_year = sizes.selectExpr(
-        "coalesce(sum(_lines), 0)",
-        "coalesce(max(_lines) FILTER (WHERE _series IS NOT NULL), 0)",
-        "coalesce(year(min(_start)), 0)",
-    ).first()
+    needed = dict.fromkeys([*keys, *_line_order(lines), "actual_revenue"])
+    narrow = require_columns(lines, keys).selectExpr(*map(quoted, needed))
+    return _arranged(narrow, keys, has_names(keys), base_year, leak_free)
 
-    order = ["period", "line_id" if "line_id" in lines.columns else "actual_revenue"]
-    tasks = _task_count(lines.sparkSession, count)
-    named = lines.where(has_names(keys))
-    if longest <= BLOCK_ROWS:
-        rows = _whole_series(named, keys, order, tasks, leak_free)
-    else:
-        long_sizes = sizes.where(f"_series IS NOT NULL AND _lines > {BLOCK_ROWS}").drop("_start")
-        lookup = GroupLookup(long_sizes, ["_series"], "_lines")
-        marked = lookup.join(named.select("*", series_id), "left")
-        short = marked.where("_lines IS NULL").drop("_series", "_lines")
-        long = marked.where("_lines IS NOT NULL").drop("_series", "_lines")
-        rows = _whole_series(short, keys, order, tasks, leak_free).unionByName(
-            _series_in_blocks(long, keys, order, tasks, leak_free)
-        )
-    return _history(rows, keys, first_year if base_year is None else base_year, longest)
+
+def with_time_features(
+    lines: DataFrame, keys: Sequence[str] = SERIES_KEYS, base_year: int | None = None
+) -> DataFrame:
+    """All clean lines, with all their columns, and the features that ``line_history`` gives them.
+
+    A line with a null name belongs to no series and gets the calendar features only. It passes
+    through the window as a series of its own, so that such lines do not gather in one task.
+    """
+    alone = F.when(~has_names(keys), F.xxhash64(*_line_order(lines)))
+    spread = require_columns(lines, keys).withColumn("_alone", alone)
+    featured = _arranged(spread, [*keys, "_alone"], F.lit(True), base_year, leak_free=False).rows
+    trailing = {name: F.expr(f"IF(_alone IS NULL, {name}, NULL)") for name in TRAILING_FEATURES}
+    return featured.withColumns(trailing).drop("_alone", "series_row", "series_length")
 
 
 def monthly_history(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> History:
@@ -113,21 +105,54 @@ def with_trailing_features(
     the value a model is to predict, and are not rounded.
     """
     last = -1 if leak_free else 0
-    rows = rows.withColumn("_amount", exact(rows, "actual_revenue"))
-    amount_type = rows.schema["_amount"].dataType
-    parts, features = {}, {}
+    parts = dict(zip(("_cents", "_rest"), cents_and_rest("actual_revenue")))
+    sums, means = {}, {}
     for span in (3, LOOKBACK):
         frame = window.rowsBetween(last - span + 1, last)
-        added, count = f"_sum_{span}", f"_count_{span}"
-        parts[added] = F.sum("_amount").over(frame).cast(amount_type)
-        parts[count] = F.count("actual_revenue").over(frame)
-        features[f"rolling_{span}m_avg"] = (
-            F.expr(f"try_divide(double({added}), {count})")
-            if leak_free
-            else quotient(added, count, ties=ties)
-        )
+        of_span = {
+            f"_cents_{span}": F.expr("sum(_cents)").over(frame),
+            f"_rest_{span}": F.expr("sum(_rest)").over(frame),
+            f"_count_{span}": F.expr("count(_cents)").over(frame),
+        }
+        sums.update(of_span)
+        means[f"rolling_{span}m_avg"] = mean_of_cents(*of_span, None if leak_free else ties)
     lags = {f"lag_{back}m": F.lag("actual_revenue", back).over(window) for back in (1, LOOKBACK)}
-    return rows.withColumns({**parts, **lags}).withColumns(features).drop("_amount", *parts)
+    framed = rows.withColumns(parts).withColumns({**sums, **lags})
+    return framed.withColumns(means).drop(*parts, *sums)
+
+
+def _line_order(lines: DataFrame) -> list[str]:
+    """Without a ``line_id``, the amount still makes the order within a month repeatable."""
+    return ["period", "line_id" if "line_id" in lines.columns else "actual_revenue"]
+
+
+def _arranged(
+    lines: DataFrame, keys: Sequence[str], in_series: Column, base_year: int | None, leak_free: bool
+) -> History:
+    series_id = F.when(in_series, F.xxhash64(*keys)).alias("_series")
+    sizes = lines.groupBy(series_id).agg(
+        F.expr("count(*) AS _lines"), F.expr("min(period) AS _start")
+    )
+    count, longest, first_year = sizes.selectExpr(
+        "coalesce(sum(_lines), 0)",
+        "coalesce(max(_lines) FILTER (WHERE _series IS NOT NULL), 0)",
+        "coalesce(year(min(_start)), 0)",
+    ).first()
+
+    order, tasks = _line_order(lines), _task_count(lines.sparkSession, count)
+    members = lines.where(in_series)
+    if longest <= BLOCK_ROWS:
+        rows = _whole_series(members, keys, order, tasks, leak_free)
+    else:
+        long_sizes = sizes.where(f"_series IS NOT NULL AND _lines > {BLOCK_ROWS}").drop("_start")
+        lookup = GroupLookup(long_sizes, ["_series"], "_lines")
+        marked = lookup.join(members.select("*", series_id), "left")
+        short = marked.where("_lines IS NULL").drop("_series", "_lines")
+        long = marked.where("_lines IS NOT NULL").drop("_series", "_lines")
+        rows = _whole_series(short, keys, order, tasks, leak_free).unionByName(
+            _series_in_blocks(long, keys, order, tasks, leak_free)
+        )
+    return _history(rows, keys, first_year if base_year is None else base_year, longest)
 
 
 def _history(rows: DataFrame, keys: Sequence[str], base_year: int, longest: int) -> History:

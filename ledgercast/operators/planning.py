@@ -6,18 +6,20 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import DEPARTMENT_MONTH, PRODUCT_KEYS, SERIES_MONTH
+from ledgercast.columns import CELL, DEPARTMENT_MONTH, PRODUCT_KEYS, SERIES_MONTH
 from ledgercast.functions.labels import BUDGET_STATUSES, budget_status
 from ledgercast.functions.money import (
     AMOUNT,
     as_doubles,
     as_exact,
     percent_or_null,
+    quotient,
     sum_amounts,
+    times,
     total,
     unrounded_percent,
 )
-from ledgercast.operators.cleaning import clean_budget, clean_forecasts, stack
+from ledgercast.operators.cleaning import clean_budget, clean_forecasts, has_names, stack
 from ledgercast.operators.kpi import ACTUAL_AND_BUDGET
 from ledgercast.operators.skew import latest_per_key
 
@@ -94,6 +96,51 @@ def dashboard_rollup(cells: DataFrame) -> DataFrame:
     return as_doubles(totals.select(*names, variance.alias("variance_pct")))
 
 
+def price_volume_bridge(lines: DataFrame) -> DataFrame:
+    """Why each department month differs from the same month a year before, cell by cell.
+
+    For a cell with transactions in both years, the ``volume_effect`` is the change in their number
+    at last year's revenue per transaction, and the ``price_effect`` is the rest of its change.
+    Cells booked in one year only are ``new_revenue`` or ``lost_revenue`` (negative), and those
+    without transaction counts are ``unexplained``. The five lead exactly from prior year to
+    actual. Only months that the department booked in both years are compared.
+    """
+    named = lines.where(has_names(PRODUCT_KEYS))
+    years = stack(
+        named.selectExpr(*CELL, "actual_revenue AS now", "transactions AS units_now"),
+        named.selectExpr(
+            "add_months(period, 12) AS period",
+            *PRODUCT_KEYS,
+            "actual_revenue AS before",
+            "transactions AS units_before",
+        ),
+    )
+    pairs = sum_amounts(
+        years,
+        CELL,
+        F.expr("IF(sum(units_now) > 0, sum(units_now), NULL) AS units_now"),
+        F.expr("IF(sum(units_before) > 0, sum(units_before), NULL) AS units_before"),
+        now="now",
+        before="before",
+    )
+    at_old_price = pairs.withColumn("added", times("before", "units_now - units_before"))
+    effects = as_exact(at_old_price.withColumn("volume", quotient("added", "units_before")), "volume")
+    steps = {
+        "prior_year_revenue": "before",
+        "volume_effect": "volume",
+        "price_effect": "now - before - volume",
+        "new_revenue": "IF(before IS NULL, now, 0)",
+        "lost_revenue": "IF(now IS NULL, -before, 0)",
+        "unexplained": "IF(volume IS NULL, now - before, 0)",
+        "actual_revenue": "now",
+    }
+    months = effects.groupBy(*DEPARTMENT_MONTH).agg(
+        *[F.expr(f"double(coalesce(sum({step}), 0)) AS {name}") for name, step in steps.items()],
+        F.expr("count(now) > 0 AND count(before) > 0 AS comparable"),
+    )
+    return months.where("comparable").drop("comparable")
+
+
 def consensus_forecasts(forecasts: DataFrame) -> DataFrame:
     """Per series and month, the mean over models of each one's latest non-missing forecast."""
     usable = clean_forecasts(forecasts).where("forecast IS NOT NULL")

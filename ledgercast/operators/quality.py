@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS, REQUIRED, SERIES_KEYS
-from ledgercast.functions.money import sum_amounts
-from ledgercast.functions.periods import month_number
+from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS, REQUIRED, SERIES_KEYS, SERIES_MONTH
+from ledgercast.functions.money import as_doubles, sum_amounts
+from ledgercast.functions.periods import month_number, utc_month_number
 from ledgercast.functions.sketches import distinct_estimate, quantiles
 from ledgercast.operators.cleaning import (
     amount_of,
@@ -15,6 +15,7 @@ from ledgercast.operators.cleaning import (
     has_names,
     has_valid_period,
     require_columns,
+    stack,
     with_typed_amounts,
 )
 from ledgercast.operators.history import monthly_actuals
@@ -191,6 +192,51 @@ def seasonality_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def booking_completeness(lines: DataFrame) -> DataFrame:
+    """How each month's rows arrived: by ``months_late``, and the share that was in by then.
+
+    Recent months that are still filling up look like a fall in revenue to a model, so this shows
+    how long to wait before trusting one. A load in the following month counts as on time.
+    """
+    delay = F.greatest(utc_month_number("loaded_at") - month_number("period") - 1, F.lit(0))
+    arrivals = sum_amounts(
+        lines.withColumn("months_late", delay),
+        ["period", "months_late"],
+        F.expr("count(*) AS row_count"),
+        actual_revenue="actual_revenue",
+    )
+    month = Window.partitionBy("period")
+    loaded = F.sum("row_count")
+    share = 100 * loaded.over(month.orderBy("months_late")) / loaded.over(month)
+    return as_doubles(arrivals).withColumn("complete_pct", share)
+
+
+def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
+    """Per department, how the hand-kept ledger's clean lines agree with the warehouse's.
+
+    The two are compared by series and month. A month is ``tied`` if the ledger is within
+    ``tolerance_pct`` of the warehouse; the totals cover the months that both have.
+    """
+    sides = stack(
+        ledger.selectExpr(*SERIES_MONTH, "actual_revenue AS kept"),
+        warehouse.selectExpr(*SERIES_MONTH, "actual_revenue AS booked"),
+    )
+    months = sum_amounts(sides.where(has_names(SERIES_KEYS)), SERIES_MONTH, kept="kept", booked="booked")
+    tied = f"abs(kept - booked) * 100 <= abs(booked) * {tolerance_pct}BD"
+    counts = {
+        "tied_months": tied,
+        "differing_months": f"NOT {tied}",
+        "ledger_only_months": "booked IS NULL",
+        "warehouse_only_months": "kept IS NULL",
+    }
+    shared = "FILTER (WHERE kept IS NOT NULL AND booked IS NOT NULL)"
+    return months.groupBy("department").agg(
+        *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
+        F.expr(f"double(coalesce(sum(kept) {shared}, 0)) AS ledger_actual"),
+        F.expr(f"double(coalesce(sum(booked) {shared}, 0)) AS warehouse_actual"),
+    )
+
+
 def _with_read_values(raw: DataFrame) -> DataFrame:
     """A raw ledger with what cleaning reads from period and amounts, under a leading ``_``."""
     require_columns(raw)

@@ -33,10 +33,9 @@ def run_monthly(
     """
     raw = require_columns(read_ledger(spark, input_path), VARIANCE_INPUTS)
     lines = clean_lines(raw)
-    history = line_history(lines, settings.series_keys)
     outputs = {
-        "revenue_cleaned": lambda: prepared_ledger(lines, history),
-        "revenue_forecasts": lambda: _stacked_forecasts(_train_all(history, settings), settings),
+        "revenue_cleaned": lambda: prepared_ledger(lines, settings.series_keys),
+        "revenue_forecasts": lambda: _stacked_forecasts(_train_all(raw, settings), settings),
         **variance_reports(lines, settings),
     }
     return export_reports(raw, outputs, folder, settings)
@@ -112,14 +111,14 @@ def publish_forecasts(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace a warehouse table with the stacked forecasts of all listed models; read it back."""
-    fitted = _train_all(ledger_history(raw, settings.series_keys), settings)
+    fitted = _train_all(raw, settings)
     warehouse.load(_stacked_forecasts(fitted, settings), table)
     return warehouse.read(table)
 
 
 def export_comparison(raw: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Write ``model_metrics`` as CSV to ``folder``, and return the models side by side."""
-    fitted = _train_all(ledger_history(raw, settings.series_keys), settings)
+    fitted = _train_all(raw, settings)
     metrics = materialize(stack(*(models.holdout_metrics() for models in fitted)))
     export(metrics, folder, "model_metrics")
     return compare_models(metrics, settings.series_keys)
@@ -128,7 +127,7 @@ def export_comparison(raw: DataFrame, folder: str, settings: Settings = Settings
 def forecast_with_champions(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each series' forecasts from whichever model did better on its held-out rows."""
     keys = settings.series_keys
-    untrained = _train_all(ledger_history(raw, keys), settings)
+    untrained = _train_all(raw, settings)
     fitted = run_together(raw.sparkSession, *(models.materialized for models in untrained))
     comparison = compare_models(stack(*(models.holdout_metrics() for models in fitted)), keys)
     return champion_forecasts(_stacked_forecasts(fitted, settings), comparison, keys)
@@ -141,7 +140,8 @@ def ledger_history(
     return line_history(clean_lines(require_columns(raw)), keys, leak_free=leak_free)
 
 
-def _train_all(history: History, settings: Settings) -> list[FittedModels]:
+def _train_all(raw: DataFrame, settings: Settings) -> list[FittedModels]:
+    history = ledger_history(raw, settings.series_keys)
     return [train(history, method, settings.train_test_split) for method in settings.methods]
 
 

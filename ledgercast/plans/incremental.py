@@ -18,22 +18,15 @@ from ledgercast.columns import (
 )
 from ledgercast.functions.labels import report_flag
 from ledgercast.functions.money import as_doubles, percent_or_zero, sum_amounts
-from ledgercast.operators.cells import attach_budget, booked_cells
-from ledgercast.operators.cleaning import (
-    clean_forecasts,
-    clean_lines,
-    has_names,
-    stack,
-    with_filled_amounts,
-)
+from ledgercast.operators.cells import attach_budget, booked_cells, department_budgets
+from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names, stack
 from ledgercast.operators.corrections import (
     latest_corrections,
     unkeyed_actuals,
     unusable_corrections,
     usable_corrections,
 )
-from ledgercast.operators.features import with_time_features
-from ledgercast.operators.history import LOOKBACK, line_history
+from ledgercast.operators.history import LOOKBACK, with_time_features
 from ledgercast.operators.skew import latest_per_key
 from ledgercast.plans.intake import quarantine
 from ledgercast.runtime import materialize, run_together
@@ -140,7 +133,7 @@ class VarianceReport:
             )
         variance = percent_or_zero("actual_revenue - budget_revenue", "budget_revenue")
         self.table.add(
-            with_filled_amounts(attach_budget(totals, budget, DEPARTMENT_MONTH))
+            attach_budget(totals, department_budgets(budget))
             .withColumn("variance_pct", variance)
             .withColumn("flag", report_flag("variance_pct"))
         )
@@ -207,6 +200,9 @@ class FeatureTable:
             rows = materialize(stack(rows, self._last_lines(stored)))
         self.table.add(self._with_features(rows, base_year).where(this_month), version)
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -219,5 +215,5 @@ class FeatureTable:
         return ranked.where(f"age <= {LOOKBACK}").select(*self.LINE_COLUMNS)
 
     def _with_features(self, rows: DataFrame, base_year: int | None = None) -> DataFrame:
-        featured = with_time_features(rows, line_history(rows, base_year=base_year))
+        featured = with_time_features(rows, base_year=base_year)
         return featured.select(*self.LINE_COLUMNS, "period_index", *TRAILING_FEATURES)

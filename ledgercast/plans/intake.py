@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgercast.columns import REQUIRED, SERIES_KEYS
 from ledgercast.operators.cleaning import clean_lines, dated, require_columns, undated
 from ledgercast.operators.features import prepared_ledger
-from ledgercast.operators.history import line_history
 from ledgercast.operators.quality import bad_values, null_audit
 from ledgercast.runtime import materialize_and_measure, run_together
 from ledgercast.sources.files import export, set_aside
@@ -40,10 +39,10 @@ def screen_ledger(raw: DataFrame, folder: str) -> None:
 def prepare(raw: DataFrame, folder: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Check and screen a raw ledger, and return its lines with every derived column."""
     lines = clean_lines(require_columns(raw))
-    history, _ = run_together(
-        raw.sparkSession, lambda: line_history(lines, keys), lambda: screen_ledger(raw, folder)
+    prepared, _ = run_together(
+        raw.sparkSession, lambda: prepared_ledger(lines, keys), lambda: screen_ledger(raw, folder)
     )
-    return prepared_ledger(lines, history)
+    return prepared
 
 
 def audit_nulls(raw: DataFrame) -> DataFrame:

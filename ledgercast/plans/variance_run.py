@@ -13,9 +13,9 @@ from ledgercast.operators import variance
 from ledgercast.operators.anomalies import anomalies
 from ledgercast.operators.cleaning import clean_lines, require_columns
 from ledgercast.plans.intake import screen_ledger
-from ledgercast.runtime import materialize, materialize_and_measure, run_together
+from ledgercast.runtime import materialize_and_measure, run_together
 from ledgercast.settings import Settings
-from ledgercast.sources.files import export
+from ledgercast.sources.files import export_formats
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +63,7 @@ def export_reports(
     """
 
     def publish(name: str) -> DataFrame:
-        rows = reports[name]()
-        if len(settings.formats) > 1:
-            rows = materialize(rows)
-        return [export(rows, folder, name, file_format) for file_format in settings.formats][-1]
+        return export_formats(reports[name](), folder, name, settings.formats)
 
     writes = [partial(publish, name) for name in reports]
     exported = run_together(raw.sparkSession, *writes, partial(screen_ledger, raw, folder))

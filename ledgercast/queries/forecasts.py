@@ -171,6 +171,17 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run.forecast_with_champions(_ledger(spark, data_dir))
 
 
+def backtest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true error over the last year of the linear, boosted and ARIMA models, a row each."""
+    return evaluation.leaderboard(_lines(spark, data_dir), BACKTEST_CUTOFF)
+
+
+def calibrated_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear forecasts whose bounds are sized to have held 95% of last year's outcomes."""
+    lines = _lines(spark, data_dir)
+    return evaluation.calibrated_forecasts(lines, LinearRegression(), BACKTEST_CUTOFF)
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "revenue_ledger")
 

@@ -63,6 +63,17 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revenue_quantiles(read_table(spark, data_dir, "revenue_actuals"))
 
 
+def booking_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's actuals were loaded, and what share was in after each delay."""
+    return quality.booking_completeness(clean_lines(read_table(spark, data_dir, "revenue_actuals")))
+
+
+def ledger_warehouse_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each department's hand-kept ledger agrees with the warehouse's actuals."""
+    tables = (read_table(spark, data_dir, name) for name in ("revenue_ledger", "revenue_actuals"))
+    return quality.tie_out(*map(clean_lines, tables))
+
+
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's revenue by calendar month, relative to its average month."""
     return quality.seasonality_profile(clean_lines(read_table(spark, data_dir, "revenue_actuals")))

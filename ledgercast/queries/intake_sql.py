@@ -171,3 +171,27 @@ SELECT CAST(year(period) AS INTEGER) AS year, count(*) AS row_count,
        CAST(coalesce(sum(transactions), 0) AS BIGINT) AS total_transactions
 FROM postings
 GROUP BY ALL"""
+
+BOOKING_COMPLETENESS = f"""
+WITH {POSTINGS},
+delays AS (SELECT *, date_diff('month', period, make_timestamp(epoch_us(loaded_at))) AS delay
+           FROM postings)
+SELECT period, CAST(greatest(delay - 1, 0) AS INTEGER) AS months_late, count(*) AS row_count,
+       {double("sum(actual)")} AS actual_revenue,
+       100 * sum(count(*)) OVER (PARTITION BY period ORDER BY months_late)
+           / sum(count(*)) OVER (PARTITION BY period) AS complete_pct
+FROM delays
+GROUP BY period, months_late"""
+
+TIE_OUT = f"""
+WITH {LINES}, {SERIES_MONTHS},
+ledger_months AS (SELECT period, department, region, sum(actual) AS kept FROM lines
+                  WHERE department IS NOT NULL AND region IS NOT NULL GROUP BY ALL)
+SELECT department, count(*) FILTER (abs(kept - actual) <= 0.05 * abs(actual)) AS tied_months,
+       count(kept + actual) - tied_months AS differing_months,
+       count(*) - count(actual) AS ledger_only_months,
+       count(*) - count(kept) AS warehouse_only_months,
+       {double("coalesce(sum(kept) FILTER (actual IS NOT NULL), 0)")} AS ledger_actual,
+       {double("coalesce(sum(actual) FILTER (kept IS NOT NULL), 0)")} AS warehouse_actual
+FROM ledger_months FULL JOIN series_months USING (period, department, region)
+GROUP BY department"""

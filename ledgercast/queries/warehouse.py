@@ -11,6 +11,7 @@ from ledgercast.operators.cleaning import (
     with_filled_amounts,
     with_typed_amounts,
 )
+from ledgercast.operators.features import with_line_metrics
 from ledgercast.plans import warehouse_run
 from ledgercast.plans.manifest import describe_outputs
 from ledgercast.queries.dates import AS_OF, THIS_HALF_YEAR
@@ -73,12 +74,13 @@ def warehouse_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against budget and prior year, per month and department."""
-    return kpi.monthly_summary(cells.attach_prior_year(_budgeted(spark, data_dir)))
+    actuals, budget = _actuals_and_budget(spark, data_dir)
+    return kpi.monthly_summary(cells.budgeted_cells(actuals, budget, with_prior_year=True))
 
 
 def kpi_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, mean margin and budget attainment of each department."""
-    return kpi.department_summary(cells.warehouse_ledger(*_actuals_and_budget(spark, data_dir)))
+    return kpi.department_summary(with_line_metrics(_budgeted(spark, data_dir)))
 
 
 def kpi_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,11 @@ def variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.variance_drivers(_budgeted(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department month's growth, split into volume, price, and new and lost business."""
+    return planning.price_volume_bridge(clean_lines(read_table(spark, data_dir, "revenue_actuals")))
+
+
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes yearly totals for every combination of names that a dashboard can filter on."""
     return warehouse_run.publish_dashboard(_source(spark, data_dir), _target(spark))

@@ -257,3 +257,24 @@ SELECT {_CLOSING} AS period, is_total, department,
        {double("outlook")} AS outlook, {double("annual_budget")} AS annual_budget,
        {percent_or_null("outlook - annual_budget", "annual_budget")} AS outlook_variance_pct
 FROM totals"""
+
+PRICE_VOLUME_BRIDGE = f"""
+WITH {CELLS},
+this_year AS (SELECT * FROM booked_cells
+              WHERE department IS NOT NULL AND region IS NOT NULL AND product_line IS NOT NULL),
+last_year AS (SELECT CAST(period + INTERVAL 1 YEAR AS DATE) AS period, department, region,
+                     product_line, actual AS earlier, transactions AS units FROM this_year),
+effects AS (
+    SELECT *, CASE WHEN transactions > 0 AND units > 0
+                   THEN {divide("earlier * (transactions - units)", "units")} END AS volume
+    FROM this_year FULL JOIN last_year USING (period, department, region, product_line))
+SELECT period, department, {double("sum(earlier)")} AS prior_year_revenue,
+       {double("coalesce(sum(volume), 0)")} AS volume_effect,
+       {double("coalesce(sum(actual - earlier - volume), 0)")} AS price_effect,
+       {double("coalesce(sum(actual) FILTER (earlier IS NULL), 0)")} AS new_revenue,
+       {double("coalesce(-sum(earlier) FILTER (actual IS NULL), 0)")} AS lost_revenue,
+       {double("coalesce(sum(actual - earlier) FILTER (volume IS NULL), 0)")} AS unexplained,
+       {double("sum(actual)")} AS actual_revenue
+FROM effects
+GROUP BY period, department
+HAVING count(actual) > 0 AND count(earlier) > 0"""

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.runtime import materialize
+
 # RFC 4180: a header, quotes doubled inside quoted fields, line breaks allowed there, and spaces
 # that belong to the field. Spark's defaults escape with a backslash and trim on writing.
 CSV_OPTIONS = {
@@ -53,6 +55,13 @@ def export(
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
+def export_formats(rows: DataFrame, folder: str, name: str, formats: Sequence[str]) -> DataFrame:
+    """``export`` in each of several formats, computing the rows once; reads back the last."""
+    if len(formats) > 1:
+        rows = materialize(rows)
+    return [export(rows, folder, name, file_format) for file_format in formats][-1]
+
+
 def set_aside(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Keep rows that a job cannot use in ``<folder>/quarantine``, for their senders to fix."""
     return export(rows, f"{folder}/quarantine", name, "parquet")

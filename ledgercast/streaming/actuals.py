@@ -14,15 +14,8 @@ from ledgercast.functions.labels import REPORT_THRESHOLD_PCT
 from ledgercast.functions.money import sum_amounts
 from ledgercast.operators.accuracy import with_grade
 from ledgercast.operators.anomalies import Z_THRESHOLD, department_statistics, outliers
-from ledgercast.operators.cells import budget_totals
-from ledgercast.operators.cleaning import (
-    clean_forecasts,
-    clean_lines,
-    has_names,
-    stack,
-    undated,
-    with_filled_amounts,
-)
+from ledgercast.operators.cells import attach_budget, department_budgets
+from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names, stack, undated
 from ledgercast.operators.features import latest_features
 from ledgercast.operators.history import monthly_actuals
 from ledgercast.operators.skew import GroupLookup
@@ -39,11 +32,10 @@ class BudgetVarianceStream(StreamingJob):
     ) -> None:
         """Follow a stream of raw actuals against a static budget; undated rows are quarantined."""
         self._append(undated(actuals), "quarantine")
-        planned = materialize(budget_totals(budget, DEPARTMENT_MONTH))
+        planned = materialize(department_budgets(budget))
 
         def restate(changed: DataFrame, batch: int) -> None:
-            totals = with_filled_amounts(changed.join(planned, list(DEPARTMENT_MONTH), "left"))
-            self._report.add(flagged_variance(totals, threshold_pct), batch)
+            self._report.add(flagged_variance(attach_budget(changed, planned), threshold_pct), batch)
 
         running = monthly_actuals(clean_lines(actuals), ["department"])
         self._for_each_batch(running, "report", "update", restate)

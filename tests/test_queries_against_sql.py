@@ -24,6 +24,8 @@ STATED_RESULTS = {
     intake.ledger_bad_values: intake_sql.BAD_VALUES,
     intake.ledger_profile: intake_sql.LEDGER_PROFILE,
     intake.series_gap_audit: intake_sql.SERIES_GAPS,
+    intake.booking_completeness: intake_sql.BOOKING_COMPLETENESS,
+    intake.ledger_warehouse_tie_out: intake_sql.TIE_OUT,
     intake.seasonality_profile: intake_sql.SEASONALITY,
     intake.series_totals: intake_sql.SERIES_TOTALS,
     intake.product_line_features: intake_sql.PRODUCT_LINE_FEATURES,
@@ -55,6 +57,7 @@ STATED_RESULTS = {
     warehouse.budget_reconciliation: warehouse_sql.BUDGET_RECONCILIATION,
     warehouse.ytd_budget_attainment: warehouse_sql.YEAR_TO_DATE,
     warehouse.variance_drivers: warehouse_sql.VARIANCE_DRIVERS,
+    warehouse.price_volume_bridge: warehouse_sql.PRICE_VOLUME_BRIDGE,
     warehouse.dashboard_rollup: warehouse_sql.DASHBOARD_ROLLUP,
     warehouse.year_end_outlook: warehouse_sql.YEAR_END_OUTLOOK,
     accuracy.forecast_variance: accuracy_sql.FORECAST_VARIANCE,
