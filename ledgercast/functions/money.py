@@ -39,6 +39,11 @@ def parse_amount(text: str) -> Column:
     return finite(f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN double({text}) END")
 
 
+def parse_count(text: str) -> Column:
+    """The count that a text cell of 1 to 18 ASCII digits spells, or null for any other text."""
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A[0-9]{{1,18}}\z' THEN bigint({text}) END")
+
+
 def exact(rows: DataFrame, name: str) -> Column:
     """A numeric column of ``rows`` as an exact amount.
 
@@ -53,6 +58,7 @@ def exact(rows: DataFrame, name: str) -> Column:
     return F.expr(
         f"""CASE WHEN {cents} / 100 = {value} AND abs({value}) < 1e13
                  THEN CAST(CAST(bigint({cents}) AS DECIMAL(16,0)) * 0.01 AS {AMOUNT})
+                 WHEN abs({value}) >= 1e20 THEN raise_error('An amount is too large to be exact')
                  ELSE {general} END"""
     )
 

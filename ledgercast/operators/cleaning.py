@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from ledgercast.columns import FORECAST_AMOUNTS, LEDGER_AMOUNTS, REQUIRED, quoted
-from ledgercast.functions.money import exact, finite, parse_amount
+from ledgercast.functions.money import exact, finite, parse_amount, parse_count
 from ledgercast.functions.periods import is_month
 
 # The share of revenue taken as cost where none was booked.
@@ -89,7 +89,10 @@ def clean_lines(raw: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:
     from the period, whatever was keyed in. Null names, repeats and unknown columns stay.
     """
     lines = dated(require_columns(raw, ("period", "actual_revenue")))
-    lines = lines.withColumns({"year": F.year("period"), "month": F.month("period")})
+    counts = {"year": F.year("period"), "month": F.month("period")}
+    if ("transactions", "string") in lines.dtypes:
+        counts["transactions"] = parse_count("transactions")
+    lines = lines.withColumns(counts)
     typed = with_typed_amounts(lines, (*LEDGER_AMOUNTS, *DERIVED_AMOUNTS))
     return with_filled_amounts(typed, cost_ratio)
 

@@ -184,17 +184,18 @@ def _whole_series(
 def _series_in_blocks(
     lines: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int, leak_free: bool
 ) -> DataFrame:
-    numbered = number_rows(lines, [*keys, *order], "_number")
-    spans = numbered.groupBy(*keys).agg(
+    # The keys are joined as one struct, in which a null equals a null.
+    numbered = number_rows(lines, [*keys, *order], "_number").withColumn("_key", F.struct(*keys))
+    spans = numbered.groupBy("_key").agg(
         F.expr("min(_number) AS _first"), F.expr("count(*) AS series_length")
     )
     next_block = f"(series_row - 1 + {LOOKBACK}) DIV {BLOCK_ROWS}"
     lent = (
-        GroupLookup(spans, keys, "series_length")
+        GroupLookup(spans, ["_key"], "series_length")
         .join(numbered)
         .withColumn("series_row", F.expr("_number - _first + 1"))
         .withColumn("_block", F.expr(f"explode(sequence({BLOCK}, {next_block}))"))
-        .drop("_number", "_first")
+        .drop("_key", "_number", "_first")
         .repartition(tasks, *keys, "_block")
     )
     block = Window.partitionBy(*keys, "_block").orderBy("series_row")

@@ -208,7 +208,9 @@ def booking_completeness(lines: DataFrame) -> DataFrame:
     month = Window.partitionBy("period")
     loaded = F.sum("row_count")
     share = 100 * loaded.over(month.orderBy("months_late")) / loaded.over(month)
-    return as_doubles(arrivals).withColumn("complete_pct", share)
+    return as_doubles(arrivals).select(
+        "period", "months_late", "row_count", "actual_revenue", share.alias("complete_pct")
+    )
 
 
 def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS, REQUIRED
+from ledgercast.functions.money import parse_count
 from ledgercast.functions.periods import MONTH_PATTERN
 from ledgercast.operators.cleaning import with_typed_amounts
 
@@ -111,7 +112,6 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
             *[f"nullif(get(record, {name}), '') AS {name}" for name in RECORD_COLUMNS],
         )
     )
-    count = r"CASE WHEN transactions RLIKE r'\A[0-9]{1,18}\z' THEN bigint(transactions) END"
     return with_typed_amounts(cells).withColumns(
-        {"period": F.expr("try_cast(period AS DATE)"), "transactions": F.expr(count)}
+        {"period": F.expr("try_cast(period AS DATE)"), "transactions": parse_count("transactions")}
     )

@@ -42,7 +42,8 @@ class Warehouse(ABC):
         try:
             self._write(rows, table, mode)
         except AnalysisException as error:
-            if error.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS":
+            # The JDBC source gives this refusal no stable error condition to test for.
+            if mode == "fail" and "already exists" in str(error):
                 raise TableExistsError(table) from error
             raise
 

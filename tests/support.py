@@ -1,4 +1,4 @@
-"""Helpers that the tests share: running DuckDB, comparing tables and reading plans."""
+"""Helpers that the tests share: small ledgers, DuckDB, table comparison and plans."""
 
 import contextlib
 import io
@@ -12,6 +12,26 @@ from pyspark.sql import DataFrame
 from ledgercast.sources.tables import SCHEMAS
 
 
+def ledger(spark, **columns) -> DataFrame:
+    """A raw ledger from lists of cells; a single value fills its whole column."""
+    length = max((len(cells) for cells in columns.values() if isinstance(cells, list)), default=1)
+    usual = {"period": "2024-01", "department": "Imaging", "region": "North", "actual_revenue": 1}
+    filled = {
+        name: cells if isinstance(cells, list) else [cells] * length
+        for name, cells in {**usual, **columns}.items()
+    }
+    texts = {
+        name: pa.array([None if cell is None else str(cell) for cell in cells], pa.string())
+        for name, cells in filled.items()
+    }
+    return spark.createDataFrame(pa.table({"line_id": pa.array(range(length)), **texts}))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` with a task that fails once they are computed, as if the job had been stopped."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -77,6 +97,5 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     labels = [str(value) for value in row if value is not None and not isinstance(value, float)]
-    return labels, [round(value, 4) if isinstance(value, float) else -math.inf for value in row], [
-        value is None for value in row
-    ]
+    amounts = [round(value, 4) if isinstance(value, float) else -math.inf for value in row]
+    return labels, amounts, [value is None for value in row]
