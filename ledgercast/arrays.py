@@ -1,6 +1,6 @@
-"""Moving bounded groups of numbers between Spark rows and NumPy, inside tasks."""
+"""Moving bounded groups of rows between Spark and NumPy, inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,24 @@ import ledgercast
 cloudpickle.register_pickle_by_value(ledgercast)
 
 
-def pack(values: Sequence[str]) -> Column:
-    """An aggregate that lays a group's rows end to end in one array of doubles.
+def pack(fields: Sequence[str], where: str = "true") -> Column:
+    """An aggregate that gathers a group's rows into an array of structs.
 
     The rows are sorted, so the result does not depend on the order they arrived in. Callers
     group in a way that bounds the number of rows.
     """
-    row = ", ".join(f"double({value})" for value in values)
-    return F.expr(f"flatten(sort_array(collect_list(array({row}))))")
+    return F.expr(f"sort_array(collect_list(IF({where}, struct({', '.join(fields)}), NULL)))")
 
 
-def unpack(packs: pa.ListArray, width: int) -> list[np.ndarray]:
-    """The arrays of an Arrow batch as matrices of ``width`` columns, without copying them."""
-    values = packs.values.to_numpy(zero_copy_only=False)
-    offsets = packs.offsets.to_numpy()
-    return [values[start:end].reshape(-1, width) for start, end in zip(offsets, offsets[1:])]
+def unpack(packs: pa.ListArray, fields: Sequence[str]) -> list[np.ndarray]:
+    """Each array of structs in an Arrow batch as a matrix, with one column per named field."""
+    rows = packs.flatten()
+    return _cut(packs, np.column_stack([rows.field(name) for name in fields]).astype(np.float64))
+
+
+def from_lists(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each array of numbers in an Arrow batch as a NumPy array."""
+    return _cut(lists, lists.flatten().to_numpy())
 
 
 def to_lists(arrays: Sequence[np.ndarray], dtype: type = np.float64) -> pa.ListArray:
@@ -36,3 +39,13 @@ def to_lists(arrays: Sequence[np.ndarray], dtype: type = np.float64) -> pa.ListA
     offsets = np.cumsum([0, *(array.size for array in arrays)], dtype=np.int32)
     values = np.concatenate([np.empty(0, dtype), *(array.ravel() for array in arrays)])
     return pa.ListArray.from_arrays(offsets, values.astype(dtype, copy=False))
+
+
+def to_struct(fields: Mapping[str, pa.Array]) -> pa.StructArray:
+    """Arrow arrays of equal length as the fields of one struct column."""
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def _cut(lists: pa.ListArray, values: np.ndarray) -> list[np.ndarray]:
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    return [values[start:end] for start, end in zip(offsets, offsets[1:])]

@@ -37,7 +37,8 @@ def arima_forecast(
 
     @F.arrow_udf(_RESULT)
     def extend(packs: pa.Array) -> pa.Array:
-        return pa.array([_extend(*table.T, horizon) for table in unpack(packs, 2)])
+        tables = unpack(packs, ["month", "amount"])
+        return pa.array([_extend(*table.T, horizon) for table in tables])
 
     months = sum_amounts(
         lines.where(has_names(keys)),
@@ -48,7 +49,7 @@ def arima_forecast(
     series = months.groupBy(*keys).agg(
         F.expr("sum(lines) AS lines"),
         F.expr("max(period) AS last_period"),
-        pack(["month", "amount"]).alias("totals"),
+        pack(["month", "double(amount) AS amount"]).alias("totals"),
     )
     mean, margin = "fit.means[step - 1]", f"{BOUND_DEVIATIONS}D * fit.deviations[step - 1]"
     return (

@@ -2,7 +2,7 @@
 
 Spark hands each task whole series and the task boosts them side by side. A series too long for
 that is first reduced by Spark to a bounded histogram of weighted rows, to which every one of its
-lines contributes. Scoring always goes block by block.
+lines contributes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,23 +13,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.arrays import pack, to_lists, unpack
+from ledgercast.arrays import from_lists, to_lists, to_struct, unpack
 from ledgercast.columns import FEATURES, quoted
 from ledgercast.models.fitted import FittedModels
-from ledgercast.models.histogram import weighted_cells
-from ledgercast.models.training import join_series
+from ledgercast.models.histogram import weighted_examples
+from ledgercast.models.training import EXAMPLE_FIELDS, examples
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees, tree_outputs
-from ledgercast.operators.history import BLOCK, BLOCK_ROWS, History
+from ledgercast.operators.history import BLOCK_ROWS, History
+from ledgercast.runtime import materialize
 
-TREE_COLUMNS = ("split_features", "thresholds", "leaf_values")
+TREE_FIELDS = ("split_features", "thresholds", "leaf_values")
 
-_TRAINING_COLUMNS = ("series_row", "weight", *FEATURES, "actual_revenue")
-_MODEL = (
+_PARAMETERS = (
     "base_score double, split_features array<tinyint>, thresholds array<float>,"
     " leaf_values array<float>, importances array<double>"
 )
 # Rows boosted in lockstep: enough to spread NumPy's cost per call, few enough to stay in cache.
-_BATCH_ROWS = 6144
+_BATCH_ROWS = 8192
 # Models are handed back to Spark this many at a time, since each is far larger than its rows.
 _OUTPUT_SERIES = 1024
 
@@ -41,45 +41,27 @@ class BoostedTrees:
     params: Boosting = Boosting()
     name: str = "boosted_trees"
 
-    def fit(self, training: DataFrame, history: History) -> DataFrame:
-        keys = history.keys
-        rows = training.withColumn("weight", F.lit(1))
-        if not history.has_long_series:
-            return self.fit_weighted(rows, keys)
-        short = rows.where(f"series_length <= {BLOCK_ROWS}")
-        cells = weighted_cells(training.where(f"series_length > {BLOCK_ROWS}"), keys)
-        return self.fit_weighted(short, keys).unionByName(self.fit_weighted(cells, keys))
-
-    def fit_weighted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One model per group of rows that have a ``weight``. Groups must be of bounded size."""
+    def fit(self, training: str) -> Column:
         params = self.params
 
-        @F.arrow_udf(_MODEL)
-        def fit_series(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @F.arrow_udf(_PARAMETERS)
+        def boost_series(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for packs in batches:
-                tables = [table[:, 1:] for table in unpack(packs, len(_TRAINING_COLUMNS))]
+                tables = unpack(packs, EXAMPLE_FIELDS)
                 for start in range(0, len(tables), _OUTPUT_SERIES):
                     yield _boost_tables(tables[start : start + _OUTPUT_SERIES], params)
 
-        packs = rows.groupBy(*keys).agg(
-            F.expr("sum(weight) AS train_rows"), fit_series(pack(_TRAINING_COLUMNS)).alias("model")
-        )
-        return packs.select(*keys, "train_rows", "model.*")
+        return boost_series(training)
+
+    def predict(self, parameters: str, rows: str) -> Column:
+        return F.arrow_udf(_predictions, "array<double>")(parameters, rows)
 
-    def predict(self, rows: DataFrame, table: DataFrame, history: History) -> DataFrame:
+    def condense(self, training: DataFrame, history: History) -> DataFrame:
         keys = history.keys
-        kept = [name for name in rows.columns if name not in (*keys, *FEATURES)]
-        added = F.arrow_udf(_score_blocks, "array<double>")
-        return (
-            _blocks_with_models(rows, table, history)
-            .withColumn("added", added(*TREE_COLUMNS, _flattened(FEATURES)))
-            .select(*keys, "base_score", F.inline(F.arrays_zip("rows", "added")))
-            .selectExpr(
-                *map(quoted, keys),
-                *[f"rows.{quoted(name)}" for name in kept],
-                "base_score + added AS prediction",
-            )
-        )
+        short = training.where(f"series_length <= {BLOCK_ROWS}").groupBy(*keys)
+        long = training.where(f"series_length > {BLOCK_ROWS}").select(*keys, *EXAMPLE_FIELDS[1:])
+        histograms = weighted_examples(materialize(long), keys)
+        return histograms.unionByName(short.agg(examples().alias("training")))
 
 
 def describe_models(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,7 +71,8 @@ def describe_models(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         transform(split_features, (feature, at) -> IF(feature = {NO_SPLIT}, 0, at % inner + 1)),
         node -> node > 0)"""
     return (
-        table.selectExpr("*", f"{trees} AS trees", f"size(thresholds) DIV {trees} AS inner")
+        table.select(*keys, "base_year", "train_rows", "parameters.*")
+        .selectExpr("*", f"{trees} AS trees", f"size(thresholds) DIV {trees} AS inner")
         .withColumn("split_nodes", F.expr(split_nodes))
         .selectExpr(
             *map(quoted, keys),
@@ -106,8 +89,9 @@ def describe_models(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def feature_importance(table: DataFrame) -> DataFrame:
     """Each feature's share of the mean gain per split, averaged over all models, largest first."""
     names = ", ".join(f"'{name}'" for name in FEATURES)
+    shares = f"map_from_arrays(array({names}), parameters.importances)"
     return (
-        table.selectExpr(f"explode(map_from_arrays(array({names}), importances)) AS (feature, share)")
+        table.selectExpr(f"explode({shares}) AS (feature, share)")
         .groupBy("feature")
         .agg(F.expr("avg(share) AS avg_importance"), F.expr("count(*) AS series"))
         .orderBy(F.desc("avg_importance"), "feature")
@@ -117,40 +101,24 @@ def feature_importance(table: DataFrame) -> DataFrame:
 def learning_curve(models: FittedModels) -> DataFrame:
     """For each number of ``trees``, the mean over series of the training and the test RMSE."""
     keys = models.history.keys
-    blocks = _blocks_with_models(models.split_rows(), models.table, models.history, "is_train")
     staged = F.arrow_udf(_staged_squared_errors, "array<double>")
-    errors = staged(*TREE_COLUMNS, _flattened([*FEATURES, "actual_revenue - base_score"]))
-
-    def rmse(side: str) -> str:
-        return f"sqrt(sum(squares) FILTER (WHERE {side}) / sum(lines) FILTER (WHERE {side}))"
-
-    return (
-        blocks.select(*keys, "is_train", F.size("rows").alias("lines"), errors.alias("errors"))
-        .select(*keys, "is_train", "lines", F.posexplode_outer("errors").alias("tree", "squares"))
-        .groupBy(*keys, F.expr("tree + 1 AS trees"))
-        .agg(F.expr(f"{rmse('is_train')} AS train"), F.expr(f"{rmse('NOT is_train')} AS test"))
-        .groupBy("trees")
-        .agg(
-            F.expr("count(*) AS series"),
-            F.expr("avg(train) AS train_rmse"),
-            F.expr("avg(test) AS test_rmse"),
-        )
+    sums = models.examples.select(
+        *keys,
+        F.expr("size(training) AS train_rows"),
+        F.expr("size(testing) AS test_rows"),
+        staged("parameters", "training").alias("train"),
+        staged("parameters", "testing").alias("test"),
+    )
+    stages = "posexplode(arrays_zip(train, test)) AS (tree, squares)"
+    sums = sums.selectExpr("*", stages).select(*keys, "tree", "train_rows", "test_rows", "squares.*")
+    if models.history.has_long_series:
+        parts = ("train_rows", "test_rows", "train", "test")
+        sums = sums.groupBy(*keys, "tree").agg(*[F.sum(name).alias(name) for name in parts])
+    return sums.groupBy(F.expr("tree + 1 AS trees")).agg(
+        F.expr("count(*) AS series"),
+        F.expr("avg(sqrt(train / train_rows)) AS train_rmse"),
+        F.expr("avg(sqrt(test / test_rows)) AS test_rmse"),
     )
-
-
-def _blocks_with_models(
-    rows: DataFrame, table: DataFrame, history: History, *apart: str
-) -> DataFrame:
-    """One row per block of a series: its ``rows`` as an array, beside one copy of its model."""
-    groups = [*history.keys, *apart]
-    members = F.struct(*[name for name in rows.columns if name not in groups])
-    blocks = rows.groupBy(*groups, F.expr(f"{BLOCK} AS block"))
-    return join_series(blocks.agg(F.collect_list(members).alias("rows")), table, history)
-
-
-def _flattened(values: Sequence[str]) -> Column:
-    row = ", ".join(f"double(line.{value})" for value in values)
-    return F.expr(f"flatten(transform(rows, line -> array({row})))")
 
 
 def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructArray:
@@ -162,30 +130,32 @@ def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructAr
         batch, waiting = waiting[:size], waiting[size:]
         fitted.update(zip(batch, boost([tables[place] for place in batch], params)))
     base, features, thresholds, leaves, importances = zip(*map(fitted.get, range(len(tables))))
-    columns = {
-        "base_score": pa.array(base),
-        "split_features": to_lists(features, np.int8),
-        "thresholds": to_lists(thresholds, np.float32),
-        "leaf_values": to_lists(leaves, np.float32),
-        "importances": to_lists(importances),
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
-
-
-def _score_blocks(
-    features: pa.Array, thresholds: pa.Array, leaves: pa.Array, packs: pa.Array
-) -> pa.Array:
-    models = zip(unpack(features, 1), unpack(thresholds, 1), unpack(leaves, 1))
-    return to_lists(list(map(sum_of_trees, models, unpack(packs, len(FEATURES)))))
-
-
-def _staged_squared_errors(
-    features: pa.Array, thresholds: pa.Array, leaves: pa.Array, packs: pa.Array
-) -> pa.Array:
-    """Per block, the summed squared error after each tree; rows end in what is left to explain."""
-    models = zip(unpack(features, 1), unpack(thresholds, 1), unpack(leaves, 1))
-    errors = (
-        rows[:, -1:] - np.vstack(list(tree_outputs(trees, rows[:, :-1]))).cumsum(axis=1)
-        for trees, rows in zip(models, unpack(packs, len(FEATURES) + 1))
+    return to_struct(
+        {
+            "base_score": pa.array(base),
+            "split_features": to_lists(features, np.int8),
+            "thresholds": to_lists(thresholds, np.float32),
+            "leaf_values": to_lists(leaves, np.float32),
+            "importances": to_lists(importances),
+        }
     )
-    return to_lists([(error**2).sum(axis=0) for error in errors])
+
+
+def _ensembles(parameters: pa.StructArray) -> Iterator[tuple]:
+    """Each model of an Arrow batch as its base score and its ``TREE_FIELDS``."""
+    trees = zip(*(from_lists(parameters.field(name)) for name in TREE_FIELDS))
+    return zip(parameters.field("base_score").to_numpy(), trees)
+
+
+def _predictions(parameters: pa.Array, packs: pa.Array) -> pa.Array:
+    blocks = zip(_ensembles(parameters), unpack(packs, FEATURES))
+    return to_lists([base + sum_of_trees(trees, rows) for (base, trees), rows in blocks])
+
+
+def _staged_squared_errors(parameters: pa.Array, packs: pa.Array) -> pa.Array:
+    """For each array of examples, its summed squared error after each tree."""
+    sums = []
+    for (base, trees), rows in zip(_ensembles(parameters), unpack(packs, EXAMPLE_FIELDS[1:])):
+        staged = base + tree_outputs(trees, rows[:, :-1]).cumsum(axis=1)
+        sums.append(((rows[:, -1:] - staged) ** 2).sum(axis=0))
+    return to_lists(sums)

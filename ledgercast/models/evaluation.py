@@ -179,5 +179,5 @@ def calibrated_forecasts(
 
 def with_outcomes(forecasts: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A run's own forecasts, a few per series and month, joined to that month's booked total."""
-    booked = monthly_actuals(lines, keys).withColumn("forecast_period", month_label("period"))
-    return forecasts.join(booked.drop("period").hint("merge"), [*keys, "forecast_period"])
+    dated = forecasts.withColumn("period", F.expr("date(forecast_period)"))
+    return dated.join(monthly_actuals(lines, keys).hint("merge"), ["period", *keys]).drop("period")

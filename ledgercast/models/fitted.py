@@ -1,14 +1,28 @@
-"""Training, scoring and saving per-series models, whichever method fits them."""
+"""Training and scoring per-series models, whichever method fits them.
+
+An ordinary series is gathered into one row, and its model is a column computed from that row, so
+training, testing and forecasting add no shuffle or join to the one that ordered the series. When
+some series is too long for a row, the methods first condense their training rows, and the fitted
+models are joined back to the history block by block.
+"""
 
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.columns import FEATURES, quoted
-from ledgercast.models.training import HORIZON, TRAIN_SHARE, future_rows, split_in_time
-from ledgercast.operators.history import LOOKBACK, History
+from ledgercast.functions.periods import month_label
+from ledgercast.models.training import (
+    HORIZON,
+    TRAIN_SHARE,
+    examples,
+    future_months,
+    split_in_time,
+    summarize_series,
+)
+from ledgercast.operators.history import BLOCK, History
+from ledgercast.operators.skew import salted_join
 from ledgercast.runtime import materialize
 
 # Bounds lie this many standard deviations of a series' actuals either side of its forecast.
@@ -20,86 +34,126 @@ class Method(Protocol):
 
     name: str
 
-    def fit(self, training: DataFrame, history: History) -> DataFrame:
-        """One row per series of the training rows: its keys, ``train_rows`` and parameters."""
+    def fit(self, training: str) -> Column:
+        """A model's parameters, from the named array of examples."""
+
+    def predict(self, parameters: str, rows: str) -> Column:
+        """One prediction for each element of the named array of feature rows."""
 
-    def predict(self, rows: DataFrame, table: DataFrame, history: History) -> DataFrame:
-        """The rows whose series is in ``table``, with ``prediction`` in place of the features."""
+    def condense(self, training: DataFrame, history: History) -> DataFrame:
+        """Per series, a bounded array ``training`` of examples that stands for all its rows."""
 
 
 @dataclass(frozen=True)
 class FittedModels:
-    """A ``table`` of one model per series, and the ``history`` to test and to forecast from."""
+    """The models of a history's series.
+
+    ``series`` has each series' summary and ``parameters``. Its ``training`` and ``testing``
+    examples are there too, unless the history has long series: then they are in ``blocks``.
+    """
 
     method: Method
-    table: DataFrame
     history: History
-    train_share: float = TRAIN_SHARE
+    series: DataFrame
+    blocks: DataFrame | None = None
+
+    @property
+    def table(self) -> DataFrame:
+        """What to save. Later scoring must count months from the same ``base_year``."""
+        return self.series.select(
+            *self.history.keys,
+            F.lit(self.method.name).alias("model"),
+            F.lit(self.history.base_year).alias("base_year"),
+            "train_rows",
+            "parameters",
+        )
+
+    @property
+    def examples(self) -> DataFrame:
+        """Bounded arrays of ``training`` and ``testing`` examples beside their ``parameters``."""
+        return self.series if self.blocks is None else self.blocks
 
     def materialized(self) -> "FittedModels":
         """These models trained now, so that several uses of them do not each train again."""
-        return replace(self, table=materialize(self.table))
+        return replace(self, series=materialize(self.series)) if self.blocks is None else self
 
     def forecast(self, horizon: int = HORIZON, with_step: bool = False) -> DataFrame:
         """The forecast and bounds of each modelled series for its next ``horizon`` months.
 
         The bounds reflect how much the series varies, not how large the model's errors are.
         """
-        keys = self.history.keys
-        when = ["step", "forecast_period"] if with_step else ["forecast_period"]
-        future = future_rows(self.history, horizon, eligible_only=False)
-        future = future.select(*keys, *when, "series_row", "spread", *FEATURES)
+        future = self.series.withColumn("rows", future_months(self.history.base_year, horizon))
         margin = f"{BOUND_DEVIATIONS}D * spread"
-        return self.method.predict(future, self.table, self.history).selectExpr(
-            *map(quoted, keys),
-            *when,
-            f"'{self.method.name}' AS model",
-            "bround(prediction, 2) AS forecast",
-            f"bround(prediction - {margin}, 2) AS lower_bound",
-            f"bround(prediction + {margin}, 2) AS upper_bound",
+        return self._scored(future, "spread").select(
+            *self.history.keys,
+            *(["row.step"] if with_step else []),
+            month_label("row.period").alias("forecast_period"),
+            F.lit(self.method.name).alias("model"),
+            F.expr("bround(prediction, 2) AS forecast"),
+            F.expr(f"bround(prediction - {margin}, 2) AS lower_bound"),
+            F.expr(f"bround(prediction + {margin}, 2) AS upper_bound"),
         )
 
-    def split_rows(self) -> DataFrame:
-        """The training and test rows, with just the columns that scoring them takes."""
-        split = split_in_time(self.history, self.train_share)
-        return split.select(*self.history.keys, "series_row", "is_train", "actual_revenue", *FEATURES)
-
     def holdout_metrics(self, with_train_rmse: bool = False) -> DataFrame:
         """Each model's ``mae``, ``rmse`` and ``r2`` on the newest rows of its series.
 
         ``r2`` compares with the test rows' own mean and may be negative. Where their actuals are
         all equal it is 1 for a perfect fit and 0 otherwise.
         """
-        keys = self.history.keys
-        rows = self.split_rows() if with_train_rmse else self.split_rows().where("NOT is_train")
-        scored = self.method.predict(rows, self.table, self.history).selectExpr(
+        rows = "concat(testing, training)" if with_train_rmse else "testing"
+        chosen = self.examples.withColumns({"rows": F.expr(rows), "tests": F.size("testing")})
+        scored = self._scored(chosen, "train_rows", "tests").selectExpr(
             "*",
-            "actual_revenue - prediction AS error",
-            "IF(is_train, NULL, actual_revenue) AS test_actual",
-            "IF(is_train, NULL, actual_revenue - prediction) AS test_error",
+            "IF(place < tests, row.actual_revenue, NULL) AS actual",
+            "IF(place < tests, row.actual_revenue - prediction, NULL) AS error",
+            "IF(place < tests, NULL, row.actual_revenue - prediction) AS train_error",
         )
-        mse = "avg(test_error * test_error)"
-        r2 = f"""IF(min(test_actual) = max(test_actual),
+        mse = "avg(error * error)"
+        r2 = f"""IF(min(actual) = max(actual),
                     double(bround(sqrt({mse}), 2) = 0),
-                    bround(1 - try_divide({mse}, var_pop(test_actual)), 4))"""
+                    bround(1 - try_divide({mse}, var_pop(actual)), 4))"""
         metrics = [
             f"'{self.method.name}' AS model",
-            "bround(avg(abs(test_error)), 2) AS mae",
+            "bround(avg(abs(error)), 2) AS mae",
             f"bround(sqrt({mse}), 2) AS rmse",
             f"{r2} AS r2",
-            f"min(IF(is_train, NULL, series_row)) - 1 - {LOOKBACK} AS train_rows",
-            "count(test_actual) AS test_rows",
+            "max(train_rows) AS train_rows",
+            "count(actual) AS test_rows",
         ]
         if with_train_rmse:
-            metrics.append("bround(sqrt(avg(IF(is_train, error * error, NULL))), 2) AS train_rmse")
-        return scored.groupBy(*keys).agg(*map(F.expr, metrics))
+            metrics.append("bround(sqrt(avg(train_error * train_error)), 2) AS train_rmse")
+        return scored.groupBy(*self.history.keys).agg(*map(F.expr, metrics))
 
+    def _scored(self, packed: DataFrame, *kept: str) -> DataFrame:
+        """One row per element of ``rows``: its ``place``, the ``row`` and its ``prediction``."""
+        names = [*self.history.keys, *kept]
+        predictions = self.method.predict("parameters", "rows")
+        pairs = F.posexplode(F.arrays_zip("rows", "predictions")).alias("place", "pair")
+        unpacked = packed.withColumn("predictions", predictions).select(*names, pairs)
+        return unpacked.selectExpr("*", "pair.rows AS row", "pair.predictions AS prediction")
 
-def train(history: History, method: Method, train_share: float = TRAIN_SHARE) -> FittedModels:
-    """Fit a model to the older rows of every eligible series; the test rows never train it.
 
-    The table records ``base_year``, because later scoring must count months from the same origin.
-    """
-    training = split_in_time(history, train_share).where("is_train")
-    table = method.fit(training, history).withColumn("base_year", F.lit(history.base_year))
-    return FittedModels(method, table, history, train_share)
+def train(history: History, method: Method, train_share: float = TRAIN_SHARE) -> FittedModels:
+    """Fit a model to the older rows of every eligible series; the test rows never train it."""
+    keys, split = list(history.keys), split_in_time(history, train_share)
+    size = F.expr("max(train_rows) AS train_rows")
+    sides = [examples("is_train").alias("training"), examples("NOT is_train").alias("testing")]
+    fit = method.fit("training").alias("parameters")
+    if not history.has_long_series:
+        series = summarize_series(split, keys, size, *sides).select("*", fit)
+        return FittedModels(method, history, series)
+
+    fitted = method.condense(split.where("is_train"), history).select(*keys, fit)
+    series = materialize(summarize_series(split, keys, size).join(fitted.hint("merge"), keys))
+    blocks = split.groupBy(*keys, F.expr(f"{BLOCK} AS block")).agg(*sides)
+    models = series.select(*keys, "train_rows", "parameters")
+    return FittedModels(method, history, series, salted_join(blocks, models, keys, "train_rows"))
+
+
+def forecast_from_table(
+    table: DataFrame, history: History, method: Method, horizon: int = HORIZON
+) -> DataFrame:
+    """Forecast with a saved ``FittedModels.table``, from a newer history of the same base year."""
+    keys = list(history.keys)
+    series = summarize_series(history.rows, keys).join(table.hint("merge"), keys)
+    return FittedModels(method, history, series).forecast(horizon)

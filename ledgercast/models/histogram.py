@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES
 from ledgercast.functions.money import exact
+from ledgercast.models.training import examples
 from ledgercast.operators.skew import GroupLookup
-from ledgercast.runtime import materialize
 
 # Quantile bins per feature. The others follow from the calendar month, so a group has at most
 # twelve times the product of these numbers as cells.
@@ -26,11 +26,13 @@ BINS = {"period_index": 4, "rolling_3m_avg": 16, "rolling_12m_avg": 4, "lag_1m":
 _SCALE_STEPS = 4096
 
 
-def weighted_cells(
+def weighted_examples(
     rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int] = BINS
 ) -> DataFrame:
-    """Per group and combination of bins: the rows' count as ``weight``, and their means."""
-    rows = materialize(rows.select(*keys, *FEATURES, "actual_revenue"))
+    """Per group, an array ``training`` with one example for each occupied combination of bins.
+
+    An example has the means of its rows, and their count as weight. ``rows`` is read twice.
+    """
     edges = GroupLookup(_bin_edges(rows, keys, bins), keys, "lines")
     passed = {
         name: " + ".join(f"int(_{name} >= edges_{name}[{edge}])" for edge in range(count - 1))
@@ -38,15 +40,13 @@ def weighted_cells(
     }
     binned = edges.join(rows.withColumns({f"_{name}": F.expr(_level(name)) for name in bins}))
     cell = [F.expr(f"{passed.get(name, name) or 0} AS bin_{name}") for name in FEATURES]
-    return (
-        binned.groupBy(*keys, *cell)
-        .agg(
-            F.expr("count(*) AS weight"),
-            *[F.expr(f"float(avg({name})) AS {name}") for name in FEATURES],
-            F.avg(exact(rows, "actual_revenue")).cast("double").alias("actual_revenue"),
-        )
-        .select(*keys, F.lit(0).alias("series_row"), "weight", *FEATURES, "actual_revenue")
+    cells = binned.groupBy(*keys, *cell).agg(
+        F.expr("0L AS series_row"),
+        F.expr("count(*) AS lines"),
+        *[F.expr(f"float(avg({name})) AS {name}") for name in FEATURES],
+        F.avg(exact(rows, "actual_revenue")).alias("actual_revenue"),
     )
+    return cells.groupBy(*keys).agg(examples(weight="lines").alias("training"))
 
 
 def _level(name: str) -> str:

@@ -1,31 +1,29 @@
 """Least squares per series, with an intercept, on standardized features.
 
-The fit is a tall-skinny QR: each block of a series' rows is reduced to a 10 x 10 triangle, and
-triangles are stacked and reduced again until one is left. A series of any length is thus fitted
-in bounded pieces, and the condition number is not squared as it would be by normal equations,
-which matters for the shortest series with as many rows as parameters.
+The fit goes through a QR decomposition, which does not square the condition number as normal
+equations would; that matters for the shortest series, with as many rows as parameters. It also
+lets a long series be fitted in pieces: each block is reduced to a 10 x 10 triangle, and stacked
+triangles have the same least-squares solution as the rows they came from.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.arrays import pack, to_lists, unpack
+from ledgercast.arrays import to_lists, to_struct, unpack
 from ledgercast.columns import FEATURES, quoted
 from ledgercast.functions.periods import calendar_sql, month_label
 from ledgercast.models.fitted import FittedModels
-from ledgercast.models.training import CONSTANT_SPREAD, HORIZON, join_series, steps
+from ledgercast.models.training import CONSTANT_SPREAD, EXAMPLE_FIELDS, HORIZON, examples, steps
 from ledgercast.operators.history import BLOCK, BLOCK_ROWS, LOOKBACK, History
 
-_COLUMNS = ("1", *FEATURES, "actual_revenue")
-_TRIANGLES_PER_BLOCK = BLOCK_ROWS // len(_COLUMNS)
-_MODEL = (
-    "intercept double, coefficients array<double>, means array<double>, scales array<double>,"
-    " train_rows bigint"
-)
+_PARAMETERS = "intercept double, coefficients array<double>, means array<double>, scales array<double>"
+_TRIANGLE = f"array<struct<{', '.join(f'{name}: double' for name in EXAMPLE_FIELDS)}>>"
+_TRIANGLES_PER_BLOCK = BLOCK_ROWS // len(EXAMPLE_FIELDS)
 # Directions weaker than this share of the strongest are taken as exact collinearity.
 _RANK_CUTOFF = 1e-10
 
@@ -37,35 +35,39 @@ class LinearRegression:
 
     name: str = "linear_regression"
 
-    def fit(self, training: DataFrame, history: History) -> DataFrame:
-        reduce_block = F.arrow_udf(_reduce_blocks, "array<double>")
-        packs = training.groupBy(*history.keys, F.expr(f"{BLOCK} AS block"))
-        packs = packs.agg(pack(_COLUMNS).alias("matrix"))
+    def fit(self, training: str) -> Column:
+        return F.arrow_udf(_solve, _PARAMETERS)(training)
+
+    def predict(self, parameters: str, rows: str) -> Column:
+        prediction = _prediction(parameters, [f"line.{name}" for name in FEATURES])
+        return F.expr(f"transform({rows}, line -> {prediction})")
+
+    def condense(self, training: DataFrame, history: History) -> DataFrame:
+        blocks = training.groupBy(*history.keys, F.expr(f"{BLOCK} AS block"))
+        blocks = blocks.agg(examples().alias("training"))
         last_block = (history.longest - 1) // BLOCK_ROWS
         while last_block > 0:
             last_block //= _TRIANGLES_PER_BLOCK
-            packs = (
-                packs.withColumn("triangle", reduce_block("matrix"))
+            blocks = (
+                blocks.withColumn("triangle", F.arrow_udf(_triangles, _TRIANGLE)("training"))
                 .groupBy(*history.keys, F.expr(f"block DIV {_TRIANGLES_PER_BLOCK} AS block"))
-                .agg(F.expr("flatten(sort_array(collect_list(triangle))) AS matrix"))
+                .agg(F.expr("flatten(sort_array(collect_list(triangle))) AS training"))
             )
-        solved = F.arrow_udf(_solve_series, _MODEL)("matrix").alias("model")
-        return packs.select(*history.keys, solved).select(*history.keys, "model.*")
-
-    def predict(self, rows: DataFrame, table: DataFrame, history: History) -> DataFrame:
-        kept = [quoted(name) for name in rows.columns if name not in FEATURES]
-        joined = join_series(rows, table, history)
-        return joined.selectExpr(*kept, f"{_prediction(FEATURES)} AS prediction")
+        return blocks.drop("block")
 
 
-def coefficient_table(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def coefficient_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table of linear models as analysts read it: one row per series and feature."""
     features = ", ".join(
-        f"""struct('{name}' AS feature, coefficients[{place}] AS coefficient,
-                   means[{place}] AS feature_mean, scales[{place}] AS feature_scale)"""
+        f"""struct('{name}' AS feature,
+                   parameters.coefficients[{place}] AS coefficient,
+                   parameters.means[{place}] AS feature_mean,
+                   parameters.scales[{place}] AS feature_scale)"""
         for place, name in enumerate(FEATURES)
     )
-    return table.selectExpr(*map(quoted, keys), f"inline(array({features}))", "intercept", "base_year")
+    return table.selectExpr(
+        *map(quoted, keys), f"inline(array({features}))", "parameters.intercept", "base_year"
+    )
 
 
 def recursive_forecast(models: FittedModels, horizon: int = HORIZON) -> DataFrame:
@@ -74,54 +76,47 @@ def recursive_forecast(models: FittedModels, horizon: int = HORIZON) -> DataFram
     The models must come from a leak-free history, whose features need no amount from the month
     being predicted. The loop is a fold over each series' last twelve amounts, within one row.
     """
-    history = models.history
-    newest = history.rows.where(f"series_row > series_length - {LOOKBACK}")
-    recent = newest.groupBy(*history.keys).agg(
-        F.expr("max(period) AS last_period"),
-        F.expr("sort_array(collect_list(struct(series_row, actual_revenue AS amount))) AS recent"),
-    )
-    features = calendar_sql("add_months(last_period, step)", history.base_year)
+    features = calendar_sql("add_months(last_period, step)", models.history.base_year)
     for span in (3, LOOKBACK):
         added = f"aggregate(slice(seen, -{span}, {span}), 0D, (so_far, amount) -> so_far + amount)"
         features[f"rolling_{span}m_avg"] = f"{added} / {span}"
     for back in (1, LOOKBACK):
         features[f"lag_{back}m"] = f"element_at(seen, -{back})"
-    following = _prediction([features[name] for name in FEATURES])
-    path = f"aggregate({steps(horizon)}, recent.amount, (seen, step) -> array_append(seen, {following}))"
-    return (
-        recent.join(models.table.hint("merge"), list(history.keys))
-        .selectExpr("*", f"posexplode(slice({path}, -{horizon}, {horizon})) AS (index, forecast)")
-        .select(
-            *history.keys,
-            F.expr("index + 1 AS step"),
-            month_label("add_months(last_period, index + 1)").alias("forecast_period"),
-            "forecast",
-        )
+    following = _prediction("parameters", [features[name] for name in FEATURES])
+    path = f"""aggregate({steps(horizon)}, last_lines.actual_revenue,
+                         (seen, step) -> array_append(seen, {following}))"""
+    ahead = f"posexplode(slice({path}, -{horizon}, {horizon})) AS (index, forecast)"
+    return models.series.selectExpr("*", ahead).select(
+        *models.history.keys,
+        F.expr("index + 1 AS step"),
+        month_label("add_months(last_period, index + 1)").alias("forecast_period"),
+        "forecast",
     )
 
 
-def _prediction(features) -> str:
+def _prediction(fit: str, features: Sequence[str]) -> str:
     terms = (
-        f"coefficients[{place}] * (({value}) - means[{place}]) / scales[{place}]"
-        for place, value in enumerate(features)
+        f"{fit}.coefficients[{at}] * (({value}) - {fit}.means[{at}]) / {fit}.scales[{at}]"
+        for at, value in enumerate(features)
     )
-    return f"intercept + ({' + '.join(terms)})"
+    return f"{fit}.intercept + ({' + '.join(terms)})"
 
 
-def _reduce_blocks(packs: pa.Array) -> pa.Array:
-    return to_lists([np.linalg.qr(rows, mode="r") for rows in unpack(packs, len(_COLUMNS))])
+def _triangles(packs: pa.Array) -> pa.Array:
+    reduced = (np.linalg.qr(rows, mode="r") for rows in unpack(packs, EXAMPLE_FIELDS))
+    return pa.array([[dict(zip(EXAMPLE_FIELDS, row)) for row in rows.tolist()] for rows in reduced])
 
 
-def _solve_series(packs: pa.Array) -> pa.Array:
+def _solve(packs: pa.Array) -> pa.Array:
     """Fit every series of a batch from its rows, or from triangles that stand for them.
 
     With the constant as first column, a triangle's first row gives the count and the means, and
     the rest is the triangle of the centred data. Measuring from the first row beforehand keeps
     a constant series exactly constant.
     """
-    width = len(_COLUMNS)
+    width = len(EXAMPLE_FIELDS)
     origins, triangles = np.zeros((len(packs), width)), np.zeros((len(packs), width, width))
-    for origin, triangle, rows in zip(origins, triangles, unpack(packs, width)):
+    for origin, triangle, rows in zip(origins, triangles, unpack(packs, EXAMPLE_FIELDS)):
         origin[1:] = rows[0, 1:] / rows[0, 0]
         triangle[: len(rows)] = np.linalg.qr(rows - rows[:, :1] * origin, mode="r")
 
@@ -136,11 +131,11 @@ def _solve_series(packs: pa.Array) -> pa.Array:
     # Standardizing magnifies the rounding noise of a feature that is large but barely varies.
     noise = 100 * np.finfo(float).eps * (varies * sizes / scales).max(axis=1)
     inverse = np.linalg.pinv(features * (varies / scales)[:, None], np.maximum(noise, _RANK_CUTOFF))
-    columns = {
-        "intercept": pa.array(means[:, -1]),
-        "coefficients": to_lists(np.where(varies, (inverse @ target)[..., 0], 0)),
-        "means": to_lists(means[:, :-1]),
-        "scales": to_lists(scales),
-        "train_rows": pa.array(np.rint(root_count[:, 0] ** 2).astype(np.int64)),
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
+    return to_struct(
+        {
+            "intercept": pa.array(means[:, -1]),
+            "coefficients": to_lists(np.where(varies, (inverse @ target)[..., 0], 0)),
+            "means": to_lists(means[:, :-1]),
+            "scales": to_lists(scales),
+        }
+    )

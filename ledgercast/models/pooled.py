@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
 from ledgercast.functions.periods import first_day
-from ledgercast.models.boosted import TREE_COLUMNS, BoostedTrees
-from ledgercast.models.histogram import weighted_cells
+from ledgercast.models.boosted import TREE_FIELDS, BoostedTrees
+from ledgercast.models.histogram import weighted_examples
 from ledgercast.models.trees import Boosting, sum_of_trees
 from ledgercast.operators.history import History
 from ledgercast.runtime import materialize
@@ -38,11 +38,11 @@ def pooled_predictions(history: History, cutoff: str, params: Boosting = Boostin
     training = rows.where(known).withColumns(
         {"pool": F.lit(True), "actual_revenue": F.expr("actual_revenue / unit")}
     )
-    cells = weighted_cells(training, ["pool"], POOLED_BINS)
-    models = BoostedTrees(params).fit_weighted(cells, ["pool"]).collect()
+    histogram = weighted_examples(training, ["pool"], POOLED_BINS)
+    models = [row[0] for row in histogram.select(BoostedTrees(params).fit("training")).collect()]
     if not models:
         return rows.select(*names, "actual_revenue", F.expr("double(NULL) AS prediction")).limit(0)
-    trees = [np.array(models[0][name]) for name in TREE_COLUMNS]
+    trees = [np.array(models[0][name]) for name in TREE_FIELDS]
 
     @F.arrow_udf("double")
     def added(*features: pa.Array) -> pa.Array:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.arrays import pack
 from ledgercast.columns import FEATURES, SERIES_KEYS, quoted
-from ledgercast.functions.periods import calendar_features, month_label
+from ledgercast.functions.periods import calendar_sql, month_label
 from ledgercast.operators.history import LOOKBACK, History
 from ledgercast.operators.quality import lines_per_month
 from ledgercast.operators.skew import salted_join
@@ -17,9 +18,13 @@ HORIZON = 12
 TRAIN_SHARE = 0.8
 # A row is complete once it has every lag. A series needs this many to get a model.
 MIN_COMPLETE_ROWS = 12
+MIN_SERIES_LENGTH = LOOKBACK + MIN_COMPLETE_ROWS
 # A feature whose spread is below this share of its size, or of 1, varies by rounding noise only.
 CONSTANT_SPREAD = 1e-13
 
+# What a model learns from. A line has weight 1; an example that stands for many lines has more.
+EXAMPLE_FIELDS = ("weight", *FEATURES, "actual_revenue")
+
 
 def series_eligibility(
     lines: DataFrame, keys: Sequence[str] = SERIES_KEYS, train_share: float = TRAIN_SHARE
@@ -34,7 +39,7 @@ def series_eligibility(
     )
     train_rows = _train_rows("row_count", train_share)
     first_test = f"min(period) FILTER (WHERE lines_so_far > {LOOKBACK} + {train_rows})"
-    eligible = _is_eligible("row_count")
+    eligible = f"row_count >= {MIN_SERIES_LENGTH}"
     return (
         months.groupBy(*keys, "row_count")
         .agg(F.expr(f"{first_test} AS first_test"))
@@ -50,44 +55,45 @@ def series_eligibility(
     )
 
 
-def short_series(history: History) -> DataFrame:
-    """The series that are too short for a model, with their ``series_length``."""
-    first_rows = history.rows.where(f"series_row = 1 AND NOT {_is_eligible('series_length')}")
-    return first_rows.select(*history.keys, "series_length")
+def short_series(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The series that have too few clean lines for a model, with their ``count``."""
+    return lines.dropna(subset=keys).groupBy(*keys).count().where(f"count < {MIN_SERIES_LENGTH}")
 
 
 def split_in_time(history: History, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """The complete rows of eligible series; ``is_train`` is true for the older ones of each."""
-    last_train_row = f"{LOOKBACK} + {_train_rows('series_length', train_share)}"
-    complete = history.rows.where(f"series_row > {LOOKBACK} AND {_is_eligible('series_length')}")
-    return complete.withColumn("is_train", F.expr(f"series_row <= {last_train_row}"))
+    """The rows of eligible series, with the series' number of ``train_rows``.
 
+    ``is_train`` is null for the incomplete rows at the start, then true, and false for the newest.
+    """
+    is_train = f"IF(series_row > {LOOKBACK}, series_row <= {LOOKBACK} + train_rows, NULL)"
+    return (
+        history.rows.where(f"series_length >= {MIN_SERIES_LENGTH}")
+        .withColumn("train_rows", F.expr(_train_rows("series_length", train_share)))
+        .withColumn("is_train", F.expr(is_train))
+    )
 
-def join_series(rows: DataFrame, per_series: DataFrame, history: History) -> DataFrame:
-    """Join rows of a history to a table of one row per series that has ``train_rows``.
 
-    Ordinary series are already partitioned by their keys, and are joined where they are.
-    """
-    if history.has_long_series:
-        return salted_join(rows, materialize(per_series), history.keys, "train_rows")
-    return rows.join(per_series.hint("merge"), list(history.keys))
+def examples(where: str = "true", weight: str = "1") -> Column:
+    """An aggregate that packs the chosen rows of a group as ``EXAMPLE_FIELDS``, in time order."""
+    values = [f"double({name}) AS {name}" for name in EXAMPLE_FIELDS[1:]]
+    return pack(["series_row", f"double({weight}) AS weight", *values], where)
 
 
 def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """``split_in_time`` with a ``z_`` column per feature, scaled by the series' training rows.
+    """The training and test rows with a ``z_`` column per feature, scaled by the training rows.
 
     The scale is the population standard deviation, or 1 for a feature constant in training.
     """
-    split = split_in_time(history, train_share)
-    means = ", ".join(f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
-    spreads = ", ".join(f"stddev_pop({name})" for name in FEATURES)
+    split = split_in_time(history, train_share).where("is_train IS NOT NULL").drop("train_rows")
+    means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
+    spreads = (f"stddev_pop({name})" for name in FEATURES)
     scalers = (
         split.where("is_train")
         .groupBy(*history.keys)
         .agg(
             F.expr("count(*) AS train_rows"),
-            F.expr(f"array({means}) AS means"),
-            F.expr(f"array({spreads}) AS spreads"),
+            F.expr(f"array({', '.join(means)}) AS means"),
+            F.expr(f"array({', '.join(spreads)}) AS spreads"),
         )
     )
     scaled = {}
@@ -95,49 +101,60 @@ def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> Da
         mean, spread = f"means[{place}]", f"spreads[{place}]"
         varies = f"{spread} > {CONSTANT_SPREAD} * greatest(abs({mean}), 1)"
         scaled[f"z_{name}"] = F.expr(f"({name} - {mean}) / IF({varies}, {spread}, 1)")
-    joined = join_series(split, scalers, history)
-    return joined.withColumns(scaled).drop("train_rows", "means", "spreads")
+    if history.has_long_series:
+        joined = salted_join(split, materialize(scalers), history.keys, "train_rows")
+    else:
+        joined = split.join(scalers.hint("merge"), list(history.keys))
+    return joined.withColumns(scaled).drop("means", "spreads")
 
 
-def future_rows(history: History, horizon: int = HORIZON, eligible_only: bool = True) -> DataFrame:
-    """The feature rows of the ``horizon`` months after each series' own last month.
+def summarize_series(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """One row per series of a history's rows, with all that forecasting needs to know of it.
 
-    Calendar features advance. The rolling means and ``lag_1m`` stay at their last known value,
-    and ``lag_12m`` is the series' mean for that calendar month, or its overall mean if the month
-    never occurred. ``spread`` is the sample deviation of all its actuals.
+    ``spread`` is the sample deviation of its actuals; ``others`` are further aggregates.
     """
-    rows = history.rows.where(_is_eligible("series_length")) if eligible_only else history.rows
-    frozen = {
-        "rolling_3m_avg": "rolling_3m_avg",
-        "rolling_12m_avg": "rolling_12m_avg",
-        "lag_1m": "actual_revenue",
-    }
-    by_month = ", ".join(f"avg(IF(_month = {month}, actual_revenue, NULL))" for month in range(1, 13))
-    summary = (
+    newest = ["series_row", "actual_revenue", "rolling_3m_avg", "rolling_12m_avg"]
+    by_month = (f"avg(IF(_month = {month}, actual_revenue, NULL))" for month in range(1, 13))
+    return (
         rows.withColumn("_month", F.month("period"))
-        .groupBy(*history.keys, "series_length")
+        .groupBy(*keys)
         .agg(
             F.expr("max(period) AS last_period"),
+            pack(newest, f"series_row > series_length - {LOOKBACK}").alias("last_lines"),
             F.expr("stddev_samp(actual_revenue) AS spread"),
             F.expr("avg(actual_revenue) AS overall_mean"),
-            F.expr(f"array({by_month}) AS month_means"),
-            *[
-                F.expr(f"max(IF(series_row = series_length, {source}, NULL)) AS {name}")
-                for name, source in frozen.items()
-            ],
+            F.expr(f"array({', '.join(by_month)}) AS month_means"),
+            *others,
         )
     )
-    months = summary.withColumn("step", F.expr(f"explode({steps(horizon)})")).selectExpr(
-        *map(quoted, history.keys),
-        "step",
-        "series_length + step AS series_row",
-        "add_months(last_period, step) AS period",
-        "spread",
-        *frozen,
-        "coalesce(month_means[month(add_months(last_period, step)) - 1], overall_mean) AS lag_12m",
-    )
-    calendar = calendar_features("period", history.base_year)
-    return months.withColumns({"forecast_period": month_label("period"), **calendar})
+
+
+def future_months(base_year: int, horizon: int = HORIZON) -> Column:
+    """From a summarized series: the ``step``, ``period`` and features of its next months.
+
+    Calendar features advance. The rolling means and ``lag_1m`` stay at their last known value,
+    and ``lag_12m`` is the series' mean for that calendar month, or its overall mean if the month
+    never occurred.
+    """
+    features = {
+        **calendar_sql("day", base_year),
+        "rolling_3m_avg": "element_at(last_lines, -1).rolling_3m_avg",
+        "rolling_12m_avg": "element_at(last_lines, -1).rolling_12m_avg",
+        "lag_1m": "element_at(last_lines, -1).actual_revenue",
+        "lag_12m": "coalesce(month_means[month(day) - 1], overall_mean)",
+    }
+    fields = ", ".join(f"{features[name]} AS {name}" for name in FEATURES)
+    days = f"transform({steps(horizon)}, step -> add_months(last_period, step))"
+    month = f"struct(index + 1 AS step, day AS period, {fields})"
+    return F.expr(f"transform({days}, (day, index) -> {month})")
+
+
+def future_rows(history: History, horizon: int = HORIZON) -> DataFrame:
+    """The ``future_months`` of every eligible series, one row each."""
+    series = summarize_series(split_in_time(history), history.keys)
+    rows = series.select(*history.keys, F.inline(future_months(history.base_year, horizon)))
+    label = month_label("period").alias("forecast_period")
+    return rows.select(*history.keys, "step", label, *FEATURES)
 
 
 def steps(horizon: int) -> str:
@@ -147,10 +164,6 @@ def steps(horizon: int) -> str:
     return f"sequence(1, {horizon})"
 
 
-def _is_eligible(length: str) -> str:
-    return f"({length} >= {LOOKBACK + MIN_COMPLETE_ROWS})"
-
-
 def _train_rows(length: str, train_share: float) -> str:
     if not 1 / MIN_COMPLETE_ROWS < train_share < 1:
         raise ValueError(f"A training share of {train_share} leaves no rows to train or to test on")

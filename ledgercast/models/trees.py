@@ -6,7 +6,7 @@ in lockstep and every NumPy call serves all of them. A tree is stored level by l
 has the children ``2i + 1`` and ``2i + 2``, and one that does not split sends all its rows left.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -65,8 +65,8 @@ def boost(tables: Sequence[np.ndarray], params: Boosting) -> list[Ensemble]:
     return list(map(Ensemble, batch.base, features, thresholds, leaves, importances))
 
 
-def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> Iterator[np.ndarray]:
-    """What each tree adds for each feature row, as arrays of a few rows by all trees.
+def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """What each tree adds for each feature row, as a matrix of rows by trees.
 
     ``trees`` is an ensemble's split features, thresholds and leaf values, in any shape.
     """
@@ -74,20 +74,23 @@ def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> Iterator[np.n
     count = leaves.size - thresholds.size
     inner = thresholds.size // count
     roots = np.arange(count) * inner
+    outputs = np.empty((len(rows), count))
     for start in range(0, len(rows), _SCORING_ROWS):
-        values = rows[start : start + _SCORING_ROWS].astype(np.float32)
+        few = slice(start, start + _SCORING_ROWS)
+        values = rows[few].astype(np.float32)
         first_value = np.arange(0, values.size, values.shape[1])[:, None]
         node = 0
         for _ in range(inner.bit_length()):
             at = roots + node
             value = values.take(first_value + features.take(at))
             node = 2 * node + 1 + (value >= thresholds.take(at))
-        yield leaves.take(node + (roots + np.arange(count) - inner)).astype(np.float64)
+        outputs[few] = leaves.take(node + (roots + np.arange(count) - inner))
+    return outputs
 
 
 def sum_of_trees(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
     """What the whole ensemble adds to its base score for each feature row."""
-    return np.concatenate([[], *(outputs.sum(axis=1) for outputs in tree_outputs(trees, rows))])
+    return tree_outputs(trees, rows).sum(axis=1)
 
 
 class _Batch:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.arrays import pack, unpack
+from ledgercast.arrays import from_lists
 from ledgercast.operators.cleaning import stack
 from ledgercast.operators.skew import GroupLookup
 from ledgercast.runtime import materialize
@@ -120,8 +120,8 @@ def _statistics_and_range(amounts: DataFrame, *others: Column) -> DataFrame:
 
 
 def _clip(amounts: np.ndarray, threshold: float) -> list[dict]:
-    tests = []
-    while amounts.size and amounts.min() < amounts.max():
+    tests, amounts = [], np.sort(amounts)
+    while amounts.size and amounts[0] < amounts[-1]:
         mean, deviation = amounts.mean(), amounts.std(ddof=1)
         flagged = np.abs(np.round((amounts - mean) / deviation, 3)) > threshold
         if not flagged.any():
@@ -135,10 +135,11 @@ def _tests_in_tasks(amounts: DataFrame, threshold: float) -> DataFrame:
     @F.arrow_udf("array<struct<mean: double, deviation: double>>")
     def clip(packs: pa.Array) -> pa.Array:
         test = pa.struct({"mean": pa.float64(), "deviation": pa.float64()})
-        return pa.array([_clip(values, threshold) for values in unpack(packs, 1)], pa.list_(test))
+        tests = [_clip(values, threshold) for values in from_lists(packs)]
+        return pa.array(tests, pa.list_(test))
 
     return amounts.groupBy("department").agg(
-        F.expr("count(*) AS lines"), clip(pack(["actual_revenue"])).alias("tests")
+        F.expr("count(*) AS lines"), clip(F.collect_list("actual_revenue")).alias("tests")
     )
 
 

@@ -104,11 +104,10 @@ def calendar_aligned_features(lines: DataFrame, keys: Sequence[str] = SERIES_KEY
 def latest_features(monthly: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per series of monthly totals: its newest month, with that month's features."""
     series = Window.partitionBy(*keys).orderBy("period")
-    placed = monthly.withColumns(
-        {"months": F.row_number().over(series), "following": F.lead("period").over(series)}
+    featured = with_trailing_features(
+        monthly, series, months=F.row_number().over(series), following=F.lead("period").over(series)
     )
-    newest = with_trailing_features(placed, series).where("following IS NULL")
-    return as_doubles(newest).selectExpr(
+    return as_doubles(featured.where("following IS NULL")).selectExpr(
         *map(quoted, keys),
         "bigint(months) AS months",
         "period AS last_period",

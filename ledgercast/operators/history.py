@@ -96,13 +96,19 @@ def monthly_actuals(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
 
 
 def with_trailing_features(
-    rows: DataFrame, window: WindowSpec, *, ties: Ties = Ties.EVEN, leak_free: bool = False
+    rows: DataFrame,
+    window: WindowSpec,
+    *,
+    ties: Ties = Ties.EVEN,
+    leak_free: bool = False,
+    **others: Column,
 ) -> DataFrame:
     """Add the rolling means and lags of ``actual_revenue``, counted in rows of ``window``.
 
     The means cover the non-null amounts of up to 3 and 12 rows ending with the current one, and
     are rounded to cents. With ``leak_free`` they end one row earlier, so that they do not contain
-    the value a model is to predict, and are not rounded.
+    the value a model is to predict, and are not rounded. ``others`` are further columns over the
+    same window, computed in the same pass.
     """
     last = -1 if leak_free else 0
     parts = dict(zip(("_cents", "_rest"), cents_and_rest("actual_revenue")))
@@ -117,7 +123,7 @@ def with_trailing_features(
         sums.update(of_span)
         means[f"rolling_{span}m_avg"] = mean_of_cents(*of_span, None if leak_free else ties)
     lags = {f"lag_{back}m": F.lag("actual_revenue", back).over(window) for back in (1, LOOKBACK)}
-    framed = rows.withColumns(parts).withColumns({**sums, **lags})
+    framed = rows.withColumns(parts).withColumns({**sums, **lags, **others})
     return framed.withColumns(means).drop(*parts, *sums)
 
 
@@ -172,13 +178,13 @@ def _whole_series(
 ) -> DataFrame:
     series = Window.partitionBy(*keys).orderBy(*order)
     everything = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = lines.repartition(tasks, *keys).withColumns(
-        {
-            "series_row": F.row_number().over(series).cast("long"),
-            "series_length": F.count("*").over(everything),
-        }
+    return with_trailing_features(
+        lines.repartition(tasks, *keys),
+        series,
+        leak_free=leak_free,
+        series_row=F.row_number().over(series).cast("long"),
+        series_length=F.expr("count(*)").over(everything),
     )
-    return with_trailing_features(placed, series, leak_free=leak_free)
 
 
 def _series_in_blocks(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgercast.columns import SERIES_KEYS
 from ledgercast.models.boosted import BoostedTrees, feature_importance
 from ledgercast.models.evaluation import best_explained, champion_forecasts, compare_models, up_to
-from ledgercast.models.fitted import FittedModels, Method, train
+from ledgercast.models.fitted import FittedModels, Method, forecast_from_table, train
 from ledgercast.models.training import HORIZON, TRAIN_SHARE, short_series
 from ledgercast.operators.cleaning import clean_lines, require_columns, stack
 from ledgercast.operators.features import prepared_ledger
@@ -53,8 +53,9 @@ def forecast_ledger(
     On the way it logs how many series were too short, how the models do on their held-out rows
     and, for boosted trees, which features matter.
     """
-    models = train(ledger_history(raw, keys), method, train_share).materialized()
-    reports = [lambda: _log_skipped(models.history), lambda: _log_holdout(models)]
+    lines = clean_lines(require_columns(raw))
+    models = train(line_history(lines, keys), method, train_share).materialized()
+    reports = [lambda: _log_skipped(lines, keys), lambda: _log_holdout(models)]
     if isinstance(method, BoostedTrees):
         reports.append(lambda: _log_importance(models))
     run_together(raw.sparkSession, *reports)
@@ -98,10 +99,12 @@ def forecast_with_saved(
 ) -> DataFrame:
     """Forecast from a raw ledger with the models saved in ``path``; nothing is trained."""
     table = StoredTable(raw.sparkSession, path).read()
-    origin = table.select("base_year").first()
+    saved = table.select("model", "base_year").first()
+    if saved and saved.model != method.name:
+        raise ValueError(f"The models in {path} are {saved.model}, not {method.name}")
     lines = clean_lines(require_columns(raw))
-    history = line_history(lines, keys, base_year=origin.base_year if origin else None)
-    return FittedModels(method, table, history).forecast(horizon)
+    history = line_history(lines, keys, base_year=saved.base_year if saved else None)
+    return forecast_from_table(table, history, method, horizon)
 
 
 def publish_forecasts(
@@ -149,8 +152,8 @@ def _stacked_forecasts(fitted: Sequence[FittedModels], settings: Settings) -> Da
     return stack(*(models.forecast(settings.forecast_horizon_months) for models in fitted))
 
 
-def _log_skipped(history: History) -> None:
-    if skipped := short_series(history).count():
+def _log_skipped(lines: DataFrame, keys: Sequence[str]) -> None:
+    if skipped := short_series(lines, keys).count():
         log.warning("%d series are too short for a model; series_eligibility lists them", skipped)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
-from ledgercast.models.histogram import weighted_cells
+from ledgercast.models.histogram import weighted_examples
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees
 from ledgercast.queries import forecasts, intake
 from ledgercast.queries.dates import BACKTEST_CUTOFF, SAVED_MODELS_CUTOFF
@@ -132,7 +132,8 @@ def test_a_histogram_is_bounded_and_accounts_for_every_row(spark):
         *[f"double({varying.get(name, 0)}) AS {name}" for name in FEATURES],
         "double(id) AS actual_revenue",
     )
-    cells = weighted_cells(rows, ["series"], {"lag_1m": 5, "lag_12m": 4}).collect()
+    histograms = weighted_examples(rows, ["series"], {"lag_1m": 5, "lag_12m": 4})
+    cells = histograms.selectExpr("inline(training)").collect()
     assert len(cells) == 2 * 5 * 4 and max(cell.weight for cell in cells) < 550
     assert sum(cell.weight * cell.actual_revenue for cell in cells) == pytest.approx(sum(range(20_000)))
 

@@ -50,7 +50,7 @@ def test_queries_cope_with_empty_tables_without_cross_joins_or_row_udfs(spark, e
         ("extract_ledger_files", 0, 0),
         ("prepare_ledger", 1, 0),
         ("future_features", 1, 0),
-        ("linear_holdout_metrics", 1, 1),
+        ("linear_holdout_metrics", 2, 1),
         ("recursive_linear_forecast", 1, 1),
         ("product_line_forecast", 2, 1),
         ("boosted_learning_curve", 2, 2),
