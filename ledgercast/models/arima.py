@@ -17,9 +17,9 @@ from ledgercast.columns import SERIES_KEYS
 from ledgercast.functions.money import sum_amounts
 from ledgercast.functions.periods import month_label, month_number
 from ledgercast.models.fitted import BOUND_DEVIATIONS
-from ledgercast.models.training import HORIZON, MIN_COMPLETE_ROWS, steps
+from ledgercast.models.training import HORIZON, MIN_SERIES_LENGTH, steps
 from ledgercast.operators.cleaning import has_names
-from ledgercast.operators.history import LOOKBACK
+from ledgercast.operators.skew import task_count
 
 _GRID = np.arange(-9, 10) / 10
 _RESULT = "arima_order string, means array<double>, deviations array<double>"
@@ -46,14 +46,15 @@ def arima_forecast(
         F.expr("count(*) AS lines"),
         amount="actual_revenue",
     ).withColumn("month", month_number("period"))
-    series = months.groupBy(*keys).agg(
+    tasks = task_count(lines.sparkSession, lines.count())
+    series = months.repartition(tasks, *keys).groupBy(*keys).agg(
         F.expr("sum(lines) AS lines"),
         F.expr("max(period) AS last_period"),
         pack(["month", "double(amount) AS amount"]).alias("totals"),
     )
     mean, margin = "fit.means[step - 1]", f"{BOUND_DEVIATIONS}D * fit.deviations[step - 1]"
     return (
-        series.where(f"lines >= {LOOKBACK + MIN_COMPLETE_ROWS}")
+        series.where(f"lines >= {MIN_SERIES_LENGTH}")
         .select(*keys, "last_period", extend("totals").alias("fit"))
         .withColumn("step", F.expr(f"explode({steps(horizon)})"))
         .select(

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from ledgercast.arrays import from_lists, to_lists, to_struct, unpack
 from ledgercast.columns import FEATURES, quoted
 from ledgercast.models.fitted import FittedModels
-from ledgercast.models.histogram import weighted_examples
-from ledgercast.models.training import EXAMPLE_FIELDS, examples
+from ledgercast.models.histogram import series_histograms
+from ledgercast.models.training import EXAMPLE_FIELDS
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees, tree_outputs
-from ledgercast.operators.history import BLOCK_ROWS, History
-from ledgercast.runtime import materialize
+from ledgercast.operators.history import History
 
 TREE_FIELDS = ("split_features", "thresholds", "leaf_values")
 
@@ -57,11 +56,7 @@ class BoostedTrees:
         return F.arrow_udf(_predictions, "array<double>")(parameters, rows)
 
     def condense(self, training: DataFrame, history: History) -> DataFrame:
-        keys = history.keys
-        short = training.where(f"series_length <= {BLOCK_ROWS}").groupBy(*keys)
-        long = training.where(f"series_length > {BLOCK_ROWS}").select(*keys, *EXAMPLE_FIELDS[1:])
-        histograms = weighted_examples(materialize(long), keys)
-        return histograms.unionByName(short.agg(examples().alias("training")))
+        return series_histograms(training, history.keys)
 
 
 def describe_models(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,8 +105,8 @@ def learning_curve(models: FittedModels) -> DataFrame:
         staged("parameters", "testing").alias("test"),
     )
     stages = "posexplode(arrays_zip(train, test)) AS (tree, squares)"
-    sums = sums.selectExpr("*", stages).select(*keys, "tree", "train_rows", "test_rows", "squares.*")
-    if models.history.has_long_series:
+    sums = sums.selectExpr("*", stages).drop("train", "test").select("*", "squares.*")
+    if models.blocks is not None:
         parts = ("train_rows", "test_rows", "train", "test")
         sums = sums.groupBy(*keys, "tree").agg(*[F.sum(name).alias(name) for name in parts])
     return sums.groupBy(F.expr("tree + 1 AS trees")).agg(

@@ -29,7 +29,9 @@ COMPARED = {"linear": LinearRegression.name, "boosted": BoostedTrees.name}
 _COVERED = "actual_revenue BETWEEN lower_bound AND upper_bound"
 
 
-def best_explained(metrics: DataFrame, keys: Sequence[str] = SERIES_KEYS, count: int = 10) -> DataFrame:
+def best_explained(
+    metrics: DataFrame, keys: Sequence[str] = SERIES_KEYS, count: int = 10
+) -> DataFrame:
     """The ``count`` rows of holdout metrics with the highest ``r2``, numbered by ``r2_rank``."""
     return first_rows(metrics, [F.desc("r2"), *keys], count, "r2_rank")
 
@@ -53,7 +55,7 @@ def champion_forecasts(
     forecasts: DataFrame, comparison: DataFrame, keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """Of both models' stacked forecasts, those of each series' better model."""
-    winners = comparison.select(*keys, F.expr("better_model AS model"), "linear_rmse", "boosted_rmse")
+    winners = comparison.withColumnRenamed("better_model", "model")
     chosen = forecasts.join(winners.hint("merge"), [*keys, "model"])
     return chosen.select(*forecasts.columns, "linear_rmse", "boosted_rmse")
 
@@ -148,7 +150,7 @@ def calibrated_forecasts(
     horizon: int = HORIZON,
     coverage: float = 0.95,
 ) -> DataFrame:
-    """Forecasts from all lines, with bounds as wide as a backtest from ``cutoff`` shows they must be.
+    """Forecasts from all lines, with bounds sized by a backtest from ``cutoff``.
 
     The standard bounds are stretched by ``width_factor``: for each step ahead, the factor that
     would have made them hold the share ``coverage`` of the backtest's outcomes (split conformal

@@ -1,9 +1,9 @@
 """Training and scoring per-series models, whichever method fits them.
 
 An ordinary series is gathered into one row, and its model is a column computed from that row, so
-training, testing and forecasting add no shuffle or join to the one that ordered the series. When
-some series is too long for a row, the methods first condense their training rows, and the fitted
-models are joined back to the history block by block.
+training, testing and forecasting add no shuffle or join to the one that ordered the series. Of a
+series too long for that, the method first condenses the training rows, and the fitted model is
+joined back to the series block by block.
 """
 
 from dataclasses import dataclass, replace
@@ -21,8 +21,9 @@ from ledgercast.models.training import (
     split_in_time,
     summarize_series,
 )
+from ledgercast.operators.cleaning import stack
 from ledgercast.operators.history import BLOCK, History
-from ledgercast.operators.skew import salted_join
+from ledgercast.operators.skew import GroupLookup
 from ledgercast.runtime import materialize
 
 # Bounds lie this many standard deviations of a series' actuals either side of its forecast.
@@ -41,15 +42,15 @@ class Method(Protocol):
         """One prediction for each element of the named array of feature rows."""
 
     def condense(self, training: DataFrame, history: History) -> DataFrame:
-        """Per series, a bounded array ``training`` of examples that stands for all its rows."""
+        """Per long series, a bounded array ``training`` of examples that stands for its rows."""
 
 
 @dataclass(frozen=True)
 class FittedModels:
     """The models of a history's series.
 
-    ``series`` has each series' summary and ``parameters``. Its ``training`` and ``testing``
-    examples are there too, unless the history has long series: then they are in ``blocks``.
+    ``series`` has each series' summary and ``parameters``. An ordinary series has its ``training``
+    and ``testing`` examples there too, and a long one has them in ``blocks``.
     """
 
     method: Method
@@ -71,11 +72,13 @@ class FittedModels:
     @property
     def examples(self) -> DataFrame:
         """Bounded arrays of ``training`` and ``testing`` examples beside their ``parameters``."""
-        return self.series if self.blocks is None else self.blocks
+        if self.blocks is None:
+            return self.series
+        return stack(self.series.where("testing IS NOT NULL"), self.blocks)
 
     def materialized(self) -> "FittedModels":
         """These models trained now, so that several uses of them do not each train again."""
-        return replace(self, series=materialize(self.series)) if self.blocks is None else self
+        return replace(self, series=materialize(self.series))
 
     def forecast(self, horizon: int = HORIZON, with_step: bool = False) -> DataFrame:
         """The forecast and bounds of each modelled series for its next ``horizon`` months.
@@ -135,19 +138,21 @@ class FittedModels:
 
 def train(history: History, method: Method, train_share: float = TRAIN_SHARE) -> FittedModels:
     """Fit a model to the older rows of every eligible series; the test rows never train it."""
-    keys, split = list(history.keys), split_in_time(history, train_share)
+    keys = list(history.keys)
     size = F.expr("max(train_rows) AS train_rows")
     sides = [examples("is_train").alias("training"), examples("NOT is_train").alias("testing")]
     fit = method.fit("training").alias("parameters")
-    if not history.has_long_series:
-        series = summarize_series(split, keys, size, *sides).select("*", fit)
-        return FittedModels(method, history, series)
+    split = split_in_time(history.ordinary, train_share)
+    ordinary = summarize_series(split, keys, size, *sides).select("*", fit)
+    if history.long is None:
+        return FittedModels(method, history, ordinary)
 
+    split = materialize(split_in_time(history.long, train_share))
     fitted = method.condense(split.where("is_train"), history).select(*keys, fit)
-    series = materialize(summarize_series(split, keys, size).join(fitted.hint("merge"), keys))
+    long = materialize(summarize_series(split, keys, size).join(fitted.hint("merge"), keys))
+    models = GroupLookup(long.select(*keys, "train_rows", "parameters"), keys, "train_rows")
     blocks = split.groupBy(*keys, F.expr(f"{BLOCK} AS block")).agg(*sides)
-    models = series.select(*keys, "train_rows", "parameters")
-    return FittedModels(method, history, series, salted_join(blocks, models, keys, "train_rows"))
+    return FittedModels(method, history, stack(ordinary, long), models.join(blocks))
 
 
 def forecast_from_table(

@@ -9,13 +9,13 @@ cluster would take hundreds.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES
 from ledgercast.functions.money import exact
 from ledgercast.models.training import examples
-from ledgercast.operators.skew import GroupLookup
+from ledgercast.operators.skew import GroupLookup, task_count
 
 # Quantile bins per feature. The others follow from the calendar month, so a group has at most
 # twelve times the product of these numbers as cells.
@@ -26,56 +26,70 @@ BINS = {"period_index": 4, "rolling_3m_avg": 16, "rolling_12m_avg": 4, "lag_1m":
 _SCALE_STEPS = 4096
 
 
-def weighted_examples(
+def series_histograms(
     rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int] = BINS
 ) -> DataFrame:
-    """Per group, an array ``training`` with one example for each occupied combination of bins.
+    """Per series, an array ``training`` with one example for each occupied combination of bins.
 
-    An example has the means of its rows, and their count as weight. ``rows`` is read twice.
+    An example has the lower edges of its bins as features, its rows' mean as target and their
+    count as weight. ``rows`` is read twice.
     """
     edges = GroupLookup(_bin_edges(rows, keys, bins), keys, "lines")
-    passed = {
-        name: " + ".join(f"int(_{name} >= edges_{name}[{edge}])" for edge in range(count - 1))
-        for name, count in bins.items()
-    }
-    binned = edges.join(rows.withColumns({f"_{name}": F.expr(_level(name)) for name in bins}))
-    cell = [F.expr(f"{passed.get(name, name) or 0} AS bin_{name}") for name in FEATURES]
-    cells = binned.groupBy(*keys, *cell).agg(
-        F.expr("0L AS series_row"),
-        F.expr("count(*) AS lines"),
-        *[F.expr(f"float(avg({name})) AS {name}") for name in FEATURES],
-        F.avg(exact(rows, "actual_revenue")).alias("actual_revenue"),
-    )
+    tasks = task_count(rows.sparkSession, edges.count * edges.largest)
+    cells = _cells(edges.join(rows), keys, bins).repartition(tasks, *keys)
     return cells.groupBy(*keys).agg(examples(weight="lines").alias("training"))
 
 
-def _level(name: str) -> str:
-    return f"bigint(rint(sign({name}) * ln(1 + abs({name})) * {_SCALE_STEPS}))"
+def pooled_histogram(rows: DataFrame, bins: Mapping[str, int] = BINS) -> DataFrame | None:
+    """Like ``series_histograms``, but one for all rows together; None if there are no rows."""
+    edges = _bin_edges(rows, [], bins).first().asDict()
+    if edges.pop("lines") is None:
+        return None
+    with_edges = rows.withColumns({name: F.lit(values) for name, values in edges.items()})
+    return _cells(with_edges, [], bins).select(examples(weight="lines").alias("training"))
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int]) -> DataFrame:
+    """The count and mean target of each combination of bins, from rows that carry their edges."""
+
+    def edge_below(name: str) -> Column:
+        edges = [f"edges_{name}[{at}]" for at in reversed(range(bins[name]))]
+        cases = " ".join(f"WHEN {name} >= {edge} THEN {edge}" for edge in edges)
+        return F.expr(f"CASE {cases} END")
+
+    return (
+        rows.withColumns({name: edge_below(name) for name in bins})
+        .groupBy(*keys, *FEATURES)
+        .agg(
+            F.expr("0L AS series_row"),
+            F.expr("count(*) AS lines"),
+            F.avg(exact(rows, "actual_revenue")).alias("actual_revenue"),
+        )
+    )
 
 
 def _bin_edges(rows: DataFrame, keys: Sequence[str], bins: Mapping[str, int]) -> DataFrame:
-    """Per group and binned feature, the levels at which its second and later bins begin."""
-    levels = ", ".join(f"'{name}', {_level(name)}" for name in bins)
+    """Per group, its number of ``lines`` and the value at which each bin of each feature begins."""
+    values = ", ".join(f"'{name}', double({name})" for name in bins)
+    level = f"rint(sign(value) * ln(1 + abs(value)) * {_SCALE_STEPS})"
     counts = (
-        rows.select(*keys, F.expr(f"stack({len(bins)}, {levels}) AS (feature, level)"))
-        .groupBy(*keys, "feature", "level")
-        .count()
+        rows.select(*keys, F.expr(f"stack({len(bins)}, {values}) AS (feature, value)"))
+        .groupBy(*keys, "feature", F.expr(f"{level} AS level"))
+        .agg(F.expr("count(*) AS count"), F.expr("min(value) AS value"))
     )
     feature = Window.partitionBy(*keys, "feature")
     ranked = counts.withColumns(
         {
             "lines": F.sum("count").over(feature),
-            "below": F.sum("count").over(feature.orderBy("level")) - F.col("count"),
+            "rank": F.sum("count").over(feature.orderBy("level")) - F.expr("count / 2"),
         }
     )
 
-    def edges(name: str) -> str:
+    def edges(name: str) -> Column:
         starts = (
-            f"""coalesce(min(level) FILTER (WHERE feature = '{name}'
-                AND below * {bins[name]} >= lines * {edge}), {2**62})"""
-            for edge in range(1, bins[name])
+            f"min(value) FILTER (WHERE feature = '{name}' AND rank * {bins[name]} >= lines * {at})"
+            for at in range(bins[name])
         )
-        return f"array({', '.join(starts)}) AS edges_{name}"
+        return F.expr(f"array({', '.join(starts)}) AS edges_{name}")
 
-    wanted = [F.expr(edges(name)) for name in bins if bins[name] > 1]
-    return ranked.groupBy(*keys).agg(F.expr("max(lines) AS lines"), *wanted)
+    return ranked.groupBy(*keys).agg(F.expr("max(lines) AS lines"), *map(edges, bins))

@@ -21,7 +21,9 @@ from ledgercast.models.fitted import FittedModels
 from ledgercast.models.training import CONSTANT_SPREAD, EXAMPLE_FIELDS, HORIZON, examples, steps
 from ledgercast.operators.history import BLOCK, BLOCK_ROWS, LOOKBACK, History
 
-_PARAMETERS = "intercept double, coefficients array<double>, means array<double>, scales array<double>"
+_PARAMETERS = (
+    "intercept double, coefficients array<double>, means array<double>, scales array<double>"
+)
 _TRIANGLE = f"array<struct<{', '.join(f'{name}: double' for name in EXAMPLE_FIELDS)}>>"
 _TRIANGLES_PER_BLOCK = BLOCK_ROWS // len(EXAMPLE_FIELDS)
 # Directions weaker than this share of the strongest are taken as exact collinearity.

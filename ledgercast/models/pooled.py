@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
 from ledgercast.functions.periods import first_day
 from ledgercast.models.boosted import TREE_FIELDS, BoostedTrees
-from ledgercast.models.histogram import weighted_examples
+from ledgercast.models.histogram import pooled_histogram
 from ledgercast.models.trees import Boosting, sum_of_trees
 from ledgercast.operators.history import History
 from ledgercast.runtime import materialize
 
-# After rescaling, the twelve-month mean is nearly always 1, so its bins go to the lags instead.
+# After rescaling, the twelve-month mean is nearly always 1, so its bins go to the others.
 POOLED_BINS = {
     "period_index": 2,
-    "rolling_3m_avg": 16,
+    "rolling_3m_avg": 24,
     "rolling_12m_avg": 1,
     "lag_1m": 12,
-    "lag_12m": 8,
+    "lag_12m": 4,
 }
 
 
@@ -30,23 +30,22 @@ def pooled_predictions(history: History, cutoff: str, params: Boosting = Boostin
     the model the same shapes. Spark reduces the training rows to a bounded histogram; only the
     finished model, some thirty kilobytes, is collected and sent to the scoring tasks.
     """
-    names = ["period", *history.keys]
-    complete = history.rows.where("lag_12m IS NOT NULL").select(*names, "actual_revenue", *FEATURES)
+    names = ["period", *history.keys, "actual_revenue"]
+    complete = history.rows.where("lag_12m IS NOT NULL").select(*names, *FEATURES)
     rows = materialize(complete).withColumn("unit", F.expr("greatest(abs(rolling_12m_avg), 1)"))
     rows = rows.withColumns({name: F.expr(f"{name} / unit") for name in TRAILING_FEATURES})
     known = f"period <= DATE '{first_day(cutoff)}'"
-    training = rows.where(known).withColumns(
-        {"pool": F.lit(True), "actual_revenue": F.expr("actual_revenue / unit")}
-    )
-    histogram = weighted_examples(training, ["pool"], POOLED_BINS)
-    models = [row[0] for row in histogram.select(BoostedTrees(params).fit("training")).collect()]
-    if not models:
-        return rows.select(*names, "actual_revenue", F.expr("double(NULL) AS prediction")).limit(0)
-    trees = [np.array(models[0][name]) for name in TREE_FIELDS]
+    later = rows.where(f"NOT {known}")
+    training = rows.where(known).withColumn("actual_revenue", F.expr("actual_revenue / unit"))
+    histogram = pooled_histogram(training, POOLED_BINS)
+    if histogram is None:
+        return later.select(*names, F.expr("double(NULL) AS prediction")).limit(0)
+    (model,) = histogram.select(BoostedTrees(params).fit("training")).first()
+    trees = [np.array(model[name]) for name in TREE_FIELDS]
 
     @F.arrow_udf("double")
     def added(*features: pa.Array) -> pa.Array:
         return pa.array(sum_of_trees(trees, np.column_stack(features)))
 
-    prediction = (added(*FEATURES) + models[0]["base_score"]) * F.col("unit")
-    return rows.where(f"NOT {known}").select(*names, "actual_revenue", prediction.alias("prediction"))
+    prediction = (added(*FEATURES) + model.base_score) * F.col("unit")
+    return later.select(*names, prediction.alias("prediction"))

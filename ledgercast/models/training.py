@@ -10,8 +10,7 @@ from ledgercast.columns import FEATURES, SERIES_KEYS, quoted
 from ledgercast.functions.periods import calendar_sql, month_label
 from ledgercast.operators.history import LOOKBACK, History
 from ledgercast.operators.quality import lines_per_month
-from ledgercast.operators.skew import salted_join
-from ledgercast.runtime import materialize
+from ledgercast.operators.skew import GroupLookup
 
 # Defaults: months to forecast, and the oldest share of a series' complete rows that trains.
 HORIZON = 12
@@ -60,14 +59,14 @@ def short_series(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
     return lines.dropna(subset=keys).groupBy(*keys).count().where(f"count < {MIN_SERIES_LENGTH}")
 
 
-def split_in_time(history: History, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """The rows of eligible series, with the series' number of ``train_rows``.
+def split_in_time(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """The rows of a history's eligible series, with the series' number of ``train_rows``.
 
     ``is_train`` is null for the incomplete rows at the start, then true, and false for the newest.
     """
     is_train = f"IF(series_row > {LOOKBACK}, series_row <= {LOOKBACK} + train_rows, NULL)"
     return (
-        history.rows.where(f"series_length >= {MIN_SERIES_LENGTH}")
+        rows.where(f"series_length >= {MIN_SERIES_LENGTH}")
         .withColumn("train_rows", F.expr(_train_rows("series_length", train_share)))
         .withColumn("is_train", F.expr(is_train))
     )
@@ -84,28 +83,18 @@ def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> Da
 
     The scale is the population standard deviation, or 1 for a feature constant in training.
     """
-    split = split_in_time(history, train_share).where("is_train IS NOT NULL").drop("train_rows")
-    means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
-    spreads = (f"stddev_pop({name})" for name in FEATURES)
-    scalers = (
-        split.where("is_train")
-        .groupBy(*history.keys)
-        .agg(
-            F.expr("count(*) AS train_rows"),
-            F.expr(f"array({', '.join(means)}) AS means"),
-            F.expr(f"array({', '.join(spreads)}) AS spreads"),
-        )
-    )
+    keys = list(history.keys)
+    split = split_in_time(history.ordinary, train_share).where("is_train IS NOT NULL")
+    joined = split.join(_scalers(split, keys).hint("merge"), keys)
+    if history.long is not None:
+        split = split_in_time(history.long, train_share).where("is_train IS NOT NULL")
+        joined = joined.unionByName(GroupLookup(_scalers(split, keys), keys, "lines").join(split))
     scaled = {}
     for place, name in enumerate(FEATURES):
         mean, spread = f"means[{place}]", f"spreads[{place}]"
         varies = f"{spread} > {CONSTANT_SPREAD} * greatest(abs({mean}), 1)"
         scaled[f"z_{name}"] = F.expr(f"({name} - {mean}) / IF({varies}, {spread}, 1)")
-    if history.has_long_series:
-        joined = salted_join(split, materialize(scalers), history.keys, "train_rows")
-    else:
-        joined = split.join(scalers.hint("merge"), list(history.keys))
-    return joined.withColumns(scaled).drop("means", "spreads")
+    return joined.withColumns(scaled).drop("lines", "means", "spreads")
 
 
 def summarize_series(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
@@ -151,7 +140,7 @@ def future_months(base_year: int, horizon: int = HORIZON) -> Column:
 
 def future_rows(history: History, horizon: int = HORIZON) -> DataFrame:
     """The ``future_months`` of every eligible series, one row each."""
-    series = summarize_series(split_in_time(history), history.keys)
+    series = summarize_series(split_in_time(history.rows), history.keys)
     rows = series.select(*history.keys, F.inline(future_months(history.base_year, horizon)))
     label = month_label("period").alias("forecast_period")
     return rows.select(*history.keys, "step", label, *FEATURES)
@@ -164,6 +153,17 @@ def steps(horizon: int) -> str:
     return f"sequence(1, {horizon})"
 
 
+def _scalers(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
+    spreads = (f"stddev_pop({name})" for name in FEATURES)
+    training = split.where("is_train").groupBy(*keys)
+    return training.agg(
+        F.expr("count(*) AS lines"),
+        F.expr(f"array({', '.join(means)}) AS means"),
+        F.expr(f"array({', '.join(spreads)}) AS spreads"),
+    )
+
+
 def _train_rows(length: str, train_share: float) -> str:
     if not 1 / MIN_COMPLETE_ROWS < train_share < 1:
         raise ValueError(f"A training share of {train_share} leaves no rows to train or to test on")

@@ -175,13 +175,11 @@ class _Batch:
         cut = winners[np.diff(owner.take(winners), prepend=-1) > 0]
 
         choice = score[:, cut].argmax(axis=0)
-        values, cell = self.values.reshape(len(self.values), -1), cell.reshape(score.shape)
-        lower, upper = (values[offer[choice], cell[choice, at]] for at in (cut, cut + 1))
-        middle = lower / 2 + upper / 2
+        first_right = cell.reshape(score.shape)[choice, cut + 1]
         feature = np.full(len(gain), NO_SPLIT, np.int8)
         threshold = np.full(len(gain), np.inf, np.float32)
         feature[owner[cut]] = offer[choice]
-        threshold[owner[cut]] = np.where(middle > lower, middle, upper)
+        threshold[owner[cut]] = self.values.take(offer[choice] * pull.size + first_right)
         return feature, threshold, gain
 
 

@@ -14,7 +14,7 @@ from ledgercast.functions.sketches import quantiles
 from ledgercast.operators.cells import attach_prior_year
 from ledgercast.operators.cleaning import clean_forecasts
 from ledgercast.operators.history import monthly_actuals
-from ledgercast.operators.skew import GroupLookup
+from ledgercast.operators.skew import HOT_GROUP_ROWS, GroupLookup
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +30,17 @@ def pair_with_actuals(
     """Each clean forecast row whose series and month are in ``monthly``, with that row's columns.
 
     The forecasts of each month are counted first. That keeps only the months that matter, and
-    tells whether one of them was forecast so often that the join has to spread it.
+    tells whether one, booked or not, was forecast so often that the join has to spread it.
     """
     on = ["period", *keys]
     counts = forecasts.groupBy(*on).agg(F.expr("count(*) AS forecast_rows"))
-    overlap = GroupLookup(monthly.join(counts.hint("merge"), on), on, "forecast_rows")
-    if not overlap.count:
+    booked = "actual_revenue IS NOT NULL"
+    months = counts.join(monthly.hint("merge"), on, "left")
+    wanted = months.where(f"{booked} OR forecast_rows > {HOT_GROUP_ROWS}")
+    overlap = GroupLookup(wanted, on, "forecast_rows")
+    if overlap.table.where(booked).isEmpty():
         log.warning("Actuals and forecasts share no month, so there is nothing to compare")
-    return overlap.join(forecasts).drop("forecast_rows")
+    return overlap.join(forecasts).where(booked).drop("forecast_rows")
 
 
 def with_grade(pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.arrays import from_lists
 from ledgercast.operators.cleaning import stack
-from ledgercast.operators.skew import GroupLookup
+from ledgercast.operators.skew import GroupLookup, task_count
 from ledgercast.runtime import materialize
 
 Z_THRESHOLD = 2.5
@@ -73,16 +73,19 @@ def clipped_anomalies(lines: DataFrame, threshold: float = Z_THRESHOLD) -> DataF
     """
     lines = _reported_columns(lines).where("department IS NOT NULL")
     amounts = lines.select("department", "actual_revenue")
-    too_many = _statistics_and_range(amounts).where(f"lines > {CLIPPING_LINES}")
-    large = GroupLookup(too_many, ["department"], "lines")
-    if large.count:
+    sizes = amounts.groupBy("department").count()
+    count, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    tasks = task_count(lines.sparkSession, count)
+    if largest > CLIPPING_LINES:
+        too_many = _statistics_and_range(amounts).where(f"lines > {CLIPPING_LINES}")
+        large = GroupLookup(too_many, ["department"], "lines")
         marked = large.join(amounts, "left")
         of_large = materialize(marked.where("lines IS NOT NULL").select(*amounts.columns))
-        tests = _tests_in_tasks(marked.where("lines IS NULL"), threshold).unionByName(
+        tests = _tests_in_tasks(marked.where("lines IS NULL"), threshold, tasks).unionByName(
             _tests_by_aggregation(of_large, large, threshold)
         )
     else:
-        tests = _tests_in_tasks(amounts, threshold)
+        tests = _tests_in_tasks(amounts, threshold, tasks)
 
     # No test flags an amount between these two, which spares most lines the scoring.
     margin = f"({threshold}D - 0.001) * test.deviation"
@@ -131,14 +134,15 @@ def _clip(amounts: np.ndarray, threshold: float) -> list[dict]:
     return tests
 
 
-def _tests_in_tasks(amounts: DataFrame, threshold: float) -> DataFrame:
+def _tests_in_tasks(amounts: DataFrame, threshold: float, tasks: int) -> DataFrame:
     @F.arrow_udf("array<struct<mean: double, deviation: double>>")
     def clip(packs: pa.Array) -> pa.Array:
         test = pa.struct({"mean": pa.float64(), "deviation": pa.float64()})
         tests = [_clip(values, threshold) for values in from_lists(packs)]
         return pa.array(tests, pa.list_(test))
 
-    return amounts.groupBy("department").agg(
+    departments = amounts.repartition(tasks, "department").groupBy("department")
+    return departments.agg(
         F.expr("count(*) AS lines"), clip(F.collect_list("actual_revenue")).alias("tests")
     )
 

@@ -111,7 +111,7 @@ def department_budgets(budget: DataFrame) -> DataFrame:
 
 
 def attach_budget(totals: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add ``department_budgets`` to department months; where there is none, the actual stands in."""
+    """Add ``department_budgets`` to department months; the actual stands in for a missing one."""
     return with_filled_amounts(totals.join(budgets, list(DEPARTMENT_MONTH), "left"))
 
 
@@ -133,4 +133,5 @@ def _plans(budget: DataFrame) -> DataFrame:
 
 def _sum_cells(postings: DataFrame, *others: Column) -> DataFrame:
     amounts = {name: name for name in LEDGER_AMOUNTS if name in postings.columns}
-    return sum_amounts(postings, CELL, F.expr("sum(transactions) AS transactions"), *others, **amounts)
+    transactions = F.expr("sum(transactions) AS transactions")
+    return sum_amounts(postings, CELL, transactions, *others, **amounts)

@@ -47,7 +47,7 @@ def usable_corrections(feed: DataFrame) -> DataFrame:
 
 
 def latest_corrections(usable: DataFrame, *others: Column) -> DataFrame:
-    """The correction that counts for each cell: the last issued, then the one with the larger id."""
+    """The correction that counts for each cell: the last issued, then that with the larger id."""
     return latest_per_key(usable, CELL, ["issued_at", "correction_id"], *others)
 
 

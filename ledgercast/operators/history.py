@@ -9,14 +9,14 @@ block before it, so the features come out the same either way.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgercast.columns import SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of_cents, sum_amounts
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
-from ledgercast.operators.skew import GroupLookup, number_rows
+from ledgercast.operators.skew import GroupLookup, number_rows, task_count
 
 # The furthest that any feature looks back, in rows.
 LOOKBACK = 12
@@ -26,26 +26,26 @@ BLOCK_ROWS = 4096
 # The block that a row of a history belongs to, as SQL.
 BLOCK = f"(series_row - 1) DIV {BLOCK_ROWS}"
 
-_ROWS_PER_TASK = 250_000
-
 
 @dataclass(frozen=True)
 class History:
     """The lines of all fully named series, with their features.
 
-    Besides the features, ``rows`` has ``series_row``, a line's place in its series from 1, and
-    ``series_length``. ``base_year`` is the origin of ``period_index``, and no series has more
-    lines than ``longest``.
+    ``ordinary`` holds the series that fit in one block, partitioned by their keys, and ``long``
+    the others, if there are any; none has more lines than ``longest``. Besides the features, a
+    row has ``series_row``, its place in its series from 1, and ``series_length``. ``base_year``
+    is the origin of ``period_index``.
     """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     base_year: int
-    longest: int
+    ordinary: DataFrame
+    long: DataFrame | None = None
+    longest: int = BLOCK_ROWS
 
     @property
-    def has_long_series(self) -> bool:
-        return self.longest > BLOCK_ROWS
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.long is None else self.ordinary.unionByName(self.long)
 
 
 def line_history(
@@ -84,9 +84,10 @@ def monthly_history(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Hist
     """The history of each series' monthly totals, which is never longer than one block."""
     named = require_columns(lines, keys).where(has_names(keys))
     count, first_year = named.selectExpr("count(*)", "coalesce(year(min(period)), 0)").first()
-    tasks = _task_count(lines.sparkSession, count)
+    tasks = task_count(lines.sparkSession, count)
     rows = _whole_series(monthly_actuals(lines, keys), keys, ["period"], tasks, leak_free=False)
-    return _history(as_doubles(rows), keys, first_year, BLOCK_ROWS)
+    featured = as_doubles(rows).withColumns(calendar_features("period", first_year))
+    return History(tuple(keys), first_year, featured)
 
 
 def monthly_actuals(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -145,32 +146,19 @@ def _arranged(
         "coalesce(year(min(_start)), 0)",
     ).first()
 
-    order, tasks = _line_order(lines), _task_count(lines.sparkSession, count)
-    members = lines.where(in_series)
-    if longest <= BLOCK_ROWS:
-        rows = _whole_series(members, keys, order, tasks, leak_free)
-    else:
+    order, tasks = _line_order(lines), task_count(lines.sparkSession, count)
+    base_year = first_year if base_year is None else base_year
+    calendar = calendar_features("period", base_year)
+    ordinary, long = lines.where(in_series), None
+    if longest > BLOCK_ROWS:
         long_sizes = sizes.where(f"_series IS NOT NULL AND _lines > {BLOCK_ROWS}").drop("_start")
         lookup = GroupLookup(long_sizes, ["_series"], "_lines")
-        marked = lookup.join(members.select("*", series_id), "left")
-        short = marked.where("_lines IS NULL").drop("_series", "_lines")
+        marked = lookup.join(ordinary.select("*", series_id), "left")
+        ordinary = marked.where("_lines IS NULL").drop("_series", "_lines")
         long = marked.where("_lines IS NOT NULL").drop("_series", "_lines")
-        rows = _whole_series(short, keys, order, tasks, leak_free).unionByName(
-            _series_in_blocks(long, keys, order, tasks, leak_free)
-        )
-    return _history(rows, keys, first_year if base_year is None else base_year, longest)
-
-
-def _history(rows: DataFrame, keys: Sequence[str], base_year: int, longest: int) -> History:
-    featured = rows.withColumns(calendar_features("period", base_year))
-    return History(featured, tuple(keys), base_year, longest)
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    """Tasks for the series shuffle. Models cost far more per byte than adaptive execution
-    assumes when it merges partitions, so the count is fixed to keep every core busy."""
-    wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        long = _series_in_blocks(long, keys, order, tasks, leak_free).withColumns(calendar)
+    ordinary = _whole_series(ordinary, keys, order, tasks, leak_free).withColumns(calendar)
+    return History(tuple(keys), base_year, ordinary, long, longest)
 
 
 def _whole_series(
@@ -190,8 +178,9 @@ def _whole_series(
 def _series_in_blocks(
     lines: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int, leak_free: bool
 ) -> DataFrame:
+    numbered = number_rows(lines, [*keys, *order], "_number", tasks)
     # The keys are joined as one struct, in which a null equals a null.
-    numbered = number_rows(lines, [*keys, *order], "_number").withColumn("_key", F.struct(*keys))
+    numbered = numbered.withColumn("_key", F.struct(*keys))
     spans = numbered.groupBy("_key").agg(
         F.expr("min(_number) AS _first"), F.expr("count(*) AS series_length")
     )

@@ -24,7 +24,7 @@ from ledgercast.functions.money import (
 from ledgercast.operators.anomalies import Z_THRESHOLD, department_baseline, with_z_score
 from ledgercast.operators.cleaning import clean_forecasts
 from ledgercast.operators.history import monthly_actuals, with_trailing_features
-from ledgercast.operators.skew import GroupLookup, number_rows
+from ledgercast.operators.skew import GroupLookup, number_rows, task_count
 from ledgercast.runtime import materialize_and_measure
 
 ACTUAL_AND_BUDGET = {"actual": "actual_revenue", "budget": "budget_revenue"}
@@ -70,10 +70,13 @@ def region_rank(ledger: DataFrame) -> DataFrame:
     than by a window over all of them.
     """
     totals, overall = materialize_and_measure(
-        sum_amounts(ledger, ["region"], **ACTUAL_AND_BUDGET), actual=F.sum("actual")
+        sum_amounts(ledger, ["region"], **ACTUAL_AND_BUDGET),
+        actual=F.expr("sum(actual)"),
+        regions=F.expr("count(*)"),
     )
     everything = f"CAST('{overall['actual'] or 0}' AS {AMOUNT})"
-    numbered = number_rows(totals, [F.desc("actual"), "region"], "place")
+    tasks = task_count(ledger.sparkSession, overall["regions"])
+    numbered = number_rows(totals, [F.desc("actual"), "region"], "place", tasks)
     ties = numbered.groupBy("actual").agg(
         F.expr("int(min(place)) AS revenue_rank"), F.expr("count(*) AS regions")
     )
@@ -106,8 +109,10 @@ def rolling_trend(ledger: DataFrame) -> DataFrame:
     """Monthly revenue per department, with its means over the last 12 and 3 booked months."""
     totals = sum_amounts(ledger, DEPARTMENT_MONTH, actual_revenue="actual_revenue")
     months = Window.partitionBy("department").orderBy("period")
+    # One shuffle into ranges of departments serves both the window and the display order.
+    in_order = totals.repartitionByRange("department")
     return (
-        as_doubles(with_trailing_features(totals, months, ties=Ties.AWAY))
+        as_doubles(with_trailing_features(in_order, months, ties=Ties.AWAY))
         .withColumnRenamed("actual_revenue", "monthly_revenue")
         .select(*DEPARTMENT_MONTH, "monthly_revenue", "rolling_12m_avg", "rolling_3m_avg")
         .orderBy("department", "period")

@@ -124,7 +124,8 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         before="before",
     )
     at_old_price = pairs.withColumn("added", times("before", "units_now - units_before"))
-    effects = as_exact(at_old_price.withColumn("volume", quotient("added", "units_before")), "volume")
+    volumes = at_old_price.withColumn("volume", quotient("added", "units_before"))
+    effects = as_exact(volumes, "volume")
     steps = {
         "prior_year_revenue": "before",
         "volume_effect": "volume",

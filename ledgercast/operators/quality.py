@@ -223,7 +223,8 @@ def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0)
         ledger.selectExpr(*SERIES_MONTH, "actual_revenue AS kept"),
         warehouse.selectExpr(*SERIES_MONTH, "actual_revenue AS booked"),
     )
-    months = sum_amounts(sides.where(has_names(SERIES_KEYS)), SERIES_MONTH, kept="kept", booked="booked")
+    named = sides.where(has_names(SERIES_KEYS))
+    months = sum_amounts(named, SERIES_MONTH, kept="kept", booked="booked")
     tied = f"abs(kept - booked) * 100 <= abs(booked) * {tolerance_pct}BD"
     counts = {
         "tied_months": tied,

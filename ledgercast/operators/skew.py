@@ -16,6 +16,7 @@ HOT_GROUP_ROWS = 50_000
 MAX_PIECES = 10_000
 # monotonically_increasing_id() keeps the partition in the bits above this many.
 _ROW_BITS = 33
+_ROWS_PER_TASK = 250_000
 
 
 class GroupLookup:
@@ -87,14 +88,25 @@ def salted_join(
     return members.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks for a costly step over ``rows`` rows: every core, up to the shuffle partitions.
+
+    Left to itself, adaptive execution merges partitions by their bytes, which starves a step
+    such as model fitting that does much work on little data.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, tasks: int) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them to one task.
 
     After a distributed sort each partition numbers its own rows, and only the partitions' row
     counts are collected to turn those into global numbers. The sort is materialized because its
     partition boundaries come from a sample and would differ if it ran again.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = f"shiftright({name}, {_ROW_BITS})"
     counts = dict(ordered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=1)

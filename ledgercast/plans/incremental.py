@@ -109,7 +109,9 @@ class VarianceReport:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, f"{folder}/budget_variance", DEPARTMENT_MONTH)
 
-    def refresh(self, actuals: DataFrame, budget: DataFrame, before: datetime | None = None) -> None:
+    def refresh(
+        self, actuals: DataFrame, budget: DataFrame, before: datetime | None = None
+    ) -> None:
         """Add the raw actuals not yet covered, or just those loaded ``before`` an instant."""
         stored = self.table.read() if self.table.exists() else None
         if before is not None:

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def quarantine(rows: DataFrame, folder: str, name: str) -> None:
-    """Set ``rows`` aside under ``folder``, replacing those of an earlier run; warn if there are any."""
+    """Set ``rows`` aside under ``folder``, in place of an earlier run's; warn if there are any."""
     written = Observation()
     set_aside(rows.observe(written, F.expr("count(*) AS rows")), folder, name)
     if written.get["rows"]:
@@ -73,12 +73,9 @@ def export_clean_lines(
 ) -> DataFrame:
     """Export the typed and filled rows of a ledger or of actuals; return them as they read back.
 
-    A partitioned export is rebalanced first, so that tasks do not each write a small file into
-    every partition, while a large partition is still written by many.
+    Nothing is shuffled: rows arrive roughly in time order, so a task meets few years.
     """
     lines = clean_lines(require_columns(raw))
-    if partition_by:
-        lines = lines.hint("rebalance", *partition_by)
     exported, _ = run_together(
         raw.sparkSession,
         lambda: export(lines, folder, name, file_format, partition_by),
@@ -89,4 +86,5 @@ def export_clean_lines(
 
 def _warn_of_nulls(count: int) -> None:
     if count:
-        log.warning("Cleaning leaves %d nulls in %s; the lines are kept", count, ", ".join(REQUIRED))
+        required = ", ".join(REQUIRED)
+        log.warning("Cleaning leaves %d nulls in %s; the lines are kept", count, required)

@@ -23,7 +23,7 @@ VARIANCE_INPUTS = (*REQUIRED, "budget_revenue")
 
 
 def budget_report(lines: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
-    """The budget variance report by month, worst shortfall first; logs how many rows are flagged."""
+    """The budget variance report by month, worst shortfall first; logs its flagged rows."""
     report, flags = materialize_and_measure(
         variance.budget_variance(lines, threshold_pct),
         over=F.expr("count_if(flag = 'OVER')"),

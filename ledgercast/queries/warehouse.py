@@ -38,7 +38,8 @@ def warehouse_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_kpi_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the ledger table and publishes the seven KPI reports; returns their control totals."""
     reports = warehouse_run.run_kpis(_source(spark, data_dir), _target(spark), AS_OF)
-    return describe_outputs(reports).selectExpr("output_name AS report", "row_count", "total_actual")
+    totals = describe_outputs(reports)
+    return totals.selectExpr("output_name AS report", "row_count", "total_actual")
 
 
 def warehouse_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ def warehouse_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         ("append", forecasts.where(~earlier)),
         ("fail", forecasts),
     ]
-    target, states = _target(spark), []
+    names = {warehouse_run.FORECASTS_TABLE: "published_forecasts"}
+    target = open_warehouse(spark, {"path": fresh_folder(spark, "warehouse"), "table_names": names})
+    states = []
     for number, (mode, rows) in enumerate(loads, start=1):
         try:
             target.load(rows, warehouse_run.FORECASTS_TABLE, mode)

@@ -9,8 +9,13 @@ read a table while it writes the next version. A table has one writer at a time.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgercast.operators.skew import latest_per_key
+from ledgercast.runtime import materialize
+
+# A keyed table is written whole again once reading it would have to merge more versions.
+MAX_VERSIONS = 24
 
 # Marker files: the version holds the whole table, or changes to the versions before it.
 _WHOLE = "_COMMITTED_WHOLE"
@@ -25,6 +30,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._schema: StructType | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The versions that make up the table, oldest first: its last whole one and all since."""
@@ -42,9 +48,12 @@ class StoredTable:
             raise FileNotFoundError(f"No table is stored in {self.path}")
         if not self.keys or len(versions) == 1:
             return self._scan(versions).drop("version")
-        base = self._scan(versions[:1])
         changes = latest_per_key(self._scan(versions[1:]), self.keys, ["version"])
-        return changes.unionByName(base.join(changes, self.keys, "left_anti")).drop("version")
+        return self._merged(self._scan(versions[:1]), changes).drop("version")
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one write stored: its changes, or at times the whole table."""
+        return self._scan([version]).drop("version")
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return the new version."""
@@ -56,6 +65,9 @@ class StoredTable:
         A caller that numbers its own steps passes that number as ``version``: repeating a step
         then takes the place of its first attempt instead of adding its rows again.
         """
+        if self.keys and len(self.versions(before=version)) >= MAX_VERSIONS:
+            whole = self._merged(self.read(before=version), materialize(rows))
+            return self._commit(whole, version, _WHOLE)
         return self._commit(rows, version, _CHANGES)
 
     def superseded(self) -> list[str]:
@@ -65,8 +77,12 @@ class StoredTable:
         """
         return [self._folder(n) for n in sorted(self._markers().keys() - set(self.versions()))]
 
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes.unionByName(base.join(changes, self.keys, "left_anti"))
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
+        folders = [self._folder(version) for version in versions]
+        return self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> int:
         if version is None:
@@ -74,6 +90,7 @@ class StoredTable:
         rows.write.mode("overwrite").parquet(self._folder(version))
         files, marker = self._locate(f"{self._folder(version)}/{kind}")
         files.create(marker).close()
+        self._schema = rows.schema
         return version
 
     def _markers(self) -> dict[int, str]:

@@ -14,7 +14,9 @@ SCHEMAS = {
         " memo string"
     ),
     "ledger_files": "file_id bigint, file_name string, received_at timestamp, csv_text string",
-    "revenue_actuals": f"period string, year int, month int, {_KEY}, {_BOOKED}, loaded_at timestamp",
+    "revenue_actuals": (
+        f"period string, year int, month int, {_KEY}, {_BOOKED}, loaded_at timestamp"
+    ),
     "revenue_budget": f"period string, {_KEY}, budget_revenue double",
     "revenue_forecasts": (
         "department string, region string, forecast_period string, model string, forecast double,"

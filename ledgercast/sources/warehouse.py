@@ -26,43 +26,47 @@ class TableExistsError(RuntimeError):
 
 
 class Warehouse(ABC):
-    """A place that holds tables by name."""
+    """A place that holds tables, set up by a block of settings.
 
-    def __init__(self, spark: SparkSession):
+    The block's ``table_names`` maps the names that jobs use to the warehouse's own, if they differ.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):
         self.spark = spark
+        self._settings = settings
+        self._names = settings.get("table_names") or {}
 
-    @abstractmethod
     def read(self, table: str) -> DataFrame:
         """A table's rows. Later filters and column choices are pushed down to the source."""
+        return self._read(self._names.get(table, table))
 
     def load(self, rows: DataFrame, table: str, mode: str = "replace") -> None:
         """Write ``rows`` to a table, creating it if it is absent; see ``LOAD_MODES``."""
         if mode not in LOAD_MODES:
             raise ValueError(f"Unknown load mode {mode!r}; use one of {', '.join(LOAD_MODES)}")
         try:
-            self._write(rows, table, mode)
+            self._write(rows, self._names.get(table, table), mode)
         except AnalysisException as error:
             # The JDBC source gives this refusal no stable error condition to test for.
             if mode == "fail" and "already exists" in str(error):
                 raise TableExistsError(table) from error
             raise
 
+    @abstractmethod
+    def _read(self, table: str) -> DataFrame: ...
+
     @abstractmethod
     def _write(self, rows: DataFrame, table: str, mode: str) -> None: ...
 
 
 class FolderWarehouse(Warehouse):
-    """Parquet tables in a shared folder. Every load is all or nothing.
+    """Parquet tables in the shared folder ``path``. Every load is all or nothing.
 
     Loaded tables are ``StoredTable`` folders; tables put there by other tools are plain
     ``<table>.parquet`` files or folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark)
-        self.path = path
-
-    def read(self, table: str) -> DataFrame:
+    def _read(self, table: str) -> DataFrame:
         stored = self._stored(table)
         return stored.read() if stored.exists() else self.spark.read.parquet(self._plain(table))
 
@@ -82,38 +86,33 @@ class FolderWarehouse(Warehouse):
 
     def _read_if_present(self, table: str) -> DataFrame | None:
         try:
-            return self.read(table)
+            return self._read(table)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
     def _stored(self, table: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{table}")
+        return StoredTable(self.spark, f"{self._settings['path']}/{table}")
 
     def _plain(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+        return f"{self._settings['path']}/{table}.parquet"
 
 
 class JdbcWarehouse(Warehouse):
     """A database reached over JDBC; its JDBC library must be on Spark's class path.
 
-    ``options`` are Spark's JDBC options. ``tables`` adds options per table: give large ones
+    The settings are Spark's JDBC options. ``tables`` adds options per table: give large ones
     ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``, or they are read
     through a single connection.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: Mapping[str, Any],
-        tables: Mapping[str, Mapping[str, Any]] | None = None,
-    ):
-        super().__init__(spark)
-        self._options = {**JDBC_DEFAULTS, **options}
-        self._tables = tables or {}
+    def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):
+        super().__init__(spark, settings)
+        self._options = {**JDBC_DEFAULTS, **jdbc_options(settings)}
+        self._tables = settings.get("tables") or {}
 
-    def read(self, table: str) -> DataFrame:
+    def _read(self, table: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options_for(table)).load()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
@@ -124,17 +123,13 @@ class JdbcWarehouse(Warehouse):
 
 
 class CatalogWarehouse(Warehouse):
-    """A database in one of the session's catalogs, in that catalog's table format."""
+    """The database of the session's catalogs named by ``catalog``, in its own table format."""
 
-    def __init__(self, spark: SparkSession, database: str):
-        super().__init__(spark)
-        self.database = database
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{table}")
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self._settings['catalog']}.{table}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        _writer(rows, mode).saveAsTable(f"{self.database}.{table}")
+        _writer(rows, mode).saveAsTable(f"{self._settings['catalog']}.{table}")
 
 
 def open_warehouse(spark: SparkSession, settings: Mapping[str, Any]) -> Warehouse:
@@ -144,16 +139,17 @@ def open_warehouse(spark: SparkSession, settings: Mapping[str, Any]) -> Warehous
     or ``dialect``, ``host``, ``port`` and ``database``, and further options such as ``user``.
     """
     if "path" in settings:
-        return FolderWarehouse(spark, settings["path"])
+        return FolderWarehouse(spark, settings)
     if "catalog" in settings:
-        return CatalogWarehouse(spark, settings["catalog"])
-    return JdbcWarehouse(spark, jdbc_options(settings), settings.get("tables"))
+        return CatalogWarehouse(spark, settings)
+    return JdbcWarehouse(spark, settings)
 
 
 def jdbc_options(settings: Mapping[str, Any]) -> dict[str, Any]:
     """Spark's JDBC options for a block of connection settings."""
     address = ("dialect", "host", "port", "database")
-    options = {key: value for key, value in settings.items() if key not in (*address, "tables")}
+    own = (*address, "tables", "table_names")
+    options = {key: value for key, value in settings.items() if key not in own}
     if "url" in options:
         return options
     if not all(key in settings for key in address):

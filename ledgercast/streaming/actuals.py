@@ -4,6 +4,7 @@ Running sums are streaming aggregations. They are partly computed before the shu
 costs one state row, and each batch yields just the keys that it changed.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from ledgercast.operators.history import monthly_actuals
 from ledgercast.operators.skew import GroupLookup
 from ledgercast.operators.variance import flagged_variance
 from ledgercast.runtime import materialize
+from ledgercast.sources.stored import StoredTable
 from ledgercast.streaming.base import StreamingJob
 
 
@@ -35,7 +37,8 @@ class BudgetVarianceStream(StreamingJob):
         planned = materialize(department_budgets(budget))
 
         def restate(changed: DataFrame, batch: int) -> None:
-            self._report.add(flagged_variance(attach_budget(changed, planned), threshold_pct), batch)
+            totals = attach_budget(changed, planned)
+            self._report.add(flagged_variance(totals, threshold_pct), batch)
 
         running = monthly_actuals(clean_lines(actuals), ["department"])
         self._for_each_batch(running, "report", "update", restate)
@@ -44,7 +47,7 @@ class BudgetVarianceStream(StreamingJob):
         return self._report.read()
 
     @property
-    def _report(self):
+    def _report(self) -> StoredTable:
         return self._table("report", DEPARTMENT_MONTH)
 
 
@@ -65,7 +68,7 @@ class SeriesFeatureStream(StreamingJob):
     def _refresh(self, changed: DataFrame, batch: int) -> None:
         months = self._table("months", SERIES_MONTH)
         months.add(changed, batch)
-        touched = months.read().join(changed, list(SERIES_KEYS), "left_semi")
+        touched = _touched(months, batch, SERIES_KEYS)
         self._table("features", SERIES_KEYS).add(latest_features(touched), batch)
 
 
@@ -125,9 +128,17 @@ class ForecastAccuracyStream(StreamingJob):
     def _regrade(self, changed: DataFrame, batch: int) -> None:
         sides = self._table("sides", self._SIDE_KEYS)
         sides.add(changed, batch)
-        touched = sides.read().join(changed, list(SERIES_MONTH), "left_semi")
+        touched = _touched(sides, batch, SERIES_MONTH)
         booked = touched.where("forecast_period = ''").select(*SERIES_MONTH, "actual_revenue")
         issued = touched.where("forecast_period != ''").drop("actual_revenue")
         pairs = issued.join(booked, list(SERIES_MONTH))
         pairs = pairs.select(*self._GRADE_KEYS, "issued_at", "actual_revenue", "forecast")
         self._table("grades", self._GRADE_KEYS).add(with_grade(pairs), batch)
+
+
+def _touched(table: StoredTable, batch: int, group: Sequence[str]) -> DataFrame:
+    """All current rows of the groups in which a batch changed any."""
+    changed = table.read_version(batch)
+    if not table.exists(before=batch):
+        return changed
+    return table.read().join(changed.select(*group).distinct(), list(group), "left_semi")

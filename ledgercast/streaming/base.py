@@ -40,17 +40,12 @@ class StreamingJob:
     def _for_each_batch(
         self, rows: DataFrame, name: str, mode: str, apply: Callable[[DataFrame, int], None]
     ) -> None:
-        """Start a query that hands each batch to ``apply``, computed once however often it is used."""
+        """Start a query that hands each batch and its number to ``apply``.
 
-        def apply_cached(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                apply(batch, number)
-            finally:
-                batch.unpersist()
-
-        writer = self._writer(rows, name).outputMode(mode).foreachBatch(apply_cached)
-        self.queries.append(writer.start())
+        The batch of an aggregation updates the state when it is computed, so ``apply`` should
+        store it first and work from the stored rows.
+        """
+        self.queries.append(self._writer(rows, name).outputMode(mode).foreachBatch(apply).start())
 
     def _append(self, rows: DataFrame, name: str) -> None:
         """Start a query that appends to a Parquet folder through Spark's exactly-once file sink."""

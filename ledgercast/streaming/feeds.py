@@ -12,7 +12,7 @@ from ledgercast.operators.corrections import (
     usable_corrections,
 )
 from ledgercast.operators.skew import latest_per_key
-from ledgercast.runtime import run_together
+from ledgercast.runtime import materialize, run_together
 from ledgercast.sources.inbox import accepted_records, parse_files, refused_files
 from ledgercast.streaming.base import StreamingJob
 
@@ -59,11 +59,12 @@ class InboxStream(StreamingJob):
 
     def start(self, files: DataFrame) -> None:
         """Follow a stream of inbox files; refused ones are quarantined with their ``status``."""
-        self._for_each_batch(parse_files(files), "inbox", "append", self._store)
+        self._for_each_batch(files, "inbox", "append", self._store)
 
     def read(self) -> DataFrame:
         """The files, records and revenue that count, per month and department."""
-        files = latest_per_key(self._table("files").read(), ["file_name"], ["received_at", "file_id"])
+        accepted = self._table("files").read()
+        files = latest_per_key(accepted, ["file_name"], ["received_at", "file_id"])
         totals = sum_amounts(
             self._table("subtotals").read().join(files, "file_id", "left_semi"),
             DEPARTMENT_MONTH,
@@ -73,7 +74,8 @@ class InboxStream(StreamingJob):
         )
         return as_doubles(totals).select(*DEPARTMENT_MONTH, "files", "records", "actual_revenue")
 
-    def _store(self, parsed: DataFrame, batch: int) -> None:
+    def _store(self, files: DataFrame, batch: int) -> None:
+        parsed = materialize(parse_files(files))
         records = accepted_records(parsed)
         subtotals = sum_amounts(
             records.where(has_names(DEPARTMENT_MONTH)).fillna(0, ["actual_revenue"]),

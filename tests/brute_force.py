@@ -46,7 +46,8 @@ def product_series(data_dir: str) -> dict[tuple, list[tuple]]:
     """The monthly totals of each department, region and product line in the warehouse."""
     series = defaultdict(list)
     for row in table_rows(data_dir, "revenue_actuals"):
-        key, month = (row["department"], row["region"], row["product_line"]), month_of(row["period"])
+        key = (row["department"], row["region"], row["product_line"])
+        month = month_of(row["period"])
         if month and None not in key:
             series[key].append((month, number_of(row["actual_revenue"]) or Fraction(0)))
     return {key: sorted(monthly_totals(points).items()) for key, points in series.items()}
@@ -88,7 +89,8 @@ class LeastSquares:
     """One series' linear model, by NumPy's singular value decomposition."""
 
     def __init__(self, points, leak_free: bool = False, share: Fraction = Fraction(4, 5)):
-        features, target = (part[: train_count(points, share)] for part in design(points, leak_free))
+        trained = train_count(points, share)
+        features, target = (part[:trained] for part in design(points, leak_free))
         varies = features.std(axis=0) > 1e-9
         self.means, self.scales = features.mean(axis=0), np.where(varies, features.std(axis=0), 1)
         self.intercept = target.mean()

@@ -31,8 +31,9 @@ SERIES = [
     (None, "North"),
     (None, None),
 ]
-BAD_PERIODS = [None, "2024-13", "2024-00", "2024-01-01", " 2024-01", "2024-01\n", "1899-12", "٢٠٢٤-01"]
-ODD_TEXTS = [None, "NaN", "inf", "12d", "1,200.50", "-", "1e999", "0", "-40.5", " +1.25E2 ", ".5", "5."]
+BAD_PERIODS = [None, "2024-13", "2024-00", "2024-1-1", " 2024-01", "2024-01\n", "1899-12", "2024-１"]
+NO_NUMBERS = [None, "NaN", "inf", "12d", "1,200.50", "-", "1e999"]
+ODD_TEXTS = [*NO_NUMBERS, "0", "-40.5", " +1.25E2 ", ".5", "5."]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -250.125, 99999.99]
 MEMOS = [None, None, 'says "ok", twice', "two\nlines", "crlf\r\nhere", " padded ", "back\\slash\\"]
 
@@ -152,7 +153,9 @@ def _budget(dice: random.Random) -> list[tuple]:
         (_period(dice, month), *names, _sometimes(dice, 100.0, ODD_DOUBLES))
         for month, names in _cells(dice, "2024-03", 34)
     ]
-    return [*rows, ("2026-01", "flat", "L", "Basic", 0.0), ("2026-02", "unbooked", "L", "Flex", 5.0)]
+    rows.append(("2026-01", "flat", "L", "Basic", 0.0))
+    rows.append(("2026-02", "unbooked", "L", "Flex", 5.0))
+    return rows
 
 
 def _forecasts(dice: random.Random) -> list[tuple]:
@@ -194,6 +197,6 @@ def _files(dice: random.Random) -> list[tuple]:
     ]
     texts += [f"{header}\n2024-0{n % 3 + 1},A,N,{_amount(dice)}\n,A,N,1\n" for n in range(10)]
     return [
-        (n, f"file{dice.randrange(12)}.csv", datetime(2026, 1, dice.randint(1, 3), tzinfo=UTC), text)
+        (n, f"{dice.randrange(12)}.csv", datetime(2026, 1, dice.randint(1, 3), tzinfo=UTC), text)
         for n, text in enumerate(texts * 2)
     ]

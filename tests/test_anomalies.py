@@ -37,9 +37,10 @@ def test_the_smallest_department_that_can_have_an_anomaly(spark, usual, expected
 
 
 def test_equal_amounts_have_no_score_even_when_summed_in_pieces(spark):
-    lines = clean_lines(ledger(spark, actual_revenue=[0.1] * 999, product_line="Basic")).repartition(7)
+    raw = ledger(spark, actual_revenue=[0.1] * 999, product_line="Basic")
+    lines = clean_lines(raw).repartition(7)
     assert anomalies.anomalies(lines).isEmpty()
-    assert kpi.z_scores(lines).select("z_score", "anomaly_flag").distinct().collect() == [(None, "NORMAL")]
+    assert {row[-2:] for row in kpi.z_scores(lines).collect()} == {(None, "NORMAL")}
 
 
 def test_clipping_matches_a_plain_loop_and_starts_with_the_single_test(spark, any_data):
@@ -47,10 +48,12 @@ def test_clipping_matches_a_plain_loop_and_starts_with_the_single_test(spark, an
     found = [(row.line_id, row.found_in_round, row.z_score) for row in rows]
     assert_same_rows(found, clipped_one_by_one(any_data))
     first = {row.line_id for row in rows if row.found_in_round == 1}
-    assert len(first) < len(rows) and first == set(column(zscore_anomalies(spark, any_data), "line_id"))
+    assert len(first) < len(rows)
+    assert first == set(column(zscore_anomalies(spark, any_data), "line_id"))
 
 
 def test_departments_too_large_for_a_task_are_clipped_alike(spark, odd_data, monkeypatch):
     monkeypatch.setattr(anomalies, "CLIPPING_LINES", 41)
-    rows = iterative_anomaly_clipping(spark, odd_data).select("line_id", "found_in_round", "z_score")
+    found = iterative_anomaly_clipping(spark, odd_data)
+    rows = found.select("line_id", "found_in_round", "z_score")
     assert_same_rows(rows.collect(), clipped_one_by_one(odd_data))

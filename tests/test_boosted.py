@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
-from ledgercast.models.histogram import weighted_examples
+from ledgercast.models.histogram import series_histograms
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees
 from ledgercast.queries import forecasts, intake
 from ledgercast.queries.dates import BACKTEST_CUTOFF, SAVED_MODELS_CUTOFF
@@ -76,7 +76,8 @@ def test_the_model_table_describes_the_stored_trees(spark, odd_data, alone):
     for key, fit in alone.items():
         _, nodes = np.nonzero(fit.model.split_features != NO_SPLIT)
         depth = int(nodes.max(initial=-1) + 1).bit_length()
-        expected.append((*key, 2011, fit.target.mean(), len(fit.target), 200, depth, 200 + len(nodes)))
+        leaves = 200 + len(nodes)
+        expected.append((*key, 2011, fit.target.mean(), len(fit.target), 200, depth, leaves))
     assert_same_rows(forecasts.boosted_model_table(spark, odd_data).collect(), expected)
 
 
@@ -112,7 +113,7 @@ def test_realistic_series_are_fitted_closely_and_beat_their_mean(spark, sample_d
     assert np.mean(wins) > 0.7
 
 
-def test_a_long_series_is_learned_from_its_histogram_in_any_row_order(spark, long_series_data, tmp_path):
+def test_a_long_series_is_learned_alike_in_any_row_order(spark, long_series_data, tmp_path):
     metrics = forecasts.boosted_holdout_metrics(spark, long_series_data)
     hot, copies = (metrics.where(f"department = '{name}'").first() for name in ("hot", "copies"))
     assert hot.train_rows + hot.test_rows == 13_000 - 12 and hot.r2 > 0.9
@@ -132,10 +133,11 @@ def test_a_histogram_is_bounded_and_accounts_for_every_row(spark):
         *[f"double({varying.get(name, 0)}) AS {name}" for name in FEATURES],
         "double(id) AS actual_revenue",
     )
-    histograms = weighted_examples(rows, ["series"], {"lag_1m": 5, "lag_12m": 4})
+    histograms = series_histograms(rows, ["series"], {"lag_1m": 5, "lag_12m": 4})
     cells = histograms.selectExpr("inline(training)").collect()
     assert len(cells) == 2 * 5 * 4 and max(cell.weight for cell in cells) < 550
-    assert sum(cell.weight * cell.actual_revenue for cell in cells) == pytest.approx(sum(range(20_000)))
+    total = sum(cell.weight * cell.actual_revenue for cell in cells)
+    assert total == pytest.approx(sum(range(20_000)))
 
 
 def test_the_pooled_model_predicts_every_later_row(spark, any_data):

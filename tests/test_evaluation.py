@@ -47,7 +47,8 @@ def test_arima_covers_the_same_series_and_months_as_the_main_models(spark, odd_d
     main = forecasts.linear_forecast_run(spark, odd_data).collect()
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in main])
     assert all(row.lower_bound <= row.forecast <= row.upper_bound for row in rows)
-    assert {row[4:] for row in rows if row.department == "constant"} == {(*[1234.56] * 3, "(0,0,0)")}
+    constant = {row[4:] for row in rows if row.department == "constant"}
+    assert constant == {(1234.56, 1234.56, 1234.56, "(0,0,0)")}
 
 
 def test_the_leaderboard_agrees_with_the_backtests(spark, sample_data):
@@ -63,7 +64,9 @@ def test_calibrated_bounds_keep_their_promise_on_a_later_year(spark, sample_data
     lines = clean_lines(read_table(spark, sample_data, "revenue_ledger"))
     known = evaluation.up_to(lines, "2025-06")
     for coverage in (0.6, 0.95):
-        rows = evaluation.calibrated_forecasts(known, LinearRegression(), "2024-06", coverage=coverage)
+        rows = evaluation.calibrated_forecasts(
+            known, LinearRegression(), "2024-06", coverage=coverage
+        )
         pairs = evaluation.with_outcomes(rows, lines, ["department", "region"])
         held = pairs.selectExpr("avg(int(actual_revenue BETWEEN lower_bound AND upper_bound))")
         assert held.first()[0] == pytest.approx(coverage, abs=0.07)

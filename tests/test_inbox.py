@@ -38,7 +38,8 @@ def test_verdicts_and_records_match_a_character_by_character_reader(spark, any_d
     assert len({verdict[2] for verdict in verdicts}) == 4
     assert_same_rows(validate_ledger_files(spark, any_data).collect(), verdicts)
     extracted = extract_ledger_files(spark, any_data)
-    assert_same_rows(extracted.withColumn("period", extracted.period.cast("string")).collect(), records)
+    as_text = extracted.withColumn("period", extracted.period.cast("string"))
+    assert_same_rows(as_text.collect(), records)
 
 
 def test_random_text_is_cut_into_the_same_fields(spark):

@@ -2,6 +2,7 @@
 
 import logging
 from fractions import Fraction
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -44,7 +45,8 @@ def test_the_monthly_run_takes_csv_and_replaces_what_a_stopped_run_left(spark, o
     stale.parent.mkdir(parents=True)
     stale.write_text("line_id\n1\n")
     outputs = forecast_run.run_monthly(spark, f"{tmp_path}/ledger.csv", f"{tmp_path}/out")
-    assert_same_table(outputs.pop("revenue_forecasts"), forecasts.combined_forecasts(spark, odd_data))
+    both_models = forecasts.combined_forecasts(spark, odd_data)
+    assert_same_table(outputs.pop("revenue_forecasts"), both_models)
     stated = {
         "revenue_cleaned": intake_sql.PREPARED_LEDGER,
         "variance_vs_budget": variance_sql.BUDGET_VARIANCE,
@@ -67,13 +69,16 @@ def test_control_totals_describe_the_outputs(spark, odd_data):
 
 
 def test_every_setting_of_a_configured_run_takes_effect(spark, odd_data):
-    totals = {row[0]: row[1:] for row in forecasts.configured_forecast_run(spark, odd_data).collect()}
+    outputs = forecasts.configured_forecast_run(spark, odd_data).collect()
+    totals = {row[0]: row[1:] for row in outputs}
+    fit = partial(brute_force.LeastSquares, share=Fraction(3, 4))
     amounts = [
         row[1]
         for points in brute_force.eligible(brute_force.ledger_series(odd_data)).values()
-        for row in brute_force.forecast(points, brute_force.LeastSquares(points, share=Fraction(3, 4)), 6)
+        for row in brute_force.forecast(points, fit(points), horizon=6)
     ]
-    assert totals["revenue_forecasts"] == (len(amounts), pytest.approx(sum(amounts), abs=0.02), None)
+    total = pytest.approx(sum(amounts), abs=0.02)
+    assert totals["revenue_forecasts"] == (len(amounts), total, None)
     percents = run_sql(variance_sql.BUDGET_VARIANCE, odd_data)["variance_pct"].to_pylist()
     assert totals["variance_vs_budget"][2] == sum(abs(percent) > 5 for percent in percents)
     scores = run_sql(variance_sql.ANOMALIES, odd_data)["z_score"].to_pylist()
@@ -87,7 +92,7 @@ def test_a_ledger_without_required_columns_is_refused_before_anything_is_written
     assert not (tmp_path / "out").exists()
 
 
-def test_series_keys_and_horizon_are_parameters_and_the_run_reports_on_itself(spark, odd_data, caplog):
+def test_a_run_takes_other_keys_and_horizons_and_reports_on_itself(spark, odd_data, caplog):
     caplog.set_level(logging.INFO, "ledgercast")
     raw = read_table(spark, odd_data, "revenue_ledger")
     rows = forecast_run.forecast_ledger(raw, LinearRegression(), ["department"], horizon=2)
@@ -111,7 +116,8 @@ def test_publishing_the_kpis_again_replaces_them(spark, odd_data, tmp_path):
 
 def test_absent_settings_keep_their_defaults(tmp_path):
     assert load_settings(settings_file(tmp_path, "")) == Settings()
-    settings = load_settings(settings_file(tmp_path, "forecasting: {models: [xgboost, boosted_trees]}"))
+    text = "forecasting: {models: [xgboost, boosted_trees]}"
+    settings = load_settings(settings_file(tmp_path, text))
     assert [method.name for method in settings.methods] == ["boosted_trees"]
     assert (settings.forecast_horizon_months, settings.formats) == (12, ["csv"])
 
@@ -153,12 +159,14 @@ def test_the_command_line_exports_only_the_chosen_formats(command, odd_data, tmp
         forecasting: {{models: [linear_regression]}}
         pipeline: {{output_dir: {tmp_path}/out, export_csv: false, export_parquet: true}}"""
     ledger_path = table_path(odd_data, "revenue_ledger")
-    assert "revenue_forecasts" in command("forecast", ledger_path, "--settings", settings_file(tmp_path, text))
+    printed = command("forecast", ledger_path, "--settings", settings_file(tmp_path, text))
+    assert "revenue_forecasts" in printed
     assert sorted(path.suffix for path in (tmp_path / "out").glob("*.*")) == [".parquet"] * 6
 
 
 def test_the_command_line_trains_and_scores_separately(command, odd_data, tmp_path):
-    models = (table_path(odd_data, "revenue_ledger"), "--model", "linear_regression", "--models", tmp_path)
+    ledger_path = table_path(odd_data, "revenue_ledger")
+    models = (ledger_path, "--model", "linear_regression", "--models", tmp_path)
     assert "train_rows" in command("train", *models)
     assert "lower_bound" in command("score", *models, "--output", tmp_path / "out")
 

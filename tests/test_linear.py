@@ -31,7 +31,8 @@ def outcomes(data_dir: str, cutoff: str):
     everything = ledger_series(data_dir)
     for key, known in eligible(ledger_series(data_dir, cutoff)).items():
         booked = monthly_totals(everything[key])
-        for step, (month, *amounts) in enumerate(brute_force.forecast(known, LeastSquares(known)), 1):
+        ahead = brute_force.forecast(known, LeastSquares(known))
+        for step, (month, *amounts) in enumerate(ahead, 1):
             if month in booked:
                 yield key, step, month, booked[month], *amounts
 
@@ -42,7 +43,7 @@ def test_forecasts(spark, any_data):
 
 
 @pytest.mark.parametrize("triangles", [2, 409])
-def test_a_series_fitted_in_blocks_gets_the_same_model(spark, long_series_data, monkeypatch, triangles):
+def test_a_long_series_is_fitted_in_blocks(spark, long_series_data, monkeypatch, triangles):
     monkeypatch.setattr(linear, "_TRIANGLES_PER_BLOCK", triangles)
     rows = forecasts.linear_forecast_run(spark, long_series_data).collect()
     assert_same_rows(rows, expected_forecasts(ledger_series(long_series_data)), ONE_CENT)
@@ -54,13 +55,15 @@ def test_product_line_forecasts(spark, any_data):
 
 
 def test_saved_models_forecast_from_newer_history(spark, any_data):
-    expected = expected_forecasts(ledger_series(any_data), ledger_series(any_data, SAVED_MODELS_CUTOFF))
+    known = ledger_series(any_data, SAVED_MODELS_CUTOFF)
+    expected = expected_forecasts(ledger_series(any_data), trained_on=known)
     rows = forecasts.linear_score_saved_models(spark, any_data).collect()
     assert_same_rows(rows, expected, ONE_CENT)
 
 
 def test_coefficients_and_scalers_read_back(spark, any_data):
-    models = {key: LeastSquares(points) for key, points in eligible(ledger_series(any_data)).items()}
+    series = eligible(ledger_series(any_data))
+    models = {key: LeastSquares(points) for key, points in series.items()}
     rows = forecasts.linear_model_table(spark, any_data).collect()
     assert len(rows) == len(FEATURES) * len(models)
     for row in rows:

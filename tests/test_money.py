@@ -21,8 +21,8 @@ def to_places(value: Fraction, places: int, ties: Ties) -> float:
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     numbers = {"1": 1, "-2.50": -2.5, " +3. ": 3, ".5": 0.5, "1.25E+02": 125, "1e-2": 0.01}
-    others = ["", " ", "-", ".", "1,200.50", "$9", "(1)", "12d", "1f", "0x1p3", "NaN", "inf", "1e999"]
-    others += ["1 2", "1\n", "\t1", "１", "e5", None]
+    others = ["", " ", "-", ".", "1,200.50", "$9", "(1)", "12d", "1f", "0x1p3", "NaN", "inf"]
+    others += ["1e999", "1 2", "1\n", "\t1", "１", "e5", None]
     texts = spark.createDataFrame([(text,) for text in [*numbers, *others]], "text string")
     assert dict(texts.select("text", money.parse_amount("text")).collect()) == {
         **numbers,
@@ -40,7 +40,10 @@ def test_a_double_stands_for_the_decimal_it_prints_as(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_amount_beyond_the_range_fails_instead_of_vanishing(spark, ansi):
     rows = spark.createDataFrame([(1e25,), (1.0,)], "value double")
-    with session_setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match="too large"):
+    with (
+        session_setting(spark, "spark.sql.ansi.enabled", ansi),
+        pytest.raises(Exception, match="too large"),
+    ):
         money.sum_amounts(rows, [], total="value").collect()
 
 
@@ -74,10 +77,12 @@ def test_ratios_round_as_rational_arithmetic_does_on_and_beside_ties(spark):
 def test_zero_and_missing_bases(spark):
     cases = [(Decimal(5), Decimal(0)), (Decimal(5), None), (Decimal("-0.0001"), Decimal(1000))]
     rows = spark.createDataFrame(cases, f"part {money.AMOUNT}, base {money.AMOUNT}")
-    found = rows.select(money.percent_or_zero("part", "base"), money.percent_or_null("part", "base"))
+    percents = money.percent_or_zero("part", "base"), money.percent_or_null("part", "base")
+    found = rows.select(*percents)
     assert str([tuple(row) for row in found.collect()]) == "[(0.0, None), (None, None), (0.0, 0.0)]"
 
 
 def test_multiplying_by_a_count_keeps_all_places(spark):
-    rows = spark.createDataFrame([(Decimal("1.0000000001"), 10**12 + 1)], f"a {money.AMOUNT}, n long")
+    factors = (Decimal("1.0000000001"), 10**12 + 1)
+    rows = spark.createDataFrame([factors], f"a {money.AMOUNT}, n long")
     assert rows.select(money.times("a", "n")).first()[0] == Decimal("1000000000101.0000000001")

@@ -58,7 +58,7 @@ def test_queries_cope_with_empty_tables_without_cross_joins_or_row_udfs(spark, e
         ("budget_reconciliation", 2, 0),
     ],
 )
-def test_shuffles_and_python_steps_are_not_repeated(spark, sample_data, name, shuffles, python_steps):
+def test_no_shuffle_or_python_step_is_repeated(spark, sample_data, name, shuffles, python_steps):
     found = operators(spark, name, sample_data)
     assert (found.count("Exchange"), found.count("ArrowEvalPython")) == (shuffles, python_steps)
 
@@ -66,8 +66,9 @@ def test_shuffles_and_python_steps_are_not_repeated(spark, sample_data, name, sh
 def test_filters_and_column_choices_reach_the_scan(spark, sample_data):
     extract = physical_plan(QUERIES["extract_warehouse_actuals"](spark, sample_data))
     assert "GreaterThanOrEqual(year,2022)" in extract and "loaded_at" not in extract
-    (read,) = re.findall(r"ReadSchema: (.*)", physical_plan(QUERIES["yoy_variance"](spark, sample_data)))
-    assert re.findall(r"(\w+):", read) == ["period", "department", "actual_revenue", "prior_year_revenue"]
+    report = physical_plan(QUERIES["yoy_variance"](spark, sample_data))
+    read = re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", report)[1])
+    assert read == ["period", "department", "actual_revenue", "prior_year_revenue"]
 
 
 def test_the_top_cells_of_a_department_are_picked_before_the_shuffle_too(spark, sample_data):

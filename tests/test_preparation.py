@@ -18,7 +18,8 @@ def test_missing_columns_are_all_named(spark, tmp_path):
 
 
 def test_only_whole_valid_months_are_periods(spark):
-    raw = ledger(spark, period=["1900-01", "2199-12", "2024-7", "2200-01", "2024-007", *BAD_PERIODS])
+    periods = ["1900-01", "2199-12", "2024-7", "2200-01", "2024-007", *BAD_PERIODS]
+    raw = ledger(spark, period=periods)
     kept = column(clean_lines(raw), "period", "line_id")
     assert kept == [date(1900, 1, 1), date(2199, 12, 1), date(2024, 7, 1)]
     assert undated(raw).count() == 2 + len(BAD_PERIODS)
@@ -31,7 +32,7 @@ def test_typed_input_is_cleaned_like_text(spark):
 
 def test_the_actual_is_filled_before_budget_and_cost(spark):
     raw = ledger(
-        spark, actual_revenue=["200", "abc"], budget_revenue=None, cost=None, prior_year_revenue=None
+        spark, actual_revenue=[200, "abc"], budget_revenue=None, cost=None, prior_year_revenue=None
     )
     names = ["actual_revenue", "budget_revenue", "cost", "gross_margin_pct", "yoy_growth_pct"]
     rows = with_line_metrics(clean_lines(raw)).orderBy("line_id").select(names).collect()
@@ -70,7 +71,7 @@ def test_absent_inputs_add_no_columns_and_unknown_ones_pass_through(spark, tmp_p
     assert not {"budget_flag", "yoy_growth_pct", "gross_margin_pct"} & row.keys()
 
 
-def test_undated_lines_are_quarantined_unchanged_and_null_names_are_reported(spark, tmp_path, caplog):
+def test_undated_lines_are_quarantined_and_null_names_are_reported(spark, tmp_path, caplog):
     raw = ledger(spark, period=["2024-01", "2024-13", "2024-02"], region=[None, None, "North"])
     assert column(prepare(raw, str(tmp_path)), "rolling_3m_avg", "line_id") == [None, 1]
     kept = spark.read.parquet(f"{tmp_path}/quarantine/undated_lines.parquet")
@@ -82,7 +83,8 @@ def test_audits_cope_with_a_ledger_of_required_columns_only(spark, tmp_path, cap
     raw = ledger(spark, period=["x", "2024-01"], actual_revenue="?", department=None)
     assert audit_nulls(raw).where("column_name = 'actual_revenue'").first()[1:] == (True, 0, 2, 0)
     assert "leaves 1 nulls" in caplog.text
-    assert column(review_values(raw, str(tmp_path)), "outcome", "line_id") == ["set_aside", "filled"]
+    listed = review_values(raw, str(tmp_path))
+    assert column(listed, "outcome", "line_id") == ["set_aside", "filled"]
     assert spark.read.parquet(f"{tmp_path}/quarantine/undated_lines.parquet").count() == 1
 
 

@@ -12,7 +12,9 @@ from ledgercast.queries import variance as variance_queries
 from ledgercast.queries import warehouse
 from tests.support import column, ledger
 
-FORECASTS = "department string, region string, forecast_period string, model string, forecast double"
+FORECASTS = (
+    "department string, region string, forecast_period string, model string, forecast double"
+)
 
 
 def lines(spark, **columns):
@@ -76,8 +78,9 @@ def test_accuracy_bands_include_their_upper_ends(spark):
 
 
 def test_revenue_counts_once_however_many_models_forecast_it(spark):
-    rows = [("Imaging", "North", "2024-01", model, value) for model, value in (("a", 90.0), ("b", 110.0))]
-    report = kpi.forecast_vs_actual(lines(spark, actual_revenue=100), spark.createDataFrame(rows, FORECASTS))
+    rows = [("Imaging", "North", "2024-01", "a", 90.0), ("Imaging", "North", "2024-01", "b", 110.0)]
+    booked = lines(spark, actual_revenue=100)
+    report = kpi.forecast_vs_actual(booked, spark.createDataFrame(rows, FORECASTS))
     assert report.first()[-4:] == (100, 100, 0, 0)
 
 

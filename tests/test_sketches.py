@@ -18,7 +18,8 @@ def assert_quantiles(row, values, shares):
     for name, share in shares.items():
         same = np.isclose(values, row[name], rtol=1e-12, atol=1e-12)
         below = (values < row[name]) & ~same
-        assert same.any() and below.mean() <= share + 0.002 and (below | same).mean() >= share - 0.002
+        assert same.any()
+        assert below.mean() <= share + 0.002 and (below | same).mean() >= share - 0.002
 
 
 def test_small_distinct_counts_are_exact(spark, any_data):
@@ -49,7 +50,8 @@ def test_revenue_quantiles(spark, any_data):
     assert len(rows) == len(amounts)
     for row in rows:
         values = [float(value) for value in amounts[row.department]]
-        assert (row.row_count, row.min_revenue, row.max_revenue) == (len(values), min(values), max(values))
+        assert row.row_count == len(values)
+        assert (row.min_revenue, row.max_revenue) == (min(values), max(values))
         assert_quantiles(row, values, REVENUE_QUANTILES)
 
 

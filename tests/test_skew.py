@@ -16,7 +16,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture
 def salting(spark, monkeypatch):
-    """Treat small groups as hot and forbid broadcasts, so that joins go the way they do at scale."""
+    """Treat small groups as hot and forbid broadcasts, so that joins run as they do at scale."""
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 2)
     with session_setting(spark, BROADCAST_LIMIT, "-1"):
         yield
@@ -46,7 +46,8 @@ def test_a_salted_join_keeps_every_row_even_with_more_hot_groups_than_it_cuts(
     spark, salting, monkeypatch, most_pieces
 ):
     monkeypatch.setattr(skew, "MAX_PIECES", most_pieces)
-    rows = spark.range(900, numPartitions=9).selectExpr("nullif(IF(id % 3 = 0, 0, id % 50), 7) AS key")
+    key = "nullif(IF(id % 3 = 0, 0, id % 50), 7) AS key"
+    rows = spark.range(900, numPartitions=9).selectExpr(key)
     groups = rows.where("key != 8").groupBy("key").agg(F.count("*").alias("size"))
     for how in ("inner", "left"):
         joined = skew.GroupLookup(groups, ["key"], "size").join(rows, how)
@@ -62,9 +63,8 @@ def test_identical_rows_of_a_hot_group_are_spread(spark, salting):
 
 @pytest.mark.parametrize("count", [0, 3, 5000])
 def test_rows_are_numbered_across_partitions(spark, count):
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        numbered = skew.number_rows(spark.range(count), [F.desc("id")], "place")
-        assert column(numbered, "place", "id") == list(range(count, 0, -1))
+    numbered = skew.number_rows(spark.range(count), [F.desc("id")], "place", tasks=7)
+    assert column(numbered, "place", "id") == list(range(count, 0, -1))
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from ledgercast.plans import warehouse_run
+from ledgercast.sources import stored
 from ledgercast.sources.files import export, read_ledger
 from ledgercast.sources.stored import StoredTable
 from ledgercast.sources.tables import read_table
@@ -38,7 +39,8 @@ def warehouse(request, spark, tmp_path, derby):
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):
-    memos = ["a,b", '"', '""', "x\\", '\\"', " pad ", "a\nb", "a\r\nb", "\r", "#", "é😀", "z" * 30_000]
+    memos = ["a,b", '"', '""', "x\\", '\\"', " pad ", "a\nb", "a\r\nb", "\r", "#", "é😀"]
+    memos.append("z" * 30_000)
     rows = ledger(spark, memo=[*memos, "", None]).coalesce(1)
     assert column(export(rows, f"{tmp_path}/new/folder", "out"), "memo") == [*memos, None, None]
     (file,) = (tmp_path / "new/folder/out.csv").glob("*.csv")
@@ -50,7 +52,8 @@ def test_an_export_replaces_its_predecessor_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         for regions in (["a", "b"], ["b"]):
-            back = export(ledger(spark, region=regions), str(tmp_path), "out", "parquet", ["region"])
+            rows = ledger(spark, region=regions)
+            back = export(rows, str(tmp_path), "out", "parquet", ["region"])
     assert column(back, "region") == ["b"] and (tmp_path / "notes.txt").exists()
     assert "PartitionFilters: [isnotnull(region" in physical_plan(back.where("region = 'b'"))
 
@@ -79,6 +82,15 @@ def test_later_rows_of_a_stored_table_replace_earlier_ones_by_key(spark, tmp_pat
     assert dict(table.read().collect()) == {"a": 9, "b": 5, "c": None}
 
 
+def test_a_keyed_table_folds_its_changes_in_from_time_to_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_VERSIONS", 2)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    for version in (0, 1, 2, 2, 3):
+        table.add(spark.range(version, version + 2).selectExpr("id", f"{version} AS step"), version)
+    assert table.versions() == [2, 3]
+    assert column(table.read(), "step", "id") == [0, 1, 2, 3, 3]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     assert not table.exists()
@@ -103,6 +115,13 @@ def test_load_modes(spark, warehouse):
     assert warehouse.read("numbers").count() == 7
 
 
+def test_settings_can_give_a_table_another_name(spark, tmp_path):
+    place = {"path": str(tmp_path)}
+    renaming = open_warehouse(spark, {**place, "table_names": {"numbers": "figures"}})
+    renaming.load(spark.range(2), "numbers")
+    assert_same_table(renaming.read("numbers"), open_warehouse(spark, place).read("figures"))
+
+
 def test_a_folder_warehouse_respects_tables_that_others_wrote(spark, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/numbers.parquet")
     folder = open_warehouse(spark, {"path": str(tmp_path)})
@@ -114,7 +133,7 @@ def test_a_folder_warehouse_respects_tables_that_others_wrote(spark, tmp_path):
     assert column(folder.read("numbers"), "id", "id") == [0, 0, 1]
 
 
-def test_a_database_is_read_in_parallel_and_filters_the_years_itself(spark, odd_data, derby, caplog):
+def test_a_database_is_read_in_parallel_and_filters_the_years(spark, odd_data, derby, caplog):
     caplog.set_level(logging.INFO, "ledgercast")
     folder = open_warehouse(spark, {"path": odd_data})
     as_of = date(2026, 6, 30)

@@ -82,7 +82,9 @@ def inbox_totals(data_dir: str) -> list[tuple]:
 def test_budget_variance(spark, odd_data, rough_run):
     budget = read_table(spark, odd_data, "revenue_budget")
     job = rough_run(
-        BudgetVarianceStream, lambda job, stream: job.start(stream("revenue_actuals"), budget), "report"
+        BudgetVarianceStream,
+        lambda job, stream: job.start(stream("revenue_actuals"), budget),
+        "report",
     )
     assert_same_table(job.read(), run_sql(updates_sql.BOOKED_VARIANCE, odd_data))
     undated = sum(not brute_force.month_of(row[0]) for row in odd_tables()["revenue_actuals"])
@@ -123,14 +125,16 @@ def test_corrections(spark, odd_data, rough_run):
     assert_same_table(job.read(), run_sql(updates_sql.CURRENT_CORRECTIONS, odd_data))
     set_aside = spark.read.parquet(f"{job.folder}/quarantine").select("correction_id").distinct()
     counted = job.read().selectExpr("sum(corrections)").first()[0]
-    assert counted + set_aside.count() == len({row[0] for row in odd_tables()["revenue_corrections"]})
+    delivered = {row[0] for row in odd_tables()["revenue_corrections"]}
+    assert counted + set_aside.count() == len(delivered)
 
 
 def test_inbox(spark, odd_data, rough_run):
     job = rough_run(InboxStream, lambda job, stream: job.start(stream("ledger_files")), "files")
     assert_same_rows(job.read().collect(), inbox_totals(odd_data))
     verdicts = [brute_force.check_file(row[3]) for row in odd_tables()["ledger_files"]]
-    refused, records = (StoredTable(spark, f"{job.folder}/{n}").read() for n in ("quarantine", "records"))
+    refused = StoredTable(spark, f"{job.folder}/quarantine").read()
+    records = StoredTable(spark, f"{job.folder}/records").read()
     assert refused.count() == sum(verdict[0] != "accepted" for verdict, _ in verdicts)
     assert records.count() == sum(len(accepted) for _, accepted in verdicts)
 
