@@ -59,11 +59,18 @@ class LinearRegression:
 
 
 def coefficient_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A table of linear models as analysts read it: one row per series and feature."""
+    """A table of linear models as analysts read it: one row per series and feature.
+
+    A coefficient or mean below a millionth in size is rounding noise, and is shown as 0.
+    """
+
+    def shown(field: str) -> str:
+        return f"IF(abs(parameters.{field}) < 1e-6, 0, parameters.{field})"
+
     features = ", ".join(
         f"""struct('{name}' AS feature,
-                   parameters.coefficients[{place}] AS coefficient,
-                   parameters.means[{place}] AS feature_mean,
+                   {shown(f"coefficients[{place}]")} AS coefficient,
+                   {shown(f"means[{place}]")} AS feature_mean,
                    parameters.scales[{place}] AS feature_scale)"""
         for place, name in enumerate(FEATURES)
     )

@@ -81,7 +81,8 @@ def examples(where: str = "true", weight: str = "1") -> Column:
 def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> DataFrame:
     """The training and test rows with a ``z_`` column per feature, scaled by the training rows.
 
-    The scale is the population standard deviation, or 1 for a feature constant in training.
+    The scale is the population standard deviation, or 1 for a feature constant in training. A
+    score below 1e-9 in size is rounding noise, and is given as 0.
     """
     keys = list(history.keys)
     split = split_in_time(history.ordinary, train_share).where("is_train IS NOT NULL")
@@ -93,7 +94,8 @@ def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> Da
     for place, name in enumerate(FEATURES):
         mean, spread = f"means[{place}]", f"spreads[{place}]"
         varies = f"{spread} > {CONSTANT_SPREAD} * greatest(abs({mean}), 1)"
-        scaled[f"z_{name}"] = F.expr(f"({name} - {mean}) / IF({varies}, {spread}, 1)")
+        score = f"({name} - {mean}) / IF({varies}, {spread}, 1)"
+        scaled[f"z_{name}"] = F.expr(f"IF(abs({score}) < 1e-9, 0, {score})")
     return joined.withColumns(scaled).drop("lines", "means", "spreads")
 
 

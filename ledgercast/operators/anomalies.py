@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgercast.arrays import from_lists
 from ledgercast.operators.cleaning import stack
 from ledgercast.operators.skew import GroupLookup, task_count
-from ledgercast.runtime import materialize
+from ledgercast.runtime import materialize, measured
 
 Z_THRESHOLD = 2.5
 
@@ -73,12 +73,10 @@ def clipped_anomalies(lines: DataFrame, threshold: float = Z_THRESHOLD) -> DataF
     """
     lines = _reported_columns(lines).where("department IS NOT NULL")
     amounts = lines.select("department", "actual_revenue")
-    sizes = amounts.groupBy("department").count()
-    count, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    tasks = task_count(lines.sparkSession, count)
-    if largest > CLIPPING_LINES:
-        too_many = _statistics_and_range(amounts).where(f"lines > {CLIPPING_LINES}")
-        large = GroupLookup(too_many, ["department"], "lines")
+    first_test, census = measured(_statistics_and_range(amounts), lines="coalesce(sum(lines), 0)")
+    large = GroupLookup(first_test.where(f"lines > {CLIPPING_LINES}"), ["department"], "lines")
+    tasks = task_count(lines.sparkSession, census.get["lines"])
+    if large.count:
         marked = large.join(amounts, "left")
         of_large = materialize(marked.where("lines IS NOT NULL").select(*amounts.columns))
         tests = _tests_in_tasks(marked.where("lines IS NULL"), threshold, tasks).unionByName(

@@ -17,6 +17,7 @@ from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
 from ledgercast.operators.skew import GroupLookup, number_rows, task_count
+from ledgercast.runtime import measured
 
 # The furthest that any feature looks back, in rows.
 LOOKBACK = 12
@@ -32,7 +33,7 @@ class History:
     """The lines of all fully named series, with their features.
 
     ``ordinary`` holds the series that fit in one block, partitioned by their keys, and ``long``
-    the others, if there are any; none has more lines than ``longest``. Besides the features, a
+    the others, if there are any, with up to ``longest`` lines. Besides the features, a
     row has ``series_row``, its place in its series from 1, and ``series_length``. ``base_year``
     is the origin of ``period_index``.
     """
@@ -41,7 +42,7 @@ class History:
     base_year: int
     ordinary: DataFrame
     long: DataFrame | None = None
-    longest: int = BLOCK_ROWS
+    longest: int = 0
 
     @property
     def rows(self) -> DataFrame:
@@ -140,25 +141,23 @@ def _arranged(
     sizes = lines.groupBy(series_id).agg(
         F.expr("count(*) AS _lines"), F.expr("min(period) AS _start")
     )
-    count, longest, first_year = sizes.selectExpr(
-        "coalesce(sum(_lines), 0)",
-        "coalesce(max(_lines) FILTER (WHERE _series IS NOT NULL), 0)",
-        "coalesce(year(min(_start)), 0)",
-    ).first()
-
-    order, tasks = _line_order(lines), task_count(lines.sparkSession, count)
-    base_year = first_year if base_year is None else base_year
+    sizes, census = measured(
+        sizes, lines="coalesce(sum(_lines), 0)", first_year="coalesce(year(min(_start)), 0)"
+    )
+    too_long = sizes.where(f"_series IS NOT NULL AND _lines > {BLOCK_ROWS}").drop("_start")
+    long_series = GroupLookup(too_long, ["_series"], "_lines")
+
+    order, tasks = _line_order(lines), task_count(lines.sparkSession, census.get["lines"])
+    base_year = census.get["first_year"] if base_year is None else base_year
     calendar = calendar_features("period", base_year)
     ordinary, long = lines.where(in_series), None
-    if longest > BLOCK_ROWS:
-        long_sizes = sizes.where(f"_series IS NOT NULL AND _lines > {BLOCK_ROWS}").drop("_start")
-        lookup = GroupLookup(long_sizes, ["_series"], "_lines")
-        marked = lookup.join(ordinary.select("*", series_id), "left")
+    if long_series.count:
+        marked = long_series.join(ordinary.select("*", series_id), "left")
         ordinary = marked.where("_lines IS NULL").drop("_series", "_lines")
         long = marked.where("_lines IS NOT NULL").drop("_series", "_lines")
         long = _series_in_blocks(long, keys, order, tasks, leak_free).withColumns(calendar)
     ordinary = _whole_series(ordinary, keys, order, tasks, leak_free).withColumns(calendar)
-    return History(tuple(keys), base_year, ordinary, long, longest)
+    return History(tuple(keys), base_year, ordinary, long, long_series.largest)
 
 
 def _whole_series(

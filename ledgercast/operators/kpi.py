@@ -6,7 +6,7 @@ a percentage of a zero base is null. Each report comes in its display order.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import CELL, DEPARTMENT_MONTH, SERIES_MONTH
@@ -71,8 +71,8 @@ def region_rank(ledger: DataFrame) -> DataFrame:
     """
     totals, overall = materialize_and_measure(
         sum_amounts(ledger, ["region"], **ACTUAL_AND_BUDGET),
-        actual=F.expr("sum(actual)"),
-        regions=F.expr("count(*)"),
+        actual="sum(actual)",
+        regions="count(*)",
     )
     everything = f"CAST('{overall['actual'] or 0}' AS {AMOUNT})"
     tasks = task_count(ledger.sparkSession, overall["regions"])
@@ -167,5 +167,5 @@ def _labelled(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _cents(amount: str, name: str):
+def _cents(amount: str, name: str) -> Column:
     return rounded(amount, ties=Ties.AWAY).cast("double").alias(name)

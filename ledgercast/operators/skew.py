@@ -32,9 +32,9 @@ class GroupLookup:
         self.size = size
         self.table, facts = materialize_and_measure(
             groups,
-            count=F.expr("count(*)"),
-            bytes=F.expr("sum(octet_length(to_json(struct(*))))"),
-            largest=F.max(size),
+            count="count(*)",
+            bytes="sum(octet_length(to_json(struct(*))))",
+            largest=f"max({size})",
         )
         self.count = facts["count"]
         self.bytes = facts["bytes"] or 0

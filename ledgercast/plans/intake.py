@@ -3,26 +3,25 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgercast.columns import REQUIRED, SERIES_KEYS
 from ledgercast.operators.cleaning import clean_lines, dated, require_columns, undated
 from ledgercast.operators.features import prepared_ledger
 from ledgercast.operators.quality import bad_values, null_audit
-from ledgercast.runtime import materialize_and_measure, run_together
-from ledgercast.sources.files import export, set_aside
+from ledgercast.runtime import materialize_and_measure, measured, run_together
+from ledgercast.sources.files import export
 from ledgercast.sources.inbox import parse_files, refused_files
 
 log = logging.getLogger(__name__)
 
 
 def quarantine(rows: DataFrame, folder: str, name: str) -> None:
-    """Set ``rows`` aside under ``folder``, in place of an earlier run's; warn if there are any."""
-    written = Observation()
-    set_aside(rows.observe(written, F.expr("count(*) AS rows")), folder, name)
-    if written.get["rows"]:
-        log.warning("Set aside %d rows as %s under %s", written.get["rows"], name, folder)
+    """Keep rows that a job cannot use in ``<folder>/quarantine``, and warn if there are any."""
+    counted, written = measured(rows, count="count(*)")
+    export(counted, f"{folder}/quarantine", name, "parquet")
+    if written.get["count"]:
+        log.warning("Set aside %d rows as %s under %s", written.get["count"], name, folder)
 
 
 def screen_ledger(raw: DataFrame, folder: str) -> None:
@@ -47,10 +46,8 @@ def prepare(raw: DataFrame, folder: str, keys: Sequence[str] = SERIES_KEYS) -> D
 
 def audit_nulls(raw: DataFrame) -> DataFrame:
     """The ``null_audit`` of a raw ledger, with a warning if required columns keep nulls."""
-    audit, facts = materialize_and_measure(
-        null_audit(raw), left=F.expr("sum(IF(required, nulls_left, 0))")
-    )
-    _warn_of_nulls(facts["left"])
+    audit, facts = materialize_and_measure(null_audit(raw), kept="sum(IF(required, nulls_left, 0))")
+    _warn_of_nulls(facts["kept"])
     return audit
 
 

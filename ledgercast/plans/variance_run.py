@@ -26,8 +26,8 @@ def budget_report(lines: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT)
     """The budget variance report by month, worst shortfall first; logs its flagged rows."""
     report, flags = materialize_and_measure(
         variance.budget_variance(lines, threshold_pct),
-        over=F.expr("count_if(flag = 'OVER')"),
-        under=F.expr("count_if(flag = 'UNDER')"),
+        over="count_if(flag = 'OVER')",
+        under="count_if(flag = 'UNDER')",
     )
     log.info("%(over)d department months are over budget and %(under)d under", flags)
     return report.orderBy("period", "variance_pct", "department")

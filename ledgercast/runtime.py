@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -46,12 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and evaluate some aggregates over them in the same pass."""
+def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and SQL aggregates over them that their next action evaluates in passing."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    named = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return rows.observe(observation, *named), observation
+
+
+def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and return the values of their ``measured`` aggregates too."""
+    rows, observation = measured(rows, **measures)
+    return materialize(rows), observation.get
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

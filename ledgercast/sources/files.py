@@ -60,8 +60,3 @@ def export_formats(rows: DataFrame, folder: str, name: str, formats: Sequence[st
     if len(formats) > 1:
         rows = materialize(rows)
     return [export(rows, folder, name, file_format) for file_format in formats][-1]
-
-
-def set_aside(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Keep rows that a job cannot use in ``<folder>/quarantine``, for their senders to fix."""
-    return export(rows, f"{folder}/quarantine", name, "parquet")
