@@ -18,7 +18,7 @@ from ledgercast.queries import intake as intake_queries
 from ledgercast.runtime import open_session
 from ledgercast.settings import METHODS, Settings, load_settings
 from ledgercast.sources.files import export_formats, read_ledger
-from ledgercast.sources.inbox import accepted_records, read_inbox
+from ledgercast.sources.inbox import read_inbox
 from ledgercast.sources.warehouse import open_warehouse
 
 
@@ -88,8 +88,8 @@ def _kpi(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
 def _inbox(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Export the records of a folder of CSV files, and quarantine the files that are refused."""
     folder = _folder(options.output, settings.output_dir)
-    parsed = intake.screen_files(read_inbox(spark, options.inbox), folder)
-    return export_formats(accepted_records(parsed), folder, "inbox_records", settings.formats)
+    records = intake.extract_files(read_inbox(spark, options.inbox), folder)
+    return export_formats(records, folder, "inbox_records", settings.formats)
 
 
 def _close(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:

@@ -58,7 +58,7 @@ def exact(rows: DataFrame, name: str) -> Column:
     return F.expr(
         f"""CASE WHEN {cents} / 100 = {value} AND abs({value}) < 1e13
                  THEN CAST(CAST(bigint({cents}) AS DECIMAL(16,0)) * 0.01 AS {AMOUNT})
-                 WHEN abs({value}) >= 1e20 THEN raise_error('An amount is too large to be exact')
+                 WHEN abs({value}) >= 1e20 THEN raise_error({value} || ' is too large an amount')
                  ELSE {general} END"""
     )
 

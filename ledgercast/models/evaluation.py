@@ -19,9 +19,8 @@ from ledgercast.models.fitted import Method, train
 from ledgercast.models.linear import LinearRegression
 from ledgercast.models.training import HORIZON
 from ledgercast.operators.accuracy import with_grade
-from ledgercast.operators.cleaning import stack
 from ledgercast.operators.history import line_history, monthly_actuals
-from ledgercast.operators.skew import first_rows
+from ledgercast.operators.relational import first_rows, stack
 
 # The prefix that each model's metrics get in a comparison.
 COMPARED = {"linear": LinearRegression.name, "boosted": BoostedTrees.name}

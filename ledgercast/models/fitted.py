@@ -21,8 +21,8 @@ from ledgercast.models.training import (
     split_in_time,
     summarize_series,
 )
-from ledgercast.operators.cleaning import stack
 from ledgercast.operators.history import BLOCK, History
+from ledgercast.operators.relational import stack
 from ledgercast.operators.skew import GroupLookup
 from ledgercast.runtime import materialize
 

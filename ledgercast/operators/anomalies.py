@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.arrays import from_lists
-from ledgercast.operators.cleaning import stack
+from ledgercast.operators.relational import stack
 from ledgercast.operators.skew import GroupLookup, task_count
 from ledgercast.runtime import materialize, measured
 

@@ -20,11 +20,11 @@ from ledgercast.operators.cleaning import (
     dated,
     has_names,
     require_columns,
-    stack,
     with_filled_amounts,
     with_typed_amounts,
 )
 from ledgercast.operators.features import with_line_metrics
+from ledgercast.operators.relational import stack
 
 BOOKED_VALUES = ("actual_revenue", "cost", "transactions")
 

@@ -1,7 +1,6 @@
 """Column checks, typing and filling: the way from raw rows to clean lines."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,11 +107,6 @@ def clean_forecasts(raw: DataFrame) -> DataFrame:
     return with_typed_amounts(dated(raw, "forecast_period"), FORECAST_AMOUNTS)
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
 def _month_text(rows: DataFrame, source: str) -> str:
     text = f"string({quoted(source)})"
     if isinstance(rows.schema[source].dataType, (DateType, TimestampType, TimestampNTZType)):

@@ -12,7 +12,7 @@ from ledgercast.operators.cleaning import (
     require_columns,
     with_typed_amounts,
 )
-from ledgercast.operators.skew import latest_per_key
+from ledgercast.operators.relational import latest_per_key
 
 CORRECTION_INPUTS = ("correction_id", "issued_at", "change_kind", *CELL, *BOOKED_VALUES)
 

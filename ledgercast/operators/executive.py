@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgercast.columns import DEPARTMENT_MONTH
 from ledgercast.functions.labels import budget_status
 from ledgercast.functions.money import AMOUNT, as_doubles, as_exact, percent_or_null
-from ledgercast.operators.cleaning import clean_budget, stack
+from ledgercast.operators.cleaning import clean_budget
 from ledgercast.operators.planning import consensus_forecasts
+from ledgercast.operators.relational import stack
 
 
 def monthly_report(

@@ -16,7 +16,8 @@ from ledgercast.columns import SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of_cents, sum_amounts
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
-from ledgercast.operators.skew import GroupLookup, number_rows, task_count
+from ledgercast.operators.relational import number_rows
+from ledgercast.operators.skew import GroupLookup, task_count
 from ledgercast.runtime import measured
 
 # The furthest that any feature looks back, in rows.

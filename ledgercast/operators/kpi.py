@@ -24,7 +24,8 @@ from ledgercast.functions.money import (
 from ledgercast.operators.anomalies import Z_THRESHOLD, department_baseline, with_z_score
 from ledgercast.operators.cleaning import clean_forecasts
 from ledgercast.operators.history import monthly_actuals, with_trailing_features
-from ledgercast.operators.skew import GroupLookup, number_rows, task_count
+from ledgercast.operators.relational import number_rows
+from ledgercast.operators.skew import GroupLookup, task_count
 from ledgercast.runtime import materialize_and_measure
 
 ACTUAL_AND_BUDGET = {"actual": "actual_revenue", "budget": "budget_revenue"}

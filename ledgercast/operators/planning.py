@@ -19,9 +19,9 @@ from ledgercast.functions.money import (
     total,
     unrounded_percent,
 )
-from ledgercast.operators.cleaning import clean_budget, clean_forecasts, has_names, stack
+from ledgercast.operators.cleaning import clean_budget, clean_forecasts, has_names
 from ledgercast.operators.kpi import ACTUAL_AND_BUDGET
-from ledgercast.operators.skew import latest_per_key
+from ledgercast.operators.relational import latest_per_key, stack
 
 
 def year_to_date(cells: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from ledgercast.operators.cleaning import (
     has_names,
     has_valid_period,
     require_columns,
-    stack,
     with_typed_amounts,
 )
 from ledgercast.operators.history import monthly_actuals
+from ledgercast.operators.relational import stack
 
 # What cleaning does with a cell that it cannot use.
 OUTCOMES = {

@@ -1,21 +1,19 @@
-"""Joins and numbering that stay parallel when one group holds a large share of all rows."""
+"""Joins and task counts that keep work parallel when one group holds a large share of all rows."""
 
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.runtime import materialize, materialize_and_measure
+from ledgercast.runtime import materialize_and_measure
 
 # A group with more rows is joined in pieces of about this size.
 HOT_GROUP_ROWS = 50_000
 # At most this many groups are cut, each into at most this many pieces. A group that stays whole
 # or a piece of a cut one thus holds no more than about a ten-thousandth of the rows.
 MAX_PIECES = 10_000
-# monotonically_increasing_id() keeps the partition in the bits above this many.
-_ROW_BITS = 33
+
 _ROWS_PER_TASK = 250_000
 
 
@@ -95,42 +93,5 @@ def task_count(spark: SparkSession, rows: int) -> int:
     such as model fitting that does much work on little data.
     """
     wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, tasks: int) -> DataFrame:
-    """Number all rows from 1 in the given order, without moving them to one task.
-
-    After a distributed sort each partition numbers its own rows, and only the partitions' row
-    counts are collected to turn those into global numbers. The sort is materialized because its
-    partition boundaries come from a sample and would differ if it ran again.
-    """
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"shiftright({name}, {_ROW_BITS})"
-    counts = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=1)
-    start = f"array({', '.join(f'{first}L' for first in starts)})[int({partition})]"
-    return ordered.withColumn(name, F.expr(f"{start} + {name} % {1 << _ROW_BITS}"))
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1 in a leading column.
-
-    Every task keeps its own best rows, so the numbering window sees ``count`` rows at most.
-    """
-    top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
-
-
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *others: Column
-) -> DataFrame:
-    """For each key the row that is last by ``order``, with any further aggregates.
-
-    Being an aggregate rather than a window, it shrinks a hot key before the shuffle.
-    """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"), *others)
-    own = [name if name in keys else f"_latest.{name}" for name in rows.columns]
-    return latest.selectExpr(*own, *latest.columns[len(keys) + 1 :])
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return min(wanted, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))

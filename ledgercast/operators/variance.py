@@ -22,70 +22,72 @@ from ledgercast.functions.money import (
 from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import require_columns
 from ledgercast.operators.features import with_line_metrics
-from ledgercast.operators.skew import first_rows
+from ledgercast.operators.relational import first_rows
 
 log = logging.getLogger(__name__)
 
 BUDGET_INPUTS = ("period", "department", "actual_revenue", "budget_revenue")
 
 
-def budget_variance(lines: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
-    """Actual against budget per month and department, flagged beyond ``threshold_pct``."""
-    totals = sum_amounts(
-        require_columns(lines, BUDGET_INPUTS).where("department IS NOT NULL"),
-        DEPARTMENT_MONTH,
-        actual_revenue="actual_revenue",
-        budget_revenue="budget_revenue",
-    )
-    return flagged_variance(totals, threshold_pct)
+def department_months(lines: DataFrame) -> DataFrame:
+    """The exact totals per month and department that the variance reports are drawn from.
+
+    ``lines`` counts the lines and ``margins`` adds up their margin percentages. A total is left
+    out if the ledger lacks its column, and a missing prior year counts as 0.
+    """
+    named = require_columns(lines, BUDGET_INPUTS[:3]).where("department IS NOT NULL")
+    rows = with_line_metrics(named).withColumnRenamed("gross_margin_pct", "margins")
+    names = ("actual_revenue", "budget_revenue", "prior_year_revenue", "margins")
+    amounts = {name: name for name in names if name in rows.columns}
+    count = F.expr("count(*) AS lines")
+    return sum_amounts(rows.fillna(0, list(amounts)), DEPARTMENT_MONTH, count, **amounts)
 
 
-def flagged_variance(totals: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
-    """Add variance and flag to exact totals; the percentage is that of the rounded amount."""
+def budget_variance(totals: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
+    """Actual against budget for ``department_months``, flagged beyond ``threshold_pct``.
+
+    The percentage is that of the rounded variance.
+    """
     return as_doubles(
-        totals.withColumn("variance_amt", rounded("actual_revenue - budget_revenue"))
+        require_columns(totals, BUDGET_INPUTS)
+        .select(*BUDGET_INPUTS)
+        .withColumn("variance_amt", rounded("actual_revenue - budget_revenue"))
         .withColumn("variance_pct", percent_or_zero("variance_amt", "budget_revenue"))
         .withColumn("flag", report_flag("variance_pct", threshold_pct))
     )
 
 
-def yoy_variance(lines: DataFrame) -> DataFrame:
-    """Actual against the lines' own prior-year figure, per month and department.
+def yoy_variance(totals: DataFrame) -> DataFrame:
+    """Actual against the reported prior year for ``department_months``.
 
-    A missing figure counts as 0. Without the column the report is empty but keeps its schema.
+    For a ledger without that column the report is empty but keeps its schema.
     """
-    require_columns(lines, (*DEPARTMENT_MONTH, "actual_revenue"))
-    if "prior_year_revenue" not in lines.columns:
+    if "prior_year_revenue" not in totals.columns:
         log.warning("The ledger has no prior_year_revenue, so the year-over-year report is empty")
-        lines = lines.withColumn("prior_year_revenue", F.lit(0.0)).limit(0)
-    totals = sum_amounts(
-        lines.where("department IS NOT NULL").fillna(0, ["prior_year_revenue"]),
-        DEPARTMENT_MONTH,
-        actual_revenue="actual_revenue",
-        prior_year_revenue="prior_year_revenue",
+        totals = totals.withColumn("prior_year_revenue", F.col("actual_revenue")).limit(0)
+    return as_doubles(
+        totals.select(*DEPARTMENT_MONTH, "actual_revenue", "prior_year_revenue")
+        .withColumn("yoy_variance_amt", rounded("actual_revenue - prior_year_revenue"))
+        .withColumn("yoy_growth_pct", percent_or_zero("yoy_variance_amt", "prior_year_revenue"))
     )
-    changed = totals.withColumn("yoy_variance_amt", rounded("actual_revenue - prior_year_revenue"))
-    growth = percent_or_zero("yoy_variance_amt", "prior_year_revenue")
-    return as_doubles(changed.withColumn("yoy_growth_pct", growth))
 
 
-def executive_summary(lines: DataFrame) -> DataFrame:
-    """Revenue, budget variance, margin and growth per department, over all months.
+def executive_summary(totals: DataFrame) -> DataFrame:
+    """Revenue, budget variance, margin and growth per department, from ``department_months``.
 
     The margin is the unweighted mean of the lines' margins. A percentage of a zero base is null,
     as is the margin of a ledger without costs.
     """
-    lines = with_line_metrics(require_columns(lines, BUDGET_INPUTS[1:]))
-    optional = ("prior_year_revenue", "gross_margin_pct")
-    absent = {name: F.expr("double(NULL)") for name in optional if name not in lines.columns}
+    defaults = {"prior_year_revenue": F.lit(0), "margins": F.lit(None)}
+    absent = {name: value for name, value in defaults.items() if name not in totals.columns}
     totals = sum_amounts(
-        lines.withColumns(absent).where("department IS NOT NULL").fillna(0, ["prior_year_revenue"]),
+        require_columns(totals, BUDGET_INPUTS).withColumns(absent),
         ["department"],
-        F.expr("count(*) AS lines"),
+        F.expr("sum(lines) AS lines"),
         actual="actual_revenue",
         budget="budget_revenue",
         prior="prior_year_revenue",
-        margins="gross_margin_pct",
+        margins="margins",
     ).withColumn("variance", rounded("actual - budget"))
     return as_doubles(
         totals.select(

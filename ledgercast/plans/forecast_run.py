@@ -10,13 +10,14 @@ from ledgercast.models.boosted import BoostedTrees, feature_importance
 from ledgercast.models.evaluation import best_explained, champion_forecasts, compare_models, up_to
 from ledgercast.models.fitted import FittedModels, Method, forecast_from_table, train
 from ledgercast.models.training import HORIZON, TRAIN_SHARE, short_series
-from ledgercast.operators.cleaning import clean_lines, require_columns, stack
+from ledgercast.operators.cleaning import clean_lines, require_columns
 from ledgercast.operators.features import prepared_ledger
 from ledgercast.operators.history import History, line_history
-from ledgercast.plans.variance_run import VARIANCE_INPUTS, export_reports, variance_reports
+from ledgercast.operators.relational import stack
+from ledgercast.plans.variance_run import VARIANCE_INPUTS, export_variance
 from ledgercast.runtime import materialize, run_together
 from ledgercast.settings import Settings
-from ledgercast.sources.files import export, read_ledger
+from ledgercast.sources.files import export, export_together, read_ledger
 from ledgercast.sources.stored import StoredTable
 from ledgercast.sources.warehouse import Warehouse
 
@@ -32,13 +33,16 @@ def run_monthly(
     reports to ``folder``, and returns those six outputs by name, as they read back.
     """
     raw = require_columns(read_ledger(spark, input_path), VARIANCE_INPUTS)
-    lines = clean_lines(raw)
     outputs = {
-        "revenue_cleaned": lambda: prepared_ledger(lines, settings.series_keys),
+        "revenue_cleaned": lambda: prepared_ledger(clean_lines(raw), settings.series_keys),
         "revenue_forecasts": lambda: _stacked_forecasts(_train_all(raw, settings), settings),
-        **variance_reports(lines, settings),
     }
-    return export_reports(raw, outputs, folder, settings)
+    exported, reports = run_together(
+        spark,
+        lambda: export_together(spark, outputs, folder, settings.formats),
+        lambda: export_variance(raw, folder, settings),
+    )
+    return {**exported, **reports}
 
 
 def forecast_ledger(
@@ -62,7 +66,7 @@ def forecast_ledger(
     return models.forecast(horizon)
 
 
-def review_holdouts(raw: DataFrame, method: Method, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def report_holdouts(raw: DataFrame, method: Method, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Each series' test and training error; logs the ten series that are explained best."""
     metrics = materialize(train(ledger_history(raw, keys), method).holdout_metrics(True))
     for row in best_explained(metrics, keys).collect():

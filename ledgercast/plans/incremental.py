@@ -19,7 +19,7 @@ from ledgercast.columns import (
 from ledgercast.functions.labels import report_flag
 from ledgercast.functions.money import as_doubles, percent_or_zero, sum_amounts
 from ledgercast.operators.cells import attach_budget, booked_cells, department_budgets
-from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names, stack
+from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names
 from ledgercast.operators.corrections import (
     latest_corrections,
     unkeyed_actuals,
@@ -27,7 +27,7 @@ from ledgercast.operators.corrections import (
     usable_corrections,
 )
 from ledgercast.operators.history import LOOKBACK, with_time_features
-from ledgercast.operators.skew import latest_per_key
+from ledgercast.operators.relational import latest_per_key, stack
 from ledgercast.plans.intake import quarantine
 from ledgercast.runtime import materialize, run_together
 from ledgercast.sources.stored import StoredTable

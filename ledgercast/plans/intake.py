@@ -4,14 +4,15 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgercast.columns import REQUIRED, SERIES_KEYS
-from ledgercast.operators.cleaning import clean_lines, dated, require_columns, undated
+from ledgercast.operators.cleaning import clean_lines, has_valid_period, require_columns, undated
 from ledgercast.operators.features import prepared_ledger
 from ledgercast.operators.quality import bad_values, null_audit
-from ledgercast.runtime import materialize_and_measure, measured, run_together
+from ledgercast.runtime import materialize, materialize_and_measure, measured, run_together
 from ledgercast.sources.files import export
-from ledgercast.sources.inbox import parse_files, refused_files
+from ledgercast.sources.inbox import VERDICT_COLUMNS, accepted_records, parse_files, refused_files
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,10 @@ def quarantine(rows: DataFrame, folder: str, name: str) -> None:
 
 def screen_ledger(raw: DataFrame, folder: str) -> None:
     """Quarantine a raw ledger's undated lines, and warn of the null names that cleaning keeps."""
-    nulls = " + ".join(f"count_if({name} IS NULL)" for name in SERIES_KEYS)
-    _, nulls_left = run_together(
-        raw.sparkSession,
-        lambda: quarantine(undated(raw), folder, "undated_lines"),
-        lambda: dated(raw).selectExpr(nulls).first()[0],
-    )
-    _warn_of_nulls(nulls_left)
+    nulls = " + ".join(f"count_if(_dated AND {name} IS NULL)" for name in SERIES_KEYS)
+    marked, kept = measured(raw.withColumn("_dated", has_valid_period(raw)), nulls=nulls)
+    quarantine(marked.where("NOT _dated").drop("_dated"), folder, "undated_lines")
+    _warn_of_nulls(kept.get["nulls"])
 
 
 def prepare(raw: DataFrame, folder: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -51,18 +49,27 @@ def audit_nulls(raw: DataFrame) -> DataFrame:
     return audit
 
 
-def review_values(raw: DataFrame, folder: str) -> DataFrame:
+def list_bad_values(raw: DataFrame, folder: str) -> DataFrame:
     """Quarantine the undated lines of a raw ledger, and list all of its ``bad_values``."""
     listed = bad_values(raw)
     quarantine(undated(raw), folder, "undated_lines")
     return listed
 
 
-def screen_files(files: DataFrame, folder: str) -> DataFrame:
-    """Parse inbox files, quarantining the refused ones whole, each with the reason."""
+def validate_files(files: DataFrame, folder: str) -> DataFrame:
+    """The verdict on each inbox file; the refused ones are quarantined, from the same parse."""
+    kept_text = F.expr("IF(status = 'accepted', NULL, csv_text)")
+    parsed = parse_files(files).drop("header", "records").withColumn("csv_text", kept_text)
+    verdicts = materialize(parsed)
+    quarantine(refused_files(verdicts), folder, "refused_files")
+    return verdicts.select("file_id", "file_name", *VERDICT_COLUMNS)
+
+
+def extract_files(files: DataFrame, folder: str) -> DataFrame:
+    """The records of the acceptable inbox files; the others are quarantined, with the reason."""
     parsed = parse_files(files)
     quarantine(refused_files(parsed), folder, "refused_files")
-    return parsed
+    return accepted_records(parsed)
 
 
 def export_clean_lines(

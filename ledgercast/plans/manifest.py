@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.money import as_doubles, exact
-from ledgercast.operators.cleaning import stack
+from ledgercast.operators.relational import stack
 
 # The names that reports give to booked revenue.
 ACTUAL_COLUMNS = ("actual_revenue", "total_actual", "monthly_revenue", "actual")

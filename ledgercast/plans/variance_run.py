@@ -1,8 +1,6 @@
 """The variance analysis: four reports from a raw ledger."""
 
 import logging
-from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +11,19 @@ from ledgercast.operators import variance
 from ledgercast.operators.anomalies import anomalies
 from ledgercast.operators.cleaning import clean_lines, require_columns
 from ledgercast.plans.intake import screen_ledger
-from ledgercast.runtime import materialize_and_measure, run_together
+from ledgercast.runtime import materialize, materialize_and_measure, run_together
 from ledgercast.settings import Settings
-from ledgercast.sources.files import export_formats
+from ledgercast.sources.files import export_together
 
 log = logging.getLogger(__name__)
 
 VARIANCE_INPUTS = (*REQUIRED, "budget_revenue")
 
 
-def budget_report(lines: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
+def budget_report(totals: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:
     """The budget variance report by month, worst shortfall first; logs its flagged rows."""
     report, flags = materialize_and_measure(
-        variance.budget_variance(lines, threshold_pct),
+        variance.budget_variance(totals, threshold_pct),
         over="count_if(flag = 'OVER')",
         under="count_if(flag = 'UNDER')",
     )
@@ -33,48 +31,41 @@ def budget_report(lines: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT)
     return report.orderBy("period", "variance_pct", "department")
 
 
-def yoy_report(lines: DataFrame) -> DataFrame:
+def yoy_report(totals: DataFrame) -> DataFrame:
     """The year-over-year report, by month and department."""
-    return variance.yoy_variance(lines).orderBy(*DEPARTMENT_MONTH)
+    return variance.yoy_variance(totals).orderBy(*DEPARTMENT_MONTH)
 
 
-def summary_report(lines: DataFrame) -> DataFrame:
+def summary_report(totals: DataFrame) -> DataFrame:
     """The executive summary, largest department first."""
-    return variance.executive_summary(lines).orderBy(F.desc("total_actual"), "department")
+    return variance.executive_summary(totals).orderBy(F.desc("total_actual"), "department")
 
 
-def variance_reports(lines: DataFrame, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each of the four reports, by the name it is exported under."""
-    return {
-        "variance_vs_budget": partial(budget_report, lines, settings.budget_variance_threshold_pct),
-        "variance_yoy": partial(yoy_report, lines),
-        "executive_summary": partial(summary_report, lines),
-        "anomalies": partial(anomalies, lines, settings.anomaly_z_threshold),
-    }
-
+def export_variance(raw: DataFrame, folder: str, settings: Settings) -> dict[str, DataFrame]:
+    """Screen a raw ledger and export its four variance reports; return them as they read back.
 
-def export_reports(
-    raw: DataFrame, reports: Mapping[str, Callable[[], DataFrame]], folder: str, settings: Settings
-) -> dict[str, DataFrame]:
-    """Build and export reports side by side while the ledger is screened; return them read back.
-
-    Each export replaces its predecessor entirely, so running again after a stop leaves nothing
-    partial or doubled.
+    Three of the reports share one pass over the ledger. Each export replaces its predecessor
+    entirely, so running again after a stop leaves nothing partial or doubled.
     """
-
-    def publish(name: str) -> DataFrame:
-        return export_formats(reports[name](), folder, name, settings.formats)
-
-    writes = [partial(publish, name) for name in reports]
-    exported = run_together(raw.sparkSession, *writes, partial(screen_ledger, raw, folder))
-    log.info("Exported %s to %s", ", ".join(reports), folder)
-    return dict(zip(reports, exported))
+    spark, lines = raw.sparkSession, clean_lines(require_columns(raw, VARIANCE_INPUTS))
+    totals, unusual, _ = run_together(
+        spark,
+        lambda: materialize(variance.department_months(lines)),
+        lambda: anomalies(lines, settings.anomaly_z_threshold),
+        lambda: screen_ledger(raw, folder),
+    )
+    reports = {
+        "variance_vs_budget": lambda: budget_report(totals, settings.budget_variance_threshold_pct),
+        "variance_yoy": lambda: yoy_report(totals),
+        "executive_summary": lambda: summary_report(totals),
+        "anomalies": lambda: unusual,
+    }
+    return export_together(spark, reports, folder, settings.formats)
 
 
 def run_variance(raw: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Write the four variance reports to ``folder``; return the scorecard drawn from them."""
-    lines = clean_lines(require_columns(raw, VARIANCE_INPUTS))
-    reports = export_reports(raw, variance_reports(lines, settings), folder, settings)
+    reports = export_variance(raw, folder, settings)
     return variance.department_scorecard(
         reports["executive_summary"],
         reports["variance_vs_budget"],

@@ -122,7 +122,7 @@ def boosted_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boosted model's error on the newest fifth of its series, and on its training rows."""
-    return forecast_run.review_holdouts(_ledger(spark, data_dir), BoostedTrees())
+    return forecast_run.report_holdouts(_ledger(spark, data_dir), BoostedTrees())
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

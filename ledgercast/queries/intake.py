@@ -9,21 +9,19 @@ from ledgercast.operators import features, quality
 from ledgercast.operators.cleaning import clean_lines
 from ledgercast.plans import intake
 from ledgercast.runtime import fresh_folder
-from ledgercast.sources.inbox import VERDICT_COLUMNS, accepted_records
 from ledgercast.sources.tables import read_table
 
 
 def validate_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every inbox file; the refused ones are quarantined."""
     files = read_table(spark, data_dir, "ledger_files")
-    parsed = intake.screen_files(files, fresh_folder(spark, "inbox"))
-    return parsed.select("file_id", "file_name", *VERDICT_COLUMNS)
+    return intake.validate_files(files, fresh_folder(spark, "inbox"))
 
 
 def extract_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all acceptable inbox files, each read by its own header."""
     files = read_table(spark, data_dir, "ledger_files")
-    return accepted_records(intake.screen_files(files, fresh_folder(spark, "inbox")))
+    return intake.extract_files(files, fresh_folder(spark, "inbox"))
 
 
 def prepare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def ledger_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger cells that cleaning rejects or changes, for their senders to fix."""
     raw = read_table(spark, data_dir, "revenue_ledger")
-    return intake.review_values(raw, fresh_folder(spark, "review"))
+    return intake.list_bad_values(raw, fresh_folder(spark, "bad-values"))
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:

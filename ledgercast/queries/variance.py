@@ -12,17 +12,17 @@ from ledgercast.sources.tables import read_table
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against budget per month and department, flagged beyond ten percent."""
     raw = require_columns(read_table(spark, data_dir, "revenue_ledger"), variance.BUDGET_INPUTS)
-    return variance_run.budget_report(clean_lines(raw))
+    return variance_run.budget_report(variance.department_months(clean_lines(raw)))
 
 
 def yoy_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against the reported prior year, per month and department."""
-    return variance_run.yoy_report(_lines(spark, data_dir))
+    return variance_run.yoy_report(_totals(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's table: revenue, budget variance, margin and growth of each department."""
-    return variance_run.summary_report(_lines(spark, data_dir))
+    return variance_run.summary_report(_totals(spark, data_dir))
 
 
 def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def iterative_anomaly_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten department months that missed budget by more than ten percent."""
-    return variance.budget_exceptions(variance.budget_variance(_lines(spark, data_dir)))
+    return variance.budget_exceptions(variance.budget_variance(_totals(spark, data_dir)))
 
 
 def budget_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many department months get each flag at thresholds of 5, 10 and 20 percent."""
-    return variance.flag_counts(variance.budget_variance(_lines(spark, data_dir)))
+    return variance.flag_counts(variance.budget_variance(_totals(spark, data_dir)))
 
 
 def off_track_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive months in which a department stayed over or under budget."""
-    return variance.off_track_streaks(variance.budget_variance(_lines(spark, data_dir)))
+    return variance.off_track_streaks(variance.budget_variance(_totals(spark, data_dir)))
 
 
 def variance_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,7 @@ def variance_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, data_dir, "revenue_ledger"))
+
+
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variance.department_months(_lines(spark, data_dir))

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.money import as_doubles, as_exact
 from ledgercast.operators import cells, executive, kpi, planning
-from ledgercast.operators.cleaning import (
-    clean_lines,
-    stack,
-    with_filled_amounts,
-    with_typed_amounts,
-)
+from ledgercast.operators.cleaning import clean_lines, with_filled_amounts, with_typed_amounts
 from ledgercast.operators.features import with_line_metrics
+from ledgercast.operators.relational import stack
 from ledgercast.plans import warehouse_run
 from ledgercast.plans.manifest import describe_outputs
 from ledgercast.queries.dates import AS_OF, THIS_HALF_YEAR

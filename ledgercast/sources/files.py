@@ -1,11 +1,15 @@
 """Ledger files in, and CSV or Parquet exports out."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.runtime import materialize
+from ledgercast.runtime import fresh_folder, materialize, run_together
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: a header, quotes doubled inside quoted fields, line breaks allowed there, and spaces
 # that belong to the field. Spark's defaults escape with a backslash and trim on writing.
@@ -27,13 +31,19 @@ def read_ledger(spark: SparkSession, path: str, file_format: str | None = None)
     CSV cells are read as text, which saves the pass that guessing types would take and leaves
     their meaning to cleaning. The files must share one header, or the read fails; see ``inbox``
     for files that differ. Lines without a ``line_id`` get one that follows their place in a file.
+    The text is parsed once, into Parquet in the shared folder, since jobs make several passes that
+    each need only a few columns.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
     ledger = reader.option("enforceSchema", False).load(path)
     if "line_id" in ledger.columns:
-        return ledger.withColumn("line_id", F.expr("bigint(line_id)"))
-    return ledger.selectExpr("monotonically_increasing_id() AS line_id", "*")
+        ledger = ledger.withColumn("line_id", F.expr("bigint(line_id)"))
+    else:
+        ledger = ledger.selectExpr("monotonically_increasing_id() AS line_id", "*")
+    if file_format == "csv":
+        return export(ledger, fresh_folder(spark, "staged"), "ledger", "parquet")
+    return ledger
 
 
 def export(
@@ -52,6 +62,7 @@ def export(
     options = FORMAT_OPTIONS[file_format]
     writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    log.info("Exported %s", path)
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
@@ -60,3 +71,17 @@ def export_formats(rows: DataFrame, folder: str, name: str, formats: Sequence[st
     if len(formats) > 1:
         rows = materialize(rows)
     return [export(rows, folder, name, file_format) for file_format in formats][-1]
+
+
+def export_together(
+    spark: SparkSession,
+    outputs: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    formats: Sequence[str],
+) -> dict[str, DataFrame]:
+    """Build and export several named outputs side by side; return them as they read back."""
+
+    def publish(name: str) -> DataFrame:
+        return export_formats(outputs[name](), folder, name, formats)
+
+    return dict(zip(outputs, run_together(spark, *(partial(publish, name) for name in outputs))))

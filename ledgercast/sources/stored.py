@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgercast.operators.skew import latest_per_key
+from ledgercast.operators.relational import latest_per_key
 from ledgercast.runtime import materialize
 
 # A keyed table is written whole again once reading it would have to merge more versions.

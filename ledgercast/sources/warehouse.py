@@ -113,7 +113,9 @@ class JdbcWarehouse(Warehouse):
         self._tables = settings.get("tables") or {}
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options_for(table)).load()
+        """Some databases give unquoted names in capitals; those are turned to lower case."""
+        rows = self.spark.read.format("jdbc").options(**self._options_for(table)).load()
+        return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         _writer(rows, mode).format("jdbc").options(**self._options_for(table)).save()

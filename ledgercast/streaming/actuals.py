@@ -16,11 +16,12 @@ from ledgercast.functions.money import sum_amounts
 from ledgercast.operators.accuracy import with_grade
 from ledgercast.operators.anomalies import Z_THRESHOLD, department_statistics, outliers
 from ledgercast.operators.cells import attach_budget, department_budgets
-from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names, stack, undated
+from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names, undated
 from ledgercast.operators.features import latest_features
 from ledgercast.operators.history import monthly_actuals
+from ledgercast.operators.relational import stack
 from ledgercast.operators.skew import GroupLookup
-from ledgercast.operators.variance import flagged_variance
+from ledgercast.operators.variance import budget_variance
 from ledgercast.runtime import materialize
 from ledgercast.sources.stored import StoredTable
 from ledgercast.streaming.base import StreamingJob
@@ -38,7 +39,7 @@ class BudgetVarianceStream(StreamingJob):
 
         def restate(changed: DataFrame, batch: int) -> None:
             totals = attach_budget(changed, planned)
-            self._report.add(flagged_variance(totals, threshold_pct), batch)
+            self._report.add(budget_variance(totals, threshold_pct), batch)
 
         running = monthly_actuals(clean_lines(actuals), ["department"])
         self._for_each_batch(running, "report", "update", restate)

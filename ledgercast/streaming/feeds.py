@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgercast.columns import CELL, DEPARTMENT_MONTH
 from ledgercast.functions.money import as_doubles, sum_amounts
-from ledgercast.operators.cleaning import has_names, stack
+from ledgercast.operators.cleaning import has_names
 from ledgercast.operators.corrections import (
     latest_corrections,
     unusable_corrections,
     usable_corrections,
 )
-from ledgercast.operators.skew import latest_per_key
+from ledgercast.operators.relational import latest_per_key, stack
 from ledgercast.runtime import materialize, run_together
 from ledgercast.sources.inbox import accepted_records, parse_files, refused_files
 from ledgercast.streaming.base import StreamingJob

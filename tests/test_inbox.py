@@ -3,7 +3,7 @@
 import random
 
 from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS
-from ledgercast.plans.intake import screen_files
+from ledgercast.plans.intake import extract_files
 from ledgercast.queries.intake import extract_ledger_files, validate_ledger_files
 from ledgercast.sources.inbox import VERDICT_COLUMNS, accepted_records, parse_files, read_inbox
 from ledgercast.sources.tables import SCHEMAS
@@ -70,8 +70,8 @@ def test_a_folder_is_read_file_by_file_and_bad_files_are_quarantined(spark, tmp_
     (inbox / "turned.csv").write_bytes(b"region,actual_revenue,department,period\nN,2,\xff,2024-02")
     (inbox / "narrow.csv").write_text("period,department\n2024-01,A\n")
     (inbox / "notes.txt").write_text("not a ledger")
-    parsed = screen_files(read_inbox(spark, str(inbox)), str(tmp_path))
-    assert column(accepted_records(parsed), "actual_revenue", "period") == [1, 2]
+    records = extract_files(read_inbox(spark, str(inbox)), str(tmp_path))
+    assert column(records, "actual_revenue", "period") == [1, 2]
     refused = spark.read.parquet(f"{tmp_path}/quarantine/refused_files.parquet")
     assert refused.select("file_name", "missing_columns").collect() == [
         ("narrow.csv", "region,actual_revenue")

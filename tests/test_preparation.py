@@ -7,7 +7,7 @@ import pytest
 from ledgercast.operators import quality
 from ledgercast.operators.cleaning import MissingColumnsError, clean_lines, undated
 from ledgercast.operators.features import prepared_ledger, with_line_metrics
-from ledgercast.plans.intake import audit_nulls, prepare, review_values
+from ledgercast.plans.intake import audit_nulls, list_bad_values, prepare
 from tests.odd_tables import BAD_PERIODS
 from tests.support import assert_same_table, column, ledger
 
@@ -83,7 +83,7 @@ def test_audits_cope_with_a_ledger_of_required_columns_only(spark, tmp_path, cap
     raw = ledger(spark, period=["x", "2024-01"], actual_revenue="?", department=None)
     assert audit_nulls(raw).where("column_name = 'actual_revenue'").first()[1:] == (True, 0, 2, 0)
     assert "leaves 1 nulls" in caplog.text
-    listed = review_values(raw, str(tmp_path))
+    listed = list_bad_values(raw, str(tmp_path))
     assert column(listed, "outcome", "line_id") == ["set_aside", "filled"]
     assert spark.read.parquet(f"{tmp_path}/quarantine/undated_lines.parquet").count() == 1
 

@@ -7,9 +7,10 @@ import pytest
 
 from ledgercast.operators import accuracy, kpi, variance
 from ledgercast.operators.cleaning import MissingColumnsError, clean_lines
+from ledgercast.operators.variance import department_months
 from ledgercast.plans.variance_run import budget_report
-from ledgercast.queries import variance as variance_queries
 from ledgercast.queries import warehouse
+from ledgercast.queries import variance as variance_queries
 from tests.support import column, ledger
 
 FORECASTS = (
@@ -26,32 +27,37 @@ def test_exactly_ten_percent_is_ok_and_the_flags_are_counted_in_the_log(spark, c
     rows = lines(
         spark, department=list("abcd"), actual_revenue=[110, 110.01, 89.99, 90], budget_revenue=100
     )
-    assert column(budget_report(rows), "flag") == ["UNDER", "OK", "OK", "OVER"]
+    assert column(budget_report(department_months(rows)), "flag") == ["UNDER", "OK", "OK", "OVER"]
     assert "1 department months are over budget and 1 under" in caplog.text
 
 
 def test_budget_variance_needs_a_budget(spark):
     with pytest.raises(MissingColumnsError, match="budget_revenue"):
-        variance.budget_variance(lines(spark))
+        variance.budget_variance(department_months(lines(spark)))
 
 
 def test_without_a_prior_year_column_the_report_is_empty_but_typed(spark, caplog):
-    report = variance.yoy_variance(lines(spark))
-    assert report.dtypes == variance.yoy_variance(lines(spark, prior_year_revenue=1)).dtypes
+    report, usual = (
+        variance.yoy_variance(department_months(rows))
+        for rows in (lines(spark), lines(spark, prior_year_revenue=1))
+    )
+    assert report.dtypes == usual.dtypes
     assert report.isEmpty() and "no prior_year_revenue" in caplog.text
 
 
 def test_each_report_has_its_own_rule_for_a_zero_base(spark):
     rows = lines(spark, actual_revenue=50, budget_revenue=0, prior_year_revenue=None)
-    assert variance.budget_variance(rows).first()[-2:] == (0, "OK")
-    assert variance.yoy_variance(rows).first()[-3:] == (0, 50, 0)
-    assert variance.executive_summary(rows).first()[-4:] == (None, 50, None, None)
+    assert variance.budget_variance(department_months(rows)).first()[-2:] == (0, "OK")
+    assert variance.yoy_variance(department_months(rows)).first()[-3:] == (0, 50, 0)
+    for ledger_lines in (rows, rows.drop("prior_year_revenue")):
+        summary = variance.executive_summary(department_months(ledger_lines))
+        assert summary.first()[-5:] == (0, None, 50, None, None)
     assert kpi.monthly_summary(rows).first()[-4:] == (None, 50, None, None)
 
 
 def test_variance_reports_round_ties_to_even_and_warehouse_reports_away_from_zero(spark):
     rows = lines(spark, actual_revenue=0.125, budget_revenue=0.25)
-    assert variance.budget_variance(rows).first().variance_amt == -0.12
+    assert variance.budget_variance(department_months(rows)).first().variance_amt == -0.12
     assert kpi.budget_status(rows, date(2024, 6, 30)).first().variance == -0.13
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators import skew
 from ledgercast.operators.history import BLOCK_ROWS
+from ledgercast.operators.relational import number_rows
 from ledgercast.plans.forecast_run import ledger_history
 from ledgercast.queries import accuracy, forecasts, intake, updates, variance, warehouse
 from ledgercast.sources.tables import read_table
@@ -63,7 +64,7 @@ def test_identical_rows_of_a_hot_group_are_spread(spark, salting):
 
 @pytest.mark.parametrize("count", [0, 3, 5000])
 def test_rows_are_numbered_across_partitions(spark, count):
-    numbered = skew.number_rows(spark.range(count), [F.desc("id")], "place", tasks=7)
+    numbered = number_rows(spark.range(count), [F.desc("id")], "place", tasks=7)
     assert column(numbered, "place", "id") == list(range(count, 0, -1))
 
 

@@ -13,14 +13,7 @@ from ledgercast.sources.stored import StoredTable
 from ledgercast.sources.tables import read_table
 from ledgercast.sources.warehouse import TableExistsError, jdbc_options, open_warehouse
 from tests import brute_force
-from tests.support import (
-    assert_same_table,
-    column,
-    failing,
-    ledger,
-    physical_plan,
-    session_setting,
-)
+from tests.support import assert_same_table, column, failing, ledger, physical_plan, session_setting
 
 
 @pytest.fixture
