@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 LINE_THRESHOLD_PCT = 5.0
 REPORT_THRESHOLD_PCT = 10.0
 STATUS_TOLERANCE_PCT = 5.0
-ACCURATE_PCT = 5.0
-ACCEPTABLE_PCT = 15.0
+ACCURACY_BANDS_PCT = (5.0, 15.0)
 
 # Labels for above, below and within the limit.
 LINE_FLAGS = ("over_budget", "under_budget", "on_track")
@@ -34,10 +33,9 @@ def budget_status(actual: str, budget: str, tolerance_pct: float = STATUS_TOLERA
     return _band(f"{actual} * 100", upper, lower, BUDGET_STATUSES)
 
 
-def accuracy_flag(
-    error_pct: str, accurate_pct: float = ACCURATE_PCT, acceptable_pct: float = ACCEPTABLE_PCT
-) -> Column:
+def accuracy_flag(error_pct: str, bands_pct: tuple[float, float] = ACCURACY_BANDS_PCT) -> Column:
     """The grade of a forecast; one without an error percentage is inaccurate."""
+    accurate_pct, acceptable_pct = bands_pct
     return F.expr(
         f"""CASE WHEN abs({error_pct}) <= {accurate_pct}D THEN 'ACCURATE'
                  WHEN abs({error_pct}) <= {acceptable_pct}D THEN 'ACCEPTABLE'

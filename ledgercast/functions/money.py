@@ -39,6 +39,17 @@ def parse_amount(text: str) -> Column:
     return finite(f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN double({text}) END")
 
 
+def plain_text(value: str) -> Column:
+    """A double as text that reads back the same, but ``12500000.5`` rather than ``1.25000005E7``.
+
+    The lambda keeps this out of its stage's one generated method, which would otherwise grow too
+    large for the JVM to compile when every amount of a wide table is converted.
+    """
+    in_full = rf"regexp_replace(string(CAST(x AS {AMOUNT})), r'\B0+$', '')"
+    large = f"transform(array({value}), x -> {in_full})[0]"
+    return F.expr(f"IF(abs({value}) BETWEEN 1e7 AND 1e19, {large}, string({value}))")
+
+
 def parse_count(text: str) -> Column:
     """The count that a text cell of 1 to 18 ASCII digits spells, or null for any other text."""
     return F.expr(rf"CASE WHEN {text} RLIKE r'\A[0-9]{{1,18}}\z' THEN bigint({text}) END")

@@ -80,13 +80,15 @@ class FittedModels:
         """These models trained now, so that several uses of them do not each train again."""
         return replace(self, series=materialize(self.series))
 
-    def forecast(self, horizon: int = HORIZON, with_step: bool = False) -> DataFrame:
+    def forecast(
+        self, horizon: int = HORIZON, deviations: float = BOUND_DEVIATIONS, with_step: bool = False
+    ) -> DataFrame:
         """The forecast and bounds of each modelled series for its next ``horizon`` months.
 
         The bounds reflect how much the series varies, not how large the model's errors are.
         """
         future = self.series.withColumn("rows", future_months(self.history.base_year, horizon))
-        margin = f"{BOUND_DEVIATIONS}D * spread"
+        margin = f"{deviations}D * spread"
         return self._scored(future, "spread").select(
             *self.history.keys,
             *(["row.step"] if with_step else []),

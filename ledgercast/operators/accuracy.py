@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import SERIES_KEYS, quoted
-from ledgercast.functions.labels import accuracy_flag
+from ledgercast.functions.labels import ACCURACY_BANDS_PCT, accuracy_flag
 from ledgercast.functions.money import as_doubles, as_exact, exact, percent_or_zero, rounded
 from ledgercast.functions.periods import month_label, month_number, utc_month_number
 from ledgercast.functions.sketches import quantiles
@@ -43,24 +43,28 @@ def pair_with_actuals(
     return overlap.join(forecasts).where(booked).drop("forecast_rows")
 
 
-def with_grade(pairs: DataFrame) -> DataFrame:
+def with_grade(pairs: DataFrame, bands_pct: tuple[float, float] = ACCURACY_BANDS_PCT) -> DataFrame:
     """Add ``forecast_error``, its percentage of the forecast, and ``accuracy_flag``."""
     amounts = {"_actual": exact(pairs, "actual_revenue"), "_forecast": exact(pairs, "forecast")}
     return as_doubles(
         pairs.withColumns(amounts)
         .withColumn("forecast_error", rounded("_actual - _forecast"))
         .withColumn("forecast_error_pct", percent_or_zero("forecast_error", "_forecast"))
-        .withColumn("accuracy_flag", accuracy_flag("forecast_error_pct"))
+        .withColumn("accuracy_flag", accuracy_flag("forecast_error_pct", bands_pct))
         .drop(*amounts)
     )
 
 
 def forecast_variance(
-    lines: DataFrame, forecasts: DataFrame, keys: Sequence[str] = SERIES_KEYS
+    lines: DataFrame,
+    forecasts: DataFrame,
+    keys: Sequence[str] = SERIES_KEYS,
+    bands_pct: tuple[float, float] = ACCURACY_BANDS_PCT,
 ) -> DataFrame:
     """Grade every forecast row, of any model and run, against its series' total for the month."""
     pairs = pair_with_actuals(clean_forecasts(forecasts), monthly_actuals(lines, keys), keys)
-    graded = with_grade(pairs).drop("forecast_period").withColumn("period", month_label("period"))
+    labelled = pairs.drop("forecast_period").withColumn("period", month_label("period"))
+    graded = with_grade(labelled, bands_pct)
     run = [name for name in ("model", "issued_at") if name in graded.columns]
     names = dict.fromkeys(["period", *keys, "actual_revenue", *run, *graded.columns])
     return graded.selectExpr(*map(quoted, names))

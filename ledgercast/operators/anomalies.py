@@ -93,21 +93,22 @@ def clipped_anomalies(lines: DataFrame, threshold: float = Z_THRESHOLD) -> DataF
         f"array_min(transform(tests, test -> test.mean + {margin})) AS usual_to",
     )
     scores = """transform(tests, (test, index) -> struct(
-        index + 1 AS found_in_round,
-        bround((actual_revenue - test.mean) / test.deviation, 3) AS z_score))"""
-    first_flag = f"slice(filter({scores}, score -> abs(score.z_score) > {threshold}D), 1, 1)"
+        index + 1 AS found_in_round, (actual_revenue - test.mean) / test.deviation AS z))"""
+    first_flag = f"slice(filter({scores}, score -> {_beyond('score.z', threshold)}), 1, 1)"
     return (
         GroupLookup(tests, ["department"], "lines")
         .join(lines)
         .where("actual_revenue NOT BETWEEN usual_from AND usual_to")
         .selectExpr(*lines.columns, f"inline({first_flag})")
+        .selectExpr(*lines.columns, "found_in_round", "bround(z, 3) AS z_score")
     )
 
 
 def _beyond(z: str, threshold: float) -> str:
-    """Whether a score rounds to beyond ``threshold``. Rounding is slow, so a plain comparison
-    first discards the scores that are nowhere near."""
-    return f"(abs({z}) > {threshold}D - 0.001 AND abs(bround({z}, 3)) > {threshold}D)"
+    """Whether a score is beyond ``threshold`` at three places. Rounding is slow, so it is done
+    only where it could matter."""
+    near = f"abs(abs({z}) - {threshold}D) < 0.001"
+    return f"(abs(IF({near}, bround({z}, 3), {z})) > {threshold}D)"
 
 
 def _reported_columns(lines: DataFrame) -> DataFrame:

@@ -5,9 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.columns import DEPARTMENT_MONTH
+from ledgercast.columns import DEPARTMENT_MONTH, SERIES_MONTH
 from ledgercast.functions.labels import budget_status
-from ledgercast.functions.money import AMOUNT, as_doubles, as_exact, percent_or_null
+from ledgercast.functions.money import (
+    AMOUNT,
+    Ties,
+    as_doubles,
+    as_exact,
+    percent_or_null,
+    rounded,
+    sum_amounts,
+)
 from ledgercast.operators.cleaning import clean_budget
 from ledgercast.operators.planning import consensus_forecasts
 from ledgercast.operators.relational import stack
@@ -19,10 +27,12 @@ def monthly_report(
     """The month of ``as_of`` for the company and for each department active in that year.
 
     A row sets the month against budget, the month before and the same month a year earlier, then
-    gives the year to date and the outlook: booked revenue plus the latest forecasts for the rest
-    of the year, against the whole annual budget. The company's row, marked ``is_total``, comes
-    first, then the departments from the largest year-to-date shortfall on. Revenue without a
-    department has a row of its own, so the departments add up to the total.
+    gives the year to date and the outlook against the whole annual budget. The outlook continues
+    the year with the latest forecasts, and with the budget where a series has none.
+
+    The company's row, marked ``is_total``, comes first, then the departments from the largest
+    year-to-date shortfall on. Revenue without a department has a row of its own, so the
+    departments add up to the total.
     """
     month = f"DATE '{as_of.replace(day=1)}'"
     this_year = f"year(period) = {as_of.year}"
@@ -32,29 +42,22 @@ def monthly_report(
         "month_cost": ("cost", f"period = {month}"),
         "month_before": ("actual_revenue", f"period = add_months({month}, -1)"),
         "year_before": ("actual_revenue", f"period = add_months({month}, -12)"),
-        "ytd_actual": ("actual_revenue", f"{this_year} AND period <= {month}"),
-        "ytd_budget": ("budget_revenue", f"{this_year} AND period <= {month}"),
-        "remaining_forecast": ("forecast", f"{this_year} AND period > {month}"),
+        "ytd_actual": ("actual_revenue", this_year),
+        "ytd_budget": ("budget_revenue", this_year),
+        "remaining": ("coalesce(forecast, planned)", f"period > {month}"),
         "annual_budget": ("planned", this_year),
     }
-    booked = ledger.where(f"period BETWEEN add_months({month}, -12) AND {month}")
-    planned = clean_budget(budget).withColumnRenamed("budget_revenue", "planned")
-    ahead = consensus_forecasts(forecasts).where(f"{this_year} AND period > {month}")
-    stacked = stack(
-        booked.select(*DEPARTMENT_MONTH, "actual_revenue", "budget_revenue", "cost"),
-        planned.where(this_year).select(*DEPARTMENT_MONTH, "planned"),
-        ahead.select(*DEPARTMENT_MONTH, "forecast"),
-    )
     sums = [
         F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE {span}), 0) AS {AMOUNT}) AS {name}")
         for name, (amount, span) in figures.items()
     ]
     totals = (
-        as_exact(stacked, *{amount for amount, _ in figures.values()})
+        _amounts(ledger, budget, forecasts, month)
         .rollup("department")
         .agg(F.expr("grouping_id() = 1 AS is_total"), F.expr(f"any({this_year}) AS active"), *sums)
         .where("active")
-        .withColumn("outlook", F.expr("ytd_actual + remaining_forecast"))
+        .withColumn("outlook", rounded("ytd_actual + remaining", ties=Ties.AWAY))
+        .orderBy(F.desc("is_total"), F.expr("ytd_actual - ytd_budget"), "department")
     )
     report = totals.select(
         F.expr(f"{month} AS period"),
@@ -74,4 +77,18 @@ def monthly_report(
         "annual_budget",
         percent_or_null("outlook - annual_budget", "annual_budget").alias("outlook_variance_pct"),
     )
-    return as_doubles(report).orderBy(F.desc("is_total"), "ytd_variance", "department")
+    return as_doubles(report)
+
+
+def _amounts(ledger: DataFrame, budget: DataFrame, forecasts: DataFrame, month: str) -> DataFrame:
+    """The last thirteen booked months, stacked on the year's plan and forecast per series month."""
+    names = ("actual_revenue", "budget_revenue", "cost")
+    booked = ledger.where(f"period BETWEEN add_months({month}, -12) AND {month}")
+    expected = stack(
+        as_exact(clean_budget(budget), "budget_revenue").select(*SERIES_MONTH, "budget_revenue"),
+        consensus_forecasts(forecasts).where(f"period > {month}"),
+    ).where(f"year(period) = year({month})")
+    return stack(
+        as_exact(booked, *names).select(*DEPARTMENT_MONTH, *names),
+        sum_amounts(expected, SERIES_MONTH, planned="budget_revenue", forecast="forecast"),
+    )

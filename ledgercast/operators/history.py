@@ -34,9 +34,9 @@ class History:
     """The lines of all fully named series, with their features.
 
     ``ordinary`` holds the series that fit in one block, partitioned by their keys, and ``long``
-    the others, if there are any, with up to ``longest`` lines. Besides the features, a
-    row has ``series_row``, its place in its series from 1, and ``series_length``. ``base_year``
-    is the origin of ``period_index``.
+    the others, if there are any, with up to ``longest`` lines. Besides the features, a row has
+    ``series_row``, its place in its series from 1, and ``series_length``. ``base_year`` is the
+    origin of ``period_index``.
     """
 
     keys: tuple[str, ...]
@@ -138,6 +138,11 @@ def _line_order(lines: DataFrame) -> list[str]:
 def _arranged(
     lines: DataFrame, keys: Sequence[str], in_series: Column, base_year: int | None, leak_free: bool
 ) -> History:
+    """Count the series, then route each through the plain window or through the blocks.
+
+    Series are counted by a hash of their keys, which is all that the count has to shuffle. A
+    collision at worst sends an ordinary series the long way.
+    """
     series_id = F.when(in_series, F.xxhash64(*keys)).alias("_series")
     sizes = lines.groupBy(series_id).agg(
         F.expr("count(*) AS _lines"), F.expr("min(period) AS _start")
@@ -178,6 +183,7 @@ def _whole_series(
 def _series_in_blocks(
     lines: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int, leak_free: bool
 ) -> DataFrame:
+    """Window over blocks, each of which is lent the ``LOOKBACK`` rows that come before it."""
     numbered = number_rows(lines, [*keys, *order], "_number", tasks)
     # The keys are joined as one struct, in which a null equals a null.
     numbered = numbered.withColumn("_key", F.struct(*keys))

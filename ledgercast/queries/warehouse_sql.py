@@ -209,8 +209,9 @@ latest AS (
     WHERE forecast IS NOT NULL AND year(period) = {AS_OF.year} AND period > {_CLOSING}
     QUALIFY 1 = row_number() OVER (
         PARTITION BY department, region, period, model ORDER BY issued_at DESC, forecast DESC)),
-ahead AS (SELECT department, region, period, CAST(avg(forecast) AS DECIMAL(28,10)) AS forecast
-          FROM latest GROUP BY ALL)"""
+ahead AS (
+    SELECT department, region, period, {divide("sum(forecast)", "count(*)", 10, "away")} AS forecast
+    FROM latest GROUP BY ALL)"""
 
 YEAR_END_OUTLOOK = f"""
 WITH {POSTINGS}, {PLANS}, {_AHEAD},
@@ -229,10 +230,15 @@ GROUP BY department"""
 
 EXECUTIVE_REPORT = f"""
 WITH {CELLS}, {_AHEAD},
+still_planned AS (
+    SELECT department, region, period, sum(budget) AS planned FROM plans
+    WHERE year(period) = {AS_OF.year} AND period > {_CLOSING} GROUP BY ALL),
 parts AS (
     SELECT department, period, actual, budget, cost FROM cells WHERE period <= {_CLOSING}
     UNION ALL BY NAME SELECT department, period, budget AS planned FROM plans
-    UNION ALL BY NAME SELECT department, period, forecast FROM ahead),
+    UNION ALL BY NAME
+    SELECT department, period, coalesce(forecast, planned) AS expected
+    FROM ahead FULL JOIN still_planned USING (department, region, period)),
 aged AS (SELECT *, date_diff('month', period, {_CLOSING}) AS age,
                 year(period) = {AS_OF.year} AS this_year FROM parts),
 totals AS (
@@ -243,7 +249,7 @@ totals AS (
            sum(actual) FILTER (age = 1) AS last_month, sum(actual) FILTER (age = 12) AS last_year,
            coalesce(sum(actual) FILTER (this_year), 0) AS ytd_actual,
            coalesce(sum(budget) FILTER (this_year), 0) AS ytd_budget,
-           ytd_actual + coalesce(sum(forecast), 0) AS outlook,
+           {divide("ytd_actual + coalesce(sum(expected), 0)", ties="away")} AS outlook,
            coalesce(sum(planned) FILTER (this_year), 0) AS annual_budget
     FROM aged GROUP BY ROLLUP (department) HAVING bool_or(this_year))
 SELECT {_CLOSING} AS period, is_total, department,

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.columns import quoted
+from ledgercast.functions.money import plain_text
 from ledgercast.runtime import fresh_folder, materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -58,9 +60,10 @@ def export(
     Missing folders are created, and an earlier export of that name and format is replaced
     entirely, partitions that no longer occur included. Nothing else in ``folder`` is touched.
     """
-    path = f"{folder}/{name}.{file_format}"
+    path = f"{folder.rstrip('/')}/{name}.{file_format}"
     options = FORMAT_OPTIONS[file_format]
-    writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="static")
+    written = _without_exponents(rows) if file_format == "csv" else rows
+    writer = written.write.format(file_format).options(**options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
     log.info("Exported %s", path)
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
@@ -85,3 +88,8 @@ def export_together(
         return export_formats(outputs[name](), folder, name, formats)
 
     return dict(zip(outputs, run_together(spark, *(partial(publish, name) for name in outputs))))
+
+
+def _without_exponents(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: plain_text(quoted(name)) for name in doubles})

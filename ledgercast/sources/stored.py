@@ -63,7 +63,8 @@ class StoredTable:
         """Add ``rows`` without rewriting the others, and return their version.
 
         A caller that numbers its own steps passes that number as ``version``: repeating a step
-        then takes the place of its first attempt instead of adding its rows again.
+        then takes the place of its first attempt instead of adding its rows again. While it is
+        being repeated, readers see the table as it was before that step.
         """
         if self.keys and len(self.versions(before=version)) >= MAX_VERSIONS:
             whole = self._merged(self.read(before=version), materialize(rows))

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     java_options = f"-Dderby.stream.error.file={scratch}/derby.log -XX:ReservedCodeCacheSize=1g"
     session = (
-        SparkSession.builder.master("local[*]")
+        # Every task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)

@@ -112,6 +112,7 @@ ORDERS = {
     warehouse.kpi_rolling_trend: lambda row: (row.department or "", row.period),
     warehouse.kpi_forecast_vs_actual: lambda row: -abs(row.forecast_error or 0),
     warehouse.kpi_top_anomalies: lambda row: -abs(row.z_score),
+    warehouse.monthly_executive_report: lambda row: (not row.is_total, row.ytd_variance),
 }
 
 
