@@ -106,7 +106,7 @@ def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     """Run a ready-made query over a data folder, and export it if --output is given."""
     rows = named_queries()[options.name](spark, options.data_dir)
     if options.output:
-        return export_formats(rows, options.output, options.name, settings.formats)
+        return export_formats(rows, options.output, options.name, settings.formats, spell_out=True)
     return rows
 
 

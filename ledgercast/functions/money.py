@@ -21,6 +21,8 @@ AMOUNT = "DECIMAL(30,10)"
 # too lenient: it also reads "12d", "NaN" and hexadecimal.
 NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+_TOO_LARGE = "An amount is so large that it cannot be represented exactly"
+
 
 class Ties(Enum):
     """Where a value exactly half way goes: to the even neighbour, or away from zero."""
@@ -29,6 +31,10 @@ class Ties(Enum):
     AWAY = "round"
 
 
+# The quickest way to take a double to a whole number under each rule.
+_TO_WHOLE = {Ties.EVEN: "rint", Ties.AWAY: "round"}
+
+
 def finite(value: str) -> Column:
     """A double, or null in place of NaN and the infinities."""
     return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
@@ -40,14 +46,9 @@ def parse_amount(text: str) -> Column:
 
 
 def plain_text(value: str) -> Column:
-    """A double as text that reads back the same, but ``12500000.5`` rather than ``1.25000005E7``.
-
-    The lambda keeps this out of its stage's one generated method, which would otherwise grow too
-    large for the JVM to compile when every amount of a wide table is converted.
-    """
-    in_full = rf"regexp_replace(string(CAST(x AS {AMOUNT})), r'\B0+$', '')"
-    large = f"transform(array({value}), x -> {in_full})[0]"
-    return F.expr(f"IF(abs({value}) BETWEEN 1e7 AND 1e19, {large}, string({value}))")
+    """A double as text that reads back the same, but ``12500000.5`` and not ``1.25000005E7``."""
+    in_full = rf"regexp_replace(string(CAST({value} AS {AMOUNT})), r'\B0+$', '')"
+    return F.expr(f"IF(abs({value}) BETWEEN 1e7 AND 1e19, {in_full}, string({value}))")
 
 
 def parse_count(text: str) -> Column:
@@ -59,19 +60,18 @@ def exact(rows: DataFrame, name: str) -> Column:
     """A numeric column of ``rows`` as an exact amount.
 
     Spark casts a double to a decimal by printing and parsing it. Whole cents, which nearly all
-    amounts are, take a shortcut through an integer that is several times faster.
+    amounts are, take a shortcut through an integer that is several times faster. Outside
+    ANSI mode Spark would turn too large an amount into null, so that case is checked.
     """
     value = quoted(name)
     general = f"CAST({value} AS {AMOUNT})"
     if not isinstance(rows.schema[name].dataType, DoubleType):
         return F.expr(general)
+    if rows.sparkSession.conf.get("spark.sql.ansi.enabled").lower() != "true":
+        general = f"coalesce({general}, IF({value} IS NULL, NULL, raise_error('{_TOO_LARGE}')))"
     cents = f"rint({value} * 100)"
-    return F.expr(
-        f"""CASE WHEN {cents} / 100 = {value} AND abs({value}) < 1e13
-                 THEN CAST(CAST(bigint({cents}) AS DECIMAL(16,0)) * 0.01 AS {AMOUNT})
-                 WHEN abs({value}) >= 1e20 THEN raise_error({value} || ' is too large an amount')
-                 ELSE {general} END"""
-    )
+    shortcut = f"CAST(CAST(floor({cents}) AS DECIMAL(20,0)) * 0.01 AS {AMOUNT})"
+    return F.expr(f"IF({cents} / 100 = {value} AND abs({value}) < 1e13, {shortcut}, {general})")
 
 
 def total(amount: str) -> Column:
@@ -108,8 +108,9 @@ def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Colum
     that is on a tie is computed without error.
     """
     mean = f"try_divide({cents} + {rest} / 1e8, {count})"
-    to_cents = {Ties.EVEN: "rint", Ties.AWAY: "round", None: ""}[ties]
-    return F.expr(f"{to_cents}({mean}) / 100 + 0")
+    if ties is not None:
+        mean = f"{_TO_WHOLE[ties]}({mean})"
+    return F.expr(f"{mean} / 100 + 0")
 
 
 def rounded(value: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
@@ -142,17 +143,18 @@ def _rounded_ratio(
 ) -> Column:
     """``factor * part / base`` as a double, rounded as if computed with unlimited digits.
 
-    A double division settles every value that is clear of a tie. For the few others, the exact
-    remainder says on which side of the tie they fall, or that they are on it. Adding zero turns
-    a negative zero into zero.
+    A double division settles every value that is clear of a tie. For the few others, a decimal
+    division counts the whole halves of the last place, and its remainder says whether the value
+    is on that half or beyond it. Adding zero turns a negative zero into zero.
     """
     scale = factor * 10**places
     units = f"(try_divide(double({part}), double({base})) * {scale})"
-    past_tie = f"sign(2 * abs(({part}) * {scale} % ({base})) - abs({base}))"
+    doubled = f"(({part}) * {2 * scale})"
+    beyond = f"IF({doubled} % ({base}) = 0, 0, sign({units}) * 0.25D)"
     return F.expr(
         f"""CASE WHEN abs({units} - rint({units})) < 0.49 THEN rint({units})
-                 WHEN ({base}) = 0 THEN {if_zero}
-                 ELSE {ties.value}(floor({units}) + 0.5D + sign({units}) * {past_tie} / 4)
+                 WHEN double({base}) = 0 THEN {if_zero}
+                 ELSE {_TO_WHOLE[ties]}(({doubled} DIV ({base})) * 0.5D + {beyond})
             END / {10**places} + 0"""
     )
 

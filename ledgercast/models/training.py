@@ -90,13 +90,9 @@ def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> Da
     if history.long is not None:
         split = split_in_time(history.long, train_share).where("is_train IS NOT NULL")
         joined = joined.unionByName(GroupLookup(_scalers(split, keys), keys, "lines").join(split))
-    scaled = {}
-    for place, name in enumerate(FEATURES):
-        mean, spread = f"means[{place}]", f"spreads[{place}]"
-        varies = f"{spread} > {CONSTANT_SPREAD} * greatest(abs({mean}), 1)"
-        score = f"({name} - {mean}) / IF({varies}, {spread}, 1)"
-        scaled[f"z_{name}"] = F.expr(f"IF(abs({score}) < 1e-9, 0, {score})")
-    return joined.withColumns(scaled).drop("lines", "means", "spreads")
+    scores = {f"z_{name}": f"({name} - mean_{name}) / scale_{name}" for name in FEATURES}
+    scaled = [f"IF(abs({score}) < 1e-9, 0, {score}) AS {name}" for name, score in scores.items()]
+    return joined.selectExpr(*map(quoted, split.columns), *scaled)
 
 
 def summarize_series(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
@@ -156,14 +152,13 @@ def steps(horizon: int) -> str:
 
 
 def _scalers(split: DataFrame, keys: Sequence[str]) -> DataFrame:
-    means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
-    spreads = (f"stddev_pop({name})" for name in FEATURES)
-    training = split.where("is_train").groupBy(*keys)
-    return training.agg(
-        F.expr("count(*) AS lines"),
-        F.expr(f"array({', '.join(means)}) AS means"),
-        F.expr(f"array({', '.join(spreads)}) AS spreads"),
-    )
+    scalers = ["count(*) AS lines"]
+    for name in FEATURES:
+        mean, spread = f"avg({name})", f"stddev_pop({name})"
+        varies = f"{spread} > {CONSTANT_SPREAD} * greatest(abs({mean}), 1)"
+        scalers.append(f"IF({varies}, {mean}, min({name})) AS mean_{name}")
+        scalers.append(f"IF({varies}, {spread}, 1) AS scale_{name}")
+    return split.where("is_train").groupBy(*keys).agg(*map(F.expr, scalers))
 
 
 def _train_rows(length: str, train_share: float) -> str:

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import DEPARTMENT_MONTH
+from ledgercast.columns import DEPARTMENT_MONTH, LEDGER_AMOUNTS
 from ledgercast.functions.labels import REPORT_FLAGS, REPORT_THRESHOLD_PCT, report_flag
 from ledgercast.functions.money import (
     Ties,
     as_doubles,
+    as_exact,
     percent_or_null,
     percent_or_zero,
     rounded,
@@ -36,11 +37,14 @@ def department_months(lines: DataFrame) -> DataFrame:
     out if the ledger lacks its column, and a missing prior year counts as 0.
     """
     named = require_columns(lines, BUDGET_INPUTS[:3]).where("department IS NOT NULL")
-    rows = with_line_metrics(named).withColumnRenamed("gross_margin_pct", "margins")
+    rows = as_exact(named, *[name for name in LEDGER_AMOUNTS if name in named.columns])
+    rows = with_line_metrics(rows).withColumnRenamed("gross_margin_pct", "margins")
+    if "prior_year_revenue" in rows.columns:
+        rows = rows.withColumn("prior_year_revenue", F.expr("coalesce(prior_year_revenue, 0)"))
     names = ("actual_revenue", "budget_revenue", "prior_year_revenue", "margins")
     amounts = {name: name for name in names if name in rows.columns}
     count = F.expr("count(*) AS lines")
-    return sum_amounts(rows.fillna(0, list(amounts)), DEPARTMENT_MONTH, count, **amounts)
+    return sum_amounts(rows, DEPARTMENT_MONTH, count, **amounts)
 
 
 def budget_variance(totals: DataFrame, threshold_pct: float = REPORT_THRESHOLD_PCT) -> DataFrame:

@@ -60,7 +60,7 @@ def export_variance(raw: DataFrame, folder: str, settings: Settings) -> dict[str
         "executive_summary": lambda: summary_report(totals),
         "anomalies": lambda: unusual,
     }
-    return export_together(spark, reports, folder, settings.formats)
+    return export_together(spark, reports, folder, settings.formats, spell_out=True)
 
 
 def run_variance(raw: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:

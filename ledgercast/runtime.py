@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a larger method; a ledger with many extra columns can lead to one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -54,26 +54,30 @@ def export(
     name: str,
     file_format: str = "csv",
     partition_by: Sequence[str] = (),
+    spell_out: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as part files in ``<folder>/<name>.<format>``; return them as they read back.
 
     Missing folders are created, and an earlier export of that name and format is replaced
     entirely, partitions that no longer occur included. Nothing else in ``folder`` is touched.
+    ``spell_out`` writes large amounts to CSV without an exponent, for reports that people read.
     """
     path = f"{folder.rstrip('/')}/{name}.{file_format}"
     options = FORMAT_OPTIONS[file_format]
-    written = _without_exponents(rows) if file_format == "csv" else rows
+    written = _without_exponents(rows) if spell_out and file_format == "csv" else rows
     writer = written.write.format(file_format).options(**options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
     log.info("Exported %s", path)
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
-def export_formats(rows: DataFrame, folder: str, name: str, formats: Sequence[str]) -> DataFrame:
+def export_formats(
+    rows: DataFrame, folder: str, name: str, formats: Sequence[str], spell_out: bool = False
+) -> DataFrame:
     """``export`` in each of several formats, computing the rows once; reads back the last."""
     if len(formats) > 1:
         rows = materialize(rows)
-    return [export(rows, folder, name, file_format) for file_format in formats][-1]
+    return [export(rows, folder, name, kind, spell_out=spell_out) for kind in formats][-1]
 
 
 def export_together(
@@ -81,11 +85,12 @@ def export_together(
     outputs: Mapping[str, Callable[[], DataFrame]],
     folder: str,
     formats: Sequence[str],
+    spell_out: bool = False,
 ) -> dict[str, DataFrame]:
     """Build and export several named outputs side by side; return them as they read back."""
 
     def publish(name: str) -> DataFrame:
-        return export_formats(outputs[name](), folder, name, formats)
+        return export_formats(outputs[name](), folder, name, formats, spell_out)
 
     return dict(zip(outputs, run_together(spark, *(partial(publish, name) for name in outputs))))
 

@@ -42,7 +42,7 @@ def test_an_amount_beyond_the_range_fails_instead_of_vanishing(spark, ansi):
     rows = spark.createDataFrame([(1e25,), (1.0,)], "value double")
     with (
         session_setting(spark, "spark.sql.ansi.enabled", ansi),
-        pytest.raises(Exception, match="too large"),
+        pytest.raises(Exception, match="cannot be represented"),
     ):
         money.sum_amounts(rows, [], total="value").collect()
 

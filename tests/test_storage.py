@@ -44,7 +44,7 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path)
 def test_csv_spells_large_amounts_out_without_changing_them(spark, tmp_path):
     amounts = [189232204.03, -1e7, 12345678.123456789, 0.1 + 0.2, 1e-20, 1e300, None]
     rows = spark.createDataFrame(list(enumerate(amounts)), "id int, amount double").coalesce(1)
-    assert column(export(rows, str(tmp_path), "out"), "amount") == amounts
+    assert column(export(rows, str(tmp_path), "out", spell_out=True), "amount") == amounts
     (file,) = (tmp_path / "out.csv").glob("*.csv")
     assert file.read_text().split()[1:3] == ["0,189232204.03", "1,-10000000.0"]
 
