@@ -105,7 +105,7 @@ def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Colum
     """The mean of amounts from the sums of their ``cents_and_rest``; null for a count of 0.
 
     It is rounded to cents unless ``ties`` is None. A half cent is a binary fraction, so a mean
-    that is on a tie is computed without error.
+    on a tie is computed without error, and one beside it is told apart to fifteen digits.
     """
     mean = f"try_divide({cents} + {rest} / 1e8, {count})"
     if ties is not None:

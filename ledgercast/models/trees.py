@@ -93,6 +93,13 @@ def sum_of_trees(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
     return tree_outputs(trees, rows).sum(axis=1)
 
 
+class _Sums(NamedTuple):
+    """All that squared error needs to know of some rows."""
+
+    pull: np.ndarray
+    weight: np.ndarray
+
+
 class _Batch:
     """The padded rows of several series, and what their trees have left to explain.
 
@@ -122,66 +129,81 @@ class _Batch:
         self.keys = ranks << self.bits | np.arange(length, dtype=key_type)
 
     def add_tree(self, offer: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Grow one tree per series from the offered features and the drawn rows."""
+        """Grow one tree per series from the offered features and the drawn rows.
+
+        Returns the trees' split features, thresholds, gains and leaf values. The nodes of a level
+        are numbered through all series, and a row's ``pull`` is its weighted residual.
+        """
         count = len(self.series)
         keys = self.keys[offer].take(drawn, axis=2)
-        pull = self.weight * self.residual
-        sample = [amounts.take(drawn, axis=1).ravel() for amounts in (pull, self.weight)]
-        cells = np.arange(pull.size).reshape(pull.shape)
-        node = np.broadcast_to(self.series, pull.shape)
+        rows = _Sums(self.weight * self.residual, self.weight)
+        sample = [part.take(drawn, axis=1).ravel() for part in rows]
+        places = np.arange(self.weight.size).reshape(self.weight.shape)
+        node = np.broadcast_to(self.series, places.shape)
+
+        def node_sums(level: int) -> _Sums:
+            owner = node.take(drawn, axis=1).ravel()
+            return _Sums(*(np.bincount(owner, part, count << level) for part in sample))
+
         levels = []
-        for level in range(self.params.depth + 1):
-            drawn_node = node.take(drawn, axis=1)
-            totals = [np.bincount(drawn_node.ravel(), part, count << level) for part in sample]
-            if level == self.params.depth:
-                break
-            own_node = (drawn_node - (self.series << level)).astype(keys.dtype)
-            splits = self._best_splits(keys | own_node << 2 * self.bits, offer, node, pull, totals)
-            levels.append([part.reshape(count, -1) for part in splits])
-            feature, threshold, _ = splits
-            value = self.values.take((feature * np.intp(cells.size)).take(node) + cells)
+        for level in range(self.params.depth):
+            own_node = (node.take(drawn, axis=1) - (self.series << level)).astype(keys.dtype)
+            lined_up = np.sort(keys | own_node << 2 * self.bits)
+            feature, threshold, gain = self._splits(lined_up, offer, node, rows, node_sums(level))
+            levels.append([part.reshape(count, -1) for part in (feature, threshold, gain)])
+            value = self.values.take((feature * np.intp(places.size)).take(node) + places)
             node = 2 * node + (value >= threshold.take(node))
-        step = self.params.learning_rate * totals[0] / (totals[1] + self.params.l2_penalty)
+
+        leaves = node_sums(self.params.depth)
+        step = self.params.learning_rate * leaves.pull / (leaves.weight + self.params.l2_penalty)
         self.residual -= step.take(node)
         return *map(np.hstack, zip(*levels)), step.reshape(count, -1).astype(np.float32)
 
-    def _best_splits(self, keys, offer, node, pull, totals) -> tuple[np.ndarray, ...]:
-        """The feature, threshold and gain of every node of one level, given the nodes' totals."""
-        penalty = self.params.l2_penalty
-        keys.sort()
-        cell = (keys & (1 << self.bits) - 1) + self.series * pull.shape[1]
-        owner = node.take(cell[0])
-        sides = []
-        for amounts, total in zip((pull, self.weight), totals):
-            per_series = total.reshape(len(pull), -1)
-            left = amounts.take(cell).cumsum(axis=2)
-            left -= (per_series.cumsum(axis=1) - per_series).take(owner)
-            sides.append((left, total.take(owner) - left))
-        for side_pull, side_weight in zip(*sides):
-            side_pull *= side_pull
-            side_weight += penalty
-            side_pull /= side_weight
-        score = np.add(*sides[0]).reshape(len(offer), -1)
-
-        # A cut lies between two rows of one node that differ in rank. The first best one wins.
+    def _splits(
+        self, keys: np.ndarray, offer: np.ndarray, node: np.ndarray, rows: _Sums, nodes: _Sums
+    ) -> tuple[np.ndarray, ...]:
+        """The feature, threshold and gain of the best cut in every node of one level."""
+        place = (keys & (1 << self.bits) - 1) + self.series * node.shape[1]
+        owner = node.take(place[0])
+        left = _Sums(*(_sums_so_far(*parts, place, owner) for parts in zip(rows, nodes)))
+        right = _Sums(*(whole.take(owner) - part for whole, part in zip(nodes, left)))
+        score = self._score(left) + self._score(right)
+
+        # A cut must lie between two rows that are in the same node and differ in rank.
         change = np.zeros(keys.shape, keys.dtype)
         np.bitwise_xor(keys[..., :-1], keys[..., 1:], out=change[..., :-1])
-        score *= ((change >= 1 << self.bits) & (change < 1 << 2 * self.bits)).reshape(score.shape)
+        score *= (change >= 1 << self.bits) & (change < 1 << 2 * self.bits)
+        score, place = score.reshape(len(offer), -1), place.reshape(len(offer), -1)
+
+        # Each node that gains from a cut takes the first of its best ones.
         candidate, owner = score.max(axis=0), owner.ravel()
-        best = np.zeros(len(totals[0]))
+        best = np.zeros(len(nodes.pull))
         np.maximum.at(best, owner, candidate)
-        gain = np.maximum(best - totals[0] ** 2 / (totals[1] + penalty), 0)
+        gain = np.maximum(best - self._score(nodes), 0)
         winners = np.flatnonzero(candidate == np.where(gain > 0, best, -1).take(owner))
         cut = winners[np.diff(owner.take(winners), prepend=-1) > 0]
-
         choice = score[:, cut].argmax(axis=0)
-        first_right = cell.reshape(score.shape)[choice, cut + 1]
+
         feature = np.full(len(gain), NO_SPLIT, np.int8)
         threshold = np.full(len(gain), np.inf, np.float32)
         feature[owner[cut]] = offer[choice]
-        threshold[owner[cut]] = self.values.take(offer[choice] * pull.size + first_right)
+        threshold[owner[cut]] = self.values.take(offer[choice] * node.size + place[choice, cut + 1])
         return feature, threshold, gain
 
+    def _score(self, sums: _Sums) -> np.ndarray:
+        """By how much a leaf would lower the penalized squared error of rows with these sums."""
+        return sums.pull**2 / (sums.weight + self.params.l2_penalty)
+
+
+def _sums_so_far(
+    of_rows: np.ndarray, of_nodes: np.ndarray, place: np.ndarray, owner: np.ndarray
+) -> np.ndarray:
+    """The running sum along lined-up rows, starting afresh in each node."""
+    per_series = of_nodes.reshape(len(of_rows), -1)
+    running = of_rows.take(place).cumsum(axis=2)
+    running -= (per_series.cumsum(axis=1) - per_series).take(owner)
+    return running
+
 
 def _keep_heap() -> None:
     """Allocate and free one large block. After that glibc keeps freed memory for reuse instead of

@@ -15,6 +15,7 @@ from ledgercast.operators.cells import attach_prior_year
 from ledgercast.operators.cleaning import clean_forecasts
 from ledgercast.operators.history import monthly_actuals
 from ledgercast.operators.skew import HOT_GROUP_ROWS, GroupLookup
+from ledgercast.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +128,27 @@ def error_quantiles(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def revisions(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per model and booked month: how far forecasts moved between runs, and whether it helped.
+
+    Each series' first and latest forecast for the month are compared, where a later run made one.
+    """
+    published = as_exact(clean_forecasts(forecasts).where("forecast IS NOT NULL"), "forecast")
+    ends = published.groupBy("period", *FORECAST_IDENTITY[:-1]).agg(
+        F.expr("min_by(forecast, issued_at) AS first"),
+        F.expr("max_by(forecast, issued_at) AS latest"),
+        F.expr("min(issued_at) < max(issued_at) AS revised"),
+    )
+    pairs = pair_with_actuals(materialize(ends.where("revised")), monthly_actuals(lines))
+    return pairs.groupBy("model", "period").agg(
+        F.expr("count(*) AS revised"),
+        F.expr("count_if(abs(actual_revenue - latest) < abs(actual_revenue - first)) AS improved"),
+        F.expr("double(sum(abs(latest - first))) / count(*) AS mean_change"),
+        F.expr("double(sum(abs(actual_revenue - first))) / count(*) AS first_mae"),
+        F.expr("double(sum(abs(actual_revenue - latest))) / count(*) AS latest_mae"),
+    )
+
+
 def _distinct_pairs(forecasts: DataFrame, monthly: DataFrame, *amounts: str) -> DataFrame:
     """The pairs with copies of a forecast counted once, keeping the given amounts, exact."""
     pairs = pair_with_actuals(forecasts, monthly)

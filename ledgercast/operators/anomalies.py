@@ -1,4 +1,4 @@
-"""Amounts that are unusual for their department, by z-score.
+"""Amounts that are unusual for their department or series.
 
 A department's mean and deviation come from an aggregate that is joined back to its rows; a
 window would pass the largest department through a single task.
@@ -6,15 +6,20 @@ window would pass the largest department through a single task.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.arrays import from_lists
+from ledgercast.columns import SERIES_KEYS, SERIES_MONTH
+from ledgercast.functions.money import as_doubles
+from ledgercast.operators.history import monthly_actuals
 from ledgercast.operators.relational import stack
 from ledgercast.operators.skew import GroupLookup, task_count
 from ledgercast.runtime import materialize, measured
 
 Z_THRESHOLD = 2.5
+# The usual limit for scores based on the median (Iglewicz and Hoaglin, 1993).
+ROBUST_Z_THRESHOLD = 3.5
 
 # The most amounts of one department that repeated clipping takes into a single task.
 CLIPPING_LINES = 250_000
@@ -64,6 +69,32 @@ def anomalies(lines: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     return found.selectExpr(*lines.columns, "z_score", "true AS is_anomaly")
 
 
+def series_anomalies(lines: DataFrame, threshold: float = ROBUST_Z_THRESHOLD) -> DataFrame:
+    """The months whose total is unusual for their own series.
+
+    A department's z-score mostly picks out its largest series, and misses a small one that
+    doubles. Here a month is measured from its series' median, in units of the median absolute
+    deviation, which outliers cannot inflate. A series needs a year of months that vary.
+    """
+    series = Window.partitionBy(*SERIES_KEYS)
+    # The factor makes the score of normally distributed amounts a standard z-score.
+    score = "try_divide(0.6745D * (actual_revenue - median_revenue), spread)"
+    return (
+        as_doubles(monthly_actuals(lines))
+        .withColumns(
+            {
+                "months": F.expr("count(*)").over(series),
+                "median_revenue": F.expr("percentile(actual_revenue, 0.5)").over(series),
+            }
+        )
+        .withColumn(
+            "spread", F.expr("percentile(abs(actual_revenue - median_revenue), 0.5)").over(series)
+        )
+        .where(f"months >= 12 AND abs({score}) > {threshold}D")
+        .selectExpr(*SERIES_MONTH, "actual_revenue", "median_revenue", f"{score} AS robust_z")
+    )
+
+
 def clipped_anomalies(lines: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Repeat the anomaly test without the lines already flagged, until it flags nothing more.
 

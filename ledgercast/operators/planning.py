@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import CELL, DEPARTMENT_MONTH, PRODUCT_KEYS, SERIES_MONTH
-from ledgercast.functions.labels import BUDGET_STATUSES, budget_status
+from ledgercast.functions.labels import (
+    BUDGET_STATUSES,
+    REPORT_THRESHOLD_PCT,
+    budget_status,
+    report_flag,
+)
 from ledgercast.functions.money import (
     AMOUNT,
     as_doubles,
     as_exact,
     percent_or_null,
+    percent_or_zero,
     quotient,
+    rounded,
     sum_amounts,
     times,
     total,
@@ -142,6 +149,40 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
     return months.where("comparable").drop("comparable")
 
 
+def expected_variance(
+    forecasts: DataFrame,
+    budget: DataFrame,
+    as_of: date,
+    threshold_pct: float = REPORT_THRESHOLD_PCT,
+) -> DataFrame:
+    """The budget variance that the latest forecasts expect in each month after ``as_of``.
+
+    Only series that have both a forecast and a budget are compared; ``covered_pct`` is their
+    share of the department's budget for the month.
+    """
+    sides = stack(
+        consensus_forecasts(forecasts), clean_budget(budget).select(*SERIES_MONTH, "budget_revenue")
+    )
+    series = sum_amounts(
+        sides.where(f"period > DATE '{as_of}'"),
+        SERIES_MONTH,
+        forecast="forecast",
+        planned="budget_revenue",
+    )
+    months = series.groupBy(*DEPARTMENT_MONTH).agg(
+        rounded("sum(IF(planned IS NULL, NULL, forecast))").alias("forecast"),
+        total("IF(forecast IS NULL, NULL, planned)").alias("budget"),
+        total("planned").alias("whole_budget"),
+    )
+    return as_doubles(
+        as_exact(months.where("budget IS NOT NULL"), "forecast")
+        .withColumn("covered_pct", percent_or_zero("budget", "whole_budget"))
+        .withColumn("variance_pct", percent_or_zero("forecast - budget", "budget"))
+        .withColumn("flag", report_flag("variance_pct", threshold_pct))
+        .drop("whole_budget")
+    )
+
+
 def consensus_forecasts(forecasts: DataFrame) -> DataFrame:
     """Per series and month, the mean over models of each one's latest non-missing forecast."""
     usable = clean_forecasts(forecasts).where("forecast IS NOT NULL")

@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS, REQUIRED, SERIES_KEYS, SERIES_MONTH
-from ledgercast.functions.money import as_doubles, sum_amounts
+from ledgercast.columns import (
+    CELL,
+    DEPARTMENT_MONTH,
+    LEDGER_AMOUNTS,
+    PRODUCT_KEYS,
+    REQUIRED,
+    SERIES_KEYS,
+    SERIES_MONTH,
+)
+from ledgercast.functions.money import as_doubles, as_exact, sum_amounts, times
 from ledgercast.functions.periods import month_number, utc_month_number
 from ledgercast.functions.sketches import distinct_estimate, quantiles
 from ledgercast.operators.cleaning import (
@@ -213,6 +221,25 @@ def booking_completeness(lines: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_postings(lines: DataFrame) -> DataFrame:
+    """Per month and department: the postings that look loaded twice, and the revenue they add.
+
+    All reports count repeats, since a second posting can be real. One that equals another of its
+    cell in revenue, cost and transactions is suspect; all but the first of them are ``surplus``.
+    """
+    postings = lines.groupBy(*CELL, "actual_revenue", "cost", "transactions")
+    repeated = postings.agg(F.expr("count(*) - 1 AS surplus")).where("surplus > 0")
+    added = times("actual_revenue", "surplus")
+    totals = sum_amounts(
+        as_exact(repeated, "actual_revenue").withColumn("added", added),
+        DEPARTMENT_MONTH,
+        F.expr("count(*) AS repeated_postings"),
+        F.expr("sum(surplus) AS surplus_rows"),
+        surplus_revenue="added",
+    )
+    return as_doubles(totals)
+
+
 def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
     """Per department, how the hand-kept ledger's clean lines agree with the warehouse's.
 

@@ -32,6 +32,11 @@ def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return accuracy.error_quantiles(*_actuals_and_forecasts(spark, data_dir))
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model's later runs changed its forecasts, and whether they came closer."""
+    return accuracy.revisions(*_actuals_and_forecasts(spark, data_dir))
+
+
 def _actuals_and_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = clean_lines(read_table(spark, data_dir, "revenue_actuals"))
     return lines, read_table(spark, data_dir, "revenue_forecasts")

@@ -47,3 +47,17 @@ SELECT model,
        1 - mae / nullif(naive_mae, 0) AS skill
 FROM compared
 GROUP BY model, lead_months"""
+
+FORECAST_REVISIONS = f"""
+WITH {_PAIRS},
+runs AS (
+    SELECT model, period, actual, list(forecast ORDER BY issued_at) AS path
+    FROM (SELECT DISTINCT * FROM paired WHERE forecast IS NOT NULL)
+    GROUP BY model, period, actual, department, region, forecast_period HAVING count(*) > 1)
+SELECT model, period, count(*) AS revised,
+       count(*) FILTER (abs(actual - path[-1]) < abs(actual - path[1])) AS improved,
+       {double("sum(abs(path[-1] - path[1]))")} / revised AS mean_change,
+       {double("sum(abs(actual - path[1]))")} / revised AS first_mae,
+       {double("sum(abs(actual - path[-1]))")} / revised AS latest_mae
+FROM runs
+GROUP BY model, period"""

@@ -66,6 +66,11 @@ def booking_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.booking_completeness(clean_lines(read_table(spark, data_dir, "revenue_actuals")))
 
 
+def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse postings that look loaded twice, and how much revenue they add."""
+    return quality.duplicate_postings(clean_lines(read_table(spark, data_dir, "revenue_actuals")))
+
+
 def ledger_warehouse_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each department's hand-kept ledger agrees with the warehouse's actuals."""
     tables = (read_table(spark, data_dir, name) for name in ("revenue_ledger", "revenue_actuals"))

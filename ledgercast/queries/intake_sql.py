@@ -195,3 +195,15 @@ SELECT department, count(*) FILTER (abs(kept - actual) <= 0.05 * abs(actual)) AS
        {double("coalesce(sum(actual) FILTER (kept IS NOT NULL), 0)")} AS warehouse_actual
 FROM ledger_months FULL JOIN series_months USING (period, department, region)
 GROUP BY department"""
+
+DUPLICATE_POSTINGS = f"""
+WITH {POSTINGS},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY period, department, region, product_line, actual,
+                                 coalesce(cost, 0.65 * actual), transactions) AS copy
+    FROM postings)
+SELECT period, department, {double("sum(actual)")} AS surplus_revenue,
+       count(*) FILTER (copy = 2) AS repeated_postings, count(*) AS surplus_rows
+FROM numbered
+WHERE copy > 1
+GROUP BY period, department"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.money import as_doubles, as_exact
-from ledgercast.operators import cells, executive, kpi, planning
+from ledgercast.operators import anomalies, cells, executive, kpi, planning
 from ledgercast.operators.cleaning import clean_lines, with_filled_amounts, with_typed_amounts
 from ledgercast.operators.features import with_line_metrics
 from ledgercast.operators.relational import stack
@@ -113,6 +113,11 @@ def kpi_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.top_anomalies(_booked(spark, data_dir))
 
 
+def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a series booked far more or less than its own median."""
+    return anomalies.series_anomalies(clean_lines(read_table(spark, data_dir, "revenue_actuals")))
+
+
 def monthly_executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing month, the year to date and the outlook, for the company and each department."""
     actuals, budget = _actuals_and_budget(spark, data_dir)
@@ -152,6 +157,13 @@ def year_end_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.year_end_outlook(clean_lines(actuals), budget, forecasts, AS_OF)
 
 
+def expected_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An early warning: the coming department months that the forecasts expect to miss budget."""
+    forecasts = read_table(spark, data_dir, "revenue_forecasts")
+    budget = read_table(spark, data_dir, "revenue_budget")
+    return planning.expected_variance(forecasts, budget, AS_OF)
+
+
 def _source(spark: SparkSession, data_dir: str) -> Warehouse:
     return open_warehouse(spark, {"path": data_dir})
 

@@ -203,16 +203,18 @@ GROUP BY year(period), CUBE (department, region, product_line)"""
 
 _CLOSING = f"DATE '{AS_OF.replace(day=1)}'"
 
-_AHEAD = f"""{PUBLISHED},
+_CONSENSUS = f"""{PUBLISHED},
 latest AS (
     SELECT * FROM published
-    WHERE forecast IS NOT NULL AND year(period) = {AS_OF.year} AND period > {_CLOSING}
+    WHERE forecast IS NOT NULL AND period > {_CLOSING}
     QUALIFY 1 = row_number() OVER (
         PARTITION BY department, region, period, model ORDER BY issued_at DESC, forecast DESC)),
-ahead AS (
+consensus AS (
     SELECT department, region, period, {divide("sum(forecast)", "count(*)", 10, "away")} AS forecast
     FROM latest GROUP BY ALL)"""
 
+_AHEAD = f"{_CONSENSUS}, ahead AS (SELECT * FROM consensus WHERE year(period) = {AS_OF.year})"
+
 YEAR_END_OUTLOOK = f"""
 WITH {POSTINGS}, {PLANS}, {_AHEAD},
 parts AS (
@@ -284,3 +286,31 @@ SELECT period, department, {double("sum(earlier)")} AS prior_year_revenue,
 FROM effects
 GROUP BY period, department
 HAVING count(actual) > 0 AND count(earlier) > 0"""
+
+SERIES_ANOMALIES = f"""
+WITH {SERIES_MONTHS},
+centred AS (
+    SELECT period, department, region, {double("actual")} AS actual_revenue,
+           median(actual_revenue) OVER (PARTITION BY department, region) AS median_revenue
+    FROM series_months),
+spreads AS (SELECT department, region, median(abs(actual_revenue - median_revenue)) AS spread
+            FROM centred GROUP BY ALL HAVING count(*) >= 12)
+SELECT period, department, region, actual_revenue, median_revenue,
+       0.6745 * (actual_revenue - median_revenue) / nullif(spread, 0) AS robust_z
+FROM centred JOIN spreads USING (department, region)
+WHERE abs(robust_z) > 3.5"""
+
+EXPECTED_VARIANCE = f"""
+WITH {PLANS}, {_CONSENSUS},
+planned AS (SELECT period, department, region, sum(budget) AS approved,
+                   sum(sum(budget)) OVER (PARTITION BY period, department) AS whole
+            FROM plans GROUP BY period, department, region),
+totals AS (
+    SELECT period, department, whole, {divide("sum(forecast)")} AS expected, sum(approved) AS base
+    FROM consensus JOIN planned USING (period, department, region)
+    WHERE approved IS NOT NULL GROUP BY period, department, whole)
+SELECT period, department, {double("expected")} AS forecast, {double("base")} AS budget,
+       {double(percent_or_zero("base", "whole"))} AS covered_pct,
+       {double(percent_or_zero("expected - base", "base"))} AS variance_pct,
+       {flag("variance_pct")} AS flag
+FROM totals"""

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's own overwrite removes the old files before the new ones exist, and its append can stop
-half way. So each write here goes to a new folder, ``version=N``, and counts only once an empty
-marker file is put beside its data. A stop at any point leaves the table as it was, and a job can
-read a table while it writes the next version. A table has one writer at a time.
+half way. So each write here goes to a new folder, ``table_version=N``, and counts only once an
+empty marker file is put beside its data. A stop at any point leaves the table as it was, and a job
+can read a table while it writes the next version. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from ledgercast.runtime import materialize
 # A keyed table is written whole again once reading it would have to merge more versions.
 MAX_VERSIONS = 24
 
+_VERSION = "table_version"
 # Marker files: the version holds the whole table, or changes to the versions before it.
 _WHOLE = "_COMMITTED_WHOLE"
 _CHANGES = "_COMMITTED_CHANGES"
@@ -47,13 +48,13 @@ class StoredTable:
         if not versions:
             raise FileNotFoundError(f"No table is stored in {self.path}")
         if not self.keys or len(versions) == 1:
-            return self._scan(versions).drop("version")
-        changes = latest_per_key(self._scan(versions[1:]), self.keys, ["version"])
-        return self._merged(self._scan(versions[:1]), changes).drop("version")
+            return self._scan(versions).drop(_VERSION)
+        changes = latest_per_key(self._scan(versions[1:]), self.keys, [_VERSION])
+        return self._merged(self._scan(versions[:1]), changes).drop(_VERSION)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one write stored: its changes, or at times the whole table."""
-        return self._scan([version]).drop("version")
+        return self._scan([version]).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return the new version."""
@@ -97,11 +98,11 @@ class StoredTable:
     def _markers(self) -> dict[int, str]:
         files, pattern = self._locate(f"{self._folder('*')}/_COMMITTED_*")
         paths = [status.getPath().toString() for status in files.globStatus(pattern) or ()]
-        found = (path.rpartition("version=")[2].split("/") for path in paths)
+        found = (path.rpartition(f"{_VERSION}=")[2].split("/") for path in paths)
         return {int(version): kind for version, kind in found}
 
     def _folder(self, version: int | str) -> str:
-        return f"{self.path}/version={version}"
+        return f"{self.path}/{_VERSION}={version}"
 
     def _locate(self, path: str):
         """Hadoop's file system and path objects, which serve HDFS, object stores and disks."""

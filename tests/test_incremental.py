@@ -54,7 +54,7 @@ def test_refreshing_the_variance_report_counts_each_row_once(spark, odd_data, tm
         report.refresh(failing(actuals), budget)
     report.refresh(actuals, budget)
     touched = report.changes().where("refresh_kind != 'unchanged'").count()
-    assert spark.read.parquet(f"{tmp_path}/budget_variance/version=3").count() == touched
+    assert report.table.read_version(3).count() == touched
 
     report.refresh(actuals, budget)
     changes = report.changes()

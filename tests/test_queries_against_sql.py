@@ -25,6 +25,7 @@ STATED_RESULTS = {
     intake.ledger_profile: intake_sql.LEDGER_PROFILE,
     intake.series_gap_audit: intake_sql.SERIES_GAPS,
     intake.booking_completeness: intake_sql.BOOKING_COMPLETENESS,
+    intake.duplicate_postings: intake_sql.DUPLICATE_POSTINGS,
     intake.ledger_warehouse_tie_out: intake_sql.TIE_OUT,
     intake.seasonality_profile: intake_sql.SEASONALITY,
     intake.series_totals: intake_sql.SERIES_TOTALS,
@@ -53,6 +54,7 @@ STATED_RESULTS = {
     warehouse.kpi_forecast_vs_actual: warehouse_sql.FORECAST_VS_ACTUAL,
     warehouse.kpi_zscores: warehouse_sql.CELL_Z_SCORES,
     warehouse.kpi_top_anomalies: warehouse_sql.TOP_ANOMALIES,
+    warehouse.series_anomalies: warehouse_sql.SERIES_ANOMALIES,
     warehouse.monthly_executive_report: warehouse_sql.EXECUTIVE_REPORT,
     warehouse.budget_reconciliation: warehouse_sql.BUDGET_RECONCILIATION,
     warehouse.ytd_budget_attainment: warehouse_sql.YEAR_TO_DATE,
@@ -60,10 +62,12 @@ STATED_RESULTS = {
     warehouse.price_volume_bridge: warehouse_sql.PRICE_VOLUME_BRIDGE,
     warehouse.dashboard_rollup: warehouse_sql.DASHBOARD_ROLLUP,
     warehouse.year_end_outlook: warehouse_sql.YEAR_END_OUTLOOK,
+    warehouse.expected_budget_variance: warehouse_sql.EXPECTED_VARIANCE,
     accuracy.forecast_variance: accuracy_sql.FORECAST_VARIANCE,
     accuracy.forecast_accuracy_counts: accuracy_sql.ACCURACY_COUNTS,
     accuracy.forecast_interval_coverage: accuracy_sql.INTERVAL_COVERAGE,
     accuracy.forecast_skill_by_lead: accuracy_sql.SKILL_BY_LEAD,
+    accuracy.forecast_revisions: accuracy_sql.FORECAST_REVISIONS,
     forecasts.series_eligibility: forecasts_sql.SERIES_ELIGIBILITY,
     forecasts.standardized_training_split: forecasts_sql.STANDARDIZED_SPLIT,
     forecasts.future_features: forecasts_sql.FUTURE_FEATURES,
