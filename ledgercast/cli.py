@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.functions.periods import first_day
 from ledgercast.operators.cleaning import clean_lines, require_columns
 from ledgercast.plans import forecast_run, intake, variance_run, warehouse_run
-from ledgercast.plans.incremental import FeatureTable
+from ledgercast.plans.incremental import CorrectedActuals, FeatureTable, VarianceReport
 from ledgercast.plans.manifest import describe_outputs
 from ledgercast.queries import accuracy, forecasts, updates, variance, warehouse
 from ledgercast.queries import intake as intake_queries
@@ -19,7 +19,24 @@ from ledgercast.runtime import open_session
 from ledgercast.settings import METHODS, Settings, load_settings
 from ledgercast.sources.files import export_formats, read_ledger
 from ledgercast.sources.inbox import read_inbox
+from ledgercast.sources.tables import read_table, stream_table
 from ledgercast.sources.warehouse import open_warehouse
+from ledgercast.streaming.actuals import (
+    AnomalyAlertStream,
+    BudgetVarianceStream,
+    ForecastAccuracyStream,
+    SeriesFeatureStream,
+)
+from ledgercast.streaming.feeds import CorrectionStream, InboxStream
+
+STREAMS = {
+    "variance": BudgetVarianceStream,
+    "features": SeriesFeatureStream,
+    "alerts": AnomalyAlertStream,
+    "accuracy": ForecastAccuracyStream,
+    "corrections": CorrectionStream,
+    "inbox": InboxStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -102,6 +119,42 @@ def _close(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return table.read().where(f"period = DATE '{options.month}'")
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Merge the source's corrections into the stored actuals; the first run stores the actuals."""
+    source = open_warehouse(spark, settings.source)
+    actuals = CorrectedActuals(spark, _folder(options.output, settings.output_dir))
+    if not actuals.table.exists():
+        actuals.start(source.read("revenue_actuals"))
+    actuals.merge(source.read("revenue_corrections"))
+    return actuals.read().where("correction_id IS NOT NULL")
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Add the source's newly loaded actuals to the stored variance report."""
+    source = open_warehouse(spark, settings.source)
+    report = VarianceReport(spark, _folder(options.output, settings.reports_dir))
+    report.refresh(source.read("revenue_actuals"), source.read("revenue_budget"))
+    return report.changes().where("refresh_kind != 'unchanged'")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Start or resume a streaming job over the files that land in a data folder."""
+    folder = f"{_folder(options.output, settings.output_dir)}/{options.stream}"
+    job = STREAMS[options.stream](spark, folder, options.interval)
+    inputs = [stream_table(spark, options.data_dir, name) for name in job.STREAMED_TABLES]
+    if isinstance(job, BudgetVarianceStream):
+        budget = read_table(spark, options.data_dir, "revenue_budget")
+        inputs += [budget, settings.budget_variance_threshold_pct]
+    if isinstance(job, AnomalyAlertStream):
+        if options.since is None:
+            raise SystemExit("Alerts need --since, the load time at which the baseline ends")
+        job.store_baseline(read_table(spark, options.data_dir, "revenue_actuals"), options.since)
+        inputs += [options.since, settings.anomaly_z_threshold]
+    job.start(*inputs)
+    job.wait()
+    return job.read()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a ready-made query over a data folder, and export it if --output is given."""
     rows = named_queries()[options.name](spark, options.data_dir)
@@ -116,17 +169,25 @@ def _folder(given: str | None, configured: str | None) -> str:
     return given or configured
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "ledger": {"help": "CSV file or folder, or a path ending in .parquet"},
         "inbox": {"help": "folder of CSV files"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+        "stream": {"choices": STREAMS},
         "data_dir": {"help": "folder that holds the source tables"},
         "--settings": {"help": "YAML settings file"},
         "--output": {"help": "folder to write to"},
         "--model": {"choices": METHODS, "required": True},
         "--models": {"required": True, "help": "folder of the saved models"},
         "--month": {"type": first_day, "required": True, "help": "YYYY-MM"},
+        "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
+        "--since": {"type": _instant, "help": "ISO date or time, in UTC unless it has an offset"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     }
     jobs = {
@@ -138,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
         "kpi": (_kpi, "--as-of"),
         "inbox": (_inbox, "inbox", "--output"),
         "close": (_close, "ledger", "--month", "--output"),
+        "correct": (_correct, "--output"),
+        "refresh": (_refresh, "--output"),
+        "stream": (_stream, "stream", "data_dir", "--output", "--interval", "--since"),
         "query": (_query, "name", "data_dir", "--output"),
     }
     parser = argparse.ArgumentParser(prog="ledgercast")

@@ -105,6 +105,7 @@ class ForecastAccuracyStream(StreamingJob):
     every raw row in state for ever.
     """
 
+    STREAMED_TABLES = ("revenue_actuals", "revenue_forecasts")
     _GRADE_KEYS = (*SERIES_KEYS, "forecast_period", "model")
     _SIDE_KEYS = ("period", *_GRADE_KEYS)
 

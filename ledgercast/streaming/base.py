@@ -14,8 +14,13 @@ class StreamingJob:
     Without an ``interval``, such as ``"5 minutes"``, a started job takes in what has arrived and
     then ends. A table update is stored under the number of its batch, so a batch that is replayed
     after a stop takes the place of its first attempt.
+
+    A job's ``start`` takes the streams of its ``STREAMED_TABLES`` first, and ``read`` gives its
+    result so far.
     """
 
+    STREAMED_TABLES = ("revenue_actuals",)
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder

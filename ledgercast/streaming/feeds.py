@@ -24,6 +24,8 @@ class CorrectionStream(StreamingJob):
     de-duplication would instead send all copies of a correction to one task.
     """
 
+    STREAMED_TABLES = ("revenue_corrections",)
+
     def start(self, feed: DataFrame) -> None:
         """Follow the raw feed; unusable corrections are quarantined with their ``fault``."""
         self._append(unusable_corrections(feed), "quarantine")
@@ -57,6 +59,8 @@ class InboxStream(StreamingJob):
     arrives first, and nothing already stored is rewritten.
     """
 
+    STREAMED_TABLES = ("ledger_files",)
+
     def start(self, files: DataFrame) -> None:
         """Follow a stream of inbox files; refused ones are quarantined with their ``status``."""
         self._for_each_batch(files, "inbox", "append", self._store)

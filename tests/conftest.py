@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that anything which leans on the session's zone fails.

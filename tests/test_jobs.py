@@ -182,6 +182,10 @@ def test_the_other_commands(command, odd_data, tmp_path):
     assert "2024-01-01" in command("inbox", tmp_path / "inbox", *output)
     assert "kpi_top_anomalies" in command("kpi", "--as-of", AS_OF, *settings)
     assert "forecast_period" in command("publish", ledger_path, *settings)
+    assert "correction_id" in command("correct", *settings, *output)
+    assert "new|" in command("refresh", *settings, *output)
+    assert "variance_pct" in command("stream", "variance", odd_data, *output)
+    assert "z_score" in command("stream", "alerts", odd_data, "--since", "2025-07-01", *output)
     assert "valid_rows" in command("query", "ledger_profile", odd_data, *output)
     with pytest.raises(SystemExit, match="output folder"):
         command("variance", ledger_path)
