@@ -90,6 +90,12 @@ def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return export_formats(rows, folder, f"forecasts_{method.name}", settings.formats)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Export the holdout metrics of the models, and show them side by side."""
+    folder = _folder(options.output, settings.output_dir)
+    return forecast_run.export_comparison(read_ledger(spark, options.ledger), folder, settings)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Replace the warehouse's forecast table with new forecasts."""
     raw, target = read_ledger(spark, options.ledger), open_warehouse(spark, settings.warehouse)
@@ -195,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         "variance": (_variance, "ledger", "--output"),
         "train": (_train, "ledger", "--model", "--models"),
         "score": (_score, "ledger", "--model", "--models", "--output"),
+        "compare": (_compare, "ledger", "--output"),
         "publish": (_publish, "ledger"),
         "kpi": (_kpi, "--as-of"),
         "inbox": (_inbox, "inbox", "--output"),

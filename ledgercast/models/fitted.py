@@ -76,9 +76,13 @@ class FittedModels:
             return self.series
         return stack(self.series.where("testing IS NOT NULL"), self.blocks)
 
-    def materialized(self) -> "FittedModels":
-        """These models trained now, so that several uses of them do not each train again."""
-        return replace(self, series=materialize(self.series))
+    def materialized(self, keep_training: bool = False) -> "FittedModels":
+        """These models trained now, so that several uses of them do not each train again.
+
+        The training examples are most of the data, and only training errors need them kept.
+        """
+        series = self.series if keep_training else self.series.drop("training")
+        return replace(self, series=materialize(series))
 
     def forecast(
         self, horizon: int = HORIZON, deviations: float = BOUND_DEVIATIONS, with_step: bool = False

@@ -30,15 +30,14 @@ FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 def read_ledger(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """A raw ledger from a file or folder: Parquet if the path ends in ``.parquet``, else CSV.
 
-    CSV cells are read as text, which saves the pass that guessing types would take and leaves
-    their meaning to cleaning. The files must share one header, or the read fails; see ``inbox``
-    for files that differ. Lines without a ``line_id`` get one that follows their place in a file.
-    The text is parsed once, into Parquet in the shared folder, since jobs make several passes that
-    each need only a few columns.
+    CSV cells are read as text, which leaves their meaning to cleaning. They are parsed once, into
+    Parquet in the shared folder, since jobs make several passes that each need a few columns. The
+    read fails unless all files share one header and every record fits it; see ``inbox`` for files
+    that differ. Lines without a ``line_id`` get one that follows their place in their file.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    ledger = reader.option("enforceSchema", False).load(path)
+    ledger = reader.options(enforceSchema=False, mode="FAILFAST").load(path)
     if "line_id" in ledger.columns:
         ledger = ledger.withColumn("line_id", F.expr("bigint(line_id)"))
     else:

@@ -39,16 +39,15 @@ class CorrectionStream(StreamingJob):
         unseen = delivered.distinct()
         if seen.exists(before=batch):
             unseen = unseen.join(seen.read(before=batch), "correction_id", "left_anti")
-        candidates = unseen.select(*delivered.columns, F.expr("1L AS counted"))
+        seen.add(unseen.select(*delivered.columns), batch)
+
+        candidates = seen.read_version(batch).withColumn("counted", F.expr("1L"))
         if current.exists(before=batch):
-            touched = current.read(before=batch).join(unseen.select(*CELL).distinct(), list(CELL))
+            cells = candidates.select(*CELL).distinct()
+            touched = current.read(before=batch).join(cells, list(CELL))
             candidates = stack(candidates, touched.withColumnRenamed("corrections", "counted"))
         winners = latest_corrections(candidates, F.expr("sum(counted) AS corrections"))
-        run_together(
-            self.spark,
-            lambda: seen.add(unseen.select("correction_id"), batch),
-            lambda: current.add(winners.drop("counted"), batch),
-        )
+        current.add(winners.drop("counted"), batch)
 
 
 class InboxStream(StreamingJob):

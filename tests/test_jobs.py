@@ -148,10 +148,18 @@ def test_the_example_settings_take_their_password_from_the_environment(monkeypat
     assert settings.source["password"] == "made-up" and "made-up" not in repr(settings)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_a_shared_folder_and_that_folder_is_used():
+    folders = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        runtime.shared_folder(session)
+    for named in ("hdfs:///one", "hdfs:///one", "hdfs:///two"):
+        session.conf["spark.checkpoint.dir"] = named
+        assert runtime.shared_folder(session) == named
+    assert folders == [None, "hdfs:///one", "hdfs:///two"]
 
 
 def test_the_command_line_exports_only_the_chosen_formats(command, odd_data, tmp_path):
@@ -182,6 +190,7 @@ def test_the_other_commands(command, odd_data, tmp_path):
     assert "2024-01-01" in command("inbox", tmp_path / "inbox", *output)
     assert "kpi_top_anomalies" in command("kpi", "--as-of", AS_OF, *settings)
     assert "forecast_period" in command("publish", ledger_path, *settings)
+    assert "better_model" in command("compare", ledger_path, *output)
     assert "correction_id" in command("correct", *settings, *output)
     assert "new|" in command("refresh", *settings, *output)
     assert "variance_pct" in command("stream", "variance", odd_data, *output)

@@ -65,6 +65,19 @@ def test_csv_lines_are_numbered_in_file_order(spark, tmp_path):
     assert rows == [(0, "2024-02", "two\nlines"), (1, "2024-01", None)]
 
 
+@pytest.mark.parametrize("header", ["period,memo", '"period","memo"'])
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, header):
+    (tmp_path / "ledger.csv").write_bytes(f"{header}\r\n2024-01,é\r\n\r\n".encode("utf-8-sig"))
+    rows = read_ledger(spark, str(tmp_path)).select("period", "memo")
+    assert rows.collect() == [("2024-01", "é")]
+
+
+def test_a_record_whose_fields_are_shifted_is_not_read_silently(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_text("department,actual_revenue\nEar, Nose,5\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_ledger(spark, str(tmp_path))
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("actual_revenue,cost\n1,2\n")
     (tmp_path / "b.csv").write_text("cost,actual_revenue\n2,1\n")
