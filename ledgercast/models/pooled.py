@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
@@ -10,7 +10,7 @@ from ledgercast.functions.periods import first_day
 from ledgercast.models.boosted import TREE_FIELDS, BoostedTrees
 from ledgercast.models.histogram import pooled_histogram
 from ledgercast.models.trees import Boosting, sum_of_trees
-from ledgercast.operators.history import History
+from ledgercast.operators.history import LOOKBACK, History
 from ledgercast.runtime import materialize
 
 # After rescaling, the twelve-month mean is nearly always 1, so its bins go to the others.
@@ -32,11 +32,13 @@ def pooled_predictions(history: History, cutoff: str, params: Boosting = Boostin
     """
     names = ["period", *history.keys, "actual_revenue"]
     complete = history.rows.where("lag_12m IS NOT NULL").select(*names, *FEATURES)
-    rows = materialize(complete).withColumn("unit", F.expr("greatest(abs(rolling_12m_avg), 1)"))
+    rows = materialize(complete).withColumn("unit", _unit())
     rows = rows.withColumns({name: F.expr(f"{name} / unit") for name in TRAILING_FEATURES})
     known = f"period <= DATE '{first_day(cutoff)}'"
     later = rows.where(f"NOT {known}")
-    training = rows.where(known).withColumn("actual_revenue", F.expr("actual_revenue / unit"))
+    # Without reversals, a month is at most twelve times its mean; with them it is held to that.
+    target = F.expr(f"greatest(-{LOOKBACK}, least({LOOKBACK}, actual_revenue / unit))")
+    training = rows.where(known).withColumn("actual_revenue", target)
     histogram = pooled_histogram(training, POOLED_BINS)
     if histogram is None:
         return later.select(*names, F.expr("double(NULL) AS prediction")).limit(0)
@@ -49,3 +51,12 @@ def pooled_predictions(history: History, cutoff: str, params: Boosting = Boostin
 
     prediction = (added(*FEATURES) + model.base_score) * F.col("unit")
     return later.select(*names, prediction.alias("prediction"))
+
+
+def _unit() -> Column:
+    """A row's twelve-month mean, or its largest feature where reversals all but cancel the mean.
+
+    Dividing by next to nothing would let one such series distort the predictions of all others.
+    """
+    largest = f"greatest(1, {', '.join(f'abs({name})' for name in TRAILING_FEATURES)})"
+    return F.expr(f"IF(100 * abs(rolling_12m_avg) < {largest}, {largest}, abs(rolling_12m_avg))")

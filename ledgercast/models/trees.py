@@ -126,6 +126,7 @@ class _Batch:
             self.values[:, place, rows] = table[:, 1:-1].T
             for feature, values in enumerate(self.values[:, place, rows]):
                 ranks[feature, place, rows] = np.sort(values).searchsorted(values)
+        self.unweighted = all((table[:, 0] == 1).all() for table in tables)
         self.keys = ranks << self.bits | np.arange(length, dtype=key_type)
 
     def add_tree(self, offer: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -165,7 +166,12 @@ class _Batch:
         """The feature, threshold and gain of the best cut in every node of one level."""
         place = (keys & (1 << self.bits) - 1) + self.series * node.shape[1]
         owner = node.take(place[0])
-        left = _Sums(*(_sums_so_far(*parts, place, owner) for parts in zip(rows, nodes)))
+        # Rows of equal weight add up alike in every feature's order, so one order serves for all.
+        weighed = place[:1] if self.unweighted else place
+        left = _Sums(
+            _sums_so_far(rows.pull, nodes.pull, place, owner),
+            _sums_so_far(rows.weight, nodes.weight, weighed, owner),
+        )
         right = _Sums(*(whole.take(owner) - part for whole, part in zip(nodes, left)))
         score = self._score(left) + self._score(right)
 

@@ -44,22 +44,21 @@ REVENUE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0
 
 def null_audit(raw: DataFrame) -> DataFrame:
     """Per column of a raw ledger: null cells, unreadable cells, and nulls left by cleaning."""
-    read = _with_read_values(raw)
-    counts = []
-    for name in dict.fromkeys((*REQUIRED, *LEDGER_AMOUNTS)):
-        if name not in raw.columns:
-            continue
-        value = name if name in SERIES_KEYS else f"_{name}"
-        stays_null = OUTCOMES.get(name) != "filled"
-        counts.append(
-            f"""struct(
-                '{name}' AS column_name,
-                {name in REQUIRED} AS required,
-                count_if({name} IS NULL) AS null_cells,
-                count_if({name} IS NOT NULL AND {value} IS NULL) AS unreadable_cells,
-                count_if({stays_null} AND _period IS NOT NULL AND {value} IS NULL) AS nulls_left)"""
-        )
-    return read.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
+
+    def counts(name: str) -> str:
+        read = name if name in SERIES_KEYS else f"_{name}"
+        filled = OUTCOMES.get(name) == "filled"
+        left = "0L" if filled else f"count_if(_period IS NOT NULL AND {read} IS NULL)"
+        return f"""struct(
+            '{name}' AS column_name,
+            {name in REQUIRED} AS required,
+            count_if({name} IS NULL) AS null_cells,
+            count_if({name} IS NOT NULL AND {read} IS NULL) AS unreadable_cells,
+            {left} AS nulls_left)"""
+
+    audited = [name for name in raw.columns if name in (*REQUIRED, *LEDGER_AMOUNTS)]
+    totals = _with_read_values(raw).selectExpr(f"array({', '.join(map(counts, audited))}) AS rows")
+    return totals.select(F.inline("rows"))
 
 
 def bad_values(raw: DataFrame) -> DataFrame:
@@ -67,22 +66,24 @@ def bad_values(raw: DataFrame) -> DataFrame:
 
     A line that is set aside is listed for its period alone. Empty cells of others are not listed.
     """
-    faults = {"period": "_period IS NULL"}
-    for name in ("year", "month"):
-        faults[name] = f"{name} IS NOT NULL AND NOT try_cast({name} AS INT) <=> {name}(_period)"
-    for name in LEDGER_AMOUNTS:
-        faults[name] = f"{name} IS NOT NULL AND _{name} IS NULL"
-    cells = [
-        f"""IF({fault} AND ({name == "period"} OR _period IS NOT NULL),
-               struct('{name}' AS column_name, string({name}) AS raw_value,
-                      '{OUTCOMES[name]}' AS outcome),
-               NULL)"""
-        for name, fault in faults.items()
-        if name in raw.columns
-    ]
+
+    def is_bad(name: str) -> str:
+        if name == "period":
+            return "_period IS NULL"
+        if name in LEDGER_AMOUNTS:
+            usable = f"_{name} IS NOT NULL"
+        else:
+            usable = f"try_cast({name} AS INT) <=> {name}(_period)"
+        return f"_period IS NOT NULL AND {name} IS NOT NULL AND NOT ({usable})"
+
+    def listed(name: str) -> str:
+        cell = f"'{name}' AS column_name, string({name}) AS raw_value"
+        return f"IF({is_bad(name)}, struct({cell}, '{OUTCOMES[name]}' AS outcome), NULL)"
+
+    cells = ", ".join(listed(name) for name in OUTCOMES if name in raw.columns)
     return (
         _with_read_values(require_columns(raw, ["line_id"]))
-        .selectExpr("line_id", "department", f"explode(array({', '.join(cells)})) AS cell")
+        .selectExpr("line_id", "department", f"explode(array({cells})) AS cell")
         .where("cell IS NOT NULL")
         .select("line_id", "cell.column_name", "department", "cell.raw_value", "cell.outcome")
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.runtime import materialize
@@ -37,10 +37,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, tasks
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1 in a leading column.
 
-    Every task keeps its own best rows, so the numbering window sees ``count`` rows at most.
+    Every task keeps its own best rows, and Spark merges those into one sorted partition.
     """
     top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    return top.selectExpr(f"int(monotonically_increasing_id() + 1) AS {name}", "*")
 
 
 def latest_per_key(

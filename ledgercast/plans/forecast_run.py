@@ -2,12 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.columns import SERIES_KEYS
 from ledgercast.models.boosted import BoostedTrees, feature_importance
-from ledgercast.models.evaluation import best_explained, champion_forecasts, compare_models, up_to
+from ledgercast.models.evaluation import (
+    COMPARED,
+    best_explained,
+    champion_forecasts,
+    compare_models,
+    up_to,
+)
 from ledgercast.models.fitted import FittedModels, Method, forecast_from_table, train
 from ledgercast.models.training import HORIZON, TRAIN_SHARE, short_series
 from ledgercast.operators.cleaning import clean_lines, require_columns
@@ -124,8 +131,8 @@ def publish_forecasts(
 
 
 def export_comparison(raw: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
-    """Write ``model_metrics`` as CSV to ``folder``, and return the models side by side."""
-    fitted = _train_all(raw, settings)
+    """Write ``model_metrics`` as CSV to ``folder``, and return both models side by side."""
+    fitted = _train_both(raw, settings)
     metrics = materialize(stack(*(models.holdout_metrics() for models in fitted)))
     export(metrics, folder, "model_metrics")
     return compare_models(metrics, settings.series_keys)
@@ -134,7 +141,7 @@ def export_comparison(raw: DataFrame, folder: str, settings: Settings = Settings
 def forecast_with_champions(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each series' forecasts from whichever model did better on its held-out rows."""
     keys = settings.series_keys
-    untrained = _train_all(raw, settings)
+    untrained = _train_both(raw, settings)
     fitted = run_together(raw.sparkSession, *(models.materialized for models in untrained))
     comparison = compare_models(stack(*(models.holdout_metrics() for models in fitted)), keys)
     return champion_forecasts(_stacked_forecasts(fitted, settings), comparison, keys)
@@ -152,6 +159,10 @@ def _train_all(raw: DataFrame, settings: Settings) -> list[FittedModels]:
     return [train(history, method, settings.train_test_split) for method in settings.methods]
 
 
+def _train_both(raw: DataFrame, settings: Settings) -> list[FittedModels]:
+    return _train_all(raw, replace(settings, models=tuple(COMPARED.values())))
+
+
 def _stacked_forecasts(fitted: Sequence[FittedModels], settings: Settings) -> DataFrame:
     return stack(*(models.forecast(settings.forecast_horizon_months) for models in fitted))
 

@@ -1,4 +1,4 @@
-"""Jobs that bring a stored table up to date by writing only what changed.
+"""Jobs that bring a stored table up to date without building it again from its sources.
 
 Each is safe to repeat, whether it finished or was stopped half way.
 """

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.money import as_doubles, exact
+from ledgercast.functions.money import exact
 from ledgercast.operators.relational import stack
 
 # The names that reports give to booked revenue.
@@ -15,27 +15,27 @@ ACTUAL_COLUMNS = ("actual_revenue", "total_actual", "monthly_revenue", "actual")
 def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """One row per output, even an empty one, with its control totals.
 
-    ``total_actual``, ``total_forecast`` and ``flagged_rows`` are null for an output that has no
-    such column. Only the figures that a caller selects are computed.
+    A figure is null for an output that lacks its column. Only the figures that a caller selects
+    are computed.
     """
-    return as_doubles(stack(*(_describe(name, rows) for name, rows in outputs.items())))
+    return stack(*(_describe(name, rows) for name, rows in outputs.items()))
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:
-    def total(*candidates: str):
-        column = next((column for column in candidates if column in rows.columns), None)
-        if column is None:
-            return F.expr("CAST(NULL AS DECIMAL)")
-        return F.coalesce(F.sum(exact(rows, column)), F.lit(0))
+    def count(column: str, aggregate: str) -> Column:
+        return F.expr(aggregate if column in rows.columns else "bigint(NULL)")
+
+    def total(*names: str) -> Column:
+        for column in names:
+            if column in rows.columns:
+                return F.coalesce(F.sum(exact(rows, column)), F.lit(0)).cast("double")
+        return F.expr("double(NULL)")
 
-    flagged = "count_if(flag != 'OK')" if "flag" in rows.columns else "bigint(NULL)"
     return rows.select(
         F.lit(name).alias("output_name"),
         F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT nullif(department, '')) AS departments")
-        if "department" in rows.columns
-        else F.expr("bigint(NULL) AS departments"),
+        count("department", "count(DISTINCT nullif(department, ''))").alias("departments"),
         total(*ACTUAL_COLUMNS).alias("total_actual"),
         total("forecast").alias("total_forecast"),
-        F.expr(f"{flagged} AS flagged_rows"),
+        count("flag", "count_if(flag != 'OK')").alias("flagged_rows"),
     )

@@ -7,13 +7,16 @@ import pytest
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
 from ledgercast.models.histogram import series_histograms
+from ledgercast.models.pooled import pooled_predictions
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees
+from ledgercast.operators.cleaning import clean_lines
+from ledgercast.operators.history import monthly_history
 from ledgercast.queries import forecasts, intake
 from ledgercast.queries.dates import BACKTEST_CUTOFF, SAVED_MODELS_CUTOFF
 from tests import brute_force
 from tests.brute_force import eligible, label, ledger_series
-from tests.odd_tables import long_series, odd_tables, write_tables
-from tests.support import assert_same_rows, assert_same_table, column
+from tests.odd_tables import long_series, months, odd_tables, write_tables
+from tests.support import assert_same_rows, assert_same_table, column, ledger
 
 
 class BoostedAlone:
@@ -148,6 +151,17 @@ def test_the_pooled_model_predicts_every_later_row(spark, any_data):
     assert np.isfinite(column(predicted, "prediction")).all()
 
 
+def test_a_series_of_cancelling_reversals_does_not_distort_the_pooled_model(spark):
+    swings = [(1e6, 0, -1e6, 0)[month % 4] for month in range(36)]
+    steady = np.random.default_rng(8).normal(100, 5, 36 * 20).round(2).tolist()
+    regions = [region for region in range(21) for _ in range(36)]
+    periods = months("2023-01", 36) * 21
+    raw = ledger(spark, region=regions, period=periods, actual_revenue=swings + steady)
+    predicted = pooled_predictions(monthly_history(clean_lines(raw)), BACKTEST_CUTOFF)
+    error = predicted.where("region != '0'").selectExpr("avg(abs(actual_revenue - prediction))")
+    assert error.first()[0] < 25
+
+
 def test_the_pooled_model_beats_each_of_its_features_on_realistic_series(spark, sample_data):
     predicted = forecasts.pooled_boosted_model(spark, sample_data)
     rows = predicted.join(intake.product_line_features(spark, sample_data), predicted.columns[:-1])
