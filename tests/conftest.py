@@ -11,7 +11,8 @@ from tests.odd_tables import long_series, odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-Dderby.stream.error.file={scratch}/derby.log -XX:ReservedCodeCacheSize=1g"
+    java_options = "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+    java_options += f" -Dderby.stream.error.file={scratch}/derby.log"
     session = (
         # Every task gets a second attempt, as it would on a cluster.
         SparkSession.builder.master("local[*, 2]")
