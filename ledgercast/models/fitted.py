@@ -1,9 +1,9 @@
 """Training and scoring per-series models, whichever method fits them.
 
-An ordinary series is gathered into one row, and its model is a column computed from that row, so
-training, testing and forecasting add no shuffle or join to the one that ordered the series. Of a
-series too long for that, the method first condenses the training rows, and the fitted model is
-joined back to the series block by block.
+An ordinary series is gathered into one row, and its model is a column computed from that row. So
+after the shuffle that ordered the series, training and forecasting move nothing, and testing only
+one row of error sums per series. Of a series too long for that, the method first condenses the
+training rows, and the fitted model is joined back to the series block by block.
 """
 
 from dataclasses import dataclass, replace

@@ -122,6 +122,10 @@ def test_a_long_series_is_learned_alike_in_any_row_order(spark, long_series_data
     assert hot.train_rows + hot.test_rows == 13_000 - 12 and hot.r2 > 0.9
     assert (copies.rmse, copies.r2) == (0, 1)
 
+    end = forecasts.boosted_learning_curve(spark, long_series_data).where("trees = 200").first()
+    means = metrics.selectExpr("count(*)", "avg(train_rmse)", "avg(rmse)").first()
+    assert end[1:] == pytest.approx(tuple(means), abs=0.01)
+
     lines = odd_tables()["revenue_ledger"] + long_series()
     random.Random(2).shuffle(lines)
     for part in range(3):

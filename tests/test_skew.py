@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.operators import skew
+from ledgercast.operators.accuracy import forecast_variance
+from ledgercast.operators.cleaning import clean_lines
+from ledgercast.operators.features import prepared_ledger
 from ledgercast.operators.history import BLOCK_ROWS
 from ledgercast.operators.relational import number_rows
 from ledgercast.plans.forecast_run import ledger_history
 from ledgercast.queries import accuracy, forecasts, intake, updates, variance, warehouse
 from ledgercast.sources.tables import read_table
-from tests.support import assert_same_table, column, physical_plan, run_sql, session_setting
+from tests.support import assert_same_table, column, ledger, physical_plan, run_sql, session_setting
 from tests.test_queries_against_sql import STATED_RESULTS
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -62,6 +65,25 @@ def test_identical_rows_of_a_hot_group_are_spread(spark, salting):
         assert largest_share(lookup.join(rows)) < 0.3
 
 
+def test_a_hot_forecast_key_is_spread_even_if_nothing_was_booked_for_it(spark):
+    published = spark.range(skew.HOT_GROUP_ROWS + 2).selectExpr(
+        "'Imaging' AS department",
+        "'North' AS region",
+        "IF(id = 0, '2024-01', '2030-01') AS forecast_period",
+        "1D AS forecast",
+    )
+    with session_setting(spark, BROADCAST_LIMIT, "-1"):
+        graded = forecast_variance(clean_lines(ledger(spark)), published)
+        assert "_salt" in physical_plan(graded) and column(graded, "period") == ["2024-01"]
+
+
+def test_many_identical_unnamed_lines_without_ids_are_all_kept(spark):
+    copies = spark.range(BLOCK_ROWS + 5).selectExpr(
+        "'2024-01' AS period", "string(NULL) AS department", "'N' AS region", "1D AS actual_revenue"
+    )
+    assert column(prepared_ledger(clean_lines(copies)), "lag_1m") == [None] * (BLOCK_ROWS + 5)
+
+
 @pytest.mark.parametrize("count", [0, 3, 5000])
 def test_rows_are_numbered_across_partitions(spark, count):
     numbered = number_rows(spark.range(count), [F.desc("id")], "place", tasks=7)
@@ -83,6 +105,15 @@ def test_queries_give_the_same_rows_when_salted(spark, odd_data, salting, query)
     assert_same_table(query(spark, odd_data), run_sql(STATED_RESULTS[query], odd_data))
 
 
+def test_long_series_are_modelled_alike_when_nothing_may_be_broadcast(
+    spark, long_series_data, monkeypatch
+):
+    usual = forecasts.linear_holdout_metrics(spark, long_series_data).toArrow()
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 2000)
+    with session_setting(spark, BROADCAST_LIMIT, "-1"):
+        assert_same_table(forecasts.linear_holdout_metrics(spark, long_series_data), usual)
+
+
 def test_a_long_series_is_cut_into_blocks(spark, long_series_data):
     history = ledger_history(read_table(spark, long_series_data, "revenue_ledger"))
     assert history.longest > 3 * BLOCK_ROWS
