@@ -240,7 +240,8 @@ def _document_totals(texts: DataFrame, costs: Lookup, broadcast_fragments: int)
     rows = map_partitions(texts, look_up, f"doc_id long, fragment binary, totals struct<{fields}>")
     # A row of totals matches no fragment; its id spreads it better than a null key would.
     keyed = rows.withColumn("fragment", F.expr("coalesce(fragment, binary(string(doc_id)))"))
-    joined = ("0", "0", "sign(occurrences)", "log10(occurrences + 1)", "bits")
+    of_token = f"IF({_IS_BODY}, occurrences, 0)"
+    joined = ("0", "0", f"sign({of_token})", f"log10({of_token} + 1)", "bits")
     sums = (f"sum(coalesce(totals.{name}, {of})) AS {name}" for name, of in zip(_TOTALS, joined))
     return keyed.join(costs.side(), "fragment", "left").groupBy("doc_id").agg(*map(F.expr, sums))
 
