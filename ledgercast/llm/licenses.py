@@ -11,7 +11,9 @@ explains the most wins, and then the earlier template. Other odd rows follow the
 :mod:`ledgercast.llm`. The scan shuffles no text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,16 @@ def scan_licenses(
     )
 
 
+class _Passage(NamedTuple):
+    """A span of bigrams; ``explained`` counts those shared with the template, less all others."""
+
+    template: int
+    start: int
+    end: int
+    dice: float
+    explained: int
+
+
 class _Matcher:
     """The bigrams of all templates, and the search for passages that are close to one."""
 
@@ -88,12 +100,15 @@ class _Matcher:
             passages = [
                 passage
                 for template in np.flatnonzero(shared >= self._least_shared)
-                for passage in self._passages(bigrams[doc], template)
+                for passage in _best_apart(self._passages(bigrams[doc], template), "dice")
+            ]
+            found[doc] = [
+                (*self._labels[best.template], best.dice, best.start, best.end + 1)
+                for best in _best_apart(passages, "explained")
             ]
-            found[doc] = self._without_overlaps(passages, len(bigrams[doc]))
         return found
 
-    def _passages(self, bigrams: np.ndarray, template: int) -> Iterator[tuple]:
+    def _passages(self, bigrams: np.ndarray, template: int) -> Iterator[_Passage]:
         """The best passage from each place where the text starts to follow the template."""
         wanted, longest = self._sets[template], self._longest_passage[template]
         is_hit = np.isin(bigrams, wanted)
@@ -108,15 +123,16 @@ class _Matcher:
             best = np.argmax(shared / sizes)
             dice, unshared = 2 * shared[best] / sizes[best], sizes[best] - 2 * shared[best]
             if dice >= self._floor:
-                yield unshared - shared[best], template, start, start + new[best] + 1, dice
-
-    def _without_overlaps(self, passages: list[tuple], n_bigrams: int) -> list[tuple]:
-        taken, kept = np.zeros(n_bigrams, bool), []
-        for _, template, start, end, dice in sorted(passages):
-            if not taken[start:end].any():
-                taken[start:end] = True
-                kept.append((*self._labels[template], dice, start, end + 1))
-        return kept
+                yield _Passage(template, start, start + new[best] + 1, dice, shared[best] - unshared)
+
+
+def _best_apart(passages: Iterable[_Passage], merit: str) -> Iterator[_Passage]:
+    """The passages that overlap no better one, best first; of equals, the first given wins."""
+    taken = set()
+    for passage in sorted(passages, key=attrgetter(merit), reverse=True):
+        if taken.isdisjoint(bigrams := range(passage.start, passage.end)):
+            taken.update(bigrams)
+            yield passage
 
 
 def _bigrams(texts: pa.Array) -> Ragged:
