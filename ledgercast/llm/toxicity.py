@@ -1,9 +1,10 @@
 """Scoring toxicity with a factorization machine over hashed terms (Rendle, 2010).
 
 A text's terms are its words and their stems, hashed to 32 bits; words are runs of ASCII letters,
-digits and non-ASCII characters, with A-Z in lower case. Beside a weight, each term has a vector,
-and every two terms in a text add the product of their vectors. The model can thus learn that an
-insult is toxic next to the name of a group although neither is on its own.
+digits and non-ASCII characters, with A-Z in lower case. A term's value is the logarithm of its
+rate in the text. Beside a weight, each term has a vector, and every two terms in a text add the
+product of their vectors. The model can thus learn that an insult is toxic next to the name of a
+group although neither is on its own.
 
 An empty or null text has no terms and scores the bias alone. A null label is no label, and a
 document with several labels is toxic if any says so. With no label at all, every score is 0.5.
@@ -23,6 +24,8 @@ from ledgercast.llm.hashing import SPLIT_AT_PUNCTUATION, Words
 from ledgercast.runtime import materialize_and_measure
 
 _STEM_BYTES = 6
+# Rates are per thousand terms, of a text taken as this much longer so that short ones stay calm.
+_RATE_DAMPING = 500
 _EXAMPLES_PER_STEP = 512
 
 
@@ -32,17 +35,18 @@ class Training:
 
     The model is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their
     ids. It uses the ``telling_terms`` terms that go most with the label, and the ``common_terms``
-    most frequent ones, which may matter only in pairs. The fit holds one bit per example and term.
+    most frequent ones, which may matter only in pairs. The fit runs in the calling process and
+    holds two bytes per example and term, 30 MB at the defaults.
     """
 
     max_examples: int = 20_000
     telling_terms: int = 512
-    common_terms: int = 512
+    common_terms: int = 256
     factors: int = 8
     steps: int = 600
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.02
-    factor_penalty: float = 1.0
+    learning_rate: float = 0.04
+    weight_penalty: float = 0.5
+    factor_penalty: float = 2.0
     seed: int = 0
 
 
@@ -55,11 +59,12 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of a 0/1 matrix with a column per term."""
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        log_odds = self.bias + present @ alone + ((present @ self.factors) ** 2).sum(axis=1) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of a matrix with a column per term."""
+        all_products = ((values @ self.factors) ** 2).sum(axis=1)
+        with_themselves = values**2 @ (self.factors**2).sum(axis=1)
+        log_odds = self.bias + values @ self.weights + (all_products - with_themselves) / 2
+        return np.exp(-np.logaddexp(0, -log_odds.astype(np.float64)))
 
 
 def train_toxicity(
@@ -75,38 +80,30 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
         .limit(training.max_examples)
     )
-
-    def hash_terms(batch: pa.RecordBatch) -> dict:
-        terms, _ = _terms(batch["text"]).sorted().counted()
-        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": terms.to_lists()}
-
-    labelled = texts.join(F.broadcast(sample), "doc_id")
     examples, sizes = materialize_and_measure(
-        map_batches(labelled, hash_terms, "doc_id long, toxic int, terms array<int>"),
+        texts.join(F.broadcast(sample), "doc_id"),
         n_examples="count(*)",
         n_toxic="count_if(toxic = 1)",
     )
-    terms = _chosen_terms(examples, training, **sizes)
+    terms, evidence = _chosen_terms(examples, training, **sizes)
 
-    def mark_terms(batches):
-        for batch in batches:
-            lists = batch["terms"]
-            held = Ragged.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-            marks = [row.tobytes() for row in np.packbits(_presence(held, terms), axis=1)]
-            yield batch.drop_columns("terms").append_column("marks", pa.array(marks, pa.binary()))
+    def encode_examples(batch: pa.RecordBatch) -> dict:
+        values = _term_values(batch["text"], terms).astype(np.float16)
+        rows = pa.array([row.tobytes() for row in values])
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "values": rows}
 
-    marked = examples.mapInArrow(mark_terms, "doc_id long, toxic int, marks binary")
-    marked = marked.toArrow().sort_by("doc_id")
-    marks = Ragged.of_bytes(marked["marks"]).values.reshape(len(marked), (len(terms) + 7) // 8)
-    return _fitted(terms, marks, marked["toxic"].to_numpy(), training)
+    encoded = map_batches(examples, encode_examples, "doc_id long, toxic int, values binary")
+    table = encoded.toArrow().sort_by("doc_id")
+    values = Ragged.of_bytes(table["values"], np.float16).values.reshape(len(table), len(terms))
+    return _fitted(terms, evidence, values, table["toxic"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Per document: ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 up."""
 
     def score(batch: pa.RecordBatch) -> dict:
-        present = _presence(_terms(batch["text"]), model.terms)
-        return {"doc_id": batch["doc_id"], "score": model.probabilities(present.astype(np.float64))}
+        values = _term_values(batch["text"], model.terms)
+        return {"doc_id": batch["doc_id"], "score": model.probabilities(values)}
 
     scores = map_batches(document_texts(docs), score, "doc_id long, score double")
     return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -119,66 +116,101 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(both.ravel(), 2 * whole.offsets)
 
 
-def _presence(held: Ragged, terms: np.ndarray) -> np.ndarray:
-    """A matrix that says which of the sorted ``terms`` each row holds."""
+def _log_rate(count: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Rounded to a binary fraction, so that sums of these do not depend on their order."""
+    return np.rint(64 * np.log2(1 + 1000 * count / (length + _RATE_DAMPING))) / 64
+
+
+def _term_values(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+    """A matrix with the value of each of the sorted ``terms`` in each text."""
+    everything = _terms(texts)
     possible = np.zeros(1 << 16, bool)
     possible[terms.astype(np.uint16)] = True
-    held = held.where(possible[held.values.astype(np.uint16)])
+    held, count = everything.where(possible[everything.values.astype(np.uint16)]).sorted().counted()
     column = np.minimum(np.searchsorted(terms, held.values), len(terms) - 1)
     found = terms[column] == held.values
-    present = np.zeros((len(held), len(terms)), bool)
-    present[held.owners[found], column[found]] = True
-    return present
+    row = held.owners[found]
+    values = np.zeros((len(held), len(terms)), np.float32)
+    values[row, column[found]] = _log_rate(count[found], everything.lengths[row])
+    return values
 
 
 def _chosen_terms(
     examples: DataFrame, training: Training, n_examples: int, n_toxic: int
-) -> np.ndarray:
-    """The terms with the largest chi-squared statistic against the label, and the most common."""
-    rate = n_toxic / max(n_examples, 1)
-    counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"), F.sum("toxic").alias("toxic"))
-        .where("holders > 1")
-    )
-    holders = F.col("holders")
-    association = (F.col("toxic") - rate * holders) ** 2 / (holders * (n_examples + 1 - holders))
-    telling = counts.orderBy(association.desc(), "term").limit(training.telling_terms)
-    common = counts.orderBy(holders.desc(), "toxic", "term").limit(training.common_terms)
-    return np.unique(telling.union(common).toArrow()["term"].to_numpy())
+) -> tuple[np.ndarray, np.ndarray]:
+    """The model's terms, and for each the z-score of its correlation with the label."""
+    share = n_toxic / max(n_examples, 1)
+
+    def sum_by_term(batch: pa.RecordBatch) -> dict:
+        everything = _terms(batch["text"])
+        held, count = everything.sorted().counted()
+        value = _log_rate(count, everything.lengths[held.owners])
+        in_toxic = value * batch["toxic"].to_numpy()[held.owners]
+        distinct = pa.array(held.values).dictionary_encode()
+        parts = {"holders": None, "total": value, "squares": value**2, "in_toxic": in_toxic}
+        sums = {name: np.bincount(distinct.indices, part) for name, part in parts.items()}
+        return {"term": distinct.dictionary, **sums}
+
+    schema = "term int, holders long, total double, squares double, in_toxic double"
+    partial = map_batches(examples, sum_by_term, schema)
+    sums = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    spread = F.col("squares") - F.col("total") ** 2 / max(n_examples, 1)
+    excess = F.abs(F.col("in_toxic") - share * F.col("total"))
+    evidence = (excess / F.sqrt(0.1 + spread * share * (1 - share))).alias("evidence")
+    rated = sums.where("holders > 1").select("term", "holders", evidence)
+    telling = rated.orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
+    common = rated.orderBy(F.desc("holders"), "term").limit(training.common_terms)
+    chosen = telling.union(common).toArrow()
+    terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return terms, chosen["evidence"].to_numpy()[first]
 
 
 def _fitted(
-    terms: np.ndarray, marks: np.ndarray, toxic: np.ndarray, training: Training
+    terms: np.ndarray,
+    evidence: np.ndarray,
+    values: np.ndarray,
+    toxic: np.ndarray,
+    training: Training,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss with Adam, under an L1 penalty on weights and L2 on factors."""
+    """Minimise the logistic loss with Adam, under an L2 penalty on the factors and an L1 penalty
+    on each weight that falls with its term's evidence (the adaptive lasso of Zou, 2006)."""
     random = np.random.default_rng(training.seed)
-    factors = random.normal(0, 0.01, (len(terms), training.factors))
-    model = FactorizationMachine(terms, np.zeros(1), np.zeros(len(terms)), factors)
+    bias, weights = np.zeros(1, np.float32), np.zeros(len(terms), np.float32)
+    factors = random.normal(0, 0.01, (len(terms), training.factors)).astype(np.float32)
+    model = FactorizationMachine(terms, bias, weights, factors)
     if not len(toxic):
         return model
-    parameters = (model.bias, model.weights, model.factors)
-    moments = [np.zeros((2, *values.shape)) for values in parameters]
-    # Chance associations shrink with the root of the number of examples, and so do the penalties.
-    noise = len(toxic) ** -0.5
+    weight_penalties = training.weight_penalty / (len(toxic) * (evidence + 0.01))
+    factor_penalty = training.factor_penalty / len(toxic) ** 0.5
     # A step in all the factors moves a text's score by the square of its number of terms.
-    rates = np.array([1, 1, max(np.bitwise_count(marks).sum() / len(toxic), 1) ** -0.5 / 2])
-    for step in range(1, training.steps + 1):
+    factor_rate = max(np.count_nonzero(values) / len(toxic), 1) ** -0.5 / 4
+    optimizers = _Adam(bias), _Adam(weights), _Adam(factors, factor_rate)
+    for step in range(training.steps):
         rows = random.choice(len(toxic), min(_EXAMPLES_PER_STEP, len(toxic)), replace=False)
-        present = np.unpackbits(marks[rows], axis=1, count=len(terms)).astype(np.float64)
-        error = (model.probabilities(present) - toxic[rows]) / len(rows)
-        by_term = error @ present
-        by_factor = present.T @ (error[:, None] * (present @ factors)) - by_term[:, None] * factors
+        batch = values[rows].astype(np.float32)
+        error = ((model.probabilities(batch) - toxic[rows]) / len(rows)).astype(np.float32)
+        by_factor = batch.T @ (error[:, None] * (batch @ factors))
         gradients = (
-            error.sum(keepdims=True),
-            by_term + noise * training.weight_penalty * np.sign(model.weights),
-            by_factor + noise * training.factor_penalty * factors,
+            error.sum(),
+            error @ batch + weight_penalties * np.sign(weights),
+            by_factor + (factor_penalty - error @ batch**2)[:, None] * factors,
         )
         pace = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-        for values, gradient, (mean, square), rate in zip(parameters, gradients, moments, rates):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            values -= pace * rate * mean / (1 - 0.9**step) / scale
+        for optimizer, gradient in zip(optimizers, gradients):
+            optimizer.step(gradient, pace)
     return model
+
+
+class _Adam:
+    """Updates one array of parameters in place (Kingma and Ba, 2015)."""
+
+    def __init__(self, parameters: np.ndarray, rate: float = 1.0):
+        self._parameters, self._rate = parameters, rate
+        self._mean = self._square = self._steps = 0
+
+    def step(self, gradient: np.ndarray, pace: float) -> None:
+        self._steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.99 * self._square + 0.01 * gradient**2
+        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.99**self._steps)
+        self._parameters -= pace * self._rate * mean / (np.sqrt(square) + 1e-8)

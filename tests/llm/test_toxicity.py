@@ -25,11 +25,11 @@ def labelled(spark, labels):
 
 def test_a_score_is_the_sum_over_terms_and_their_pairs():
     dice = np.random.default_rng(1)
-    weights, factors, held = dice.normal(size=6), dice.normal(size=(6, 3)), [0, 2, 3, 5]
+    weights, factors, x = dice.normal(size=6), dice.normal(size=(6, 3)), dice.random(6)
     model = FactorizationMachine(np.arange(6), np.array([-1.0]), weights, factors)
-    total = -1 + weights[held].sum() + sum(factors[i] @ factors[j] for i, j in combinations(held, 2))
-    present = np.isin(np.arange(6), held)[None].astype(float)
-    assert model.probabilities(present) == pytest.approx([1 / (1 + math.exp(-total))])
+    pairs = sum(x[i] * x[j] * factors[i] @ factors[j] for i, j in combinations(range(6), 2))
+    expected = 1 / (1 + math.exp(1 - x @ weights - pairs))
+    assert model.probabilities(x[None]) == pytest.approx([expected])
 
 
 def test_pairs_are_learned_that_single_weights_cannot_tell(spark):
