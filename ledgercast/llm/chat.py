@@ -154,7 +154,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """The turns of a formatted conversation, as an array of their original ``role`` and ``text``."""
+    """The turns of a formatted conversation, as an array of original ``role`` and ``text``."""
     before, between, after = map(re.escape, template.other_role)
     openings = "|".join(re.escape(role.opening) for role in template.roles.values())
     closings = "|".join(re.escape(role.closing) for role in template.roles.values())

@@ -54,7 +54,7 @@ class Words:
         return Ragged(scramble(keys), self._offsets)
 
     def stem_hashes(self, size: int) -> Ragged:
-        """Per text, the hash of each word's first ``size`` bytes, at most 8, as if it ended there."""
+        """Per text, the hash of each word's first ``size`` bytes, at most 8, as a word."""
         lengths = np.minimum(self._lengths, size)
         keys = self._read(self._starts, lengths) + lengths.astype(np.uint64) * GOLDEN
         return Ragged(scramble(keys), self._offsets)

@@ -123,7 +123,8 @@ class _Matcher:
             best = np.argmax(shared / sizes)
             dice, unshared = 2 * shared[best] / sizes[best], sizes[best] - 2 * shared[best]
             if dice >= self._floor:
-                yield _Passage(template, start, start + new[best] + 1, dice, shared[best] - unshared)
+                end = start + new[best] + 1
+                yield _Passage(template, start, end, dice, shared[best] - unshared)
 
 
 def _best_apart(passages: Iterable[_Passage], merit: str) -> Iterator[_Passage]:

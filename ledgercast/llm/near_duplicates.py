@@ -57,7 +57,7 @@ class NearDuplicates:
 
 
 def duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """Per document: ``class_id``, the smallest ``doc_id`` of its class, and ``kept`` for that one."""
+    """Per document: ``class_id``, the smallest ``doc_id`` of its class, which alone is ``kept``."""
     texts = document_texts(docs)
     sketches = materialize(_sketches(texts, search))
     originals = Lookup(

@@ -114,7 +114,7 @@ class Bm25Index:
 
 
 def _pieces(lengths: np.ndarray, index: Bm25Index, packing: Packing) -> Iterator[tuple]:
-    """``(document, start, length, place)`` per piece; ``place`` counts the shard's tokens so far."""
+    """``(document, start, length, place)`` per piece; ``place`` counts the tokens before it."""
     unused = np.ones(len(lengths), bool)
     place, seed, scores = 0, None, None
     for _ in range(len(lengths)):

@@ -72,7 +72,8 @@ def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> D
     """All documents, with each repeated passage left only in the first one that holds it."""
     texts = document_texts(docs)
     matches = _matches(texts, materialize(_anchors(texts, passages)), passages)
-    return without_word_spans(docs, merged_spans(matches.where("is_later"), spans="true"), WHITESPACE)
+    removed = merged_spans(matches.where("is_later"), spans="true")
+    return without_word_spans(docs, removed, WHITESPACE)
 
 
 def _anchors(texts: DataFrame, passages: Passages) -> DataFrame:

@@ -92,7 +92,7 @@ def test_odd_rows_read_back_in_a_defined_order(spark):
     rows = [(i, *turn) for i, own in expected.items() for turn in reversed(own)]
     examples = format_conversations(turns(spark, [*rows, (None, 0, "user", "lost")]))
     found = by_id(read_back(examples), "conv_id")
-    assert {i: row["complete"] for i, row in found.items()} == {1: False, 2: False, 3: True, 4: True}
+    assert [found[conv_id]["complete"] for conv_id in sorted(found)] == [False, False, True, True]
     for conv_id, own in expected.items():
         listing = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
         replies = "".join(text for _, role, text in own if role == "assistant")

@@ -79,7 +79,8 @@ def test_the_index_scores_by_the_bm25_formula():
 
 def test_odd_rows_and_a_large_group_of_copies_fill_even_shards(spark):
     texts = ODD_TEXTS | dict.fromkeys(range(2000), phrase(30, "copy"))
-    packing, expected = replace(standard_packing(), window=512, shard_tokens=40_000), token_ids(texts)
+    packing = replace(standard_packing(), window=512, shard_tokens=40_000)
+    expected = token_ids(texts)
     pieces = pack_documents(corpora.untidy_documents(spark, texts), packing).toArrow().to_pylist()
     assert all(piece["token_ids"] == piece_bytes(piece, expected) for piece in pieces)
     lengths = sequence_lengths(pieces, expected)

@@ -108,5 +108,6 @@ def test_the_sample_corpus(spark, sample_data):
     assert_same_table(found.select(*expected.column_names), expected)
     rows = by_id(found.where("NOT base_failed"))
     labels = corpora.run_sql("FROM labels", sample_data).to_pylist()
-    right = [rows[row["doc_id"]]["kept"] == row["quality"] for row in labels if row["doc_id"] in rows]
+    judged = [label for label in labels if label["doc_id"] in rows]
+    right = [rows[label["doc_id"]]["kept"] == label["quality"] for label in judged]
     assert sum(right) >= 0.99 * len(right)

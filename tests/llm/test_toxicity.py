@@ -52,7 +52,8 @@ def test_pairs_are_learned_that_single_weights_cannot_tell(spark):
 
 def test_odd_rows_and_a_bounded_sample(spark):
     texts = {i: prose(30, i) + f" {INSULTS[0].upper()}!" * (i % 4 == 0) for i in range(400)}
-    labels = [(i, int(i % 4 == 0)) for i in range(300)] + [(0, 0), (9001, None), (None, 1), (777, 1)]
+    labels = [(i, int(i % 4 == 0)) for i in range(300)]
+    labels += [(0, 0), (9001, None), (None, 1), (777, 1)]
     docs, training = corpora.untidy_documents(spark, texts | ODD_TEXTS), Training(max_examples=200)
     model = train_toxicity(docs, labelled(spark, labels), training)
     found = by_id(score_toxicity(docs, model))
