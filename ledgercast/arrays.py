@@ -24,9 +24,13 @@ def pack(fields: Sequence[str], where: str = "true") -> Column:
 
 
 def unpack(packs: pa.ListArray, fields: Sequence[str]) -> list[np.ndarray]:
-    """Each array of structs in an Arrow batch as a matrix, with one column per named field."""
+    """Each array of structs in an Arrow batch as a matrix, with one column per named field.
+
+    A sum or mean of amounts near the largest double can overflow; it counts as that largest.
+    """
     rows = packs.flatten()
-    return _cut(packs, np.column_stack([rows.field(name) for name in fields]).astype(np.float64))
+    values = np.column_stack([rows.field(name) for name in fields]).astype(np.float64)
+    return _cut(packs, np.nan_to_num(values, copy=False))
 
 
 def from_lists(lists: pa.ListArray) -> list[np.ndarray]:

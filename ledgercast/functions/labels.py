@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgercast.functions.money import double
+
 # Default limits, in percent: of one line's budget variance, of a department month's, of the
 # warehouse status report, and of accurate and acceptable forecasts.
 LINE_THRESHOLD_PCT = 5.0
@@ -18,19 +20,20 @@ BUDGET_STATUSES = ("OVER BUDGET", "UNDER BUDGET", "ON TRACK")
 
 def line_flag(variance_pct: str, threshold_pct: float = LINE_THRESHOLD_PCT) -> Column:
     """One of ``LINE_FLAGS``; a variance of exactly the threshold is on track."""
-    return _band(variance_pct, f"{threshold_pct}D", f"-{threshold_pct}D", LINE_FLAGS)
+    return _band(variance_pct, threshold_pct, LINE_FLAGS)
 
 
 def report_flag(variance_pct: str, threshold_pct: float = REPORT_THRESHOLD_PCT) -> Column:
     """One of ``REPORT_FLAGS``; a variance of exactly the threshold is OK."""
-    return _band(variance_pct, f"{threshold_pct}D", f"-{threshold_pct}D", REPORT_FLAGS)
+    return _band(variance_pct, threshold_pct, REPORT_FLAGS)
 
 
 def budget_status(actual: str, budget: str, tolerance_pct: float = STATUS_TOLERANCE_PCT) -> Column:
     """One of ``BUDGET_STATUSES``, from exact amounts rather than from a rounded percentage."""
-    upper = f"{budget} * (100 + {tolerance_pct}BD)"
-    lower = f"{budget} * (100 - {tolerance_pct}BD)"
-    return _band(f"{actual} * 100", upper, lower, BUDGET_STATUSES)
+    above, below = (
+        double(f"${actual} * 100 - ${budget} * (100 {sign} {tolerance_pct}BD)") for sign in "+-"
+    )
+    return _label(f"{above} > 0", f"{below} < 0", BUDGET_STATUSES)
 
 
 def accuracy_flag(error_pct: str, bands_pct: tuple[float, float] = ACCURACY_BANDS_PCT) -> Column:
@@ -43,10 +46,12 @@ def accuracy_flag(error_pct: str, bands_pct: tuple[float, float] = ACCURACY_BAND
     )
 
 
-def _band(value: str, upper: str, lower: str, labels: tuple[str, str, str]) -> Column:
+def _band(value: str, limit: float, labels: tuple[str, str, str]) -> Column:
+    return _label(f"{value} > {limit}D", f"{value} < -{limit}D", labels)
+
+
+def _label(is_above: str, is_below: str, labels: tuple[str, str, str]) -> Column:
     above, below, within = labels
     return F.expr(
-        f"""CASE WHEN {value} > {upper} THEN '{above}'
-                 WHEN {value} < {lower} THEN '{below}'
-                 ELSE '{within}' END"""
+        f"CASE WHEN {is_above} THEN '{above}' WHEN {is_below} THEN '{below}' ELSE '{within}' END"
     )

@@ -1,28 +1,39 @@
-"""Exact arithmetic on amounts.
+"""Exact arithmetic on amounts of any size.
 
-Amounts enter and leave the library as doubles, and a double stands for the decimal it prints
-as. Sums, comparisons and rounding are done on those decimals, so a total never depends on the
-partitioning and a half-cent tie always goes the same way. ``AMOUNT`` holds twenty digits before
-the point and ten after it; a larger amount fails the job instead of being miscounted.
+Amounts enter and leave the library as doubles, and a double stands for the decimal it prints as.
+In between, an *exact amount* is the sum of two parts. ``fixed`` is a decimal with ten places, and
+holds all of an ordinary amount, so a total never depends on the partitioning and a half-cent tie
+always goes the same way. ``rest`` is a double that carries what does not fit there: amounts from
+1e15 up, and digits past the tenth place. No finite amount overflows or vanishes.
+
+A *formula* is SQL that is linear in exact amounts, whose columns it marks with ``$``, such as
+``$actual - $budget`` or ``sum(IF(booked, $actual, 0))``. It is evaluated once for each part.
 """
 
+import re
 from collections.abc import Sequence
+from decimal import Decimal
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import StructType
 
 from ledgercast.columns import quoted
 
-AMOUNT = "DECIMAL(30,10)"
+FIXED = "DECIMAL(30,10)"
+PARTS = ("fixed", "rest")
+
+# An amount this large goes into the rest, which leaves room to add up 1e13 of the others.
+_LARGE = "1e15"
+# A result this large goes into the rest.
+_TOO_LARGE = "1e19"
+_AMOUNT_NAME = re.compile(r"\$(`(?:[^`]|``)*`|\w+)")
 
 # An ASCII decimal with optional sign, fraction, exponent and outer spaces. Spark's own cast is
 # too lenient: it also reads "12d", "NaN" and hexadecimal.
 NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-_TOO_LARGE = "An amount is so large that it cannot be represented exactly"
-
 
 class Ties(Enum):
     """Where a value exactly half way goes: to the even neighbour, or away from zero."""
@@ -47,7 +58,7 @@ def parse_amount(text: str) -> Column:
 
 def plain_text(value: str) -> Column:
     """A double as text that reads back the same, but ``12500000.5`` and not ``1.25000005E7``."""
-    in_full = rf"regexp_replace(string(CAST({value} AS {AMOUNT})), r'\B0+$', '')"
+    in_full = rf"regexp_replace(string(CAST({value} AS {FIXED})), r'\B0+$', '')"
     return F.expr(f"IF(abs({value}) BETWEEN 1e7 AND 1e19, {in_full}, string({value}))")
 
 
@@ -57,48 +68,80 @@ def parse_count(text: str) -> Column:
 
 
 def exact(rows: DataFrame, name: str) -> Column:
-    """A numeric column of ``rows`` as an exact amount.
+    """A column of ``rows``, numeric or exact already, as an exact amount."""
+    if _is_exact(rows, name):
+        return F.expr(quoted(name))
+    return F.expr(f"IF({quoted(name)} IS NULL, NULL, {_pair(*_split(rows, name))})")
 
-    Spark casts a double to a decimal by printing and parsing it. Whole cents, which nearly all
-    amounts are, take a shortcut through an integer that is several times faster. Outside
-    ANSI mode Spark would turn too large an amount into null, so that case is checked.
-    """
-    value = quoted(name)
-    general = f"CAST({value} AS {AMOUNT})"
-    if not isinstance(rows.schema[name].dataType, DoubleType):
-        return F.expr(general)
-    if rows.sparkSession.conf.get("spark.sql.ansi.enabled").lower() != "true":
-        general = f"coalesce({general}, IF({value} IS NULL, NULL, raise_error('{_TOO_LARGE}')))"
-    cents = f"rint({value} * 100)"
-    shortcut = f"CAST(CAST(floor({cents}) AS DECIMAL(20,0)) * 0.01 AS {AMOUNT})"
-    return F.expr(f"IF({cents} / 100 = {value} AND abs({value}) < 1e13, {shortcut}, {general})")
 
+def exact_literal(fixed: Decimal | None, rest: float | None) -> Column:
+    """The exact amount with these parts; a missing one is 0."""
+    return F.expr(_joined(f"CAST('{fixed or 0}' AS DECIMAL(38,10))", f"double('{rest or 0}')"))
 
-def total(amount: str) -> Column:
-    """The sum of an exact amount, null if it has no values.
 
-    The cast gives back the spare digits of Spark's sum type; without them, later arithmetic
-    would be cut short behind the point.
-    """
-    return F.expr(f"CAST(sum({amount}) AS {AMOUNT})")
+def amount(formula: str) -> Column:
+    """The result of a formula as an exact amount."""
+    return F.expr(_joined(*_parts(formula)))
+
+
+def double(formula: str) -> str:
+    """SQL for the result of a formula as the nearest double, whose sign is the exact one."""
+    fixed, rest = _parts(formula)
+    return f"(double({fixed}) + {rest})"
+
+
+def magnitude(formula: str) -> str:
+    """The formula for the absolute value of another."""
+    return f"IF({double(formula)} < 0, -({formula}), {formula})"
+
+
+def sum_of(rows: DataFrame, name: str) -> Column:
+    """An aggregate: the exact sum of a column as a double, and 0 if it has no values."""
+    fixed, rest = _split(rows, name)
+    return F.expr(f"coalesce(double(sum({fixed})) + sum({rest}), 0)")
+
+
+def or_zero(rows: DataFrame, name: str) -> Column:
+    """A numeric or exact column with 0 for null."""
+    return F.expr(f"coalesce({quoted(name)}, {_pair('0', '0D') if _is_exact(rows, name) else 0})")
 
 
-def times(amount: str, count: str) -> Column:
+def share_of(rows: DataFrame, name: str, share: float) -> Column:
+    """A column times a decimal fraction: an exact amount if the column is one, else a double."""
+    fixed, rest = (f"({part} * {share}BD)" for part in _split(rows, name))
+    if not _is_exact(rows, name):
+        return F.expr(f"double({fixed}) + {rest}")
+    finer_digits = f"coalesce(double({fixed} - try_cast({fixed} AS {FIXED})), 0)"
+    return F.expr(_joined(fixed, f"{rest} + {finer_digits}"))
+
+
+def times(formula: str, count: str) -> Column:
     """An exact amount times a count. Spark keeps six places of so wide a product, so the other
     four are moved before the point while multiplying."""
-    shifted = f"CAST(({amount}) * 10000 AS DECIMAL(30,6))"
-    return F.expr(f"CAST(CAST({shifted} * ({count}) AS DECIMAL(30,6)) * 0.0001 AS {AMOUNT})")
+    fixed, rest = _parts(formula)
+    shifted = f"CAST({fixed} * 10000 AS DECIMAL(30,6))"
+    product = f"CAST({shifted} * ({count}) AS DECIMAL(30,6)) * 0.0001"
+    size = f"abs(double({fixed}) * ({count}))"
+    return F.expr(
+        f"""CASE WHEN {size} < {_TOO_LARGE} THEN {_pair(product, f"{rest} * ({count})")}
+                 WHEN {size} >= {_TOO_LARGE} THEN {_pair("0", f"{double(formula)} * ({count})")}
+            END"""
+    )
 
 
-def cents_and_rest(value: str) -> tuple[Column, Column]:
-    """An amount as two whole-numbered doubles: its nearest cents, and the rest in 1e-8 cents.
+def cents_and_rest(rows: DataFrame, name: str) -> tuple[Column, Column]:
+    """An amount as two doubles: its nearest cents, and what is left in 1e-8 cents.
 
-    Whole numbers add up without error, and a sliding window, which sums its frame afresh for
-    every row, adds doubles many times faster than decimals. See ``mean_of_cents``.
+    For an ordinary amount both are whole numbers, which add up without error. A sliding window
+    sums its frame afresh for every row, and adds doubles many times faster than decimals. See
+    ``mean_of_cents``.
     """
-    cents = f"rint(double({value}) * 100)"
-    rest = f"(CAST({value} AS {AMOUNT}) * 100 - CAST({cents} AS DECIMAL(22,0))) * 100000000"
-    return F.expr(cents), F.expr(f"IF({cents} / 100 = double({value}), 0, double({rest}))")
+    fixed, rest = _split(rows, name)
+    value = double(f"${quoted(name)}") if _is_exact(rows, name) else f"double({quoted(name)})"
+    cents = f"rint({value} * 100)"
+    left = f"double(({fixed} * 100 - CAST({cents} AS DECIMAL(22,0))) * 100000000) + {rest} * 1e10"
+    nothing_left = f"{cents} / 100 = {value} OR abs({value}) >= {_LARGE}"
+    return F.expr(cents), F.expr(f"IF({nothing_left}, 0, {left})")
 
 
 def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Column:
@@ -113,50 +156,35 @@ def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Colum
     return F.expr(f"{mean} / 100 + 0")
 
 
-def rounded(value: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
-    """An exact amount, or the decimal that a double prints as, rounded."""
-    return F.expr(f"{ties.value}({value}, {places})")
+def rounded(formula: str, ties: Ties = Ties.EVEN) -> Column:
+    """The result of a formula as an exact amount of whole cents."""
+    fixed, rest = _parts(formula)
+    finer = f"{fixed} + CAST({rest} AS DECIMAL(17,16))"
+    return F.expr(
+        f"""CASE WHEN {rest} = 0 OR abs({rest}) >= 1 THEN {_pair(f"{ties.value}({fixed}, 2)", rest)}
+                 WHEN abs({rest}) < 1 THEN {_pair(f"{ties.value}({finer}, 2)", "0D")}
+            END"""
+    )
 
 
-def quotient(amount: str, divisor: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
-    """``amount / divisor``, rounded exactly; null for a zero divisor."""
-    return _rounded_ratio(amount, divisor, 1, places, ties, if_zero="NULL")
+def quotient(formula: str, count: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
+    """A formula divided by a count, rounded exactly; null for a count of 0."""
+    return _rounded_ratio(_parts(formula), (count, "0D"), 1, places, ties, if_zero="NULL")
 
 
 def percent_or_zero(part: str, base: str) -> Column:
-    """A variance percentage: two places, ties to even, and 0 for a zero base."""
-    return _rounded_ratio(part, base, 100, 2, Ties.EVEN, if_zero="0")
+    """A variance percentage of two formulas: two places, ties to even, and 0 for a zero base."""
+    return _rounded_ratio(_parts(part), _parts(base), 100, 2, Ties.EVEN, if_zero="0")
 
 
 def percent_or_null(part: str, base: str, places: int = 2, ties: Ties = Ties.AWAY) -> Column:
     """A percentage as SQL reports state it: ties away from zero, and null for a zero base."""
-    return _rounded_ratio(part, base, 100, places, ties, if_zero="NULL")
+    return _rounded_ratio(_parts(part), _parts(base), 100, places, ties, if_zero="NULL")
 
 
 def unrounded_percent(part: str, base: str) -> Column:
-    """A percentage at full precision; null for a zero base."""
-    return F.expr(f"try_divide(100 * double({part}), double({base})) + 0")
-
-
-def _rounded_ratio(
-    part: str, base: str, factor: int, places: int, ties: Ties, if_zero: str
-) -> Column:
-    """``factor * part / base`` as a double, rounded as if computed with unlimited digits.
-
-    A double division settles every value that is clear of a tie. For the few others, a decimal
-    division counts the whole halves of the last place, and its remainder says whether the value
-    is on that half or beyond it. Adding zero turns a negative zero into zero.
-    """
-    scale = factor * 10**places
-    units = f"(try_divide(double({part}), double({base})) * {scale})"
-    doubled = f"(({part}) * {2 * scale})"
-    beyond = f"IF({doubled} % ({base}) = 0, 0, sign({units}) * 0.25D)"
-    return F.expr(
-        f"""CASE WHEN abs({units} - rint({units})) < 0.49 THEN rint({units})
-                 WHEN double({base}) = 0 THEN {if_zero}
-                 ELSE {_TO_WHOLE[ties]}(({doubled} DIV ({base})) * 0.5D + {beyond})
-            END / {10**places} + 0"""
-    )
+    """A percentage of two formulas at full precision; null for a zero base."""
+    return F.expr(f"try_divide(100 * {double(part)}, {double(base)}) + 0")
 
 
 def as_exact(rows: DataFrame, *names: str) -> DataFrame:
@@ -166,8 +194,8 @@ def as_exact(rows: DataFrame, *names: str) -> DataFrame:
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """``rows`` with every exact amount as the nearest double, the form results are given in."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in names})
+    names = [name for name in rows.columns if _is_exact(rows, name)]
+    return rows.withColumns({name: F.expr(double(f"${quoted(name)}")) for name in names})
 
 
 def sum_amounts(
@@ -175,7 +203,70 @@ def sum_amounts(
 ) -> DataFrame:
     """Group by ``keys`` and total amounts exactly, given as ``result_name="source_name"``.
 
-    ``others`` are further aggregates, which follow the totals.
+    A total without any values is null. ``others`` are further aggregates, which follow the totals.
+    """
+    totals = [
+        F.expr(_joined(*(f"sum({part})" for part in _split(rows, source)))).alias(name)
+        for name, source in amounts.items()
+    ]
+    return rows.groupBy(*keys).agg(*totals, *others)
+
+
+def _is_exact(rows: DataFrame, name: str) -> bool:
+    kind = rows.schema[name].dataType
+    return isinstance(kind, StructType) and tuple(kind.names) == PARTS
+
+
+def _parts(formula: str) -> tuple[str, ...]:
+    return tuple(_AMOUNT_NAME.sub(rf"\1.{part}", f"({formula})") for part in PARTS)
+
+
+def _split(rows: DataFrame, name: str) -> tuple[str, ...]:
+    """SQL for the two parts of a column.
+
+    Spark casts a double to a decimal by printing and parsing it. Whole cents, which nearly all
+    amounts are, take a shortcut through an integer that is several times faster.
+    """
+    if _is_exact(rows, name):
+        return _parts(f"${quoted(name)}")
+    value = f"double({quoted(name)})"
+    cents, is_large = f"rint({value} * 100)", f"abs({value}) >= {_LARGE}"
+    is_cents = f"{cents} / 100 = {value} AND abs({value}) < 1e13"
+    shortcut = f"CAST(CAST(floor({cents}) AS DECIMAL(20,0)) * 0.01 AS {FIXED})"
+    general = f"CAST(IF({is_large}, 0, {value}) AS {FIXED})"
+    return f"IF({is_cents}, {shortcut}, {general})", f"IF({is_cents}, 0, {value} - {general})"
+
+
+def _pair(fixed: str, rest: str) -> str:
+    """The cast gives back the spare digits of Spark's result types; without them, later
+    arithmetic would be cut short behind the point."""
+    return f"named_struct('fixed', CAST({fixed} AS {FIXED}), 'rest', {rest})"
+
+
+def _joined(fixed: str, rest: str) -> str:
+    return f"""CASE WHEN abs({fixed}) < {_TOO_LARGE}BD THEN {_pair(fixed, rest)}
+                    WHEN {fixed} IS NOT NULL THEN {_pair("0", f"double({fixed}) + {rest}")} END"""
+
+
+def _rounded_ratio(
+    part: Sequence[str], base: Sequence[str], factor: int, places: int, ties: Ties, if_zero: str
+) -> Column:
+    """``factor * part / base`` as a double, rounded as if computed with unlimited digits.
+
+    A double division settles every value that is clear of a tie, or that has a rest. For the few
+    others, a decimal division counts the whole halves of the last place, and its remainder says
+    whether the value is on that half or beyond it. Adding zero turns a negative zero into zero.
     """
-    totals = [total(quoted(source)).alias(name) for name, source in amounts.items()]
-    return as_exact(rows, *amounts.values()).groupBy(*keys).agg(*totals, *others)
+    (part_fixed, part_rest), (base_fixed, base_rest) = part, base
+    scale, to_whole = factor * 10**places, _TO_WHOLE[ties]
+    divisor = f"double({base_fixed}) + {base_rest}"
+    units = f"(try_divide(double({part_fixed}) + {part_rest}, {divisor}) * {scale})"
+    doubled = f"({part_fixed} * {2 * scale})"
+    beyond = f"IF({doubled} % {base_fixed} = 0, 0, sign({units}) * 0.25D)"
+    return F.expr(
+        f"""CASE WHEN abs({units} - rint({units})) < 0.49 THEN rint({units})
+                 WHEN {divisor} = 0 THEN {if_zero}
+                 ELSE {to_whole}(IF({part_rest} = 0 AND {base_rest} = 0,
+                     ({doubled} DIV {base_fixed}) * 0.5D + {beyond}, {units}))
+            END / {10**places} + 0"""
+    )

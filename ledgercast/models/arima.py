@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.arrays import pack, unpack
 from ledgercast.columns import SERIES_KEYS
-from ledgercast.functions.money import sum_amounts
+from ledgercast.functions.money import double, sum_amounts
 from ledgercast.functions.periods import month_label, month_number
 from ledgercast.models.fitted import BOUND_DEVIATIONS
 from ledgercast.models.training import HORIZON, MIN_SERIES_LENGTH, steps
@@ -50,7 +50,7 @@ def arima_forecast(
     series = months.repartition(tasks, *keys).groupBy(*keys).agg(
         F.expr("sum(lines) AS lines"),
         F.expr("max(period) AS last_period"),
-        pack(["month", "double(amount) AS amount"]).alias("totals"),
+        pack(["month", f"{double('$amount')} AS amount"]).alias("totals"),
     )
     mean, margin = "fit.means[step - 1]", f"{BOUND_DEVIATIONS}D * fit.deviations[step - 1]"
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FORECAST_AMOUNTS, SERIES_KEYS, quoted
-from ledgercast.functions.money import as_doubles, as_exact
+from ledgercast.functions.money import as_doubles, as_exact, double
 from ledgercast.functions.periods import first_day, month_label
 from ledgercast.functions.sketches import quantiles
 from ledgercast.models.arima import arima_forecast
@@ -18,15 +18,13 @@ from ledgercast.models.boosted import BoostedTrees
 from ledgercast.models.fitted import Method, train
 from ledgercast.models.linear import LinearRegression
 from ledgercast.models.training import HORIZON
-from ledgercast.operators.accuracy import with_grade
+from ledgercast.operators.accuracy import IS_INSIDE, with_grade
 from ledgercast.operators.history import line_history, monthly_actuals
 from ledgercast.operators.relational import first_rows, stack
 
 # The prefix that each model's metrics get in a comparison.
 COMPARED = {"linear": LinearRegression.name, "boosted": BoostedTrees.name}
 
-_COVERED = "actual_revenue BETWEEN lower_bound AND upper_bound"
-
 
 def best_explained(
     metrics: DataFrame, keys: Sequence[str] = SERIES_KEYS, count: int = 10
@@ -102,14 +100,14 @@ def rolling_backtest(
     forecasts = models.forecast(horizon, with_step=True)
     pairs = as_exact(with_outcomes(forecasts, lines, keys), *FORECAST_AMOUNTS)
     return (
-        pairs.withColumn("error", F.expr("double(actual_revenue - forecast)"))
+        pairs.withColumn("error", F.expr(double("$actual_revenue - $forecast")))
         .groupBy(month_label("cutoff").alias("cutoff"), "step")
         .agg(
             F.expr("count(*) AS pairs"),
             F.expr("avg(abs(error)) AS mae"),
             F.expr("sqrt(avg(error * error)) AS rmse"),
             F.expr("avg(error) AS bias"),
-            F.expr(f"100 * count_if({_COVERED}) / count(*) AS coverage_pct"),
+            F.expr(f"100 * count_if({IS_INSIDE}) / count(*) AS coverage_pct"),
         )
     )
 
@@ -131,13 +129,14 @@ def leaderboard(
     )
     pairs = as_doubles(with_outcomes(forecasts, lines, keys))
     miss = "abs(actual_revenue - forecast)"
+    covered = "actual_revenue BETWEEN lower_bound AND upper_bound"
     return pairs.groupBy("model").agg(
         F.expr("count(*) AS pairs"),
         F.expr(f"avg({miss}) AS mae"),
         F.expr("avg(actual_revenue - forecast) AS bias"),
         F.expr(f"try_divide(100 * sum({miss}), sum(abs(actual_revenue))) AS wape_pct"),
         *quantiles(f"try_divide(100 * {miss}, abs(actual_revenue))", {"median_error_pct": 0.5}),
-        F.expr(f"100 * count_if({_COVERED}) / count(*) AS coverage_pct"),
+        F.expr(f"100 * count_if({covered}) / count(*) AS coverage_pct"),
     )
 
 
@@ -158,7 +157,7 @@ def calibrated_forecasts(
     """
     half_width = "(upper_bound - lower_bound) / 2"
     past = train(line_history(up_to(lines, cutoff), keys), method).forecast(horizon, with_step=True)
-    needed = f"try_divide(abs(double(actual_revenue) - forecast), {half_width})"
+    needed = f"try_divide(abs({double('$actual_revenue')} - forecast), {half_width})"
     per_step = with_outcomes(past, lines, keys).groupBy("step")
     factors = per_step.agg(*quantiles(needed, {"factor": coverage}))
     margin = f"coalesce(factor, 1) * {half_width}"

@@ -3,12 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import SERIES_KEYS, quoted
 from ledgercast.functions.labels import ACCURACY_BANDS_PCT, accuracy_flag
-from ledgercast.functions.money import as_doubles, as_exact, exact, percent_or_zero, rounded
+from ledgercast.functions.money import (
+    as_doubles,
+    as_exact,
+    double,
+    exact,
+    magnitude,
+    percent_or_zero,
+    rounded,
+)
 from ledgercast.functions.periods import month_label, month_number, utc_month_number
 from ledgercast.functions.sketches import quantiles
 from ledgercast.operators.cells import attach_prior_year
@@ -22,6 +30,10 @@ log = logging.getLogger(__name__)
 # Published rows that agree in these columns are copies of one forecast.
 FORECAST_IDENTITY = (*SERIES_KEYS, "forecast_period", "model", "issued_at")
 
+# SQL conditions on the exact amounts of a booked month and its forecast's bounds.
+IS_BELOW = f"{double('$actual_revenue - $lower_bound')} < 0"
+IS_INSIDE = f"NOT {IS_BELOW} AND {double('$actual_revenue - $upper_bound')} <= 0"
+
 ERROR_QUANTILES = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
 
 
@@ -49,8 +61,8 @@ def with_grade(pairs: DataFrame, bands_pct: tuple[float, float] = ACCURACY_BANDS
     amounts = {"_actual": exact(pairs, "actual_revenue"), "_forecast": exact(pairs, "forecast")}
     return as_doubles(
         pairs.withColumns(amounts)
-        .withColumn("forecast_error", rounded("_actual - _forecast"))
-        .withColumn("forecast_error_pct", percent_or_zero("forecast_error", "_forecast"))
+        .withColumn("forecast_error", rounded("$_actual - $_forecast"))
+        .withColumn("forecast_error_pct", percent_or_zero("$forecast_error", "$_forecast"))
         .withColumn("accuracy_flag", accuracy_flag("forecast_error_pct", bands_pct))
         .drop(*amounts)
     )
@@ -82,14 +94,13 @@ def interval_coverage(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per model and run, how often booked revenue fell below, inside and above the bounds."""
     bounded = clean_forecasts(forecasts).dropna(subset=["lower_bound", "upper_bound"])
     pairs = _distinct_pairs(bounded, monthly_actuals(lines), "lower_bound", "upper_bound")
-    inside = "actual_revenue BETWEEN lower_bound AND upper_bound"
     return pairs.groupBy("model", "issued_at").agg(
         F.expr("count(*) AS pairs"),
-        F.expr("count_if(actual_revenue < lower_bound) AS below"),
-        F.expr(f"count_if({inside}) AS inside"),
-        F.expr("count_if(actual_revenue >= lower_bound AND actual_revenue > upper_bound) AS above"),
-        F.expr(f"100 * count_if({inside}) / count(*) AS coverage_pct"),
-        F.expr("double(sum(upper_bound - lower_bound)) / count(*) AS mean_width"),
+        F.expr(f"count_if({IS_BELOW}) AS below"),
+        F.expr(f"count_if({IS_INSIDE}) AS inside"),
+        F.expr(f"count(*) - count_if({IS_BELOW}) - count_if({IS_INSIDE}) AS above"),
+        F.expr(f"100 * count_if({IS_INSIDE}) / count(*) AS coverage_pct"),
+        _mean("$upper_bound - $lower_bound", "mean_width"),
     )
 
 
@@ -110,9 +121,9 @@ def skill_by_lead(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
         pairs.groupBy("model", lead.alias("lead_months"))
         .agg(
             F.expr("count(*) AS pairs"),
-            F.expr("double(sum(abs(actual_revenue - forecast))) / count(*) AS mae"),
-            F.expr("double(sum(actual_revenue - forecast)) / count(*) AS bias"),
-            F.expr("double(sum(abs(actual_revenue - prior_year_revenue))) / count(*) AS naive_mae"),
+            _mean(magnitude("$actual_revenue - $forecast"), "mae"),
+            _mean("$actual_revenue - $forecast", "bias"),
+            _mean(magnitude("$actual_revenue - $prior_year_revenue"), "naive_mae"),
         )
         .withColumn("skill", F.expr("1 - try_divide(mae, naive_mae)"))
     )
@@ -122,7 +133,7 @@ def error_quantiles(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per model and run, the median and central 95% range of the errors, in percent."""
     positive = clean_forecasts(forecasts).where("forecast > 0")
     pairs = _distinct_pairs(positive, monthly_actuals(lines), "forecast")
-    error_pct = "try_divide(100 * double(actual_revenue - forecast), double(forecast))"
+    error_pct = f"try_divide(100 * {double('$actual_revenue - $forecast')}, {double('$forecast')})"
     return pairs.groupBy("model", "issued_at").agg(
         F.expr("count(*) AS pairs"), *quantiles(error_pct, ERROR_QUANTILES)
     )
@@ -133,22 +144,28 @@ def revisions(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     Each series' first and latest forecast for the month are compared, where a later run made one.
     """
-    published = as_exact(clean_forecasts(forecasts).where("forecast IS NOT NULL"), "forecast")
+    published = clean_forecasts(forecasts).where("forecast IS NOT NULL")
     ends = published.groupBy("period", *FORECAST_IDENTITY[:-1]).agg(
         F.expr("min_by(forecast, issued_at) AS first"),
         F.expr("max_by(forecast, issued_at) AS latest"),
         F.expr("min(issued_at) < max(issued_at) AS revised"),
     )
     pairs = pair_with_actuals(materialize(ends.where("revised")), monthly_actuals(lines))
-    return pairs.groupBy("model", "period").agg(
+    first_miss = magnitude("$actual_revenue - $first")
+    latest_miss = magnitude("$actual_revenue - $latest")
+    return as_exact(pairs, "first", "latest").groupBy("model", "period").agg(
         F.expr("count(*) AS revised"),
-        F.expr("count_if(abs(actual_revenue - latest) < abs(actual_revenue - first)) AS improved"),
-        F.expr("double(sum(abs(latest - first))) / count(*) AS mean_change"),
-        F.expr("double(sum(abs(actual_revenue - first))) / count(*) AS first_mae"),
-        F.expr("double(sum(abs(actual_revenue - latest))) / count(*) AS latest_mae"),
+        F.expr(f"count_if({double(f'{latest_miss} - {first_miss}')} < 0) AS improved"),
+        _mean(magnitude("$latest - $first"), "mean_change"),
+        _mean(first_miss, "first_mae"),
+        _mean(latest_miss, "latest_mae"),
     )
 
 
+def _mean(formula: str, name: str) -> Column:
+    return F.expr(f"{double(f'sum({formula})')} / count(*) AS {name}")
+
+
 def _distinct_pairs(forecasts: DataFrame, monthly: DataFrame, *amounts: str) -> DataFrame:
     """The pairs with copies of a forecast counted once, keeping the given amounts, exact."""
     pairs = pair_with_actuals(forecasts, monthly)

@@ -74,11 +74,15 @@ def series_anomalies(lines: DataFrame, threshold: float = ROBUST_Z_THRESHOLD) ->
 
     A department's z-score mostly picks out its largest series, and misses a small one that
     doubles. Here a month is measured from its series' median, in units of the median absolute
-    deviation, which outliers cannot inflate. A series needs a year of months that vary.
+    deviation, which outliers cannot inflate. Where most months are equal that unit is 0, and the
+    mean absolute deviation takes its place. A series needs a year of months.
     """
     series = Window.partitionBy(*SERIES_KEYS)
-    # The factor makes the score of normally distributed amounts a standard z-score.
-    score = "try_divide(0.6745D * (actual_revenue - median_revenue), spread)"
+    distance = "abs(actual_revenue - median_revenue)"
+    # Either factor makes the score of normally distributed amounts a standard z-score.
+    score = """coalesce(
+        try_divide(0.6745D * (actual_revenue - median_revenue), median_distance),
+        try_divide(0.7979D * (actual_revenue - median_revenue), mean_distance))"""
     return (
         as_doubles(monthly_actuals(lines))
         .withColumns(
@@ -87,8 +91,11 @@ def series_anomalies(lines: DataFrame, threshold: float = ROBUST_Z_THRESHOLD) ->
                 "median_revenue": F.expr("percentile(actual_revenue, 0.5)").over(series),
             }
         )
-        .withColumn(
-            "spread", F.expr("percentile(abs(actual_revenue - median_revenue), 0.5)").over(series)
+        .withColumns(
+            {
+                "median_distance": F.expr(f"percentile({distance}, 0.5)").over(series),
+                "mean_distance": F.expr(f"avg({distance})").over(series),
+            }
         )
         .where(f"months >= 12 AND abs({score}) > {threshold}D")
         .selectExpr(*SERIES_MONTH, "actual_revenue", "median_revenue", f"{score} AS robust_z")
@@ -143,7 +150,7 @@ def _beyond(z: str, threshold: float) -> str:
 
 
 def _reported_columns(lines: DataFrame) -> DataFrame:
-    names = ("line_id", "period", "department", "region", "actual_revenue")
+    names = ("line_id", "file_id", "record_no", *SERIES_MONTH, "actual_revenue")
     return lines.select(*[name for name in names if name in lines.columns])
 
 

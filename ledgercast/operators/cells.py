@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import CELL, DEPARTMENT_MONTH, LEDGER_AMOUNTS, PRODUCT_KEYS
-from ledgercast.functions.money import sum_amounts
+from ledgercast.functions.money import as_doubles, double, sum_amounts
 from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import (
     COST_RATIO,
@@ -65,11 +65,11 @@ def warehouse_ledger(
 ) -> DataFrame:
     """The table that the KPI reports read: ``budgeted_cells`` with prior year, margin and flag."""
     cells = budgeted_cells(actuals, budget, with_prior_year=True, cost_ratio=cost_ratio)
-    return with_line_metrics(cells).selectExpr(
+    return as_doubles(with_line_metrics(cells)).selectExpr(
         "period",
         "year(period) AS year",
         *PRODUCT_KEYS,
-        *[f"double({name}) AS {name}" for name in LEDGER_AMOUNTS],
+        *LEDGER_AMOUNTS,
         "transactions",
         "variance_pct_budget",
         "gross_margin_pct",
@@ -92,8 +92,8 @@ def reconcile_budget(actuals: DataFrame, budget: DataFrame) -> DataFrame:
     }
 
     def amount(kind: str, side: str) -> Column:
-        added = f"sum({side}) FILTER (WHERE {kinds[kind]})"
-        return F.expr(f"double(coalesce({added}, 0)) AS {kind}_{side}")
+        added = double(f"sum(${side}) FILTER (WHERE {kinds[kind]})")
+        return F.expr(f"coalesce({added}, 0) AS {kind}_{side}")
 
     return cells.groupBy(*DEPARTMENT_MONTH).agg(
         *[F.expr(f"count_if({test}) AS {kind}_keys") for kind, test in kinds.items()],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from ledgercast.columns import FORECAST_AMOUNTS, LEDGER_AMOUNTS, REQUIRED, quoted
-from ledgercast.functions.money import exact, finite, parse_amount, parse_count
+from ledgercast.functions.money import finite, or_zero, parse_amount, parse_count, share_of
 from ledgercast.functions.periods import is_month
 
 # The share of revenue taken as cost where none was booked.
@@ -49,6 +49,20 @@ def undated(rows: DataFrame, source: str = "period") -> DataFrame:
     return rows.where(~has_valid_period(rows, source))
 
 
+def in_years(
+    rows: DataFrame, first: int, last: int | None = None, source: str = "period"
+) -> DataFrame:
+    """The rows whose month lies in the years ``first`` to ``last``, or in ``first`` alone.
+
+    The test is a range on the column as it is stored, text or date, so a scan can skip by it.
+    Invalid texts inside the range are left for ``dated`` to remove.
+    """
+    bounds = first, (last or first) + 1
+    is_text = isinstance(rows.schema[source].dataType, StringType)
+    start, end = (f"'{year}-'" if is_text else f"DATE '{year}-01-01'" for year in bounds)
+    return rows.where(f"{quoted(source)} >= {start} AND {quoted(source)} < {end}")
+
+
 def has_names(keys: Sequence[str]) -> Column:
     """Whether none of ``keys`` is null. Any text, even blank, is a name."""
     return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
@@ -71,13 +85,12 @@ def with_filled_amounts(rows: DataFrame, cost_ratio: float = COST_RATIO) -> Data
 
     Prior year stays missing. Columns keep their type, and absent ones are not added.
     """
-    rows = rows.withColumn("actual_revenue", F.expr("coalesce(actual_revenue, 0)"))
+    rows = rows.withColumn("actual_revenue", or_zero(rows, "actual_revenue"))
     filled = {}
     if "budget_revenue" in rows.columns:
         filled["budget_revenue"] = F.coalesce("budget_revenue", "actual_revenue")
     if "cost" in rows.columns:
-        assumed = exact(rows, "actual_revenue") * F.expr(f"{cost_ratio}BD")
-        filled["cost"] = F.coalesce("cost", assumed.cast(rows.schema["cost"].dataType))
+        filled["cost"] = F.coalesce("cost", share_of(rows, "actual_revenue", cost_ratio))
     return rows.withColumns(filled)
 
 

@@ -2,21 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.columns import DEPARTMENT_MONTH, SERIES_MONTH
 from ledgercast.functions.labels import budget_status
 from ledgercast.functions.money import (
-    AMOUNT,
     Ties,
+    amount,
     as_doubles,
     as_exact,
+    double,
     percent_or_null,
     rounded,
     sum_amounts,
 )
-from ledgercast.operators.cleaning import clean_budget
+from ledgercast.operators.cleaning import clean_budget, in_years
 from ledgercast.operators.planning import consensus_forecasts
 from ledgercast.operators.relational import stack
 
@@ -37,57 +38,63 @@ def monthly_report(
     month = f"DATE '{as_of.replace(day=1)}'"
     this_year = f"year(period) = {as_of.year}"
     figures = {
-        "actual": ("actual_revenue", f"period = {month}"),
-        "budget": ("budget_revenue", f"period = {month}"),
-        "month_cost": ("cost", f"period = {month}"),
-        "month_before": ("actual_revenue", f"period = add_months({month}, -1)"),
-        "year_before": ("actual_revenue", f"period = add_months({month}, -12)"),
-        "ytd_actual": ("actual_revenue", this_year),
-        "ytd_budget": ("budget_revenue", this_year),
-        "remaining": ("coalesce(forecast, planned)", f"period > {month}"),
-        "annual_budget": ("planned", this_year),
+        "actual": ("$actual_revenue", f"period = {month}"),
+        "budget": ("$budget_revenue", f"period = {month}"),
+        "month_cost": ("$cost", f"period = {month}"),
+        "month_before": ("$actual_revenue", f"period = add_months({month}, -1)"),
+        "year_before": ("$actual_revenue", f"period = add_months({month}, -12)"),
+        "ytd_actual": ("$actual_revenue", this_year),
+        "ytd_budget": ("$budget_revenue", this_year),
+        "remaining": ("coalesce($forecast, $planned)", f"period > {month}"),
+        "annual_budget": ("$planned", this_year),
     }
     sums = [
-        F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE {span}), 0) AS {AMOUNT}) AS {name}")
-        for name, (amount, span) in figures.items()
+        amount(f"coalesce(sum({formula}) FILTER (WHERE {span}), 0)").alias(name)
+        for name, (formula, span) in figures.items()
     ]
     totals = (
-        _amounts(ledger, budget, forecasts, month)
+        _amounts(ledger, budget, forecasts, as_of)
         .rollup("department")
         .agg(F.expr("grouping_id() = 1 AS is_total"), F.expr(f"any({this_year}) AS active"), *sums)
         .where("active")
-        .withColumn("outlook", rounded("ytd_actual + remaining", ties=Ties.AWAY))
-        .orderBy(F.desc("is_total"), F.expr("ytd_actual - ytd_budget"), "department")
+        .withColumn("outlook", rounded("$ytd_actual + $remaining", Ties.AWAY))
+        .withColumn("ytd_variance", F.expr(double("$ytd_actual - $ytd_budget")))
+        .orderBy(F.desc("is_total"), "ytd_variance", "department")
     )
+
+    def against(figure: str, base: str) -> Column:
+        return percent_or_null(f"${figure} - ${base}", f"${base}")
+
     report = totals.select(
         F.expr(f"{month} AS period"),
         "is_total",
         "department",
         "actual",
         "budget",
-        percent_or_null("actual - budget", "budget").alias("variance_pct"),
+        against("actual", "budget").alias("variance_pct"),
         budget_status("actual", "budget").alias("budget_status"),
-        percent_or_null("actual - month_cost", "actual").alias("margin_pct"),
-        percent_or_null("actual - month_before", "month_before").alias("mom_growth_pct"),
-        percent_or_null("actual - year_before", "year_before").alias("yoy_growth_pct"),
+        percent_or_null("$actual - $month_cost", "$actual").alias("margin_pct"),
+        against("actual", "month_before").alias("mom_growth_pct"),
+        against("actual", "year_before").alias("yoy_growth_pct"),
         "ytd_actual",
         "ytd_budget",
-        F.expr("ytd_actual - ytd_budget AS ytd_variance"),
+        "ytd_variance",
         "outlook",
         "annual_budget",
-        percent_or_null("outlook - annual_budget", "annual_budget").alias("outlook_variance_pct"),
+        against("outlook", "annual_budget").alias("outlook_variance_pct"),
     )
     return as_doubles(report)
 
 
-def _amounts(ledger: DataFrame, budget: DataFrame, forecasts: DataFrame, month: str) -> DataFrame:
+def _amounts(ledger: DataFrame, budget: DataFrame, forecasts: DataFrame, as_of: date) -> DataFrame:
     """The last thirteen booked months, stacked on the year's plan and forecast per series month."""
-    names = ("actual_revenue", "budget_revenue", "cost")
+    names, month = ("actual_revenue", "budget_revenue", "cost"), f"DATE '{as_of.replace(day=1)}'"
     booked = ledger.where(f"period BETWEEN add_months({month}, -12) AND {month}")
+    forecasts = in_years(forecasts, as_of.year, source="forecast_period")
     expected = stack(
-        as_exact(clean_budget(budget), "budget_revenue").select(*SERIES_MONTH, "budget_revenue"),
+        clean_budget(in_years(budget, as_of.year)).select(*SERIES_MONTH, "budget_revenue"),
         consensus_forecasts(forecasts).where(f"period > {month}"),
-    ).where(f"year(period) = year({month})")
+    )
     return stack(
         as_exact(booked, *names).select(*DEPARTMENT_MONTH, *names),
         sum_amounts(expected, SERIES_MONTH, planned="budget_revenue", forecast="forecast"),

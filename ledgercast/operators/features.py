@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES, LEDGER_AMOUNTS, SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.labels import LINE_THRESHOLD_PCT, line_flag
-from ledgercast.functions.money import as_doubles, exact, percent_or_zero, sum_amounts
+from ledgercast.functions.money import as_doubles, double, exact, percent_or_zero, sum_amounts
 from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import has_names
 from ledgercast.operators.history import (
+    History,
+    features_and_history,
     monthly_actuals,
     monthly_history,
     with_time_features,
@@ -31,8 +33,8 @@ def with_line_metrics(lines: DataFrame, threshold_pct: float = LINE_THRESHOLD_PC
     lines = lines.withColumns(amounts)
 
     def compared(other: str, base: str, amount: str, percent: str) -> dict:
-        gap = f"_actual_revenue - _{other}"
-        return {amount: F.expr(f"double({gap})"), percent: percent_or_zero(gap, f"_{base}")}
+        gap = f"$_actual_revenue - $_{other}"
+        return {amount: F.expr(double(gap)), percent: percent_or_zero(gap, f"$_{base}")}
 
     if "budget_revenue" in lines.columns:
         budget = "budget_revenue"
@@ -56,7 +58,18 @@ def prepared_ledger(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
 
     The metrics are derived after the series shuffle, so they are never sent over the network.
     """
-    featured = with_time_features(lines, keys)
+    return _prepared(lines, with_time_features(lines, keys))
+
+
+def prepared_with_history(
+    lines: DataFrame, keys: Sequence[str] = SERIES_KEYS
+) -> tuple[DataFrame, History]:
+    """The ``prepared_ledger``, and from the same features the history that models train on."""
+    featured, history = features_and_history(lines, keys)
+    return _prepared(lines, featured), history
+
+
+def _prepared(lines: DataFrame, featured: DataFrame) -> DataFrame:
     prepared = with_line_metrics(featured).withColumn("quarter", F.quarter("period"))
     names = dict.fromkeys([*lines.columns, *prepared.columns])
     leading = [quoted(name) for name in names if name not in TIME_COLUMNS]

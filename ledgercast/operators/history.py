@@ -7,18 +7,18 @@ block before it, so the features come out the same either way.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgercast.columns import SERIES_KEYS, TRAILING_FEATURES, quoted
+from ledgercast.columns import FEATURES, SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of_cents, sum_amounts
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
 from ledgercast.operators.relational import number_rows
 from ledgercast.operators.skew import GroupLookup, task_count
-from ledgercast.runtime import measured
+from ledgercast.runtime import materialize_and_measure, measured
 
 # The furthest that any feature looks back, in rows.
 LOOKBACK = 12
@@ -67,19 +67,30 @@ def line_history(
     return _arranged(narrow, keys, has_names(keys), base_year, leak_free)
 
 
-def with_time_features(
-    lines: DataFrame, keys: Sequence[str] = SERIES_KEYS, base_year: int | None = None
-) -> DataFrame:
+def with_time_features(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """All clean lines, with all their columns, and the features that ``line_history`` gives them.
 
-    A line with a null name belongs to no series and gets the calendar features only. It passes
-    through the window as a series of its own, so that such lines do not gather in one task.
+    A line with a null name belongs to no series and gets the calendar features only.
     """
-    alone = F.when(~has_names(keys), F.xxhash64(*_line_order(lines)))
-    spread = require_columns(lines, keys).withColumn("_alone", alone)
-    featured = _arranged(spread, [*keys, "_alone"], F.lit(True), base_year, leak_free=False).rows
-    trailing = {name: F.expr(f"IF(_alone IS NULL, {name}, NULL)") for name in TRAILING_FEATURES}
-    return featured.withColumns(trailing).drop("_alone", "series_row", "series_length")
+    return _as_lines(_all_arranged(lines, keys).rows)
+
+
+def features_and_history(
+    lines: DataFrame, keys: Sequence[str] = SERIES_KEYS
+) -> tuple[DataFrame, History]:
+    """Both ``with_time_features`` and ``line_history``, from features that are built only once."""
+    arranged = _all_arranged(lines, keys)
+    rows, facts = materialize_and_measure(arranged.rows, lines="count(*)")
+    needed = [*keys, "period", "actual_revenue", "series_row", "series_length", *FEATURES]
+    named = rows.where("_alone IS NULL").selectExpr(*map(quoted, dict.fromkeys(needed)))
+    is_long, tasks = f"series_length > {BLOCK_ROWS}", task_count(rows.sparkSession, facts["lines"])
+    history = replace(
+        arranged,
+        keys=tuple(keys),
+        ordinary=named.where(f"NOT {is_long}").repartition(tasks, *keys),
+        long=None if arranged.long is None else named.where(is_long),
+    )
+    return _as_lines(rows), history
 
 
 def monthly_history(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> History:
@@ -114,7 +125,7 @@ def with_trailing_features(
     same window, computed in the same pass.
     """
     last = -1 if leak_free else 0
-    parts = dict(zip(("_cents", "_rest"), cents_and_rest("actual_revenue")))
+    parts = dict(zip(("_cents", "_rest"), cents_and_rest(rows, "actual_revenue")))
     sums, means = {}, {}
     for span in (3, LOOKBACK):
         frame = window.rowsBetween(last - span + 1, last)
@@ -135,6 +146,18 @@ def _line_order(lines: DataFrame) -> list[str]:
     return ["period", "line_id" if "line_id" in lines.columns else "actual_revenue"]
 
 
+def _all_arranged(lines: DataFrame, keys: Sequence[str]) -> History:
+    """Each line with a null name is a series of its own, so that they do not gather in a task."""
+    alone = F.when(~has_names(keys), F.xxhash64(*_line_order(lines)))
+    spread = require_columns(lines, keys).withColumn("_alone", alone)
+    return _arranged(spread, [*keys, "_alone"], F.lit(True), base_year=None, leak_free=False)
+
+
+def _as_lines(featured: DataFrame) -> DataFrame:
+    trailing = {name: F.expr(f"IF(_alone IS NULL, {name}, NULL)") for name in TRAILING_FEATURES}
+    return featured.withColumns(trailing).drop("_alone", "series_row", "series_length")
+
+
 def _arranged(
     lines: DataFrame, keys: Sequence[str], in_series: Column, base_year: int | None, leak_free: bool
 ) -> History:

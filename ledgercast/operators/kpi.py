@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from ledgercast.columns import CELL, DEPARTMENT_MONTH, SERIES_MONTH
 from ledgercast.functions import labels
 from ledgercast.functions.money import (
-    AMOUNT,
+    PARTS,
     Ties,
+    amount,
     as_doubles,
+    double,
+    exact_literal,
     percent_or_null,
     quotient,
     rounded,
@@ -22,10 +25,10 @@ from ledgercast.functions.money import (
     times,
 )
 from ledgercast.operators.anomalies import Z_THRESHOLD, department_baseline, with_z_score
-from ledgercast.operators.cleaning import clean_forecasts
+from ledgercast.operators.cleaning import clean_forecasts, in_years
 from ledgercast.operators.history import monthly_actuals, with_trailing_features
 from ledgercast.operators.relational import number_rows
-from ledgercast.operators.skew import GroupLookup, task_count
+from ledgercast.operators.skew import task_count
 from ledgercast.runtime import materialize_and_measure
 
 ACTUAL_AND_BUDGET = {"actual": "actual_revenue", "budget": "budget_revenue"}
@@ -34,15 +37,16 @@ ACTUAL_AND_BUDGET = {"actual": "actual_revenue", "budget": "budget_revenue"}
 def monthly_summary(ledger: DataFrame) -> DataFrame:
     """Actual against budget and prior year per month and department."""
     totals = sum_amounts(ledger, DEPARTMENT_MONTH, **ACTUAL_AND_BUDGET, prior="prior_year_revenue")
-    return totals.orderBy(*DEPARTMENT_MONTH).select(
+    report = totals.orderBy(*DEPARTMENT_MONTH).select(
         *DEPARTMENT_MONTH,
-        F.expr("double(actual) AS total_actual"),
-        F.expr("double(budget) AS total_budget"),
-        F.expr("double(prior) AS total_prior_year"),
-        F.expr("double(actual - budget) AS budget_variance"),
-        percent_or_null("actual - budget", "budget").alias("budget_variance_pct"),
-        percent_or_null("actual - prior", "prior").alias("yoy_growth_pct"),
+        F.expr("actual AS total_actual"),
+        F.expr("budget AS total_budget"),
+        F.expr("prior AS total_prior_year"),
+        F.expr(double("$actual - $budget")).alias("budget_variance"),
+        percent_or_null("$actual - $budget", "$budget").alias("budget_variance_pct"),
+        percent_or_null("$actual - $prior", "$prior").alias("yoy_growth_pct"),
     )
+    return as_doubles(report)
 
 
 def department_summary(ledger: DataFrame) -> DataFrame:
@@ -54,14 +58,15 @@ def department_summary(ledger: DataFrame) -> DataFrame:
         **ACTUAL_AND_BUDGET,
         margins="gross_margin_pct",
     )
-    return totals.orderBy(F.desc("actual"), "department").select(
+    report = totals.orderBy(F.expr(double("$actual")).desc(), "department").select(
         "department",
-        _cents("actual", "total_actual"),
-        _cents("budget", "total_budget"),
-        _cents("actual - budget", "total_variance"),
-        quotient("margins", "cells", 1, Ties.AWAY).alias("avg_margin_pct"),
-        percent_or_null("actual - budget", "budget").alias("budget_attainment_pct"),
+        _cents("$actual", "total_actual"),
+        _cents("$budget", "total_budget"),
+        _cents("$actual - $budget", "total_variance"),
+        quotient("$margins", "cells", 1, Ties.AWAY).alias("avg_margin_pct"),
+        percent_or_null("$actual - $budget", "$budget").alias("budget_attainment_pct"),
     )
+    return as_doubles(report)
 
 
 def region_rank(ledger: DataFrame) -> DataFrame:
@@ -72,38 +77,37 @@ def region_rank(ledger: DataFrame) -> DataFrame:
     """
     totals, overall = materialize_and_measure(
         sum_amounts(ledger, ["region"], **ACTUAL_AND_BUDGET),
-        actual="sum(actual)",
         regions="count(*)",
+        **{part: f"sum(actual.{part})" for part in PARTS},
     )
-    everything = f"CAST('{overall['actual'] or 0}' AS {AMOUNT})"
-    tasks = task_count(ledger.sparkSession, overall["regions"])
-    numbered = number_rows(totals, [F.desc("actual"), "region"], "place", tasks)
-    ties = numbered.groupBy("actual").agg(
-        F.expr("int(min(place)) AS revenue_rank"), F.expr("count(*) AS regions")
-    )
-    ranked = GroupLookup(ties, ["actual"], "regions").join(numbered, "left")
-    return ranked.orderBy("place").select(
+    report = totals.withColumn("everything", exact_literal(*map(overall.get, PARTS))).select(
         "region",
-        F.expr("double(actual) AS total_actual"),
-        F.expr("double(budget) AS total_budget"),
-        percent_or_null("actual", everything, places=1).alias("pct_of_total_revenue"),
-        percent_or_null("actual - budget", "budget").alias("budget_variance_pct"),
-        "revenue_rank",
+        F.expr("actual AS total_actual"),
+        F.expr("budget AS total_budget"),
+        percent_or_null("$actual", "$everything", places=1).alias("pct_of_total_revenue"),
+        percent_or_null("$actual - $budget", "$budget").alias("budget_variance_pct"),
     )
+    tasks = task_count(ledger.sparkSession, overall["regions"])
+    numbered = number_rows(as_doubles(report), [F.desc("total_actual")], "revenue_rank", tasks)
+    first_of_tie = F.min("revenue_rank").over(Window.partitionBy("total_actual")).cast("int")
+    # One shuffle into ranges of revenue serves both the ties and the display order.
+    in_order = numbered.repartitionByRange(F.desc("total_actual"))
+    ranked = in_order.withColumn("revenue_rank", first_of_tie)
+    return ranked.sortWithinPartitions("revenue_rank", "region")
 
 
 def budget_status(ledger: DataFrame, as_of: date) -> DataFrame:
     """Whether each department is over, under or on budget in each month of ``as_of``'s year."""
-    this_year = ledger.where(f"year(period) = {as_of.year}")
-    totals = sum_amounts(this_year, DEPARTMENT_MONTH, **ACTUAL_AND_BUDGET)
-    return totals.orderBy(*DEPARTMENT_MONTH).select(
+    totals = sum_amounts(in_years(ledger, as_of.year), DEPARTMENT_MONTH, **ACTUAL_AND_BUDGET)
+    report = totals.orderBy(*DEPARTMENT_MONTH).select(
         "department",
         "period",
-        _cents("actual", "actual"),
-        _cents("budget", "budget"),
-        _cents("actual - budget", "variance"),
+        _cents("$actual", "actual"),
+        _cents("$budget", "budget"),
+        _cents("$actual - $budget", "variance"),
         labels.budget_status("actual", "budget").alias("budget_status"),
     )
+    return as_doubles(report)
 
 
 def rolling_trend(ledger: DataFrame) -> DataFrame:
@@ -120,31 +124,35 @@ def rolling_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def forecast_vs_actual(ledger: DataFrame, forecasts: DataFrame) -> DataFrame:
+def forecast_vs_actual(ledger: DataFrame, forecasts: DataFrame, **others: str) -> DataFrame:
     """Booked revenue against the mean of all its raw forecasts, largest miss first.
 
     Each side is reduced to one row per series and month before the join, so revenue counts once
-    however many models and runs forecast it.
+    however many models and runs forecast it. ``others`` are further SQL aggregates of a month's
+    forecast rows.
     """
     published = sum_amounts(
         clean_forecasts(forecasts),
         SERIES_MONTH,
         F.expr("count(forecast) AS forecasts"),
+        *(F.expr(aggregate).alias(name) for name, aggregate in others.items()),
         forecast_sum="forecast",
     )
-    return (
+    report = (
         monthly_actuals(ledger)
         .join(published.hint("merge"), list(SERIES_MONTH))
-        .withColumn("error_sum", times("actual_revenue", "forecasts") - F.col("forecast_sum"))
+        .withColumn("actual_sum", times("$actual_revenue", "forecasts"))
+        .withColumn("error_sum", amount("$actual_sum - $forecast_sum"))
         .select(
             *SERIES_MONTH,
-            _cents("actual_revenue", "actual"),
-            quotient("forecast_sum", "forecasts", ties=Ties.AWAY).alias("forecast"),
-            quotient("error_sum", "forecasts", ties=Ties.AWAY).alias("forecast_error"),
-            percent_or_null("error_sum", "forecast_sum").alias("forecast_error_pct"),
+            _cents("$actual_revenue", "actual"),
+            quotient("$forecast_sum", "forecasts", ties=Ties.AWAY).alias("forecast"),
+            quotient("$error_sum", "forecasts", ties=Ties.AWAY).alias("forecast_error"),
+            percent_or_null("$error_sum", "$forecast_sum").alias("forecast_error_pct"),
+            *others,
         )
-        .orderBy(F.abs("forecast_error").desc(), *SERIES_MONTH)
     )
+    return as_doubles(report).orderBy(F.abs("forecast_error").desc(), *SERIES_MONTH)
 
 
 def z_scores(ledger: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
@@ -162,11 +170,11 @@ def top_anomalies(ledger: DataFrame, count: int = 20, threshold: float = Z_THRES
 def _labelled(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         *CELL,
-        _cents("actual_revenue", "actual_revenue"),
-        rounded("z", 3, Ties.AWAY).alias("z_score"),
+        F.expr("round(double(actual_revenue), 2) AS actual_revenue"),
+        F.expr("round(z, 3) AS z_score"),
         F.expr(f"IF(abs(z) > {threshold}D, 'ANOMALY', 'NORMAL') AS anomaly_flag"),
     )
 
 
-def _cents(amount: str, name: str) -> Column:
-    return rounded(amount, ties=Ties.AWAY).cast("double").alias(name)
+def _cents(formula: str, name: str) -> Column:
+    return rounded(formula, Ties.AWAY).alias(name)

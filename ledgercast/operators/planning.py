@@ -14,31 +14,41 @@ from ledgercast.functions.labels import (
     report_flag,
 )
 from ledgercast.functions.money import (
-    AMOUNT,
+    amount,
     as_doubles,
     as_exact,
+    double,
     percent_or_null,
     percent_or_zero,
     quotient,
     rounded,
     sum_amounts,
     times,
-    total,
     unrounded_percent,
 )
-from ledgercast.operators.cleaning import clean_budget, clean_forecasts, has_names
+from ledgercast.functions.periods import LAST_YEAR
+from ledgercast.operators.cleaning import (
+    clean_budget,
+    clean_forecasts,
+    clean_lines,
+    has_names,
+    in_years,
+)
 from ledgercast.operators.kpi import ACTUAL_AND_BUDGET
 from ledgercast.operators.relational import latest_per_key, stack
+from ledgercast.runtime import materialize
 
 
 def year_to_date(cells: DataFrame) -> DataFrame:
     """Each department's revenue against budget, accumulated from January of every year."""
-    so_far = Window.partitionBy("department", F.year("period")).orderBy("period")
-    running = {f"ytd_{name}": F.sum(name).over(so_far).cast(AMOUNT) for name in ACTUAL_AND_BUDGET}
+    so_far = "OVER (PARTITION BY department, year ORDER BY period)"
+    running = {f"ytd_{name}": amount(f"sum(${name}) {so_far}") for name in ACTUAL_AND_BUDGET}
     return as_doubles(
         sum_amounts(cells, ["department", "period"], **ACTUAL_AND_BUDGET)
+        .withColumn("year", F.year("period"))
         .withColumns(running)
-        .withColumn("ytd_variance_pct", percent_or_null("ytd_actual - ytd_budget", "ytd_budget"))
+        .withColumn("ytd_variance_pct", percent_or_null("$ytd_actual - $ytd_budget", "$ytd_budget"))
+        .drop("year")
     )
 
 
@@ -49,24 +59,26 @@ def variance_drivers(cells: DataFrame, count: int = 3) -> DataFrame:
     department month are moved, however large the department is.
     """
     over, under, _ = BUDGET_STATUSES
-    cells = as_exact(cells.where("department IS NOT NULL"), *ACTUAL_AND_BUDGET.values())
+    amounts = ACTUAL_AND_BUDGET.values()
+    named = cells.where("department IS NOT NULL").select(*CELL, *amounts)
+    cells = materialize(as_exact(named, *amounts))
     months = sum_amounts(cells, DEPARTMENT_MONTH, **ACTUAL_AND_BUDGET).select(
         *DEPARTMENT_MONTH,
         budget_status("actual", "budget").alias("budget_status"),
-        F.expr("actual - budget AS department_variance"),
+        F.expr(double("$actual - $budget")).alias("department_variance"),
     )
     same_direction = [*DEPARTMENT_MONTH, "budget_status"]
     largest_first = Window.partitionBy(*same_direction).orderBy(
         F.abs("cell_variance").desc(), F.asc_nulls_last("region"), F.asc_nulls_last("product_line")
     )
     leading = (
-        cells.withColumn("cell_variance", F.expr("actual_revenue - budget_revenue"))
+        cells.withColumn("cell_variance", F.expr(double("$actual_revenue - $budget_revenue")))
         .where("cell_variance != 0")
         .withColumn("budget_status", F.expr(f"IF(cell_variance > 0, '{over}', '{under}')"))
         .withColumn("driver_rank", F.row_number().over(largest_first))
         .where(f"driver_rank <= {count}")
     )
-    return as_doubles(leading.join(months, same_direction)).select(
+    return leading.join(months, same_direction).select(
         *DEPARTMENT_MONTH,
         "driver_rank",
         "region",
@@ -95,10 +107,10 @@ def dashboard_rollup(cells: DataFrame) -> DataFrame:
     totals = yearly.groupingSets(subsets, "year", *PRODUCT_KEYS).agg(
         F.expr("int(grouping_id()) AS rollup_level"),
         F.expr("sum(cells) AS cells"),
-        total("actual").alias("total_actual"),
-        total("budget").alias("total_budget"),
+        amount("sum($actual)").alias("total_actual"),
+        amount("sum($budget)").alias("total_budget"),
     )
-    variance = unrounded_percent("total_actual - total_budget", "total_budget")
+    variance = unrounded_percent("$total_actual - $total_budget", "$total_budget")
     names = ["year", "rollup_level", *PRODUCT_KEYS, "cells", "total_actual", "total_budget"]
     return as_doubles(totals.select(*names, variance.alias("variance_pct")))
 
@@ -108,19 +120,22 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
 
     For a cell with transactions in both years, the ``volume_effect`` is the change in their number
     at last year's revenue per transaction, and the ``price_effect`` is the rest of its change.
-    Cells booked in one year only are ``new_revenue`` or ``lost_revenue`` (negative), and those
-    without transaction counts are ``unexplained``. The five lead exactly from prior year to
-    actual. Only months that the department booked in both years are compared.
+    Cells booked in one year only are ``new_revenue`` or ``lost_revenue`` (negative). The change of
+    those without transaction counts, or with a null name, is ``unexplained``. The five lead
+    exactly from prior year to actual.
+
+    Every booked department month has a row, a null department included. So has one that was
+    booked a year earlier only, unless it lies after the last booked month of all.
     """
-    named = lines.where(has_names(PRODUCT_KEYS))
+    last_booked = lines.selectExpr("max(period)").first()[0]
     years = stack(
-        named.selectExpr(*CELL, "actual_revenue AS now", "transactions AS units_now"),
-        named.selectExpr(
+        lines.selectExpr(*CELL, "actual_revenue AS now", "transactions AS units_now"),
+        lines.selectExpr(
             "add_months(period, 12) AS period",
             *PRODUCT_KEYS,
             "actual_revenue AS before",
             "transactions AS units_before",
-        ),
+        ).where(F.col("period") <= last_booked),
     )
     pairs = sum_amounts(
         years,
@@ -130,23 +145,23 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         now="now",
         before="before",
     )
-    at_old_price = pairs.withColumn("added", times("before", "units_now - units_before"))
-    volumes = at_old_price.withColumn("volume", quotient("added", "units_before"))
-    effects = as_exact(volumes, "volume")
+    volumes = (
+        pairs.withColumn("named", has_names(PRODUCT_KEYS))
+        .withColumn("added", times("$before", "units_now - units_before"))
+        .withColumn("volume", F.when(F.col("named"), quotient("$added", "units_before")))
+    )
+    change = "coalesce($now, 0) - coalesce($before, 0)"
     steps = {
-        "prior_year_revenue": "before",
-        "volume_effect": "volume",
-        "price_effect": "now - before - volume",
-        "new_revenue": "IF(before IS NULL, now, 0)",
-        "lost_revenue": "IF(now IS NULL, -before, 0)",
-        "unexplained": "IF(volume IS NULL, now - before, 0)",
-        "actual_revenue": "now",
+        "prior_year_revenue": "$before",
+        "volume_effect": "$volume",
+        "price_effect": "$now - $before - $volume",
+        "new_revenue": "IF(named AND before IS NULL, $now, 0)",
+        "lost_revenue": "IF(named AND now IS NULL, -$before, 0)",
+        "unexplained": f"IF(named, IF(volume IS NULL, $now - $before, 0), {change})",
+        "actual_revenue": "$now",
     }
-    months = effects.groupBy(*DEPARTMENT_MONTH).agg(
-        *[F.expr(f"double(coalesce(sum({step}), 0)) AS {name}") for name, step in steps.items()],
-        F.expr("count(now) > 0 AND count(before) > 0 AS comparable"),
-    )
-    return months.where("comparable").drop("comparable")
+    sums = [F.expr(double(f"coalesce(sum({step}), 0)")).alias(name) for name, step in steps.items()]
+    return as_exact(volumes, "volume").groupBy(*DEPARTMENT_MONTH).agg(*sums)
 
 
 def expected_variance(
@@ -160,9 +175,9 @@ def expected_variance(
     Only series that have both a forecast and a budget are compared; ``covered_pct`` is their
     share of the department's budget for the month.
     """
-    sides = stack(
-        consensus_forecasts(forecasts), clean_budget(budget).select(*SERIES_MONTH, "budget_revenue")
-    )
+    consensus = consensus_forecasts(in_years(forecasts, as_of.year, LAST_YEAR, "forecast_period"))
+    planned = clean_budget(in_years(budget, as_of.year, LAST_YEAR))
+    sides = stack(consensus, planned.select(*SERIES_MONTH, "budget_revenue"))
     series = sum_amounts(
         sides.where(f"period > DATE '{as_of}'"),
         SERIES_MONTH,
@@ -170,14 +185,15 @@ def expected_variance(
         planned="budget_revenue",
     )
     months = series.groupBy(*DEPARTMENT_MONTH).agg(
-        rounded("sum(IF(planned IS NULL, NULL, forecast))").alias("forecast"),
-        total("IF(forecast IS NULL, NULL, planned)").alias("budget"),
-        total("planned").alias("whole_budget"),
+        amount("sum(IF(planned IS NULL, NULL, $forecast))").alias("forecast"),
+        amount("sum(IF(forecast IS NULL, NULL, $planned))").alias("budget"),
+        amount("sum($planned)").alias("whole_budget"),
     )
     return as_doubles(
-        as_exact(months.where("budget IS NOT NULL"), "forecast")
-        .withColumn("covered_pct", percent_or_zero("budget", "whole_budget"))
-        .withColumn("variance_pct", percent_or_zero("forecast - budget", "budget"))
+        months.where("budget IS NOT NULL")
+        .withColumn("forecast", rounded("$forecast"))
+        .withColumn("covered_pct", percent_or_zero("$budget", "$whole_budget"))
+        .withColumn("variance_pct", percent_or_zero("$forecast - $budget", "$budget"))
         .withColumn("flag", report_flag("variance_pct", threshold_pct))
         .drop("whole_budget")
     )
@@ -189,39 +205,38 @@ def consensus_forecasts(forecasts: DataFrame) -> DataFrame:
     keys = [*SERIES_MONTH, "model"]
     latest = latest_per_key(usable.select(*keys, "issued_at", "forecast"), keys, ["issued_at"])
     means = as_exact(latest, "forecast").groupBy(*SERIES_MONTH)
-    return means.agg(F.expr(f"CAST(avg(forecast) AS {AMOUNT}) AS forecast"))
+    return means.agg(amount("avg($forecast)").alias("forecast"))
 
 
 def year_end_outlook(
-    lines: DataFrame, budget: DataFrame, forecasts: DataFrame, as_of: date
+    actuals: DataFrame, budget: DataFrame, forecasts: DataFrame, as_of: date
 ) -> DataFrame:
     """Each department's year as booked up to ``as_of`` and as forecast after it, against budget.
 
-    A series without forecasts adds nothing for the remaining months. The three inputs are
-    stacked and summed together, which takes one shuffle and needs no outer join.
+    A series without forecasts adds nothing for the remaining months. That year of the three raw
+    inputs is stacked and summed together, which takes one shuffle and needs no outer join.
     """
-    this_year = f"year(period) = {as_of.year} AND department IS NOT NULL"
     closed = f"month(period) <= {as_of.month}"
+    lines = clean_lines(in_years(actuals, as_of.year))
+    consensus = consensus_forecasts(in_years(forecasts, as_of.year, source="forecast_period"))
     stacked = stack(
-        lines.where(f"{this_year} AND {closed}").select("department", "actual_revenue"),
-        clean_budget(budget).where(this_year).select("department", "budget_revenue"),
-        consensus_forecasts(forecasts)
-        .where(f"{this_year} AND NOT {closed}")
-        .select("department", "forecast"),
+        lines.where(closed).select("department", "actual_revenue"),
+        clean_budget(in_years(budget, as_of.year)).select("department", "budget_revenue"),
+        consensus.where(f"NOT {closed}").select("department", "forecast"),
     )
     totals = sum_amounts(
-        stacked,
+        stacked.where("department IS NOT NULL"),
         ["department"],
         F.expr("count(forecast) AS forecast_months"),
         **ACTUAL_AND_BUDGET,
         remaining="forecast",
-    ).selectExpr(
+    ).select(
         "department",
-        "coalesce(actual, 0) AS booked",
-        "coalesce(remaining, 0) AS remaining_forecast",
+        amount("coalesce($actual, 0)").alias("booked"),
+        amount("coalesce($remaining, 0)").alias("remaining_forecast"),
         "forecast_months",
-        "coalesce(actual, 0) + coalesce(remaining, 0) AS outlook",
-        "coalesce(budget, 0) AS annual_budget",
+        amount("coalesce($actual, 0) + coalesce($remaining, 0)").alias("outlook"),
+        amount("coalesce($budget, 0)").alias("annual_budget"),
     )
-    variance = unrounded_percent("outlook - annual_budget", "annual_budget")
+    variance = unrounded_percent("$outlook - $annual_budget", "$annual_budget")
     return as_doubles(totals.withColumn("variance_pct", variance))

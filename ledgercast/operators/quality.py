@@ -14,7 +14,7 @@ from ledgercast.columns import (
     SERIES_KEYS,
     SERIES_MONTH,
 )
-from ledgercast.functions.money import as_doubles, as_exact, sum_amounts, times
+from ledgercast.functions.money import as_doubles, as_exact, double, magnitude, sum_amounts, times
 from ledgercast.functions.periods import month_number, utc_month_number
 from ledgercast.functions.sketches import distinct_estimate, quantiles
 from ledgercast.operators.cleaning import (
@@ -117,7 +117,7 @@ def ledger_profile(raw: DataFrame) -> DataFrame:
         "count(DISTINCT department) AS departments",
         "count(DISTINCT region) AS regions",
         "count(department, region) AS series",
-        "double(coalesce(sum(actual), 0)) AS total_actual",
+        f"coalesce({double('sum($actual)')}, 0) AS total_actual",
     )
 
 
@@ -181,19 +181,19 @@ def seasonality_profile(lines: DataFrame) -> DataFrame:
 
     Only years with all twelve months and a positive total take part.
     """
-    year = Window.partitionBy("department", F.year("period"))
+    year = "OVER (PARTITION BY department, year)"
     return (
         monthly_actuals(lines, ["department"])
         .repartition("department")
-        .withColumns(
-            {"months": F.count("*").over(year), "annual": F.sum("actual_revenue").over(year)}
-        )
+        .withColumn("year", F.year("period"))
+        .withColumn("months", F.expr(f"count(*) {year}"))
+        .withColumn("annual", F.expr(double(f"sum($actual_revenue) {year}")))
         .where("months = 12 AND annual > 0")
-        .withColumn("ratio", F.expr("12 * double(actual_revenue) / double(annual)"))
+        .withColumn("ratio", F.expr(f"12 * {double('$actual_revenue')} / annual"))
         .groupBy("department", F.month("period").alias("month"))
         .agg(
             F.expr("count(*) AS years"),
-            F.expr("double(sum(actual_revenue)) / count(*) AS mean_revenue"),
+            F.expr(f"{double('sum($actual_revenue)')} / count(*) AS mean_revenue"),
             F.expr("avg(ratio) AS seasonal_index"),
             F.expr("min(ratio) AS min_index"),
             F.expr("max(ratio) AS max_index"),
@@ -230,7 +230,7 @@ def duplicate_postings(lines: DataFrame) -> DataFrame:
     """
     postings = lines.groupBy(*CELL, "actual_revenue", "cost", "transactions")
     repeated = postings.agg(F.expr("count(*) - 1 AS surplus")).where("surplus > 0")
-    added = times("actual_revenue", "surplus")
+    added = times("$actual_revenue", "surplus")
     totals = sum_amounts(
         as_exact(repeated, "actual_revenue").withColumn("added", added),
         DEPARTMENT_MONTH,
@@ -253,7 +253,8 @@ def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0)
     )
     named = sides.where(has_names(SERIES_KEYS))
     months = sum_amounts(named, SERIES_MONTH, kept="kept", booked="booked")
-    tied = f"abs(kept - booked) * 100 <= abs(booked) * {tolerance_pct}BD"
+    excess = f"{magnitude('$kept - $booked')} * 100 - {magnitude('$booked')} * {tolerance_pct}BD"
+    tied = f"{double(excess)} <= 0"
     counts = {
         "tied_months": tied,
         "differing_months": f"NOT {tied}",
@@ -263,8 +264,8 @@ def tie_out(ledger: DataFrame, warehouse: DataFrame, tolerance_pct: float = 5.0)
     shared = "FILTER (WHERE kept IS NOT NULL AND booked IS NOT NULL)"
     return months.groupBy("department").agg(
         *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
-        F.expr(f"double(coalesce(sum(kept) {shared}, 0)) AS ledger_actual"),
-        F.expr(f"double(coalesce(sum(booked) {shared}, 0)) AS warehouse_actual"),
+        F.expr(double(f"coalesce(sum($kept) {shared}, 0)")).alias("ledger_actual"),
+        F.expr(double(f"coalesce(sum($booked) {shared}, 0)")).alias("warehouse_actual"),
     )
 
 

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import DEPARTMENT_MONTH, LEDGER_AMOUNTS
+from ledgercast.columns import DEPARTMENT_MONTH
 from ledgercast.functions.labels import REPORT_FLAGS, REPORT_THRESHOLD_PCT, report_flag
 from ledgercast.functions.money import (
     Ties,
     as_doubles,
-    as_exact,
+    double,
+    or_zero,
     percent_or_null,
     percent_or_zero,
     rounded,
@@ -37,10 +38,9 @@ def department_months(lines: DataFrame) -> DataFrame:
     out if the ledger lacks its column, and a missing prior year counts as 0.
     """
     named = require_columns(lines, BUDGET_INPUTS[:3]).where("department IS NOT NULL")
-    rows = as_exact(named, *[name for name in LEDGER_AMOUNTS if name in named.columns])
-    rows = with_line_metrics(rows).withColumnRenamed("gross_margin_pct", "margins")
+    rows = with_line_metrics(named).withColumnRenamed("gross_margin_pct", "margins")
     if "prior_year_revenue" in rows.columns:
-        rows = rows.withColumn("prior_year_revenue", F.expr("coalesce(prior_year_revenue, 0)"))
+        rows = rows.withColumn("prior_year_revenue", or_zero(rows, "prior_year_revenue"))
     names = ("actual_revenue", "budget_revenue", "prior_year_revenue", "margins")
     amounts = {name: name for name in names if name in rows.columns}
     count = F.expr("count(*) AS lines")
@@ -55,8 +55,8 @@ def budget_variance(totals: DataFrame, threshold_pct: float = REPORT_THRESHOLD_P
     return as_doubles(
         require_columns(totals, BUDGET_INPUTS)
         .select(*BUDGET_INPUTS)
-        .withColumn("variance_amt", rounded("actual_revenue - budget_revenue"))
-        .withColumn("variance_pct", percent_or_zero("variance_amt", "budget_revenue"))
+        .withColumn("variance_amt", rounded("$actual_revenue - $budget_revenue"))
+        .withColumn("variance_pct", percent_or_zero("$variance_amt", "$budget_revenue"))
         .withColumn("flag", report_flag("variance_pct", threshold_pct))
     )
 
@@ -71,8 +71,8 @@ def yoy_variance(totals: DataFrame) -> DataFrame:
         totals = totals.withColumn("prior_year_revenue", F.col("actual_revenue")).limit(0)
     return as_doubles(
         totals.select(*DEPARTMENT_MONTH, "actual_revenue", "prior_year_revenue")
-        .withColumn("yoy_variance_amt", rounded("actual_revenue - prior_year_revenue"))
-        .withColumn("yoy_growth_pct", percent_or_zero("yoy_variance_amt", "prior_year_revenue"))
+        .withColumn("yoy_variance_amt", rounded("$actual_revenue - $prior_year_revenue"))
+        .withColumn("yoy_growth_pct", percent_or_zero("$yoy_variance_amt", "$prior_year_revenue"))
     )
 
 
@@ -92,17 +92,17 @@ def executive_summary(totals: DataFrame) -> DataFrame:
         budget="budget_revenue",
         prior="prior_year_revenue",
         margins="margins",
-    ).withColumn("variance", rounded("actual - budget"))
+    ).withColumn("variance", rounded("$actual - $budget"))
     return as_doubles(
         totals.select(
             "department",
-            rounded("actual").alias("total_actual"),
-            rounded("budget").alias("total_budget"),
-            rounded("prior").alias("total_prior_year"),
-            F.expr("double(margins) / lines AS avg_margin_pct"),
+            rounded("$actual").alias("total_actual"),
+            rounded("$budget").alias("total_budget"),
+            rounded("$prior").alias("total_prior_year"),
+            F.expr(f"{double('$margins')} / lines AS avg_margin_pct"),
             F.expr("variance AS budget_variance_amt"),
-            percent_or_null("variance", "budget", ties=Ties.EVEN).alias("budget_variance_pct"),
-            percent_or_null("actual - prior", "prior", ties=Ties.EVEN).alias("yoy_growth_pct"),
+            percent_or_null("$variance", "$budget", ties=Ties.EVEN).alias("budget_variance_pct"),
+            percent_or_null("$actual - $prior", "$prior", ties=Ties.EVEN).alias("yoy_growth_pct"),
         )
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.money import exact
+from ledgercast.functions.money import sum_of
 from ledgercast.operators.relational import stack
 
 # The names that reports give to booked revenue.
@@ -28,7 +28,7 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
     def total(*names: str) -> Column:
         for column in names:
             if column in rows.columns:
-                return F.coalesce(F.sum(exact(rows, column)), F.lit(0)).cast("double")
+                return sum_of(rows, column)
         return F.expr("double(NULL)")
 
     return rows.select(

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.money import as_doubles, as_exact
+from ledgercast.functions.money import as_doubles, sum_of
 from ledgercast.operators import anomalies, cells, executive, kpi, planning
-from ledgercast.operators.cleaning import clean_lines, with_filled_amounts, with_typed_amounts
+from ledgercast.operators.cleaning import (
+    clean_lines,
+    in_years,
+    with_filled_amounts,
+    with_typed_amounts,
+)
 from ledgercast.operators.features import with_line_metrics
 from ledgercast.operators.relational import stack
 from ledgercast.plans import warehouse_run
@@ -58,16 +63,15 @@ def warehouse_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         except TableExistsError:
             refused = True
         loaded = with_typed_amounts(target.read(warehouse_run.FORECASTS_TABLE), ["forecast"])
-        states.append(
-            as_exact(loaded, "forecast").selectExpr(
-                f"{number} AS load_no",
-                f"'{mode}' AS load_mode",
-                f"{refused} AS refused",
-                "count(*) AS row_count",
-                "count_if(lower_bound IS NULL) AS null_bounds",
-                "double(coalesce(sum(forecast), 0)) AS total_forecast",
-            )
+        state = loaded.select(
+            F.lit(number).alias("load_no"),
+            F.lit(mode).alias("load_mode"),
+            F.lit(refused).alias("refused"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(lower_bound IS NULL) AS null_bounds"),
+            sum_of(loaded, "forecast").alias("total_forecast"),
         )
+        states.append(materialize(state))
     return stack(*states)
 
 
@@ -89,7 +93,8 @@ def kpi_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each department is over, under or on budget in each month of the current year."""
-    return kpi.budget_status(_budgeted(spark, data_dir), AS_OF)
+    this_year = (in_years(rows, AS_OF.year) for rows in _actuals_and_budget(spark, data_dir))
+    return kpi.budget_status(cells.budgeted_cells(*this_year), AS_OF)
 
 
 def kpi_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +127,8 @@ def monthly_executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing month, the year to date and the outlook, for the company and each department."""
     actuals, budget = _actuals_and_budget(spark, data_dir)
     forecasts = read_table(spark, data_dir, "revenue_forecasts")
-    return executive.monthly_report(cells.budgeted_cells(actuals, budget), budget, forecasts, AS_OF)
+    recent = (in_years(rows, AS_OF.year - 1, AS_OF.year) for rows in (actuals, budget))
+    return executive.monthly_report(cells.budgeted_cells(*recent), budget, forecasts, AS_OF)
 
 
 def budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +160,7 @@ def year_end_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's booked months plus its latest forecasts, against the annual budget."""
     actuals, budget = _actuals_and_budget(spark, data_dir)
     forecasts = read_table(spark, data_dir, "revenue_forecasts")
-    return planning.year_end_outlook(clean_lines(actuals), budget, forecasts, AS_OF)
+    return planning.year_end_outlook(actuals, budget, forecasts, AS_OF)
 
 
 def expected_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:

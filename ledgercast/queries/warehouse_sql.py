@@ -268,24 +268,29 @@ FROM totals"""
 
 PRICE_VOLUME_BRIDGE = f"""
 WITH {CELLS},
-this_year AS (SELECT * FROM booked_cells
-              WHERE department IS NOT NULL AND region IS NOT NULL AND product_line IS NOT NULL),
-last_year AS (SELECT CAST(period + INTERVAL 1 YEAR AS DATE) AS period, department, region,
-                     product_line, actual AS earlier, transactions AS units FROM this_year),
+last_year AS (
+    SELECT CAST(period + INTERVAL 1 YEAR AS DATE) AS period, department, region, product_line,
+           actual AS earlier, transactions AS units
+    FROM booked_cells WHERE period + INTERVAL 1 YEAR <= (SELECT max(period) FROM booked_cells)),
 effects AS (
-    SELECT *, CASE WHEN transactions > 0 AND units > 0
-                   THEN {divide("earlier * (transactions - units)", "units")} END AS volume
-    FROM this_year FULL JOIN last_year USING (period, department, region, product_line))
-SELECT period, department, {double("sum(earlier)")} AS prior_year_revenue,
-       {double("coalesce(sum(volume), 0)")} AS volume_effect,
-       {double("coalesce(sum(actual - earlier - volume), 0)")} AS price_effect,
-       {double("coalesce(sum(actual) FILTER (earlier IS NULL), 0)")} AS new_revenue,
-       {double("coalesce(-sum(earlier) FILTER (actual IS NULL), 0)")} AS lost_revenue,
-       {double("coalesce(sum(actual - earlier) FILTER (volume IS NULL), 0)")} AS unexplained,
-       {double("sum(actual)")} AS actual_revenue
-FROM effects
-GROUP BY period, department
-HAVING count(actual) > 0 AND count(earlier) > 0"""
+    SELECT *, department || region || product_line IS NOT NULL AS has_names,
+           CASE WHEN transactions > 0 AND units > 0
+                THEN {divide("earlier * (transactions - units)", "units")} END AS volume
+    FROM booked_cells FULL JOIN last_year USING (period, department, region, product_line)),
+steps AS (
+    SELECT period, department, coalesce(sum(earlier), 0) AS opening,
+           coalesce(sum(volume), 0) AS volumes,
+           coalesce(sum(actual - earlier - volume), 0) AS prices,
+           coalesce(sum(actual) FILTER (has_names AND earlier IS NULL), 0) AS won,
+           coalesce(-sum(earlier) FILTER (has_names AND actual IS NULL), 0) AS lost,
+           coalesce(sum(actual), 0) AS closing
+    FROM effects GROUP BY period, department)
+SELECT period, department, {double("opening")} AS prior_year_revenue,
+       {double("volumes")} AS volume_effect, {double("prices")} AS price_effect,
+       {double("won")} AS new_revenue, {double("lost")} AS lost_revenue,
+       {double("closing - opening - volumes - prices - won - lost")} AS unexplained,
+       {double("closing")} AS actual_revenue
+FROM steps"""
 
 SERIES_ANOMALIES = f"""
 WITH {SERIES_MONTHS},
@@ -293,10 +298,13 @@ centred AS (
     SELECT period, department, region, {double("actual")} AS actual_revenue,
            median(actual_revenue) OVER (PARTITION BY department, region) AS median_revenue
     FROM series_months),
-spreads AS (SELECT department, region, median(abs(actual_revenue - median_revenue)) AS spread
-            FROM centred GROUP BY ALL HAVING count(*) >= 12)
+spreads AS (
+    SELECT department, region,
+           coalesce(nullif(median(abs(actual_revenue - median_revenue)), 0) / 0.6745,
+                    avg(abs(actual_revenue - median_revenue)) / 0.7979) AS spread
+    FROM centred GROUP BY ALL HAVING count(*) >= 12)
 SELECT period, department, region, actual_revenue, median_revenue,
-       0.6745 * (actual_revenue - median_revenue) / nullif(spread, 0) AS robust_z
+       (actual_revenue - median_revenue) / nullif(spread, 0) AS robust_z
 FROM centred JOIN spreads USING (department, region)
 WHERE abs(robust_z) > 3.5"""
 

@@ -19,6 +19,11 @@ def to_places(value: Fraction, places: int, ties: Ties) -> float:
     return math.copysign(math.floor(abs(value) * 10**places + Fraction(1, 2)), value) / 10**places
 
 
+def exact_pairs(spark, pairs):
+    rows = spark.createDataFrame(pairs, f"part {money.FIXED}, base {money.FIXED}")
+    return rows.selectExpr(*(f"struct({n} AS fixed, 0D AS rest) AS {n}" for n in rows.columns))
+
+
 def test_only_plain_finite_decimals_are_numbers(spark):
     numbers = {"1": 1, "-2.50": -2.5, " +3. ": 3, ".5": 0.5, "1.25E+02": 125, "1e-2": 0.01}
     others = ["", " ", "-", ".", "1,200.50", "$9", "(1)", "12d", "1f", "0x1p3", "NaN", "inf"]
@@ -31,26 +36,33 @@ def test_only_plain_finite_decimals_are_numbers(spark):
 
 
 def test_a_double_stands_for_the_decimal_it_prints_as(spark):
-    values = [0.1, -0.07, 1.005, 123456.7891, 1e-9, 9999999999999.99, 1e15, -3.5e18]
+    values = [0.1, -0.07, 1.005, 123456.7891, 1e-9, 9999999999999.99, 1e15, -3.5e18, 1e300, 4e-11]
     rows = spark.createDataFrame([(value,) for value in values], "value double")
     found = dict(rows.select("value", money.exact(rows, "value")).collect())
-    assert found == {value: Decimal(repr(value)) for value in values}
+    assert all(found[x].fixed + Decimal(repr(found[x].rest)) == Decimal(repr(x)) for x in values)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_an_amount_beyond_the_range_fails_instead_of_vanishing(spark, ansi):
-    rows = spark.createDataFrame([(1e25,), (1.0,)], "value double")
-    with (
-        session_setting(spark, "spark.sql.ansi.enabled", ansi),
-        pytest.raises(Exception, match="cannot be represented"),
-    ):
-        money.sum_amounts(rows, [], total="value").collect()
+def test_amounts_beyond_the_decimal_range_are_carried_beside_it(spark, ansi):
+    groups = {
+        "large": ([1e25, 3e25], 4e25),
+        "cancelling": ([1e300, 0.07, -1e300], 0.07),
+        "tiny": ([4e-11, 4e-11], 8e-11),
+        "smallest": ([5e-324, 0.0], 5e-324),
+    }
+    cells = [(name, value) for name, (values, _) in groups.items() for value in values]
+    rows = spark.createDataFrame(cells, "name string, value double")
+    rows = rows.union(spark.range(200_000).selectExpr("'many'", "9e14"))
+    with session_setting(spark, "spark.sql.ansi.enabled", ansi):
+        found = dict(money.as_doubles(money.sum_amounts(rows, ["name"], total="value")).collect())
+    expected = {name: total for name, (_, total) in groups.items()} | {"many": 1.8e20}
+    assert found == pytest.approx(expected, rel=1e-15, abs=0)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_totals_are_exact_however_the_rows_are_spread(spark, partitions):
     rows = spark.range(10_000, numPartitions=partitions).select(F.lit(0.1).alias("value"))
-    assert money.sum_amounts(rows, [], total="value").first().total == 1000
+    assert money.sum_amounts(rows, [], total="value").first().total == (1000, 0)
 
 
 def test_ratios_round_as_rational_arithmetic_does_on_and_beside_ties(spark):
@@ -61,11 +73,12 @@ def test_ratios_round_as_rational_arithmetic_does_on_and_beside_ties(spark):
         on_tie = base * (2 * dice.randint(-30_000, 30_000) + 1) / 20_000
         pairs += [(on_tie + nudge * Decimal("1e-10"), base) for nudge in (-1, 0, 1)]
         pairs.append((Decimal(dice.randint(-(10**8), 10**8)) / 100, base))
-    rows = spark.createDataFrame(pairs, f"part {money.AMOUNT}, base {money.AMOUNT}").select(
-        "*",
-        money.percent_or_zero("part", "base"),
-        money.percent_or_null("part", "base"),
-        money.quotient("part", "base", 4),
+    rows = exact_pairs(spark, pairs).select(
+        "part.fixed",
+        "base.fixed",
+        money.percent_or_zero("$part", "$base"),
+        money.percent_or_null("$part", "$base"),
+        money.quotient("$part", "base.fixed", 4),
     )
     for part, base, even, away, ratio in rows.collect():
         exact = Fraction(part) / Fraction(base)
@@ -76,13 +89,13 @@ def test_ratios_round_as_rational_arithmetic_does_on_and_beside_ties(spark):
 
 def test_zero_and_missing_bases(spark):
     cases = [(Decimal(5), Decimal(0)), (Decimal(5), None), (Decimal("-0.0001"), Decimal(1000))]
-    rows = spark.createDataFrame(cases, f"part {money.AMOUNT}, base {money.AMOUNT}")
-    percents = money.percent_or_zero("part", "base"), money.percent_or_null("part", "base")
-    found = rows.select(*percents)
+    percents = money.percent_or_zero("$part", "$base"), money.percent_or_null("$part", "$base")
+    found = exact_pairs(spark, cases).select(*percents)
     assert str([tuple(row) for row in found.collect()]) == "[(0.0, None), (None, None), (0.0, 0.0)]"
 
 
 def test_multiplying_by_a_count_keeps_all_places(spark):
-    factors = (Decimal("1.0000000001"), 10**12 + 1)
-    rows = spark.createDataFrame([factors], f"a {money.AMOUNT}, n long")
-    assert rows.select(money.times("a", "n")).first()[0] == Decimal("1000000000101.0000000001")
+    rows = exact_pairs(spark, [(Decimal("1.0000000001"), Decimal(10**14))])
+    products = (money.times(name, f"{10**12 + 1}L") for name in ("$part", "$base"))
+    expected = ((Decimal("1000000000101.0000000001"), 0), (0, 1e14 * (10**12 + 1)))
+    assert rows.select(*products).first() == expected

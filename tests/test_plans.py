@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ledgercast.cli import named_queries
-from ledgercast.sources.tables import SCHEMAS
+from ledgercast.operators.cleaning import clean_lines
+from ledgercast.operators.features import prepared_with_history
+from ledgercast.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import write_tables
 from tests.support import physical_plan, session_setting
 
@@ -71,5 +73,34 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_data):
     assert read == ["period", "department", "actual_revenue", "prior_year_revenue"]
 
 
+@pytest.mark.parametrize(
+    ("name", "first_years"),
+    [
+        ("kpi_budget_status", [2026, 2026]),
+        ("year_end_outlook", [2026, 2026, 2026]),
+        ("expected_budget_variance", [2026, 2026]),
+        ("monthly_executive_report", [2025, 2025, 2026, 2026]),
+    ],
+)
+def test_every_scan_of_a_report_on_this_year_skips_earlier_years(
+    spark, sample_data, name, first_years
+):
+    pushed = re.findall("PushedFilters: (.*)", physical_plan(QUERIES[name](spark, sample_data)))
+    years = [re.search(r"GreaterThanOrEqual\(\w*period,(\d+)-\)", filters) for filters in pushed]
+    assert sorted(int(year[1]) for year in years) == first_years
+
+
+@pytest.mark.parametrize("name", ["variance_drivers", "extract_ledger_files"])
+def test_what_is_used_twice_is_not_read_from_its_source_again(spark, sample_data, name):
+    assert sample_data not in physical_plan(QUERIES[name](spark, sample_data))
+
+
+def test_the_monthly_run_trains_on_the_features_that_it_exports(spark, sample_data):
+    lines = clean_lines(read_table(spark, sample_data, "revenue_ledger"))
+    prepared, history = prepared_with_history(lines)
+    for rows in (prepared, history.rows):
+        assert not re.search("Window|Scan parquet", physical_plan(rows))
+
+
 def test_the_top_cells_of_a_department_are_picked_before_the_shuffle_too(spark, sample_data):
     assert operators(spark, "variance_drivers", sample_data).count("WindowGroupLimit") == 2

@@ -99,6 +99,9 @@ def test_forecasts_without_actuals_give_a_warning_and_no_rows(spark, caplog):
 def test_the_bridge_leads_from_prior_year_to_actual(spark, odd_data):
     rows = warehouse.price_volume_bridge(spark, odd_data).collect()
     assert rows and all(sum(row[2:-1]) == pytest.approx(row.actual_revenue) for row in rows)
+    bridged = {row[:2]: row.actual_revenue for row in rows}
+    booked = {row[:2]: row[2] for row in warehouse.kpi_rolling_trend(spark, odd_data).collect()}
+    assert bridged == dict.fromkeys(bridged, 0) | booked
 
 
 ORDERS = {
