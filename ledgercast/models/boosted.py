@@ -1,8 +1,7 @@
 """Gradient-boosted regression trees per series.
 
 Spark hands each task whole series and the task boosts them side by side. A series too long for
-that is first reduced by Spark to a bounded histogram of weighted rows, to which every one of its
-lines contributes.
+that stays in blocks, over which Spark sums what each split needs; the trees come out the same.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,11 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgercast.arrays import from_lists, to_lists, to_struct, unpack
 from ledgercast.columns import FEATURES, quoted
+from ledgercast.models.blockwise import MAX_SERIES, boost_in_blocks
 from ledgercast.models.fitted import FittedModels
-from ledgercast.models.histogram import series_histograms
 from ledgercast.models.training import EXAMPLE_FIELDS
-from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees, tree_outputs
-from ledgercast.operators.history import History
+from ledgercast.models.trees import NO_SPLIT, Boosting, Ensemble, boost, sum_of_trees, tree_outputs
+from ledgercast.operators.history import LOOKBACK, History
+from ledgercast.operators.relational import number_rows, stack
+from ledgercast.operators.skew import task_count
+from ledgercast.runtime import materialize
 
 TREE_FIELDS = ("split_features", "thresholds", "leaf_values")
 
@@ -55,8 +57,20 @@ class BoostedTrees:
     def predict(self, parameters: str, rows: str) -> Column:
         return F.arrow_udf(_predictions, "array<double>")(parameters, rows)
 
-    def condense(self, training: DataFrame, history: History) -> DataFrame:
-        return series_histograms(training, history.keys)
+    def fit_long(self, training: DataFrame, history: History) -> DataFrame:
+        """Long series are boosted in waves, which bounds the sums that each step collects."""
+        spark, keys = training.sparkSession, list(history.keys)
+        distinct = training.select(*keys).distinct()
+        series = number_rows(distinct, keys, "series", task_count(spark, history.longest))
+        fitted = []
+        for first in range(1, max(series.count(), 1) + 1, MAX_SERIES):
+            wave = F.broadcast(series.where(f"series BETWEEN {first} AND {first + MAX_SERIES - 1}"))
+            rows = training.join(wave, keys).withColumn("place", F.col("series_row") - LOOKBACK - 1)
+            models = boost_in_blocks(rows, self.params)
+            columns = pa.array(list(models), pa.int64()), _as_parameters(list(models.values()))
+            table = spark.createDataFrame(pa.table(columns, ["series", "parameters"]))
+            fitted.append(materialize(table.join(wave, "series").select(*keys, "parameters")))
+        return stack(*fitted)
 
 
 def describe_models(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,16 +138,14 @@ def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructAr
         size = max(1, _BATCH_ROWS // len(tables[waiting[0]]))
         batch, waiting = waiting[:size], waiting[size:]
         fitted.update(zip(batch, boost([tables[place] for place in batch], params)))
-    base, features, thresholds, leaves, importances = zip(*map(fitted.get, range(len(tables))))
-    return to_struct(
-        {
-            "base_score": pa.array(base),
-            "split_features": to_lists(features, np.int8),
-            "thresholds": to_lists(thresholds, np.float32),
-            "leaf_values": to_lists(leaves, np.float32),
-            "importances": to_lists(importances),
-        }
-    )
+    return _as_parameters([fitted[place] for place in range(len(tables))])
+
+
+def _as_parameters(models: Sequence[Ensemble]) -> pa.StructArray:
+    types = zip(Ensemble._fields[1:], (np.int8, np.float32, np.float32, np.float64))
+    lists = {name: to_lists([getattr(m, name) for m in models], kind) for name, kind in types}
+    base_scores = pa.array([model.base_score for model in models], pa.float64())
+    return to_struct({"base_score": base_scores, **lists})
 
 
 def _ensembles(parameters: pa.StructArray) -> Iterator[tuple]:

@@ -2,8 +2,8 @@
 
 An ordinary series is gathered into one row, and its model is a column computed from that row. So
 after the shuffle that ordered the series, training and forecasting move nothing, and testing only
-one row of error sums per series. Of a series too long for that, the method first condenses the
-training rows, and the fitted model is joined back to the series block by block.
+one row of error sums per series. A series too long for that is fitted across tasks, to the
+same model, which is then joined back to the series block by block.
 """
 
 from dataclasses import dataclass, replace
@@ -41,8 +41,8 @@ class Method(Protocol):
     def predict(self, parameters: str, rows: str) -> Column:
         """One prediction for each element of the named array of feature rows."""
 
-    def condense(self, training: DataFrame, history: History) -> DataFrame:
-        """Per long series, a bounded array ``training`` of examples that stands for its rows."""
+    def fit_long(self, training: DataFrame, history: History) -> DataFrame:
+        """The keys and ``parameters`` of long series, without gathering their training rows."""
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,7 @@ def train(history: History, method: Method, train_share: float = TRAIN_SHARE) ->
         return FittedModels(method, history, ordinary)
 
     split = materialize(split_in_time(history.long, train_share))
-    fitted = method.condense(split.where("is_train"), history).select(*keys, fit)
+    fitted = method.fit_long(split.where("is_train"), history)
     long = materialize(summarize_series(split, keys, size).join(fitted.hint("merge"), keys))
     models = GroupLookup(long.select(*keys, "train_rows", "parameters"), keys, "train_rows")
     blocks = split.groupBy(*keys, F.expr(f"{BLOCK} AS block")).agg(*sides)

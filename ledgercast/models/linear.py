@@ -44,7 +44,7 @@ class LinearRegression:
         prediction = _prediction(parameters, [f"line.{name}" for name in FEATURES])
         return F.expr(f"transform({rows}, line -> {prediction})")
 
-    def condense(self, training: DataFrame, history: History) -> DataFrame:
+    def fit_long(self, training: DataFrame, history: History) -> DataFrame:
         blocks = training.groupBy(*history.keys, F.expr(f"{BLOCK} AS block"))
         blocks = blocks.agg(examples().alias("training"))
         last_block = (history.longest - 1) // BLOCK_ROWS
@@ -55,7 +55,7 @@ class LinearRegression:
                 .groupBy(*history.keys, F.expr(f"block DIV {_TRIANGLES_PER_BLOCK} AS block"))
                 .agg(F.expr("flatten(sort_array(collect_list(triangle))) AS training"))
             )
-        return blocks.drop("block")
+        return blocks.select(*history.keys, self.fit("training").alias("parameters"))
 
 
 def coefficient_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,29 +121,36 @@ def _solve(packs: pa.Array) -> pa.Array:
 
     With the constant as first column, a triangle's first row gives the count and the means, and
     the rest is the triangle of the centred data. Measuring from the first row beforehand keeps
-    a constant series exactly constant.
+    a constant series exactly constant, and counting each column in a power of two near its largest
+    value keeps the squares of huge amounts finite without changing a digit.
     """
     width = len(EXAMPLE_FIELDS)
     origins, triangles = np.zeros((len(packs), width)), np.zeros((len(packs), width, width))
-    for origin, triangle, rows in zip(origins, triangles, unpack(packs, EXAMPLE_FIELDS)):
+    units = np.ones((len(packs), width - 1))
+    tables = unpack(packs, EXAMPLE_FIELDS)
+    for origin, triangle, unit, rows in zip(origins, triangles, units, tables):
+        unit[:] = np.ldexp(1.0, np.frexp(np.abs(rows[:, 1:]).max(axis=0, initial=1))[1] - 1)
+        rows[:, 1:] /= unit
         origin[1:] = rows[0, 1:] / rows[0, 0]
         triangle[: len(rows)] = np.linalg.qr(rows - rows[:, :1] * origin, mode="r")
 
     root_count = triangles[:, 0, :1]
-    means = origins[:, 1:] + triangles[:, 0, 1:] / root_count
+    means = (origins[:, 1:] + triangles[:, 0, 1:] / root_count) * units
     features, target = triangles[:, 1:, 1:-1], triangles[:, 1:, -1:]
     sizes = np.maximum(np.abs(means[:, :-1]), 1)
-    spreads = np.linalg.norm(features, axis=1) / np.abs(root_count)
+    spreads = np.linalg.norm(features, axis=1) / np.abs(root_count) * units[:, :-1]
     varies = spreads > CONSTANT_SPREAD * sizes
     scales = np.where(varies, spreads, 1)
 
     # Standardizing magnifies the rounding noise of a feature that is large but barely varies.
-    noise = 100 * np.finfo(float).eps * (varies * sizes / scales).max(axis=1)
-    inverse = np.linalg.pinv(features * (varies / scales)[:, None], np.maximum(noise, _RANK_CUTOFF))
+    noise = 100 * np.finfo(float).eps * np.where(varies, sizes / scales, 0).max(axis=1)
+    standardized = features * (varies * units[:, :-1] / scales)[:, None]
+    inverse = np.linalg.pinv(standardized, np.maximum(noise, _RANK_CUTOFF))
+    coefficients = (inverse @ target)[..., 0] * units[:, -1:]
     return to_struct(
         {
             "intercept": pa.array(means[:, -1]),
-            "coefficients": to_lists(np.where(varies, (inverse @ target)[..., 0], 0)),
+            "coefficients": to_lists(np.where(varies, coefficients, 0)),
             "means": to_lists(means[:, :-1]),
             "scales": to_lists(scales),
         }

@@ -2,61 +2,54 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES, TRAILING_FEATURES
 from ledgercast.functions.periods import first_day
-from ledgercast.models.boosted import TREE_FIELDS, BoostedTrees
-from ledgercast.models.histogram import pooled_histogram
-from ledgercast.models.trees import Boosting, sum_of_trees
+from ledgercast.models.blockwise import boost_in_blocks
+from ledgercast.models.trees import Boosting, Ensemble, sum_of_trees
 from ledgercast.operators.history import LOOKBACK, History
 from ledgercast.runtime import materialize
 
-# After rescaling, the twelve-month mean is nearly always 1, so its bins go to the others.
-POOLED_BINS = {
-    "period_index": 2,
-    "rolling_3m_avg": 24,
-    "rolling_12m_avg": 1,
-    "lag_1m": 12,
-    "lag_12m": 4,
-}
 
+class PooledModel:
+    """Trees grown across the cluster on the complete rows of all series up to month ``cutoff``.
 
-def pooled_predictions(history: History, cutoff: str, params: Boosting = Boosting()) -> DataFrame:
-    """Train on the complete rows of all series up to month ``cutoff``, and predict the later ones.
-
-    Amounts are divided by the row's twelve-month mean, which lets large and small series teach
-    the model the same shapes. Spark reduces the training rows to a bounded histogram; only the
-    finished model, some thirty kilobytes, is collected and sent to the scoring tasks.
-    """
-    names = ["period", *history.keys, "actual_revenue"]
-    complete = history.rows.where("lag_12m IS NOT NULL").select(*names, *FEATURES)
-    rows = materialize(complete).withColumn("unit", _unit())
-    rows = rows.withColumns({name: F.expr(f"{name} / unit") for name in TRAILING_FEATURES})
-    known = f"period <= DATE '{first_day(cutoff)}'"
-    later = rows.where(f"NOT {known}")
-    # Without reversals, a month is at most twelve times its mean; with them it is held to that.
-    target = F.expr(f"greatest(-{LOOKBACK}, least({LOOKBACK}, actual_revenue / unit))")
-    training = rows.where(known).withColumn("actual_revenue", target)
-    histogram = pooled_histogram(training, POOLED_BINS)
-    if histogram is None:
-        return later.select(*names, F.expr("double(NULL) AS prediction")).limit(0)
-    (model,) = histogram.select(BoostedTrees(params).fit("training")).first()
-    trees = [np.array(model[name]) for name in TREE_FIELDS]
-
-    @F.arrow_udf("double")
-    def added(*features: pa.Array) -> pa.Array:
-        return pa.array(sum_of_trees(trees, np.column_stack(features)))
-
-    prediction = (added(*FEATURES) + model.base_score) * F.col("unit")
-    return later.select(*names, prediction.alias("prediction"))
-
-
-def _unit() -> Column:
-    """A row's twelve-month mean, or its largest feature where reversals all but cancel the mean.
-
-    Dividing by next to nothing would let one such series distort the predictions of all others.
+    Each series' amounts are divided by one number, its mean absolute actual up to the cutoff, so
+    that large and small series teach the model the same shapes. A younger series takes that mean
+    over its first twelve months, none of which is trained on or predicted. ``history`` must hold
+    one row per series and month. ``trees`` is None if no row trains.
     """
-    largest = f"greatest(1, {', '.join(f'abs({name})' for name in TRAILING_FEATURES)})"
-    return F.expr(f"IF(100 * abs(rolling_12m_avg) < {largest}, {largest}, abs(rolling_12m_avg))")
+
+    def __init__(self, history: History, cutoff: str, params: Boosting = Boosting()):
+        self._names = ["period", *history.keys, "actual_revenue"]
+        known = f"period <= DATE '{first_day(cutoff)}'"
+        size = F.expr(f"avg(IF({known} OR series_row <= {LOOKBACK}, abs(actual_revenue), NULL))")
+        rows = materialize(
+            history.rows.withColumn("unit", size.over(Window.partitionBy(*history.keys)))
+            .where("lag_12m IS NOT NULL")
+            .select(*self._names, *FEATURES, F.expr("IF(unit > 0, unit, 1) AS unit"))
+            .withColumns({name: F.expr(f"{name} / unit") for name in TRAILING_FEATURES})
+        )
+        training = rows.where(known).select(
+            F.lit(0).alias("series"),
+            F.xxhash64("period", *history.keys).alias("place"),
+            *FEATURES,
+            F.expr("actual_revenue / unit AS actual_revenue"),
+        )
+        self._later = rows.where(f"NOT {known}")
+        self.trees: Ensemble | None = boost_in_blocks(training, params).get(0)
+
+    def predictions(self) -> DataFrame:
+        """The ``prediction`` for each complete row after the cutoff; none without trees."""
+        if self.trees is None:
+            return self._later.select(*self._names, F.expr("double(NULL) AS prediction")).limit(0)
+        base_score, *trees, _ = self.trees
+
+        @F.arrow_udf("double")
+        def predicted(*features: pa.Array) -> pa.Array:
+            return pa.array(base_score + sum_of_trees(trees, np.column_stack(features)))
+
+        prediction = predicted(*FEATURES) * F.col("unit")
+        return self._later.select(*self._names, prediction.alias("prediction"))

@@ -72,10 +72,10 @@ def split_in_time(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFram
     )
 
 
-def examples(where: str = "true", weight: str = "1") -> Column:
+def examples(where: str = "true") -> Column:
     """An aggregate that packs the chosen rows of a group as ``EXAMPLE_FIELDS``, in time order."""
     values = [f"double({name}) AS {name}" for name in EXAMPLE_FIELDS[1:]]
-    return pack(["series_row", f"double({weight}) AS weight", *values], where)
+    return pack(["series_row", "1D AS weight", *values], where)
 
 
 def standardized_split(history: History, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -1,9 +1,13 @@
 """The arithmetic of gradient-boosted regression trees, for a batch of series inside one task.
 
-Squared-error boosting (Friedman, 2001) with the exact greedy splits and regularized gain of Chen
-and Guestrin (2016). A series has only a few dozen rows, so the series of a batch grow their trees
-in lockstep and every NumPy call serves all of them. A tree is stored level by level: node ``i``
-has the children ``2i + 1`` and ``2i + 2``, and one that does not split sends all its rows left.
+Squared-error boosting (Friedman, 2001) with the greedy splits and regularized gain of Chen and
+Guestrin (2016). A series has only a few dozen rows, so the series of a batch grow their trees in
+lockstep and every NumPy call serves all of them. A tree is stored level by level: node ``i`` has
+the children ``2i + 1`` and ``2i + 2``, and one that does not split sends all its rows left.
+
+Three rules make the trees the same whether a series is grown here or across tasks: a feature may
+be cut at ``MAX_CUTS`` of its quantiles, a row is drawn by its place alone, and residuals are whole
+numbers of a tiny unit, whose sums do not depend on their order.
 """
 
 from collections.abc import Sequence
@@ -13,7 +17,12 @@ from typing import NamedTuple
 import numpy as np
 
 NO_SPLIT = -1
+MAX_CUTS = 256
 
+# The range of a series' targets is about two to this power of the unit its residuals count in.
+_RESIDUAL_BITS = 36
+# The increment and the two multipliers of the SplitMix64 generator (Steele et al., 2014).
+_INCREMENT, *_MULTIPLIERS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # Rows scored at a time, few enough for the arrays of rows by trees to stay in cache.
 _SCORING_ROWS = 64
 
@@ -35,6 +44,36 @@ class Boosting:
         if min(self.trees, self.depth, self.l2_penalty, *shares) <= 0 or max(shares) > 1:
             raise ValueError(f"Sizes must be positive, and rate and shares at most 1: {self}")
 
+    def offers(self, width: int) -> np.ndarray:
+        """For each tree, the features that it may split on."""
+        order = np.random.default_rng(self.seed).random((self.trees, width)).argsort()
+        return order[:, : max(1, int(width * self.feature_share))]
+
+    def draws(self, tree: int, places: np.ndarray) -> np.ndarray:
+        """Whether each row, known by its place in its series, is in a tree's sample."""
+        noise = (places.astype(np.uint64) + ((self.seed << 52) + (tree << 40)) % 2**64) * _INCREMENT
+        for multiplier, shift in zip(_MULTIPLIERS, (30, 27)):
+            noise = (noise ^ noise >> shift) * multiplier
+        return noise >> 32 < round(self.row_share * 2**32)
+
+    def score(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """By how much a leaf would lower the penalized squared error of rows with these sums."""
+        return pull**2 / (weight + self.l2_penalty)
+
+    def step(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The value of a leaf whose rows have these sums, in whole units."""
+        return np.rint(self.learning_rate * pull / (weight + self.l2_penalty))
+
+
+def cut_ranks(rows: int) -> np.ndarray:
+    """The ranks, from 0, of the values at which a feature may be cut; all, for few rows."""
+    return np.arange(MAX_CUTS) * rows // MAX_CUTS
+
+
+def residual_unit(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The power of two in which a series with this range of targets counts its residuals."""
+    return np.ldexp(1.0, np.maximum(np.frexp(high - low)[1] - _RESIDUAL_BITS, -1000))
+
 
 class Ensemble(NamedTuple):
     """One series' model. A row goes right where its feature is at least the node's threshold."""
@@ -54,15 +93,26 @@ def boost(tables: Sequence[np.ndarray], params: Boosting) -> list[Ensemble]:
     """
     _keep_heap()
     batch = _Batch(tables, params)
-    width, count, length = batch.values.shape
-    random = np.random.default_rng(params.seed)
-    offered = max(1, int(width * params.feature_share))
-    offers = random.random((params.trees, width)).argsort()[:, :offered]
-    draws = random.random((length, params.trees), np.float32).T < params.row_share
-    grown = [batch.add_tree(offer, np.flatnonzero(drawn)) for offer, drawn in zip(offers, draws)]
-    features, thresholds, gains, leaves = (np.stack(part, axis=1) for part in zip(*grown))
+    width, _, length = batch.values.shape
+    grown = [
+        batch.add_tree(offer, np.flatnonzero(params.draws(tree, np.arange(length))))
+        for tree, offer in enumerate(params.offers(width))
+    ]
+    return ensembles(grown, batch.base, batch.unit, width)
+
+
+def ensembles(grown: list[tuple], base: np.ndarray, unit: np.ndarray, width: int) -> list[Ensemble]:
+    """Each series' model, from every tree's split features, thresholds, gains and leaf steps."""
+    features, thresholds, gains, steps = (np.stack(part, axis=1) for part in zip(*grown))
+    leaves = single_precision(steps * unit[:, None, None])
     importances = [_importances(*splits, width) for splits in zip(features, gains)]
-    return list(map(Ensemble, batch.base, features, thresholds, leaves, importances))
+    return list(map(Ensemble, base, features, thresholds, leaves, importances))
+
+
+def single_precision(values: np.ndarray) -> np.ndarray:
+    """Trees are stored, and features compared, as finite 32-bit floats."""
+    largest = np.finfo(np.float32).max
+    return np.clip(values, -largest, largest).astype(np.float32)
 
 
 def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -77,7 +127,7 @@ def tree_outputs(trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
     outputs = np.empty((len(rows), count))
     for start in range(0, len(rows), _SCORING_ROWS):
         few = slice(start, start + _SCORING_ROWS)
-        values = rows[few].astype(np.float32)
+        values = single_precision(rows[few])
         first_value = np.arange(0, values.size, values.shape[1])[:, None]
         node = 0
         for _ in range(inner.bit_length()):
@@ -103,36 +153,40 @@ class _Sums(NamedTuple):
 class _Batch:
     """The padded rows of several series, and what their trees have left to explain.
 
-    A row's sort key for a feature holds, from the high bits down, its node, the rank of its value
-    and its place. One integer sort per level thus lines up every node's rows by every feature.
-    Padding has the lowest value and rank, so it stays ahead of the first node's rows.
+    A row's sort key for a feature holds, from the high bits down, its node, the last cut that
+    its value reaches and its place. One integer sort per level thus lines up every node's rows by
+    every feature. Padding has the lowest key, so it stays ahead of the first node's rows.
     """
 
     def __init__(self, tables: Sequence[np.ndarray], params: Boosting):
         count, length, width = len(tables), max(map(len, tables)), tables[0].shape[1] - 2
         self.params = params
-        self.bits = length.bit_length()
+        self.bits = max(length, MAX_CUTS - 1).bit_length()
         self.series = np.arange(count)[:, None]
-        self.base = np.zeros(count)
+        self.base, self.unit = np.zeros((2, count))
         self.weight, self.residual = np.zeros((2, count, length))
         self.values = np.full((width, count, length), -np.inf, np.float32)
         key_type = np.int32 if 2 * self.bits + params.depth < 31 else np.int64
         ranks = np.full(self.values.shape, np.iinfo(key_type).min >> self.bits, key_type)
         for place, table in enumerate(tables):
-            rows, target = slice(len(table)), table[:, -1]
-            self.base[place] = target[0] + np.average(target - target[0], weights=table[:, 0])
-            self.weight[place, rows] = table[:, 0]
-            self.residual[place, rows] = target - self.base[place]
-            self.values[:, place, rows] = table[:, 1:-1].T
-            for feature, values in enumerate(self.values[:, place, rows]):
-                ranks[feature, place, rows] = np.sort(values).searchsorted(values)
+            rows, weight, target = slice(len(table)), table[:, 0], table[:, -1]
+            unit = self.unit[place] = residual_unit(target.min(), target.max())
+            units = np.rint((target - target.min()) / unit)
+            mean = units @ weight / weight.sum()
+            self.base[place] = target.min() + mean * unit
+            self.weight[place, rows] = weight
+            self.residual[place, rows] = units - np.rint(mean)
+            features = single_precision(table[:, 1:-1].T)
+            for feature, cuts in enumerate(np.sort(features)[:, cut_ranks(len(table))]):
+                rank = cuts.searchsorted(features[feature], "right") - 1
+                ranks[feature, place, rows], self.values[feature, place, rows] = rank, cuts[rank]
         self.unweighted = all((table[:, 0] == 1).all() for table in tables)
         self.keys = ranks << self.bits | np.arange(length, dtype=key_type)
 
     def add_tree(self, offer: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
         """Grow one tree per series from the offered features and the drawn rows.
 
-        Returns the trees' split features, thresholds, gains and leaf values. The nodes of a level
+        Returns the trees' split features, thresholds, gains and leaf steps. The nodes of a level
         are numbered through all series, and a row's ``pull`` is its weighted residual.
         """
         count = len(self.series)
@@ -155,10 +209,9 @@ class _Batch:
             value = self.values.take((feature * np.intp(places.size)).take(node) + places)
             node = 2 * node + (value >= threshold.take(node))
 
-        leaves = node_sums(self.params.depth)
-        step = self.params.learning_rate * leaves.pull / (leaves.weight + self.params.l2_penalty)
+        step = self.params.step(*node_sums(self.params.depth))
         self.residual -= step.take(node)
-        return *map(np.hstack, zip(*levels)), step.reshape(count, -1).astype(np.float32)
+        return *map(np.hstack, zip(*levels)), step.reshape(count, -1)
 
     def _splits(
         self, keys: np.ndarray, offer: np.ndarray, node: np.ndarray, rows: _Sums, nodes: _Sums
@@ -173,7 +226,7 @@ class _Batch:
             _sums_so_far(rows.weight, nodes.weight, weighed, owner),
         )
         right = _Sums(*(whole.take(owner) - part for whole, part in zip(nodes, left)))
-        score = self._score(left) + self._score(right)
+        score = self.params.score(*left) + self.params.score(*right)
 
         # A cut must lie between two rows that are in the same node and differ in rank.
         change = np.zeros(keys.shape, keys.dtype)
@@ -185,7 +238,7 @@ class _Batch:
         candidate, owner = score.max(axis=0), owner.ravel()
         best = np.zeros(len(nodes.pull))
         np.maximum.at(best, owner, candidate)
-        gain = np.maximum(best - self._score(nodes), 0)
+        gain = np.maximum(best - self.params.score(*nodes), 0)
         winners = np.flatnonzero(candidate == np.where(gain > 0, best, -1).take(owner))
         cut = winners[np.diff(owner.take(winners), prepend=-1) > 0]
         choice = score[:, cut].argmax(axis=0)
@@ -196,10 +249,6 @@ class _Batch:
         threshold[owner[cut]] = self.values.take(offer[choice] * node.size + place[choice, cut + 1])
         return feature, threshold, gain
 
-    def _score(self, sums: _Sums) -> np.ndarray:
-        """By how much a leaf would lower the penalized squared error of rows with these sums."""
-        return sums.pull**2 / (sums.weight + self.params.l2_penalty)
-
 
 def _sums_so_far(
     of_rows: np.ndarray, of_nodes: np.ndarray, place: np.ndarray, owner: np.ndarray

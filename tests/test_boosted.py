@@ -1,23 +1,31 @@
 """The boosted models on Spark: against a fit of each series alone, and by held-out accuracy."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from ledgercast.columns import FEATURES, TRAILING_FEATURES
-from ledgercast.models.histogram import series_histograms
-from ledgercast.models.pooled import pooled_predictions
+from ledgercast.columns import FEATURES, PRODUCT_KEYS, TRAILING_FEATURES
+from ledgercast.models import boosted
+from ledgercast.models.boosted import BoostedTrees
+from ledgercast.models.fitted import train
+from ledgercast.models.pooled import PooledModel
 from ledgercast.models.trees import NO_SPLIT, Boosting, boost, sum_of_trees
 from ledgercast.operators.cleaning import clean_lines
-from ledgercast.operators.history import monthly_history
+from ledgercast.operators.history import BLOCK_ROWS, monthly_history
+from ledgercast.plans.forecast_run import ledger_history
 from ledgercast.queries import forecasts, intake
 from ledgercast.queries.dates import BACKTEST_CUTOFF, SAVED_MODELS_CUTOFF
+from ledgercast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import eligible, label, ledger_series
 from tests.odd_tables import long_series, months, odd_tables, write_tables
 from tests.support import assert_same_rows, assert_same_table, column, ledger
 
+# Across the cluster every level of every tree is a job, so most of those tests grow few trees.
+FEW_TREES = Boosting(trees=12, learning_rate=0.4)
+
 
 class BoostedAlone:
     """One series' model, from features that were built without Spark."""
@@ -116,59 +124,95 @@ def test_realistic_series_are_fitted_closely_and_beat_their_mean(spark, sample_d
     assert np.mean(wins) > 0.7
 
 
-def test_a_long_series_is_learned_alike_in_any_row_order(spark, long_series_data, tmp_path):
-    metrics = forecasts.boosted_holdout_metrics(spark, long_series_data)
-    hot, copies = (metrics.where(f"department = '{name}'").first() for name in ("hot", "copies"))
+def test_nearly_all_forecasts_lie_within_the_widened_training_range(spark, sample_data):
+    ranges, inside = {}, []
+    for key, points in eligible(ledger_series(sample_data)).items():
+        trained = brute_force.design(points)[1][: brute_force.train_count(points)]
+        ranges[key] = trained.min(), trained.max()
+    for row in forecasts.boosted_forecast_run(spark, sample_data).collect():
+        low, high = ranges[row.department, row.region]
+        inside.append(low - (high - low) / 10 <= row.forecast <= high + (high - low) / 10)
+    assert len(inside) == 12 * len(ranges) and np.mean(inside) >= 0.95
+
+
+def test_trees_grown_across_tasks_are_those_grown_in_one(spark, odd_data, monkeypatch):
+    in_tasks = ledger_history(read_table(spark, odd_data, "revenue_ledger"))
+    in_blocks = replace(in_tasks, ordinary=in_tasks.rows.limit(0), long=in_tasks.rows, longest=99)
+    expected = train(in_tasks, BoostedTrees(FEW_TREES)).materialized()
+    monkeypatch.setattr(boosted, "MAX_SERIES", expected.table.count() - 3)
+    found = train(in_blocks, BoostedTrees(FEW_TREES))
+    assert sorted(found.table.collect()) == sorted(expected.table.collect())
+    assert_same_table(found.forecast(), expected.forecast())
+
+
+def test_long_series_get_the_model_of_a_series_fitted_alone(spark, tmp_path):
+    dice, lines = random.Random(2), long_series()
+    for line in range(BLOCK_ROWS + 1):
+        month = months("2020-01", 60)[line * 60 // (BLOCK_ROWS + 1)]
+        amount = (1000 + line / 4 + dice.gauss(0, 30)) * (20 if dice.random() < 0.01 else 1)
+        lines.append((line, month, None, None, "outliers", "West", None, f"{amount:.2f}"))
+    dice.shuffle(lines)
+    for part in range(3):
+        data = write_tables({"revenue_ledger": lines[part::3]}, tmp_path, f"part-{part}")
+    models = train(ledger_history(read_table(spark, data, "revenue_ledger")), BoostedTrees())
+
+    series = ledger_series(data)
+    fits = {key: BoostedAlone(points) for key, points in series.items()}
+    assert_same_rows(models.forecast().collect(), expected_forecasts(series, fits))
+    copies, hot, outliers = metrics = sorted(models.holdout_metrics(True).collect())
     assert hot.train_rows + hot.test_rows == 13_000 - 12 and hot.r2 > 0.9
     assert (copies.rmse, copies.r2) == (0, 1)
+    assert outliers.train_rmse <= fits["outliers", "West"].target.std() / 4
 
-    end = forecasts.boosted_learning_curve(spark, long_series_data).where("trees = 200").first()
-    means = metrics.selectExpr("count(*)", "avg(train_rmse)", "avg(rmse)").first()
-    assert end[1:] == pytest.approx(tuple(means), abs=0.01)
+    end = boosted.learning_curve(models).where("trees = 200").first()
+    means = np.mean([(row.train_rmse, row.rmse) for row in metrics], axis=0)
+    assert end[1:] == pytest.approx((3, *means), abs=0.01)
 
-    lines = odd_tables()["revenue_ledger"] + long_series()
-    random.Random(2).shuffle(lines)
-    for part in range(3):
-        reordered = write_tables({"revenue_ledger": lines[part::3]}, tmp_path, f"part-{part}")
-    assert_same_table(forecasts.boosted_holdout_metrics(spark, reordered), metrics)
-
-
-def test_a_histogram_is_bounded_and_accounts_for_every_row(spark):
-    varying = {"lag_1m": "exp(id / 2000) - 9", "lag_12m": "id * 7919 % 1000"}
-    rows = spark.range(20_000).selectExpr(
-        "id % 2 AS series",
-        *[f"double({varying.get(name, 0)}) AS {name}" for name in FEATURES],
-        "double(id) AS actual_revenue",
-    )
-    histograms = series_histograms(rows, ["series"], {"lag_1m": 5, "lag_12m": 4})
-    cells = histograms.selectExpr("inline(training)").collect()
-    assert len(cells) == 2 * 5 * 4 and max(cell.weight for cell in cells) < 550
-    total = sum(cell.weight * cell.actual_revenue for cell in cells)
-    assert total == pytest.approx(sum(range(20_000)))
-
-
-def test_the_pooled_model_predicts_every_later_row(spark, any_data):
-    features = intake.product_line_features(spark, any_data)
+
+def product_history(spark, data_dir: str):
+    lines = clean_lines(read_table(spark, data_dir, "revenue_actuals"))
+    return monthly_history(lines, PRODUCT_KEYS)
+
+
+def assert_predicts_every_later_row(predicted, features) -> None:
     later = features.where(f"lag_12m IS NOT NULL AND period > '{BACKTEST_CUTOFF}-01'")
-    predicted = forecasts.pooled_boosted_model(spark, any_data)
     assert_same_table(predicted.drop("prediction"), later.select(predicted.columns[:-1]))
     assert np.isfinite(column(predicted, "prediction")).all()
 
 
+def test_the_pooled_model_predicts_every_later_row_and_trains_on_none(spark, odd_data, tmp_path):
+    model = PooledModel(product_history(spark, odd_data), BACKTEST_CUTOFF, FEW_TREES)
+    features = intake.product_line_features(spark, odd_data)
+    assert_predicts_every_later_row(model.predictions(), features)
+
+    cutoff = brute_force.month_of(BACKTEST_CUTOFF)
+    actuals = odd_tables()["revenue_actuals"]
+    known = [row for row in actuals if (brute_force.month_of(row[0]) or 0) <= cutoff]
+    history = product_history(spark, write_tables({"revenue_actuals": known}, tmp_path))
+    blind = PooledModel(history, BACKTEST_CUTOFF, FEW_TREES)
+    assert all(map(np.array_equal, model.trees, blind.trees))
+
+
 def test_a_series_of_cancelling_reversals_does_not_distort_the_pooled_model(spark):
     swings = [(1e6, 0, -1e6, 0)[month % 4] for month in range(36)]
     steady = np.random.default_rng(8).normal(100, 5, 36 * 20).round(2).tolist()
     regions = [region for region in range(21) for _ in range(36)]
     periods = months("2023-01", 36) * 21
     raw = ledger(spark, region=regions, period=periods, actual_revenue=swings + steady)
-    predicted = pooled_predictions(monthly_history(clean_lines(raw)), BACKTEST_CUTOFF)
-    error = predicted.where("region != '0'").selectExpr("avg(abs(actual_revenue - prediction))")
-    assert error.first()[0] < 25
-
-
-def test_the_pooled_model_beats_each_of_its_features_on_realistic_series(spark, sample_data):
-    predicted = forecasts.pooled_boosted_model(spark, sample_data)
-    rows = predicted.join(intake.product_line_features(spark, sample_data), predicted.columns[:-1])
-    errors = [f"sum(abs(actual_revenue - {guess}))" for guess in ("prediction", *TRAILING_FEATURES)]
-    own, *simple = rows.selectExpr(*errors).first()
-    assert own < min(simple)
+    model = PooledModel(monthly_history(clean_lines(raw)), BACKTEST_CUTOFF, FEW_TREES)
+    others = model.predictions().where("region != '0'")
+    assert others.selectExpr("avg(abs(actual_revenue - prediction))").first()[0] < 25
+
+
+def test_the_pooled_model_uses_and_beats_its_features_on_realistic_series(spark, sample_data):
+    model = PooledModel(product_history(spark, sample_data), BACKTEST_CUTOFF)
+    assert model.trees.importances.all()
+    predicted, features = model.predictions(), intake.product_line_features(spark, sample_data)
+    assert_predicts_every_later_row(predicted, features)
+
+    trained = features.where(f"lag_12m IS NOT NULL AND period <= '{BACKTEST_CUTOFF}-01'")
+    guesses = ("prediction", np.mean(column(trained, "actual_revenue")), *TRAILING_FEATURES)
+    errors = [f"sum(abs(actual_revenue - {guess}))" for guess in guesses]
+    rows = predicted.join(features, predicted.columns[:-1])
+    own, of_the_mean, *simple = rows.selectExpr(*errors).first()
+    assert own <= of_the_mean / 2 and own < min(simple)
