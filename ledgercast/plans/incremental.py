@@ -17,7 +17,7 @@ from ledgercast.columns import (
     TRAILING_FEATURES,
 )
 from ledgercast.functions.labels import report_flag
-from ledgercast.functions.money import as_doubles, percent_or_zero, sum_amounts
+from ledgercast.functions.money import amount, as_doubles, percent_or_zero, sum_amounts
 from ledgercast.operators.cells import attach_budget, booked_cells, department_budgets
 from ledgercast.operators.cleaning import clean_forecasts, clean_lines, has_names
 from ledgercast.operators.corrections import (
@@ -130,10 +130,10 @@ class VarianceReport:
             earlier = stored.selectExpr(*DEPARTMENT_MONTH, "actual_revenue AS earlier")
             totals = (
                 totals.join(earlier, list(DEPARTMENT_MONTH), "left")
-                .withColumn("actual_revenue", F.expr("actual_revenue + coalesce(earlier, 0)"))
-                .to(totals.schema)
+                .withColumn("actual_revenue", amount("$actual_revenue + coalesce($earlier, 0)"))
+                .drop("earlier")
             )
-        variance = percent_or_zero("actual_revenue - budget_revenue", "budget_revenue")
+        variance = percent_or_zero("$actual_revenue - $budget_revenue", "$budget_revenue")
         self.table.add(
             attach_budget(totals, department_budgets(budget))
             .withColumn("variance_pct", variance)
@@ -168,20 +168,22 @@ class FeatureTable:
     """The rolling and lag features of every ledger line, extended by one month at each close.
 
     A month is stored as a version of its own, numbered ``YYYYMM``, so closing it again replaces
-    that month alone.
+    that month alone. Beside each version lie the last twelve lines of every series at that point,
+    which is all that the next close reads.
     """
 
     LINE_COLUMNS = ("line_id", "period", *SERIES_KEYS, "actual_revenue")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, f"{folder}/ledger_features")
+        self._tails = StoredTable(spark, f"{folder}/series_tails")
 
     def backfill(self, lines: DataFrame, through: date) -> None:
         """Start the table with the clean lines of all months up to ``through``."""
         if self.table.versions() not in ([], [0]):
             raise ValueError("Months have been closed already; backfill into a new folder")
         known = lines.where(f"period <= DATE '{through}'").select(*self.LINE_COLUMNS)
-        self.table.add(self._with_features(known), version=0)
+        self._store(known, "true", version=0)
 
     def close(self, lines: DataFrame, month: date) -> None:
         """Add one month, from its clean lines and the last stored lines of each series.
@@ -189,18 +191,16 @@ class FeatureTable:
         Months close in order: the newest may be closed again, but none before it.
         """
         version = month.year * 100 + month.month
-        this_month = f"period = DATE '{month.replace(day=1)}'"
-        rows, base_year = lines.where(this_month).select(*self.LINE_COLUMNS), None
+        first_day = f"DATE '{month.replace(day=1)}'"
+        rows = lines.where(f"period = {first_day}").select(*self.LINE_COLUMNS)
         if max(self.table.versions(), default=0) > version:
             raise ValueError(f"Cannot close {month:%Y-%m}: a later month is closed already")
-        if self.table.exists(before=version):
-            stored = self.table.read(before=version)
-            start, end = stored.selectExpr("min(period)", "max(period)").first()
-            if end is not None and end >= month.replace(day=1):
+        if earlier := self.table.versions(before=version):
+            tails = self._tails.read_version(earlier[-1])
+            if not tails.where(f"period >= {first_day}").isEmpty():
                 raise ValueError(f"Cannot close {month:%Y-%m}: it is part of the backfill")
-            base_year = start.year if start else None
-            rows = materialize(stack(rows, self._last_lines(stored)))
-        self.table.add(self._with_features(rows, base_year).where(this_month), version)
+            rows = stack(rows, tails)
+        self._store(materialize(rows), f"period = {first_day}", version)
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -208,14 +208,20 @@ class FeatureTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _last_lines(self, stored: DataFrame) -> DataFrame:
-        """Spark applies this rank limit before the shuffle too, so a long series stays spread."""
-        newest_first = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("period"), F.desc("line_id"))
-        ranked = stored.where(has_names(SERIES_KEYS)).withColumn(
-            "age", F.row_number().over(newest_first)
-        )
-        return ranked.where(f"age <= {LOOKBACK}").select(*self.LINE_COLUMNS)
+    def _store(self, rows: DataFrame, new: str, version: int) -> None:
+        """The features are stored last, so a version counts only once its tails are there."""
+        self._tails.add(self._tails_of(rows), version)
+        featured = with_time_features(rows).where(new)
+        names = (*self.LINE_COLUMNS, "period_index", *TRAILING_FEATURES)
+        self.table.add(featured.select(*names), version)
+
+    def _tails_of(self, rows: DataFrame) -> DataFrame:
+        """Each series' last lines, and two nameless ones that keep the first and the last month.
 
-    def _with_features(self, rows: DataFrame, base_year: int | None = None) -> DataFrame:
-        featured = with_time_features(rows, base_year=base_year)
-        return featured.select(*self.LINE_COLUMNS, "period_index", *TRAILING_FEATURES)
+        Spark applies the rank limit before the shuffle too, so a long series stays spread.
+        """
+        newest_first = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("period"), F.desc("line_id"))
+        named = rows.where(has_names(SERIES_KEYS))
+        ranked = named.withColumn("age", F.row_number().over(newest_first))
+        ends = rows.selectExpr("explode(array_compact(array(min(period), max(period)))) AS period")
+        return stack(ranked.where(f"age <= {LOOKBACK}").drop("age"), ends)

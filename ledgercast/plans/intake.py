@@ -56,20 +56,23 @@ def list_bad_values(raw: DataFrame, folder: str) -> DataFrame:
     return listed
 
 
+def screen_files(parsed: DataFrame, folder: str) -> DataFrame:
+    """Run the parsing of inbox files once and store its result; quarantine the refused files."""
+    kept_text = F.expr("IF(status = 'accepted', NULL, csv_text)")
+    stored = materialize(parsed.withColumn("csv_text", kept_text))
+    quarantine(refused_files(stored), folder, "refused_files")
+    return stored
+
+
 def validate_files(files: DataFrame, folder: str) -> DataFrame:
     """The verdict on each inbox file; the refused ones are quarantined, from the same parse."""
-    kept_text = F.expr("IF(status = 'accepted', NULL, csv_text)")
-    parsed = parse_files(files).drop("header", "records").withColumn("csv_text", kept_text)
-    verdicts = materialize(parsed)
-    quarantine(refused_files(verdicts), folder, "refused_files")
+    verdicts = screen_files(parse_files(files).drop("header", "records"), folder)
     return verdicts.select("file_id", "file_name", *VERDICT_COLUMNS)
 
 
 def extract_files(files: DataFrame, folder: str) -> DataFrame:
     """The records of the acceptable inbox files; the others are quarantined, with the reason."""
-    parsed = parse_files(files)
-    quarantine(refused_files(parsed), folder, "refused_files")
-    return accepted_records(parsed)
+    return accepted_records(screen_files(parse_files(files), folder))
 
 
 def export_clean_lines(

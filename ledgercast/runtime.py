@@ -46,6 +46,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, which serve HDFS, object stores and disks."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint that outlives the loss of any executor."""
     shared_folder(rows.sparkSession)

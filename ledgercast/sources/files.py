@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgercast.columns import quoted
 from ledgercast.functions.money import plain_text
 from ledgercast.runtime import fresh_folder, materialize, run_together
+from ledgercast.sources.inbox import has_more_fields
 
 log = logging.getLogger(__name__)
 
@@ -27,17 +28,25 @@ CSV_OPTIONS = {
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 
 
-def read_ledger(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_ledger(
+    spark: SparkSession, path: str, file_format: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """A raw ledger from a file or folder: Parquet if the path ends in ``.parquet``, else CSV.
 
     CSV cells are read as text, which leaves their meaning to cleaning. They are parsed once, into
-    Parquet in the shared folder, since jobs make several passes that each need a few columns. The
-    read fails unless all files share one header and every record fits it; see ``inbox`` for files
-    that differ. Lines without a ``line_id`` get one that follows their place in their file.
+    Parquet in the shared folder, since jobs make several passes that each need a few columns. A
+    short record is padded with nulls. The read fails on a record that is longer than the header,
+    or if the files' headers differ; see ``inbox`` for such files. Lines without a ``line_id`` get
+    one that follows their place in their file.
+
+    A file whose quoted fields may hold ``line_breaks`` must be read by one task from start to
+    end. If they hold none, say so, and even a single file is split over all tasks.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
-    reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    ledger = reader.options(enforceSchema=False, mode="FAILFAST").load(path)
+    if file_format == "csv":
+        ledger = _read_csv(spark, path, line_breaks)
+    else:
+        ledger = spark.read.load(path, file_format)
     if "line_id" in ledger.columns:
         ledger = ledger.withColumn("line_id", F.expr("bigint(line_id)"))
     else:
@@ -97,3 +106,16 @@ def export_together(
 def _without_exponents(rows: DataFrame) -> DataFrame:
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     return rows.withColumns({name: plain_text(quoted(name)) for name in doubles})
+
+
+def _read_csv(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": line_breaks}, enforceSchema=False)
+    header = reader.csv(path).schema
+    names = list(header.names)
+    # Spark keeps the text of every record that does not fit the header, be it short or long.
+    rows = reader.csv(path, header.add("_misfit", "string"), columnNameOfCorruptRecord="_misfit")
+    last = F.col(quoted(names[-1]))
+    is_long = last.isNotNull() | has_more_fields("_misfit", len(names))
+    complaint = F.expr("'MALFORMED record, with more fields than the header: ' || _misfit")
+    last = F.when(F.isnotnull("_misfit") & is_long, F.raise_error(complaint)).otherwise(last)
+    return rows.withColumn(names[-1], last).drop("_misfit")

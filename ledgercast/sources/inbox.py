@@ -5,19 +5,23 @@ file is one row with its text, and is cut into records and fields by Spark's reg
 functions. Files are handled independently and without a shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.columns import LEDGER_AMOUNTS, PRODUCT_KEYS, REQUIRED
 from ledgercast.functions.money import parse_count
 from ledgercast.functions.periods import MONTH_PATTERN
 from ledgercast.operators.cleaning import with_typed_amounts
+from ledgercast.operators.relational import stack
+from ledgercast.runtime import materialize
+from ledgercast.sources.tables import literal_path
 
 FILE_COLUMNS = ("file_id", "file_name", "received_at", "csv_text")
 VERDICT_COLUMNS = ("status", "missing_columns", "record_count", "bad_periods")
 RECORD_COLUMNS = ("period", *PRODUCT_KEYS, *LEDGER_AMOUNTS, "transactions")
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # RFC 4180, read leniently: a quote opens only at the start of a field, text after the closing
 # quote is kept, and a carriage return ends a record only before a line feed. The quantifiers are
@@ -29,18 +33,42 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_IN_OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
-def read_inbox(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``*.csv`` files of a folder as rows of ``FILE_COLUMNS``; the id is a hash of the path."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(folder, schema=BINARY_FILE_SCHEMA).selectExpr(
-        "xxhash64(path) AS file_id",
+def read_inbox(
+    spark: SparkSession, path: str, seen: DataFrame | None = None, limit: int | None = None
+) -> DataFrame:
+    """The ``*.csv`` files at or under ``path``, in any letter case, as rows of ``FILE_COLUMNS``.
+
+    ``file_id`` is a hash of path, time and size, so a file sent again to the same path gets a new
+    one. A file of zero bytes has an empty text and no time. Files whose id is in ``seen`` are left
+    out. With a ``limit``, only so many of the others are returned, and no further file is opened.
+    """
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILES)
+    filled = reader.load(path, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    # Spark lists the files of zero bytes, but its scan gives no row for them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
+    empty = listed.selectExpr("url_decode(replace(uri, '+', '%2B')) AS path", "0L AS length")
+    empty = _located(empty).join(_located(filled).select("location"), "location", "left_anti")
+    files = _identified(stack(_located(filled), empty))
+    if seen is not None:
+        files = files.join(seen.select("file_id"), "file_id", "left_anti")
+    if limit is not None:
+        chosen = materialize(files.drop("content").orderBy("modificationTime", "path").limit(limit))
+        paths = [literal_path(row.path) for row in chosen.where("length > 0").collect()]
+        opened = _identified(_located(reader.load(paths))) if paths else files.limit(0)
+        files = stack(opened, chosen.where("length = 0"))
+    return files.selectExpr(
+        "file_id",
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS received_at",
-        "make_valid_utf8(string(content)) AS csv_text",
+        "coalesce(make_valid_utf8(string(content)), '') AS csv_text",
     )
 
 
+def has_more_fields(record: str, count: int) -> Column:
+    """Whether the text of a CSV record has more than ``count`` fields."""
+    return F.expr(rf"{record} RLIKE r'\A(?:{_FIELD},){{{count}}}'")
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Each file with its ``header``, its ``records`` as arrays of fields, and the verdict on it.
 
@@ -96,22 +124,33 @@ def refused_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'accepted'").select(*FILE_COLUMNS, *VERDICT_COLUMNS)
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
+def accepted_records(parsed: DataFrame, mark_short: bool = False) -> DataFrame:
     """The typed records of the accepted files, numbered from 1 in each. Nothing is filled in.
 
-    Empty fields, absent columns and the fields that a short record lacks are null.
+    Empty fields, absent columns and the fields that a short record lacks are null. With
+    ``mark_short``, a column ``is_short`` tells which records those are.
     """
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in RECORD_COLUMNS]
     cells = (
         parsed.where("status = 'accepted'")
-        .selectExpr("file_id", "records", *places)
+        .selectExpr("file_id", "records", "size(header) AS width", *places)
         .selectExpr("*", "posexplode(records) AS (index, record)")
         .selectExpr(
             "file_id",
             "index + 1 AS record_no",
             *[f"nullif(get(record, {name}), '') AS {name}" for name in RECORD_COLUMNS],
+            *(["size(record) < width AS is_short"] if mark_short else []),
         )
     )
     return with_typed_amounts(cells).withColumns(
         {"period": F.expr("try_cast(period AS DATE)"), "transactions": parse_count("transactions")}
     )
+
+
+def _located(files: DataFrame) -> DataFrame:
+    """Add the path without its scheme, which a listing and a scan spell differently."""
+    return files.withColumn("location", F.regexp_replace("path", r"\A[^:/]+:/+", ""))
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_id", F.xxhash64("location", "modificationTime", "length"))

@@ -1,18 +1,21 @@
-"""Parquet tables that change all at once or not at all.
+"""The private state of incremental jobs: Parquet tables that change all at once or not at all.
 
 Spark's own overwrite removes the old files before the new ones exist, and its append can stop
-half way. So each write here goes to a new folder, ``table_version=N``, and counts only once an
-empty marker file is put beside its data. A stop at any point leaves the table as it was, and a job
+half way. So each write here goes to a new folder, ``table_version=N``, and counts only once a
+marker file with its schema is put there. A stop at any point leaves the table as it was, and a job
 can read a table while it writes the next version. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgercast.columns import quoted
 from ledgercast.operators.relational import latest_per_key
-from ledgercast.runtime import materialize
+from ledgercast.runtime import locate, materialize
 
 # A keyed table is written whole again once reading it would have to merge more versions.
 MAX_VERSIONS = 24
@@ -25,13 +28,16 @@ _CHANGES = "_COMMITTED_CHANGES"
 
 class StoredTable:
     """A table in ``path``. With ``keys``, which must not be null, a later row replaces the earlier
-    one of its key; without, added rows are simply appended."""
+    one of its key; without, added rows are simply appended. ``partition_by`` names a key with few
+    values; a filter on it leaves the files of all other values unread."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str = ""
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._schema: StructType | None = None
+        self.partition_by = partition_by
 
     def versions(self, before: int | None = None) -> list[int]:
         """The versions that make up the table, oldest first: its last whole one and all since."""
@@ -83,20 +89,29 @@ class StoredTable:
         return changes.unionByName(base.join(changes, self.keys, "left_anti"))
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
+        newest = versions[-1]
+        files, marker = locate(self.spark, self._marker(newest, self._markers()[newest]))
+        with closing(files.open(marker)) as stream:
+            schema = StructType.fromJson(json.loads(stream.readAllBytes())).add(_VERSION, "long")
         folders = [self._folder(version) for version in versions]
-        return self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=self.path)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> int:
         if version is None:
             version = max(self._markers(), default=-1) + 1
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        files, marker = self._locate(f"{self._folder(version)}/{kind}")
-        files.create(marker).close()
-        self._schema = rows.schema
+        by = self.partition_by
+        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+        writer.options(partitionOverwriteMode="static").parquet(self._folder(version), "overwrite")
+        files, pending = locate(self.spark, self._marker(version, "_PENDING"))
+        with closing(files.create(pending)) as stream:
+            stream.write(rows.schema.json().encode())
+        if not files.rename(pending, locate(self.spark, self._marker(version, kind))[1]):
+            raise OSError(f"Could not commit {self._folder(version)}")
         return version
 
     def _markers(self) -> dict[int, str]:
-        files, pattern = self._locate(f"{self._folder('*')}/_COMMITTED_*")
+        files, pattern = locate(self.spark, self._marker("*", "_COMMITTED_*"))
         paths = [status.getPath().toString() for status in files.globStatus(pattern) or ()]
         found = (path.rpartition(f"{_VERSION}=")[2].split("/") for path in paths)
         return {int(version): kind for version, kind in found}
@@ -104,8 +119,5 @@ class StoredTable:
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
-    def _locate(self, path: str):
-        """Hadoop's file system and path objects, which serve HDFS, object stores and disks."""
-        context = self.spark.sparkContext
-        location = context._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    def _marker(self, version: int | str, kind: str) -> str:
+        return f"{self._folder(version)}/{kind}"

@@ -46,5 +46,9 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern; this pattern matches a lone file as well.
-    folder = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a pattern."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)

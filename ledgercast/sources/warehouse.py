@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from ledgercast.sources.stored import StoredTable
+from ledgercast.columns import quoted
+from ledgercast.runtime import locate, materialize
 
 # What to do about a table that exists already, and Spark's name for it.
 LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -52,6 +53,23 @@ class Warehouse(ABC):
                 raise TableExistsError(table) from error
             raise
 
+    def replace_where(self, rows: DataFrame, table: str, outdated: Column) -> None:
+        """Load ``rows`` in place of the table's ``outdated`` rows, and keep all its others.
+
+        If ``rows`` meet that condition themselves, repeating the load doubles nothing. The table
+        is rewritten only if it has such rows; otherwise the load is an append.
+        """
+        self.load(rows.limit(0), table, "append")
+        present, outdated = self.read(table), outdated.eqNullSafe(True)
+        if present.where(outdated).isEmpty():
+            self.load(rows, table, "append")
+        else:
+            self.load(self._detached(present.where(~outdated).unionByName(rows)), table)
+
+    def _detached(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in a form that may replace a table they were read from."""
+        return materialize(rows)
+
     @abstractmethod
     def _read(self, table: str) -> DataFrame: ...
 
@@ -60,43 +78,52 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Parquet tables in the shared folder ``path``. Every load is all or nothing.
+    """Parquet tables in the shared folder ``path``, each at ``<path>/<table>.parquet``.
 
-    Loaded tables are ``StoredTable`` folders; tables put there by other tools are plain
-    ``<table>.parquet`` files or folders.
+    That folder holds the current rows and nothing else, so any Parquet reader can use it. The
+    replacement of a table is first written whole to ``<path>/_staging``, and only then copied over
+    it. A stop before the copy leaves the old table. After a stop during the copy, this class reads
+    the staged rows, and the table's next load publishes them first. A table has one writer at a
+    time.
     """
 
     def _read(self, table: str) -> DataFrame:
-        stored = self._stored(table)
-        return stored.read() if stored.exists() else self.spark.read.parquet(self._plain(table))
+        published, staged = self._folders(table)
+        return self.spark.read.parquet(staged if self._is_half_copied(table) else published)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        stored = self._stored(table)
-        present = None if mode == "replace" else self._read_if_present(table)
-        if present is None:
-            stored.replace(rows)
+        published, staged = self._folders(table)
+        if self._is_half_copied(table):
+            rows = materialize(rows)
+            _overwrite(self.spark.read.parquet(staged), published)
+        if not self._exists(published):
+            _overwrite(rows, published)
         elif mode == "fail":
             raise TableExistsError(table)
-        elif dict(rows.dtypes) != dict(present.dtypes):
-            raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {present.dtypes}")
-        elif stored.exists():
-            stored.add(rows.to(present.schema))
+        elif mode == "replace":
+            _overwrite(rows, staged)
+            _overwrite(self.spark.read.schema(rows.schema).parquet(staged), published)
+        elif dict(rows.dtypes) != (columns := dict(self._read(table).dtypes)):
+            raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {columns}")
         else:
-            stored.replace(present.unionByName(rows))
+            rows.select(*map(quoted, columns)).write.mode("append").parquet(published)
 
-    def _read_if_present(self, table: str) -> DataFrame | None:
-        try:
-            return self._read(table)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+    def _detached(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _is_half_copied(self, table: str) -> bool:
+        published, staged = self._folders(table)
+        return self._exists(f"{staged}/_SUCCESS") and not self._exists(f"{published}/_SUCCESS")
 
-    def _stored(self, table: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self._settings['path']}/{table}")
+    def _exists(self, path: str) -> bool:
+        """Whether a path holds more than the working folder that a stopped first write left."""
+        files, location = locate(self.spark, path)
+        entries = files.listStatus(location) if files.exists(location) else ()
+        return any(entry.getPath().getName() != "_temporary" for entry in entries)
 
-    def _plain(self, table: str) -> str:
-        return f"{self._settings['path']}/{table}.parquet"
+    def _folders(self, table: str) -> tuple[str, str]:
+        folder = self._settings["path"]
+        return f"{folder}/{table}.parquet", f"{folder}/_staging/{table}.parquet"
 
 
 class JdbcWarehouse(Warehouse):
@@ -164,3 +191,7 @@ def jdbc_options(settings: Mapping[str, Any]) -> dict[str, Any]:
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(LOAD_MODES[mode])
+
+
+def _overwrite(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)

@@ -24,7 +24,7 @@ from ledgercast.operators.skew import GroupLookup
 from ledgercast.operators.variance import budget_variance
 from ledgercast.runtime import materialize
 from ledgercast.sources.stored import StoredTable
-from ledgercast.streaming.base import StreamingJob
+from ledgercast.streaming.base import StreamingJob, in_partitions_of
 
 
 class BudgetVarianceStream(StreamingJob):
@@ -56,9 +56,13 @@ class SeriesFeatureStream(StreamingJob):
     """Keeps each series' latest rolling means and lags current, ready for the next forecast.
 
     A late row can change any month, so the monthly totals are stored too, and the features of the
-    series that a batch touched are derived from them afresh.
+    series that a batch touched are derived from them afresh. The totals lie in ``BUCKETS``
+    partitions by series, and a batch reads only those that it touches. That number must not
+    change once a job's folder is in use.
     """
 
+    BUCKETS = 32
+
     def start(self, actuals: DataFrame) -> None:
         running = monthly_actuals(clean_lines(actuals))
         self._for_each_batch(running, "features", "update", self._refresh)
@@ -67,8 +71,9 @@ class SeriesFeatureStream(StreamingJob):
         return self._table("features", SERIES_KEYS).read()
 
     def _refresh(self, changed: DataFrame, batch: int) -> None:
-        months = self._table("months", SERIES_MONTH)
-        months.add(changed, batch)
+        months = self._table("months", (*SERIES_MONTH, "bucket"), partition_by="bucket")
+        bucket = F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(self.BUCKETS))
+        months.add(changed.withColumn("bucket", bucket), batch)
         touched = _touched(months, batch, SERIES_KEYS)
         self._table("features", SERIES_KEYS).add(latest_features(touched), batch)
 
@@ -128,7 +133,7 @@ class ForecastAccuracyStream(StreamingJob):
         return self._table("grades", self._GRADE_KEYS).read().where("forecast IS NOT NULL")
 
     def _regrade(self, changed: DataFrame, batch: int) -> None:
-        sides = self._table("sides", self._SIDE_KEYS)
+        sides = self._table("sides", self._SIDE_KEYS, partition_by="period")
         sides.add(changed, batch)
         touched = _touched(sides, batch, SERIES_MONTH)
         booked = touched.where("forecast_period = ''").select(*SERIES_MONTH, "actual_revenue")
@@ -143,4 +148,5 @@ def _touched(table: StoredTable, batch: int, group: Sequence[str]) -> DataFrame:
     changed = table.read_version(batch)
     if not table.exists(before=batch):
         return changed
-    return table.read().join(changed.select(*group).distinct(), list(group), "left_semi")
+    nearby = table.read().where(in_partitions_of(changed, table.partition_by))
+    return nearby.join(changed.select(*group).distinct(), list(group), "left_semi")

@@ -2,12 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgercast.sources.stored import StoredTable
 
 
+def in_partitions_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the stored partitions that a batch touches, out of a few thousand at most."""
+    return F.col(column).isin([value for (value,) in batch.select(column).distinct().collect()])
+
+
 class StreamingJob:
     """A job whose tables and checkpoints live in ``folder``, which all executors must reach.
 
@@ -39,8 +45,8 @@ class StreamingJob:
         while self.queries:
             self.queries.pop().stop()
 
-    def _table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+    def _table(self, name: str, keys: Sequence[str] = (), partition_by: str = "") -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", keys, partition_by)
 
     def _for_each_batch(
         self, rows: DataFrame, name: str, mode: str, apply: Callable[[DataFrame, int], None]

@@ -12,16 +12,17 @@ from ledgercast.operators.corrections import (
     usable_corrections,
 )
 from ledgercast.operators.relational import latest_per_key, stack
-from ledgercast.runtime import materialize, run_together
-from ledgercast.sources.inbox import accepted_records, parse_files, refused_files
-from ledgercast.streaming.base import StreamingJob
+from ledgercast.runtime import fresh_folder, materialize, run_together
+from ledgercast.sources.inbox import accepted_records, parse_files, read_inbox, refused_files
+from ledgercast.streaming.base import StreamingJob, in_partitions_of
 
 
 class CorrectionStream(StreamingJob):
     """Keeps each cell's current correction, and the number of distinct corrections it has had.
 
     Redeliveries are recognised by a stored log of the corrections seen. Spark's own streaming
-    de-duplication would instead send all copies of a correction to one task.
+    de-duplication would instead send all copies of a correction to one task. The log and the
+    current corrections are partitioned by month, and a batch reads only the months it corrects.
     """
 
     STREAMED_TABLES = ("revenue_corrections",)
@@ -35,16 +36,19 @@ class CorrectionStream(StreamingJob):
         return self._table("current", CELL).read()
 
     def _upsert(self, delivered: DataFrame, batch: int) -> None:
-        seen, current = self._table("seen"), self._table("current", CELL)
-        unseen = delivered.distinct()
+        seen = self._table("seen", ("period", "correction_id"), partition_by="period")
+        current = self._table("current", CELL, partition_by="period")
+        unseen = materialize(delivered.distinct())
+        its_months = in_partitions_of(unseen, "period")
         if seen.exists(before=batch):
-            unseen = unseen.join(seen.read(before=batch), "correction_id", "left_anti")
-        seen.add(unseen.select(*delivered.columns), batch)
+            known = seen.read(before=batch).where(its_months)
+            unseen = materialize(unseen.join(known, seen.keys, "left_anti"))
+        seen.add(unseen.select(*seen.keys), batch)
 
-        candidates = seen.read_version(batch).withColumn("counted", F.expr("1L"))
+        candidates = unseen.select(*delivered.columns, F.expr("1L AS counted"))
         if current.exists(before=batch):
             cells = candidates.select(*CELL).distinct()
-            touched = current.read(before=batch).join(cells, list(CELL))
+            touched = current.read(before=batch).where(its_months).join(cells, list(CELL))
             candidates = stack(candidates, touched.withColumnRenamed("corrections", "counted"))
         winners = latest_corrections(candidates, F.expr("sum(counted) AS corrections"))
         current.add(winners.drop("counted"), batch)
@@ -59,11 +63,26 @@ class InboxStream(StreamingJob):
     """
 
     STREAMED_TABLES = ("ledger_files",)
+    FILES_PER_BATCH = 10_000
 
     def start(self, files: DataFrame) -> None:
         """Follow a stream of inbox files; refused ones are quarantined with their ``status``."""
         self._for_each_batch(files, "inbox", "append", self._store)
 
+    def watch(self, inbox: str) -> None:
+        """Follow a folder of CSV files, in place of ``start``.
+
+        Spark's file streams know a file by its path, so they miss one that is sent again to the
+        same path. This lists the folder at every trigger and takes in each delivery not yet seen.
+        """
+        if "availableNow" in self._trigger:
+            self._poll(inbox)
+        else:
+            clock = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+            polling = clock.writeStream.foreachBatch(lambda *_: self._poll(inbox))
+            ticks = {"checkpointLocation": fresh_folder(self.spark, "inbox-clock")}
+            self.queries.append(polling.trigger(**self._trigger).start(**ticks))
+
     def read(self) -> DataFrame:
         """The files, records and revenue that count, per month and department."""
         accepted = self._table("files").read()
@@ -77,6 +96,17 @@ class InboxStream(StreamingJob):
         )
         return as_doubles(totals).select(*DEPARTMENT_MONTH, "files", "records", "actual_revenue")
 
+    def _poll(self, inbox: str) -> None:
+        """Store the unseen deliveries; those of a stopped attempt are stored again in its place."""
+        verdicts = self._table("files"), self._table("quarantine")
+        while True:
+            batch = max(verdicts[0].versions(), default=-1) + 1
+            seen = stack(*(table.read(before=batch) for table in verdicts)) if batch else None
+            files = materialize(read_inbox(self.spark, inbox, seen, self.FILES_PER_BATCH))
+            if batch and files.isEmpty():
+                return
+            self._store(files, batch)
+
     def _store(self, files: DataFrame, batch: int) -> None:
         parsed = materialize(parse_files(files))
         records = accepted_records(parsed)

@@ -87,6 +87,20 @@ def session_setting(spark, name: str, value):
         spark.conf.set(name, before)
 
 
+@contextlib.contextmanager
+def unreadable(files: list[Path]):
+    """Run a block while some files hold made-up bytes, so that reading any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).removeprefix("large_").partition("[")[0]) for f in table.schema]
 

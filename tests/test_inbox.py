@@ -69,10 +69,14 @@ def test_a_folder_is_read_file_by_file_and_bad_files_are_quarantined(spark, tmp_
     (inbox / "plain.csv").write_text(f"{HEADER}\n2024-01,A,N,1\n")
     (inbox / "turned.csv").write_bytes(b"region,actual_revenue,department,period\nN,2,\xff,2024-02")
     (inbox / "narrow.csv").write_text("period,department\n2024-01,A\n")
+    (inbox / "UP.CSV").write_text(f"{HEADER},cost\n2024-03,A,N,3\n")
+    (inbox / "zero bytes 100%.csv").touch()
     (inbox / "notes.txt").write_text("not a ledger")
     records = extract_files(read_inbox(spark, str(inbox)), str(tmp_path))
-    assert column(records, "actual_revenue", "period") == [1, 2]
+    assert column(records, "actual_revenue", "period") == [1, 2, 3]
     refused = spark.read.parquet(f"{tmp_path}/quarantine/refused_files.parquet")
-    assert refused.select("file_name", "missing_columns").collect() == [
-        ("narrow.csv", "region,actual_revenue")
+    assert sorted(refused.select("file_name", "missing_columns").collect()) == [
+        ("narrow.csv", "region,actual_revenue"),
+        ("zero bytes 100%.csv", HEADER),
     ]
+    assert column(read_inbox(spark, f"{inbox}/plain.csv"), "file_name") == ["plain.csv"]

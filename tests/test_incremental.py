@@ -13,7 +13,7 @@ from ledgercast.plans.incremental import (
 )
 from ledgercast.queries import updates_sql
 from ledgercast.sources.tables import read_table
-from tests.support import assert_same_table, column, failing, run_sql
+from tests.support import assert_same_table, column, failing, run_sql, unreadable
 
 
 def test_corrections_merge_alike_newest_first_repeated_and_after_a_stop(spark, odd_data, tmp_path):
@@ -70,7 +70,8 @@ def test_a_close_needs_only_its_month_and_leaves_earlier_files_alone(spark, odd_
     table.backfill(lines, date(2026, 4, 1))
     with pytest.raises(ValueError, match="backfill"):
         table.close(lines, date(2026, 4, 1))
-    table.close(lines, date(2026, 5, 1))
+    with unreadable(list(tmp_path.glob("ledger_features/*/*.parquet"))):
+        table.close(lines, date(2026, 5, 1))
     earlier = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
     june = lines.where("period = '2026-06-01'")

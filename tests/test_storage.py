@@ -5,9 +5,11 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.plans import warehouse_run
 from ledgercast.sources import stored
+from ledgercast.sources import warehouse as warehouses
 from ledgercast.sources.files import export, read_ledger
 from ledgercast.sources.stored import StoredTable
 from ledgercast.sources.tables import read_table
@@ -72,10 +74,28 @@ def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_p
     assert rows.collect() == [("2024-01", "é")]
 
 
-def test_a_record_whose_fields_are_shifted_is_not_read_silently(spark, tmp_path):
-    (tmp_path / "ledger.csv").write_text("department,actual_revenue\nEar, Nose,5\n")
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("record", ["Ear, Nose,5", "Ear,,5"])
+def test_a_record_with_shifted_fields_is_not_read_silently(spark, tmp_path, record, line_breaks):
+    (tmp_path / "ledger.csv").write_text(f"department,actual_revenue\nEye,1\n{record}\nEye,2\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        read_ledger(spark, str(tmp_path))
+        read_ledger(spark, str(tmp_path), line_breaks=line_breaks)
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_short_record_is_padded(spark, tmp_path, line_breaks):
+    (tmp_path / "ledger.csv").write_text('department,region,cost\n"a,b,c,d",N\nEye\nEar,S,1\n')
+    rows = read_ledger(spark, str(tmp_path), line_breaks=line_breaks).drop("line_id").collect()
+    assert rows == [("a,b,c,d", "N", None), ("Eye", None, None), ("Ear", "S", "1")]
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    memos = [f"line {number}" for number in range(3000)]
+    (tmp_path / "ledger.csv").write_text("\n".join(["memo", *memos]))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+        rows = read_ledger(spark, str(tmp_path), line_breaks=False)
+    assert column(rows, "memo", "line_id") == memos
+    assert len({line_id >> 33 for line_id in column(rows, "line_id")}) > 2
 
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -147,6 +167,41 @@ def test_a_folder_warehouse_respects_tables_that_others_wrote(spark, tmp_path):
     assert column(folder.read("numbers"), "id", "id") == [0, 0, 1]
 
 
+def test_replacing_some_rows_keeps_the_others_and_doubles_none(spark, warehouse):
+    for run, size in ((1, 2), (2, 5), (2, 3)):
+        rows = spark.range(size).withColumn("run", F.lit(run))
+        warehouse.replace_where(rows, "runs", F.col("run") == run)
+    assert column(warehouse.read("runs"), "run", "run") == [1, 1, 2, 2, 2]
+
+
+def test_other_readers_see_just_the_current_rows_after_stops_and_restarts(
+    spark, tmp_path, monkeypatch
+):
+    folder = open_warehouse(spark, {"path": str(tmp_path)})
+
+    def seen_by_others() -> list[int]:
+        return column(spark.read.parquet(f"{tmp_path}/numbers.parquet"), "id", "id")
+
+    def stop_while_publishing(rows, path, overwrite=warehouses._overwrite):
+        overwrite(rows if "_staging" in path else failing(rows), path)
+
+    with pytest.raises(Exception, match="stopped"):
+        folder.load(failing(spark.range(9)), "numbers")
+    for size, mode in ((4, "fail"), (2, "replace"), (2, "replace")):
+        folder.load(spark.range(size), "numbers", mode)
+    for mode in ("replace", "append"):
+        with pytest.raises(Exception, match="stopped"):
+            folder.load(failing(spark.range(9)), "numbers", mode)
+        assert seen_by_others() == [0, 1]
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(warehouses, "_overwrite", stop_while_publishing)
+        folder.load(spark.range(3), "numbers")
+    assert column(folder.read("numbers"), "id", "id") == [0, 1, 2]
+    folder.load(spark.range(7, 8), "numbers", "append")
+    assert seen_by_others() == [0, 1, 2, 7]
+
+
 def test_a_database_is_read_in_parallel_and_filters_the_years(spark, odd_data, derby, caplog):
     caplog.set_level(logging.INFO, "ledgercast")
     folder = open_warehouse(spark, {"path": odd_data})

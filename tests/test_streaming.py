@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batch sizes, stops and restarts."""
 
+import os
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,6 @@ import pytest
 
 from ledgercast.queries import updates, updates_sql
 from ledgercast.queries.dates import ALERTS_SINCE
-from ledgercast.sources.inbox import read_inbox
 from ledgercast.sources.stored import StoredTable
 from ledgercast.sources.tables import read_table, stream_table
 from ledgercast.streaming.actuals import (
@@ -20,7 +20,7 @@ from ledgercast.streaming.actuals import (
 from ledgercast.streaming.feeds import CorrectionStream, InboxStream
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tests.support import assert_same_rows, assert_same_table, run_sql, unreadable
 
 
 @pytest.fixture
@@ -79,6 +79,15 @@ def inbox_totals(data_dir: str) -> list[tuple]:
     ]
 
 
+def wait_for_a_whole_batch(query) -> None:
+    def finished() -> int:
+        return query.lastProgress.batchId if query.lastProgress else -1
+
+    wanted = finished() + 2
+    while finished() < wanted:
+        query.awaitTermination(0.2)
+
+
 def test_budget_variance(spark, odd_data, rough_run):
     budget = read_table(spark, odd_data, "revenue_budget")
     job = rough_run(
@@ -147,14 +156,61 @@ def test_the_inbox_table_is_ingested_in_one_batch(spark, sample_data):
 def test_a_watched_folder_is_followed_until_the_job_is_stopped(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = InboxStream(spark, f"{tmp_path}/job", interval="100 milliseconds")
-    job.start(read_inbox(spark, f"{tmp_path}/inbox", streaming=True))
+    job.watch(f"{tmp_path}/inbox")
     try:
         for day, amount in (("monday", 1), ("tuesday", 2)):
             (tmp_path / day).mkdir()
             text = f"period,department,region,actual_revenue\n2024-01,A,N,{amount}"
             (tmp_path / day / "imaging.csv").write_text(text)
             (tmp_path / day).rename(tmp_path / "inbox" / day)
-            job.queries[0].processAllAvailable()
+            wait_for_a_whole_batch(job.queries[0])
             assert job.read().collect() == [(date(2024, 1, 1), "A", 1, 1, amount)]
     finally:
         job.stop()
+
+
+def test_a_file_sent_again_to_the_same_path_replaces_its_earlier_version(spark, tmp_path):
+    (inbox := tmp_path / "in box").mkdir()
+    (inbox / "nothing+[1].csv").touch()
+    job = InboxStream(spark, f"{tmp_path}/job")
+    for sent_at, amount in ((1000, 100), (1000, 100), (2000, 250)):
+        file = inbox / "UP {a}.CSV"
+        file.write_text(f"period,department,region,actual_revenue\n2024-01,A,N,{amount}")
+        os.utime(file, (sent_at, sent_at))
+        job.watch(str(inbox))
+        assert job.read().collect() == [(date(2024, 1, 1), "A", 1, 1, amount)]
+    assert StoredTable(spark, f"{job.folder}/records").read().count() == 2
+    refused = StoredTable(spark, f"{job.folder}/quarantine").read()
+    verdicts = refused.select("file_name", "status").collect()
+    assert verdicts == [("nothing+[1].csv", "missing_columns")]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (SeriesFeatureStream, updates_sql.LATEST_SERIES_FEATURES),
+        (ForecastAccuracyStream, updates_sql.LATEST_FORECAST_GRADES),
+        (CorrectionStream, updates_sql.CURRENT_CORRECTIONS),
+    ],
+    ids=["features", "grades", "corrections"],
+)
+def test_a_small_batch_leaves_untouched_partitions_unread(spark, tmp_path, job_type, sql):
+    def deliver(tables: dict, part: str):
+        landing = write_tables(tables, tmp_path / "landing", part)
+        job = job_type(spark, f"{tmp_path}/job")
+        job.start(*(stream_table(spark, landing, name) for name in job.STREAMED_TABLES))
+        job.wait()
+        return job
+
+    deliver(odd_tables(), "all")
+    names, now = ("Imaging", "North", "Basic"), ALERTS_SINCE
+    one_cell = {
+        "revenue_actuals": [("2025-09", 2025, 9, *names, 12.5, 1.0, 1, now)],
+        "revenue_corrections": [(10**9, now, "upsert", "2025-09", *names, 12.5, 1.0, 1, None)],
+    }
+    bucket = f"pmod(xxhash64('Imaging', 'North'), {SeriesFeatureStream.BUCKETS})"
+    touched = {"period=2025-09-01", f"bucket={spark.sql(f'SELECT {bucket}').first()[0]}"}
+    stored = tmp_path.glob("job/*/table_version=0/*=*/*.parquet")
+    with unreadable([file for file in stored if file.parent.name not in touched]):
+        job = deliver(one_cell, "one")
+    assert_same_table(job.read(), run_sql(sql, f"{tmp_path}/landing"))
