@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.functions.periods import first_day
 from ledgercast.operators.cleaning import clean_lines, require_columns
-from ledgercast.plans import forecast_run, intake, variance_run, warehouse_run
+from ledgercast.plans import forecast_loop, forecast_run, intake, variance_run, warehouse_run
 from ledgercast.plans.incremental import CorrectedActuals, FeatureTable, VarianceReport
 from ledgercast.plans.manifest import describe_outputs
 from ledgercast.queries import accuracy, forecasts, updates, variance, warehouse
@@ -67,13 +67,13 @@ def _forecast(spark: SparkSession, options: argparse.Namespace, settings: Settin
 def _variance(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Export the four variance reports and show the departments that are off track."""
     folder = _folder(options.output, settings.reports_dir)
-    scorecard = variance_run.run_variance(read_ledger(spark, options.ledger), folder, settings)
+    scorecard = variance_run.run_variance(_ledger(spark, options, settings), folder, settings)
     return scorecard.where("off_track")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Train one model per series and save the models."""
-    raw, method = read_ledger(spark, options.ledger), METHODS[options.model]
+    raw, method = _ledger(spark, options, settings), METHODS[options.model]
     saved = forecast_run.train_and_save(
         raw, method, options.models, settings.series_keys, train_share=settings.train_test_split
     )
@@ -83,7 +83,7 @@ def _train(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Export forecasts from saved models, without training."""
     folder = _folder(options.output, settings.output_dir)
-    raw, method = read_ledger(spark, options.ledger), METHODS[options.model]
+    raw, method = _ledger(spark, options, settings), METHODS[options.model]
     rows = forecast_run.forecast_with_saved(
         raw, method, options.models, settings.series_keys, settings.forecast_horizon_months
     )
@@ -93,15 +93,33 @@ def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 def _compare(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Export the holdout metrics of the models, and show them side by side."""
     folder = _folder(options.output, settings.output_dir)
-    return forecast_run.export_comparison(read_ledger(spark, options.ledger), folder, settings)
+    return forecast_run.export_comparison(_ledger(spark, options, settings), folder, settings)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Replace the warehouse's forecast table with new forecasts."""
-    raw, target = read_ledger(spark, options.ledger), open_warehouse(spark, settings.warehouse)
+    raw, target = _ledger(spark, options, settings), open_warehouse(spark, settings.warehouse)
     return forecast_run.publish_forecasts(raw, target, settings=settings)
 
 
+def _issue(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Forecast from the source's actuals, and add that run to the warehouse's forecast table."""
+    return forecast_loop.publish_run(spark, settings, options.as_of)
+
+
+def _grade(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Compare the runs issued to the warehouse with the revenue booked since."""
+    return forecast_loop.grade_published(spark, settings)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Train again the series with newly loaded actuals; the first run for a date trains all."""
+    folder = f"{_folder(options.output, settings.output_dir)}/models_{options.as_of}"
+    store = forecast_loop.ModelStore(spark, folder, options.as_of, settings)
+    store.refresh(open_warehouse(spark, settings.source).read("revenue_actuals"))
+    return store.changes().where("refresh_kind != 'unchanged'")
+
+
 def _kpi(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Load the warehouse ledger and publish the seven KPI reports."""
     source, target = (open_warehouse(spark, b) for b in (settings.source, settings.warehouse))
@@ -115,9 +133,24 @@ def _inbox(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return export_formats(records, folder, "inbox_records", settings.formats)
 
 
+def _draft(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Export the four variance reports from the departments' CSV files."""
+    folder = f"{_folder(options.output, settings.reports_dir)}/drafts"
+    return variance_run.run_draft_variance(read_inbox(spark, options.inbox), folder, settings)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Take in the new and the resent files of a folder, and keep their monthly totals."""
+    folder = f"{_folder(options.output, settings.output_dir)}/watched_inbox"
+    job = InboxStream(spark, folder, options.interval)
+    job.watch(options.inbox)
+    job.wait()
+    return job.read()
+
+
 def _close(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Add one month to the stored feature table; the first close backfills the months before."""
-    lines = clean_lines(require_columns(read_ledger(spark, options.ledger)))
+    lines = clean_lines(require_columns(_ledger(spark, options, settings)))
     table = FeatureTable(spark, _folder(options.output, settings.output_dir))
     if not table.exists():
         table.backfill(lines, through=options.month - timedelta(days=1))
@@ -169,6 +202,10 @@ def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return rows
 
 
+def _ledger(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    return read_ledger(spark, options.ledger, line_breaks=settings.csv_line_breaks)
+
+
 def _folder(given: str | None, configured: str | None) -> str:
     if not (given or configured):
         raise SystemExit("Name an output folder, with --output or in the settings file")
@@ -183,7 +220,7 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "ledger": {"help": "CSV file or folder, or a path ending in .parquet"},
-        "inbox": {"help": "folder of CSV files"},
+        "inbox": {"help": "CSV file, or folder of them"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "stream": {"choices": STREAMS},
         "data_dir": {"help": "folder that holds the source tables"},
@@ -203,8 +240,13 @@ def _parser() -> argparse.ArgumentParser:
         "score": (_score, "ledger", "--model", "--models", "--output"),
         "compare": (_compare, "ledger", "--output"),
         "publish": (_publish, "ledger"),
+        "issue": (_issue, "--as-of"),
+        "grade": (_grade,),
+        "retrain": (_retrain, "--as-of", "--output"),
         "kpi": (_kpi, "--as-of"),
         "inbox": (_inbox, "inbox", "--output"),
+        "draft": (_draft, "inbox", "--output"),
+        "watch": (_watch, "inbox", "--output", "--interval"),
         "close": (_close, "ledger", "--month", "--output"),
         "correct": (_correct, "--output"),
         "refresh": (_refresh, "--output"),

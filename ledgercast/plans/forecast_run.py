@@ -18,18 +18,19 @@ from ledgercast.models.evaluation import (
 from ledgercast.models.fitted import FittedModels, Method, forecast_from_table, train
 from ledgercast.models.training import HORIZON, TRAIN_SHARE, short_series
 from ledgercast.operators.cleaning import clean_lines, require_columns
-from ledgercast.operators.features import prepared_ledger
+from ledgercast.operators.features import prepared_with_history
 from ledgercast.operators.history import History, line_history
 from ledgercast.operators.relational import stack
 from ledgercast.plans.variance_run import VARIANCE_INPUTS, export_variance
 from ledgercast.runtime import materialize, run_together
 from ledgercast.settings import Settings
 from ledgercast.sources.files import export, export_together, read_ledger
-from ledgercast.sources.stored import StoredTable
-from ledgercast.sources.warehouse import Warehouse
+from ledgercast.sources.warehouse import FolderWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
+MODELS_TABLE = "models"
+
 
 def run_monthly(
     spark: SparkSession, input_path: str, folder: str, settings: Settings = Settings()
@@ -39,15 +40,19 @@ def run_monthly(
     Exports the prepared ledger, the forecasts of every listed model and the four variance
     reports to ``folder``, and returns those six outputs by name, as they read back.
     """
-    raw = require_columns(read_ledger(spark, input_path), VARIANCE_INPUTS)
-    outputs = {
-        "revenue_cleaned": lambda: prepared_ledger(clean_lines(raw), settings.series_keys),
-        "revenue_forecasts": lambda: _stacked_forecasts(_train_all(raw, settings), settings),
-    }
+    raw = read_ledger(spark, input_path, line_breaks=settings.csv_line_breaks)
+    lines = clean_lines(require_columns(raw, VARIANCE_INPUTS))
+
+    def export_ledger_and_forecasts() -> dict[str, DataFrame]:
+        prepared, history = prepared_with_history(lines, settings.series_keys)
+        outputs = {
+            "revenue_cleaned": lambda: prepared,
+            "revenue_forecasts": lambda: stacked_forecasts(train_all(history, settings), settings),
+        }
+        return export_together(spark, outputs, folder, settings.formats)
+
     exported, reports = run_together(
-        spark,
-        lambda: export_together(spark, outputs, folder, settings.formats),
-        lambda: export_variance(raw, folder, settings),
+        spark, export_ledger_and_forecasts, lambda: export_variance(raw, folder, settings)
     )
     return {**exported, **reports}
 
@@ -66,7 +71,7 @@ def forecast_ledger(
     """
     lines = clean_lines(require_columns(raw))
     models = train(line_history(lines, keys), method, train_share).materialized()
-    reports = [lambda: _log_skipped(lines, keys), lambda: _log_holdout(models)]
+    reports = [lambda: log_skipped(lines, keys), lambda: log_holdout(models)]
     if isinstance(method, BoostedTrees):
         reports.append(lambda: _log_importance(models))
     run_together(raw.sparkSession, *reports)
@@ -96,9 +101,9 @@ def train_and_save(
     """
     lines = clean_lines(require_columns(raw))
     history = line_history(up_to(lines, cutoff) if cutoff else lines, keys)
-    saved = StoredTable(raw.sparkSession, path)
-    saved.replace(train(history, method, train_share).table)
-    return saved.read()
+    saved = FolderWarehouse(raw.sparkSession, {"path": path})
+    saved.load(train(history, method, train_share).table, MODELS_TABLE)
+    return saved.read(MODELS_TABLE)
 
 
 def forecast_with_saved(
@@ -109,7 +114,7 @@ def forecast_with_saved(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Forecast from a raw ledger with the models saved in ``path``; nothing is trained."""
-    table = StoredTable(raw.sparkSession, path).read()
+    table = FolderWarehouse(raw.sparkSession, {"path": path}).read(MODELS_TABLE)
     saved = table.select("model", "base_year").first()
     if saved and saved.model != method.name:
         raise ValueError(f"The models in {path} are {saved.model}, not {method.name}")
@@ -125,8 +130,8 @@ def publish_forecasts(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace a warehouse table with the stacked forecasts of all listed models; read it back."""
-    fitted = _train_all(raw, settings)
-    warehouse.load(_stacked_forecasts(fitted, settings), table)
+    fitted = train_all(ledger_history(raw, settings.series_keys), settings)
+    warehouse.load(stacked_forecasts(fitted, settings), table)
     return warehouse.read(table)
 
 
@@ -144,7 +149,7 @@ def forecast_with_champions(raw: DataFrame, settings: Settings = Settings()) ->
     untrained = _train_both(raw, settings)
     fitted = run_together(raw.sparkSession, *(models.materialized for models in untrained))
     comparison = compare_models(stack(*(models.holdout_metrics() for models in fitted)), keys)
-    return champion_forecasts(_stacked_forecasts(fitted, settings), comparison, keys)
+    return champion_forecasts(stacked_forecasts(fitted, settings), comparison, keys)
 
 
 def ledger_history(
@@ -154,30 +159,34 @@ def ledger_history(
     return line_history(clean_lines(require_columns(raw)), keys, leak_free=leak_free)
 
 
-def _train_all(raw: DataFrame, settings: Settings) -> list[FittedModels]:
-    history = ledger_history(raw, settings.series_keys)
+def train_all(history: History, settings: Settings) -> list[FittedModels]:
+    """The models of every listed method."""
     return [train(history, method, settings.train_test_split) for method in settings.methods]
 
 
-def _train_both(raw: DataFrame, settings: Settings) -> list[FittedModels]:
-    return _train_all(raw, replace(settings, models=tuple(COMPARED.values())))
-
-
-def _stacked_forecasts(fitted: Sequence[FittedModels], settings: Settings) -> DataFrame:
+def stacked_forecasts(fitted: Sequence[FittedModels], settings: Settings) -> DataFrame:
+    """One row per series, month and model."""
     return stack(*(models.forecast(settings.forecast_horizon_months) for models in fitted))
 
 
-def _log_skipped(lines: DataFrame, keys: Sequence[str]) -> None:
+def log_skipped(lines: DataFrame, keys: Sequence[str]) -> None:
+    """Warn of the series that have too few lines for a model."""
     if skipped := short_series(lines, keys).count():
         log.warning("%d series are too short for a model; series_eligibility lists them", skipped)
 
 
-def _log_holdout(models: FittedModels) -> None:
+def log_holdout(models: FittedModels) -> None:
+    """Score the models on their held-out rows, and log the median scores."""
     medians = [f"percentile_approx({score}, 0.5)" for score in ("mae", "rmse", "r2")]
     scores = models.holdout_metrics().selectExpr("count(*)", *medians).first()
     log.info("%s: %d models, median holdout mae %s, rmse %s, r2 %s", models.method.name, *scores)
 
 
+def _train_both(raw: DataFrame, settings: Settings) -> list[FittedModels]:
+    both = replace(settings, models=tuple(COMPARED.values()))
+    return train_all(ledger_history(raw, settings.series_keys), both)
+
+
 def _log_importance(models: FittedModels) -> None:
     ranked = feature_importance(models.table).collect()
     shares = ", ".join(f"{row.feature} {row.avg_importance:.3f}" for row in ranked)

@@ -10,10 +10,12 @@ from ledgercast.functions.labels import REPORT_THRESHOLD_PCT
 from ledgercast.operators import variance
 from ledgercast.operators.anomalies import anomalies
 from ledgercast.operators.cleaning import clean_lines, require_columns
-from ledgercast.plans.intake import screen_ledger
+from ledgercast.operators.relational import latest_per_key
+from ledgercast.plans.intake import screen_files, screen_ledger
 from ledgercast.runtime import materialize, materialize_and_measure, run_together
 from ledgercast.settings import Settings
 from ledgercast.sources.files import export_together
+from ledgercast.sources.inbox import accepted_records, parse_files
 
 log = logging.getLogger(__name__)
 
@@ -72,3 +74,35 @@ def run_variance(raw: DataFrame, folder: str, settings: Settings = Settings()) -
         reports["variance_yoy"],
         reports["anomalies"],
     )
+
+
+def run_draft_variance(files: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Write the four variance reports straight from inbox files, before any ledger is consolidated.
+
+    Of the accepted files of one name, only the newest counts. Refused files and records without a
+    period are quarantined. Returns per department what it sent and what the reports say of it.
+    """
+    parsed = screen_files(parse_files(files), folder)
+    accepted = parsed.where("status = 'accepted'").select("file_name", "received_at", "file_id")
+    newest = latest_per_key(accepted, ["file_name"], ["received_at", "file_id"])
+    counting = parsed.join(newest, "file_id", "left_semi")
+    records = materialize(accepted_records(counting, mark_short=True))
+    reports = export_variance(records, folder, settings)
+
+    def counted(rows: DataFrame, *counts: str) -> DataFrame:
+        return rows.groupBy("department").agg(*map(F.expr, counts))
+
+    sent = counted(
+        records.where("period IS NOT NULL"),
+        "count(DISTINCT file_id) AS files",
+        "count(*) AS records",
+        "count_if(is_short) AS short_records",
+    )
+    months = counted(reports["variance_vs_budget"], "count_if(flag != 'OK') AS months_off_budget")
+    summary = reports["executive_summary"].drop("total_prior_year", "budget_variance_amt")
+    return (
+        sent.join(summary, "department")
+        .join(months, "department")
+        .join(counted(reports["anomalies"], "count(*) AS anomalies"), "department", "left")
+        .fillna(0, ["anomalies"])
+    )

@@ -12,6 +12,7 @@ from ledgercast.operators.cells import BOOKED_VALUES, budgeted_cells, warehouse_
 from ledgercast.operators.cleaning import require_columns, undated, with_typed_amounts
 from ledgercast.operators.planning import dashboard_rollup
 from ledgercast.runtime import run_together
+from ledgercast.settings import LOOKBACK_YEARS
 from ledgercast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,6 @@ LEDGER_TABLE = "warehouse_ledger"
 ACTUALS_COLUMNS = ("period", "year", "month", *PRODUCT_KEYS, *BOOKED_VALUES)
 BUDGET_COLUMNS = (*CELL, "budget_revenue")
 
-LOOKBACK_YEARS = 4
-
 
 def extract_actuals(source: Warehouse, as_of: date, years: int = LOOKBACK_YEARS) -> DataFrame:
     """The actuals whose stored year is at most ``years`` before that of ``as_of``, or later.
@@ -33,8 +32,13 @@ def extract_actuals(source: Warehouse, as_of: date, years: int = LOOKBACK_YEARS)
     The stored year decides, even where the period disagrees, since the source can filter on it.
     """
     actuals = require_columns(source.read(ACTUALS_TABLE), ACTUALS_COLUMNS)
-    recent = actuals.where(f"year >= {as_of.year - years}").select(*ACTUALS_COLUMNS)
-    return _extracted(recent, ACTUALS_TABLE)
+    recent = within_lookback(actuals, as_of, years)
+    return _extracted(recent.select(*ACTUALS_COLUMNS), ACTUALS_TABLE)
+
+
+def within_lookback(actuals: DataFrame, as_of: date, years: int) -> DataFrame:
+    """The rows of ``extract_actuals``, with all their columns."""
+    return actuals.where(f"year >= {as_of.year - years}")
 
 
 def extract_budget(source: Warehouse) -> DataFrame:

@@ -19,3 +19,7 @@ ALERTS_SINCE = datetime(2025, 7, 1, tzinfo=UTC)
 # The starts of the last two half-years, which part the forecast runs into loads.
 LAST_HALF_YEAR = datetime(2025, 7, 1, tzinfo=UTC)
 THIS_HALF_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
+
+# The days of two earlier runs from the warehouse, and the load time that the stored models cover.
+EARLIER_RUNS = (date(2025, 6, 30), date(2025, 12, 31))
+MODELS_STORED_AT = datetime(2026, 7, 15, tzinfo=UTC)

@@ -11,11 +11,18 @@ from ledgercast.models.fitted import FittedModels, Method, train
 from ledgercast.models.linear import LinearRegression
 from ledgercast.operators.cleaning import clean_lines, require_columns
 from ledgercast.operators.history import History, monthly_history
-from ledgercast.plans import forecast_run
+from ledgercast.plans import forecast_loop, forecast_run
 from ledgercast.plans.manifest import describe_outputs
-from ledgercast.queries.dates import BACKTEST_CUTOFF, ROLLING_CUTOFFS, SAVED_MODELS_CUTOFF
+from ledgercast.queries.dates import (
+    AS_OF,
+    BACKTEST_CUTOFF,
+    EARLIER_RUNS,
+    MODELS_STORED_AT,
+    ROLLING_CUTOFFS,
+    SAVED_MODELS_CUTOFF,
+)
 from ledgercast.runtime import fresh_folder
-from ledgercast.settings import load_settings
+from ledgercast.settings import Settings, load_settings
 from ledgercast.sources.tables import read_table, table_path
 from ledgercast.sources.warehouse import open_warehouse
 
@@ -38,6 +45,28 @@ def configured_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_outputs(outputs).selectExpr("output_name", "row_count", amount, "flagged_rows")
 
 
+def warehouse_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes a run of both models from the warehouse's actuals; shows them side by side."""
+    return forecast_loop.publish_run(spark, _new_warehouse(spark, data_dir), AS_OF)
+
+
+def publish_and_grade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes two earlier runs, the second one twice, and grades them by what was booked."""
+    settings = _new_warehouse(spark, data_dir)
+    for as_of in (*EARLIER_RUNS, EARLIER_RUNS[-1]):
+        forecast_loop.publish_run(spark, settings, as_of)
+    return forecast_loop.grade_published(spark, settings)
+
+
+def retrain_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores July's models, trains again the series with later loads, and shows what moved."""
+    actuals = read_table(spark, data_dir, "revenue_actuals")
+    store = forecast_loop.ModelStore(spark, fresh_folder(spark, "model-store"), AS_OF)
+    store.refresh(actuals, before=MODELS_STORED_AT)
+    store.refresh(actuals)
+    return store.changes()
+
+
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series have enough lines for a model, and where their test rows begin."""
     return training.series_eligibility(_lines(spark, data_dir))
@@ -147,7 +176,7 @@ def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year of every product line, predicted by one model trained on all earlier rows."""
-    return pooled.pooled_predictions(_product_history(spark, data_dir), BACKTEST_CUTOFF)
+    return pooled.PooledModel(_product_history(spark, data_dir), BACKTEST_CUTOFF).predictions()
 
 
 def arima_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +211,10 @@ def calibrated_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibrated_forecasts(lines, LinearRegression(), BACKTEST_CUTOFF)
 
 
+def _new_warehouse(spark: SparkSession, data_dir: str) -> Settings:
+    return Settings(source={"path": data_dir}, warehouse={"path": fresh_folder(spark, "warehouse")})
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "revenue_ledger")
 

@@ -56,6 +56,12 @@ def variance_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance_run.run_variance(raw, fresh_folder(spark, "reports"))
 
 
+def draft_variance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the four variance reports from the inbox's draft files; sums up each department."""
+    files = read_table(spark, data_dir, "ledger_files")
+    return variance_run.run_draft_variance(files, fresh_folder(spark, "drafts"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, data_dir, "revenue_ledger"))
 

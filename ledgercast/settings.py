@@ -17,6 +17,9 @@ from ledgercast.models.linear import LinearRegression
 from ledgercast.models.training import HORIZON, TRAIN_SHARE
 from ledgercast.operators.anomalies import Z_THRESHOLD
 
+# Warehouse extracts reach back this many years before the current one.
+LOOKBACK_YEARS = 4
+
 # The model names that a settings file may list; "xgboost" is another name for the boosted trees.
 METHODS = {
     "linear_regression": LinearRegression(),
@@ -33,8 +36,16 @@ SECTIONS = {
         "budget_variance_threshold_pct",
         "models",
         "series_keys",
+        "lookback_years",
+    ),
+    "pipeline": (
+        "output_dir",
+        "reports_dir",
+        "log_level",
+        "export_csv",
+        "export_parquet",
+        "csv_line_breaks",
     ),
-    "pipeline": ("output_dir", "reports_dir", "log_level", "export_csv", "export_parquet"),
 }
 
 
@@ -49,11 +60,13 @@ class Settings:
     budget_variance_threshold_pct: float = REPORT_THRESHOLD_PCT
     models: tuple[str, ...] = ("linear_regression", "boosted_trees")
     series_keys: tuple[str, ...] = SERIES_KEYS
+    lookback_years: int = LOOKBACK_YEARS
     output_dir: str | None = None
     reports_dir: str | None = None
     log_level: str = "INFO"
     export_csv: bool = True
     export_parquet: bool = False
+    csv_line_breaks: bool = True
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
     warehouse: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
@@ -79,6 +92,10 @@ class Settings:
                 names("models") and set(self.models) <= METHODS.keys()
             ),
             "series_keys must list column names": names("series_keys"),
+            "lookback_years must be a whole number from 0": (
+                isinstance(number("lookback_years"), int) and self.lookback_years >= 0
+            ),
+            "csv_line_breaks must be true or false": isinstance(self.csv_line_breaks, bool),
             "export_csv and export_parquet must be true or false, and not both false": (
                 {type(self.export_csv), type(self.export_parquet)} == {bool} and bool(self.formats)
             ),

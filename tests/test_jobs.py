@@ -108,7 +108,14 @@ def test_publishing_the_kpis_again_replaces_them(spark, odd_data, tmp_path):
     source, target = (open_warehouse(spark, {"path": str(path)}) for path in (odd_data, tmp_path))
     for _ in range(2):
         warehouse_run.run_kpis(source, target, AS_OF)
-    assert_same_table(target.read("kpi_region_rank"), run_sql(warehouse_sql.REGION_RANK, odd_data))
+        warehouse_run.publish_dashboard(source, target)
+    stated = {
+        "kpi_region_rank": warehouse_sql.REGION_RANK,
+        "warehouse_ledger": warehouse_sql.WAREHOUSE_LEDGER,
+        "dashboard_rollup": warehouse_sql.DASHBOARD_ROLLUP,
+    }
+    for table, sql in stated.items():
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{table}.parquet"), run_sql(sql, odd_data))
     budget = brute_force.table_rows(odd_data, "revenue_budget")
     undated = sum(not brute_force.month_of(row["period"]) for row in budget)
     assert target.read("revenue_budget_undated").count() == undated > 0
@@ -179,6 +186,17 @@ def test_the_command_line_trains_and_scores_separately(command, odd_data, tmp_pa
     assert "lower_bound" in command("score", *models, "--output", tmp_path / "out")
 
 
+def test_the_command_line_issues_grades_and_retrains(command, odd_data, tmp_path):
+    text = f"""
+        forecasting: {{models: [linear_regression], lookback_years: 9}}
+        sources: {{sql_db: {{path: {odd_data}}}}}
+        warehouse: {{path: {tmp_path}/tables}}"""
+    settings, as_of = ("--settings", settings_file(tmp_path, text)), ("--as-of", "2026-03-31")
+    assert "2026-04" in command("issue", *as_of, *settings)
+    assert "2026-04-01" in command("grade", *settings)
+    assert "new|" in command("retrain", *as_of, *settings, "--output", tmp_path / "out")
+
+
 def test_the_other_commands(command, odd_data, tmp_path):
     ledger_path, output = table_path(odd_data, "revenue_ledger"), ("--output", tmp_path / "out")
     text = f"{{sources: {{sql_db: {{path: {odd_data}}}}}, warehouse: {{path: {tmp_path}/tables}}}}"
@@ -188,6 +206,8 @@ def test_the_other_commands(command, odd_data, tmp_path):
     assert "latest_flag" in command("variance", ledger_path, *output)
     assert "2026-05-01" in command("close", ledger_path, "--month", "2026-05", *output)
     assert "2024-01-01" in command("inbox", tmp_path / "inbox", *output)
+    assert "short_records" in command("draft", tmp_path / "inbox/a.csv", *output)
+    assert "2024-01-01" in command("watch", tmp_path / "inbox", *output)
     assert "kpi_top_anomalies" in command("kpi", "--as-of", AS_OF, *settings)
     assert "forecast_period" in command("publish", ledger_path, *settings)
     assert "better_model" in command("compare", ledger_path, *output)
