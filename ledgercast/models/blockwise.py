@@ -2,7 +2,7 @@
 
 The rows stay in blocks on the executors, each row with its residual. For every level of every
 tree, Spark sums residuals and counts per series, node, feature and cut, and the best cuts are
-chosen from those sums. Their size does not depend on the number of rows.
+chosen from those sums. Their size is bounded, whatever the number of rows.
 
 That makes ``trees * depth`` small jobs over the same cached arrays. They run on an RDD, as MLlib's
 trees do, because planning a query for each would take longer than the work.
@@ -10,8 +10,9 @@ trees do, because planning a query for each would take longer than the work.
 
 import math
 import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,17 @@ from ledgercast.operators.relational import number_rows
 from ledgercast.operators.skew import task_count
 from ledgercast.runtime import materialize
 
-# The most series to boost together. The sums of a level take about 200 kB for each.
-MAX_SERIES = 128
+# The most series to boost together. The sums of a level take up to 3 MB for each.
+MAX_SERIES = 32
 
 _ROWS_PER_CORE = 32_768
 _TREES_PER_CHECKPOINT = 10
-_SUMS_PER_MERGE = 32
+_SUMS_PER_MERGE = 8
 
 # A block is its series' index, and its rows' places, cuts reached per feature, and residuals.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# Per series: the occupied cells of node, offered feature and cut, and their residuals and counts.
+Sums = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def boost_in_blocks(rows: DataFrame, params: Boosting) -> dict[int, Ensemble]:
@@ -65,7 +68,7 @@ def boost_in_blocks(rows: DataFrame, params: Boosting) -> dict[int, Ensemble]:
     cuts, unit = _cuts(rows, sizes), residual_unit(low, high)
     blocks = _Blocks(_in_blocks(rows, cuts, low, unit, int(sizes.sum())))
     try:
-        mean = blocks.total(partial(_residual_sums, len(series))) / sizes
+        mean = blocks.total(partial(_residual_sums, len(series)), operator.add) / sizes
         blocks.subtract([], np.rint(mean)[:, None])
         offers = enumerate(params.offers(len(FEATURES)))
         grown = [_add_tree(blocks, cuts, params, tree, offer) for tree, offer in offers]
@@ -82,8 +85,8 @@ class _Blocks:
         self._updates = 0
         self._merges = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)), 1)
 
-    def total(self, of_partition) -> np.ndarray:
-        total = self._cached[-1].mapPartitions(of_partition).treeReduce(operator.add, self._merges)
+    def total(self, of_partition: Callable, add: Callable):
+        total = self._cached[-1].mapPartitions(of_partition).treeReduce(add, self._merges)
         self.release(keep=1)
         return total
 
@@ -104,7 +107,7 @@ class _Blocks:
             self._cached.pop(0).unpersist()
 
 
-def _cuts(rows: DataFrame, sizes: np.ndarray) -> np.ndarray:
+def _cuts(rows: DataFrame, sizes: np.ndarray) -> list[np.ndarray]:
     """Per series and feature, the values at its ``cut_ranks``, from one distributed sort."""
     each_feature = F.posexplode(F.array(*FEATURES)).alias("feature", "value")
     values = rows.select("series", "size", "place", each_feature)
@@ -117,11 +120,11 @@ def _cuts(rows: DataFrame, sizes: np.ndarray) -> np.ndarray:
     number, value = (column.to_numpy() for column in found.sort_by("number").columns)
     features = np.arange(len(FEATURES))[:, None]
     wanted = [first + features * size + cut_ranks(size) for first, size in zip(firsts, sizes)]
-    return single_precision(value[number.searchsorted(wanted)])
+    return [single_precision(value[number.searchsorted(numbers)]) for numbers in wanted]
 
 
 def _in_blocks(
-    rows: DataFrame, cuts: np.ndarray, low: np.ndarray, unit: np.ndarray, size: int
+    rows: DataFrame, cuts: list[np.ndarray], low: np.ndarray, unit: np.ndarray, size: int
 ) -> RDD:
     """The blocks, with each target's distance from its series' lowest as the first residual."""
 
@@ -132,11 +135,11 @@ def _in_blocks(
             for name, of_feature in zip(FEATURES, cuts[series])
         ]
         units = np.rint((table["actual_revenue"].to_numpy() - low[series]) / unit[series])
-        arrays = table["place"].to_numpy(), np.array(reached, np.uint8), units
+        arrays = table["place"].to_numpy(), np.array(reached, np.int16), units
         return pa.table({"series": [series], "arrays": [[array.tobytes() for array in arrays]]})
 
     def decode(row) -> Block:
-        places, reached, units = map(np.frombuffer, row.arrays, (np.int64, np.uint8, np.float64))
+        places, reached, units = map(np.frombuffer, row.arrays, (np.int64, np.int16, np.float64))
         return row.series, places, reached.reshape(len(FEATURES), -1), units
 
     # A job over few rows is quickest on few tasks, and there are hundreds of jobs.
@@ -148,57 +151,79 @@ def _in_blocks(
 
 
 def _add_tree(
-    blocks: _Blocks, cuts: np.ndarray, params: Boosting, tree: int, offer: np.ndarray
+    blocks: _Blocks, cuts: list[np.ndarray], params: Boosting, tree: int, offer: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Grow one tree per series; return their split features, thresholds, gains and leaf steps."""
     levels, gains = [], []
-    for _ in range(params.depth):
-        sums = blocks.total(partial(_level_sums, len(cuts), params, tree, offer, levels))
-        choice, cut, gain, children = _best_cuts(*sums, params)
-        levels = [*levels, (np.where(gain > 0, offer[choice], NO_SPLIT).astype(np.int8), cut)]
-        gains.append(gain)
-    steps = params.step(*children)
+    for level in range(params.depth):
+        sums = blocks.total(partial(_level_sums, params, tree, offer, levels), _merged)
+        best = (_best_cuts(*sums[series], 1 << level, offer, params) for series in sorted(sums))
+        feature, cut, gain, steps = map(np.array, zip(*best))
+        levels, gains = [*levels, (feature, cut)], [*gains, gain]
     blocks.subtract(levels, steps)
     feature, cut = map(np.hstack, zip(*levels))
-    threshold = cuts[np.arange(len(cuts))[:, None], feature, cut % MAX_CUTS]
-    return feature, np.where(feature == NO_SPLIT, np.inf, threshold), np.hstack(gains), steps
+    values = [own[features, at % MAX_CUTS] for own, features, at in zip(cuts, feature, cut)]
+    return feature, np.where(feature == NO_SPLIT, np.inf, values), np.hstack(gains), steps
 
 
-def _best_cuts(pull: np.ndarray, weight: np.ndarray, params: Boosting) -> tuple:
-    """Per series and node: the offered feature, the cut, the gain, and the sums of the children.
+def _best_cuts(
+    cell: np.ndarray, sums: np.ndarray, nodes: int, offer: np.ndarray, params: Boosting
+) -> tuple[np.ndarray, ...]:
+    """The feature, cut and gain of each node of a level, and its children's steps as leaves.
 
     Of equally good cuts, the one with the fewest rows on its left wins, and then the feature
     offered first. A node that gains nothing gets a cut that no row reaches.
     """
-    left = np.stack([pull, weight]).cumsum(axis=-1)
-    right = left[..., -1:] - left
-    score = (params.score(*left) + params.score(*right)) * ((weight > 0) & (right[1] > 0))
-    best, whole = score.max(axis=(2, 3), keepdims=True), left[..., 0, -1]
-    gain = np.maximum(best[..., 0, 0] - params.score(*whole), 0)
-    rows_left = np.where(score == best, left[1], np.inf).reshape(*gain.shape, -1)
-    choice, last_left = np.divmod(rows_left.argmin(axis=-1), MAX_CUTS)
-    series, node = np.indices(gain.shape)
-    on_right = (weight[series, node, choice] > 0) & (np.arange(MAX_CUTS) > last_left[..., None])
-    first = np.where(gain > 0, left[:, series, node, choice, last_left], whole)
-    children = np.stack([first, whole - first], axis=-1).reshape(2, len(gain), -1)
-    return choice, np.where(gain > 0, on_right.argmax(axis=-1), MAX_CUTS), gain, children
+    histogram, reached = np.divmod(cell, MAX_CUTS)
+    node, choice = np.divmod(histogram, len(offer))
+    totals = np.array([np.bincount(histogram, part, nodes * len(offer)) for part in sums])
+    left = sums.cumsum(axis=1) - (totals.cumsum(axis=1) - totals).take(histogram, axis=1)
+    right, whole = totals.take(histogram, axis=1) - left, totals[:, :: len(offer)]
+    score = (params.score(*left) + params.score(*right)) * (right[1] > 0)
+    best = np.zeros(nodes)
+    np.maximum.at(best, node, score)
+    gain = np.maximum(best - params.score(*whole), 0)
+
+    tied = np.flatnonzero((score == best[node]) & (gain[node] > 0))
+    tied = tied[np.argsort(left[1, tied], kind="stable")]
+    split, first = np.unique(node[tied], return_index=True)
+    chosen, on_left = tied[first], whole.copy()
+    feature, cut = np.full(nodes, NO_SPLIT, np.int8), np.full(nodes, MAX_CUTS)
+    feature[split], cut[split] = offer[choice[chosen]], reached[chosen + 1]
+    on_left[:, split] = left[:, chosen]
+    children = np.stack([on_left, whole - on_left], axis=-1).reshape(2, -1)
+    return feature, cut, gain, params.step(*children)
 
 
 def _level_sums(
-    count: int, params: Boosting, tree: int, offer: np.ndarray, levels: list, blocks: Iterable
-) -> Iterator[np.ndarray]:
-    """The drawn rows' residuals and number, per series, node, offered feature and cut."""
-    sums = np.zeros((2, count, 1 << len(levels), len(offer), MAX_CUTS))
-    for block in blocks:
-        series, places, reached, residual = block
-        drawn = np.flatnonzero(params.draws(tree, places))
-        histogram = _nodes(block, levels)[drawn] * len(offer) + np.arange(len(offer))[:, None]
-        cell = (histogram * MAX_CUTS + reached[offer][:, drawn]).ravel()
-        for total, part in zip(sums[:, series], (np.tile(residual[drawn], len(offer)), None)):
-            total += np.bincount(cell, part, total.size).reshape(total.shape)
+    params: Boosting, tree: int, offer: np.ndarray, levels: list, blocks: Iterable[Block]
+) -> Iterator[Sums]:
+    """The sums of one partition's drawn rows; the blocks of a series follow each other."""
+    sums = {}
+    for series, own_blocks in groupby(blocks, operator.itemgetter(0)):
+        pull, weight = dense = np.zeros((2, len(offer) * MAX_CUTS << len(levels)))
+        for block in own_blocks:
+            _, places, reached, residual = block
+            drawn = np.flatnonzero(params.draws(tree, places))
+            histogram = _nodes(block, levels)[drawn] * len(offer) + np.arange(len(offer))[:, None]
+            cell = (histogram * MAX_CUTS + reached[offer].take(drawn, axis=1)).ravel()
+            np.add.at(pull, cell, np.tile(residual[drawn], len(offer)))
+            np.add.at(weight, cell, 1.0)
+        occupied = np.flatnonzero(weight > 0)
+        sums[series] = occupied.astype(np.int32), dense.take(occupied, axis=1)
     yield sums
 
 
+def _merged(some: Sums, more: Sums) -> Sums:
+    merged = some | more
+    for series in some.keys() & more.keys():
+        cells, sums = map(np.hstack, zip(some[series], more[series]))
+        dense = np.array([np.bincount(cells, part) for part in sums])
+        occupied = np.flatnonzero(dense[1] > 0)
+        merged[series] = occupied.astype(np.int32), dense.take(occupied, axis=1)
+    return merged
+
+
 def _residual_sums(count: int, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
     for series, _, _, residual in blocks:
         yield np.bincount([series], [residual.sum()], count)

@@ -6,7 +6,7 @@ lockstep and every NumPy call serves all of them. A tree is stored level by leve
 the children ``2i + 1`` and ``2i + 2``, and one that does not split sends all its rows left.
 
 Three rules make the trees the same whether a series is grown here or across tasks: a feature may
-be cut at ``MAX_CUTS`` of its quantiles, a row is drawn by its place alone, and residuals are whole
+be cut at up to ``MAX_CUTS`` quantiles, a row is drawn by its place alone, and residuals are whole
 numbers of a tiny unit, whose sums do not depend on their order.
 """
 
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 NO_SPLIT = -1
-MAX_CUTS = 256
+MAX_CUTS = 4096
 
 # The range of a series' targets is about two to this power of the unit its residuals count in.
 _RESIDUAL_BITS = 36
@@ -67,7 +67,8 @@ class Boosting:
 
 def cut_ranks(rows: int) -> np.ndarray:
     """The ranks, from 0, of the values at which a feature may be cut; all, for few rows."""
-    return np.arange(MAX_CUTS) * rows // MAX_CUTS
+    cuts = min(rows, MAX_CUTS)
+    return np.arange(cuts) * rows // cuts
 
 
 def residual_unit(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -161,7 +162,7 @@ class _Batch:
     def __init__(self, tables: Sequence[np.ndarray], params: Boosting):
         count, length, width = len(tables), max(map(len, tables)), tables[0].shape[1] - 2
         self.params = params
-        self.bits = max(length, MAX_CUTS - 1).bit_length()
+        self.bits = length.bit_length()
         self.series = np.arange(count)[:, None]
         self.base, self.unit = np.zeros((2, count))
         self.weight, self.residual = np.zeros((2, count, length))

@@ -149,7 +149,8 @@ def test_long_series_get_the_model_of_a_series_fitted_alone(spark, tmp_path):
     dice, lines = random.Random(2), long_series()
     for line in range(BLOCK_ROWS + 1):
         month = months("2020-01", 60)[line * 60 // (BLOCK_ROWS + 1)]
-        amount = (1000 + line / 4 + dice.gauss(0, 30)) * (20 if dice.random() < 0.01 else 1)
+        usual = 1000 + line / 2 + 400 * np.sin(int(month[5:]) * np.pi / 6) + dice.gauss(0, 30)
+        amount = usual * (4 if dice.random() < 0.01 else 1)
         lines.append((line, month, None, None, "outliers", "West", None, f"{amount:.2f}"))
     dice.shuffle(lines)
     for part in range(3):
