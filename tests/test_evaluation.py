@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ledgercast.functions.money import as_doubles
 from ledgercast.models import evaluation
 from ledgercast.models.arima import arima_forecast
 from ledgercast.models.linear import LinearRegression
@@ -67,7 +68,7 @@ def test_calibrated_bounds_keep_their_promise_on_a_later_year(spark, sample_data
         rows = evaluation.calibrated_forecasts(
             known, LinearRegression(), "2024-06", coverage=coverage
         )
-        pairs = evaluation.with_outcomes(rows, lines, ["department", "region"])
+        pairs = as_doubles(evaluation.with_outcomes(rows, lines, ["department", "region"]))
         held = pairs.selectExpr("avg(int(actual_revenue BETWEEN lower_bound AND upper_bound))")
         assert held.first()[0] == pytest.approx(coverage, abs=0.07)
 
