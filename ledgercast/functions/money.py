@@ -159,12 +159,9 @@ def mean_of_cents(cents: str, rest: str, count: str, ties: Ties | None) -> Colum
 def rounded(formula: str, ties: Ties = Ties.EVEN) -> Column:
     """The result of a formula as an exact amount of whole cents."""
     fixed, rest = _parts(formula)
-    finer = f"{fixed} + CAST({rest} AS DECIMAL(17,16))"
-    return F.expr(
-        f"""CASE WHEN {rest} = 0 OR abs({rest}) >= 1 THEN {_pair(f"{ties.value}({fixed}, 2)", rest)}
-                 WHEN abs({rest}) < 1 THEN {_pair(f"{ties.value}({finer}, 2)", "0D")}
-            END"""
-    )
+    finer_digits = f"CAST(IF(abs({rest}) < 1, {rest}, 0) AS DECIMAL(17,16))"
+    cents = _pair(f"{ties.value}({fixed} + {finer_digits}, 2)", f"IF(abs({rest}) < 1, 0, {rest})")
+    return F.expr(f"IF({rest} IS NULL, NULL, {cents})")
 
 
 def quotient(formula: str, count: str, places: int = 2, ties: Ties = Ties.EVEN) -> Column:
@@ -187,6 +184,24 @@ def unrounded_percent(part: str, base: str) -> Column:
     return F.expr(f"try_divide(100 * {double(part)}, {double(base)}) + 0")
 
 
+def with_gap(
+    rows: DataFrame, name: str, other: str, base: str, gap: str, percent: str
+) -> DataFrame:
+    """Add ``name - other`` as the double ``gap``, and as its ``percent_or_zero`` of ``base``.
+
+    This runs on every line, so the parts are kept as plain columns and subtracted only once.
+    """
+    parts = {
+        f"_{column}_{part}": F.expr(sql)
+        for column in (name, other)
+        for part, sql in zip(PARTS, _split(rows, column))
+    }
+    gaps = {f"_gap_{part}": F.expr(f"_{name}_{part} - _{other}_{part}") for part in PARTS}
+    ratio = _rounded_ratio(gaps, [f"_{base}_{part}" for part in PARTS], 100, 2, Ties.EVEN, "0")
+    results = {gap: F.expr("double(_gap_fixed) + _gap_rest"), percent: ratio}
+    return rows.withColumns(parts).withColumns(gaps).withColumns(results).drop(*parts, *gaps)
+
+
 def as_exact(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` with the named columns as exact amounts."""
     return rows.withColumns({name: exact(rows, name) for name in names})
@@ -262,7 +277,7 @@ def _rounded_ratio(
     divisor = f"double({base_fixed}) + {base_rest}"
     units = f"(try_divide(double({part_fixed}) + {part_rest}, {divisor}) * {scale})"
     doubled = f"({part_fixed} * {2 * scale})"
-    beyond = f"IF({doubled} % {base_fixed} = 0, 0, sign({units}) * 0.25D)"
+    beyond = f"sign({doubled} % {base_fixed}) * sign({base_fixed}) * 0.25D"
     return F.expr(
         f"""CASE WHEN abs({units} - rint({units})) < 0.49 THEN rint({units})
                  WHEN {divisor} = 0 THEN {if_zero}

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.columns import FEATURES, LEDGER_AMOUNTS, SERIES_KEYS, TRAILING_FEATURES, quoted
+from ledgercast.columns import FEATURES, SERIES_KEYS, TRAILING_FEATURES, quoted
 from ledgercast.functions.labels import LINE_THRESHOLD_PCT, line_flag
-from ledgercast.functions.money import as_doubles, double, exact, percent_or_zero, sum_amounts
+from ledgercast.functions.money import as_doubles, sum_amounts, with_gap
 from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import has_names
 from ledgercast.operators.history import (
@@ -29,28 +29,15 @@ def with_line_metrics(lines: DataFrame, threshold_pct: float = LINE_THRESHOLD_PC
     A metric whose input column is absent is left out. A zero base gives 0 percent, and a missing
     prior year gives missing results.
     """
-    amounts = {f"_{name}": exact(lines, name) for name in LEDGER_AMOUNTS if name in lines.columns}
-    lines = lines.withColumns(amounts)
-
-    def compared(other: str, base: str, amount: str, percent: str) -> dict:
-        gap = f"$_actual_revenue - $_{other}"
-        return {amount: F.expr(double(gap)), percent: percent_or_zero(gap, f"$_{base}")}
-
-    if "budget_revenue" in lines.columns:
-        budget = "budget_revenue"
-        lines = lines.withColumns(
-            compared(budget, budget, "variance_vs_budget", "variance_pct_budget")
-        ).withColumn("budget_flag", line_flag("variance_pct_budget", threshold_pct))
-    if "prior_year_revenue" in lines.columns:
-        prior = "prior_year_revenue"
-        lines = lines.withColumns(
-            compared(prior, prior, "variance_vs_prior_year", "yoy_growth_pct")
-        )
+    actual, budget, prior = "actual_revenue", "budget_revenue", "prior_year_revenue"
+    if budget in lines.columns:
+        lines = with_gap(lines, actual, budget, budget, "variance_vs_budget", "variance_pct_budget")
+        lines = lines.withColumn("budget_flag", line_flag("variance_pct_budget", threshold_pct))
+    if prior in lines.columns:
+        lines = with_gap(lines, actual, prior, prior, "variance_vs_prior_year", "yoy_growth_pct")
     if "cost" in lines.columns:
-        lines = lines.withColumns(
-            compared("cost", "actual_revenue", "gross_margin", "gross_margin_pct")
-        )
-    return lines.drop(*amounts)
+        lines = with_gap(lines, actual, "cost", actual, "gross_margin", "gross_margin_pct")
+    return lines
 
 
 def prepared_ledger(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

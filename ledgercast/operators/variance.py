@@ -20,10 +20,10 @@ from ledgercast.functions.money import (
     percent_or_zero,
     rounded,
     sum_amounts,
+    with_gap,
 )
 from ledgercast.functions.periods import month_number
 from ledgercast.operators.cleaning import require_columns
-from ledgercast.operators.features import with_line_metrics
 from ledgercast.operators.relational import first_rows
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,9 @@ def department_months(lines: DataFrame) -> DataFrame:
     ``lines`` counts the lines and ``margins`` adds up their margin percentages. A total is left
     out if the ledger lacks its column, and a missing prior year counts as 0.
     """
-    named = require_columns(lines, BUDGET_INPUTS[:3]).where("department IS NOT NULL")
-    rows = with_line_metrics(named).withColumnRenamed("gross_margin_pct", "margins")
+    rows = require_columns(lines, BUDGET_INPUTS[:3]).where("department IS NOT NULL")
+    if "cost" in rows.columns:
+        rows = with_gap(rows, "actual_revenue", "cost", "actual_revenue", "margin", "margins")
     if "prior_year_revenue" in rows.columns:
         rows = rows.withColumn("prior_year_revenue", or_zero(rows, "prior_year_revenue"))
     names = ("actual_revenue", "budget_revenue", "prior_year_revenue", "margins")
