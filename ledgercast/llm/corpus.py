@@ -24,6 +24,11 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return packed.groupBy("doc_id").agg(greatest).select("document.*")
 
 
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, and each ``document`` as a struct, where its columns clash with no others."""
+    return unique_documents(docs).select("doc_id", F.struct("*").alias("document"))
+
+
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each document, neither of them null."""
     return unique_documents(
@@ -68,7 +73,7 @@ class Lookup:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with their columns unchanged."""
     ids = Lookup(unwanted.select("doc_id")).side()
-    return _packed(docs).join(ids, "doc_id", "left_anti").select("document.*")
+    return packed_documents(docs).join(ids, "doc_id", "left_anti").select("document.*")
 
 
 def with_edited_texts(
@@ -79,7 +84,7 @@ def with_edited_texts(
     ``edited(text, edit)`` gives the new text, and ``n_chars``, if there is such a column, follows
     it. A document without an edit stays exactly as it is.
     """
-    joined = _packed(docs).join(edits.side("doc_id", "edit"), "doc_id", "left")
+    joined = packed_documents(docs).join(edits.side("doc_id", "edit"), "doc_id", "left")
     document, edit, text = F.col("document"), F.col("edit"), F.col("text")
     rewritten = joined.select(
         document, F.when(edit.isNotNull(), edited(document["text"], edit)).alias("text")
@@ -92,8 +97,3 @@ def with_edited_texts(
         return F.coalesce(changes[name].cast(kind), document[name]).alias(name)
 
     return rewritten.select(*(column(name, kind) for name, kind in docs.dtypes))
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    """Each document inside one struct, where its columns cannot clash with working ones."""
-    return unique_documents(docs).select("doc_id", F.struct("*").alias("document"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.corpus import WHITESPACE, document_texts, without_documents, words_of
+from ledgercast.llm.corpus import WHITESPACE, document_texts, packed_documents, words_of
 from ledgercast.runtime import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -115,13 +115,49 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     earlier one. ``n_repeat_words`` counts the words inside three-word windows that occur at least
     twice. Stray marks are runs of punctuation, and punctuation that stands alone.
     """
+    return _with_statistics(document_texts(docs), "doc_id")
+
+
+def quality_scores(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """``text_statistics`` plus ``votes``, ``base_failed``, ``quality`` and ``kept``.
+
+    ``base_failed`` marks a text that is too short or too repetitive for any vote to save it, and
+    ``quality`` is the posterior probability that the text is good.
+    """
+    return _judged(text_statistics(docs), rules, min_probability)
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """The documents that ``quality_scores`` keeps; they wait beside their counts, unshuffled."""
+    texts = packed_documents(docs).withColumn("text", F.expr("coalesce(document.text, '')"))
+    judged = _judged(_with_statistics(texts, "document"), rules, min_probability)
+    return judged.where("kept").select("document.*")
+
+
+def _judged(statistics: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
+    votes = F.array(*(rule.vote() for rule in rules))
+    voted = materialize(statistics).withColumn("votes", votes)
+    ballots = {tuple(ballot): count for ballot, count in voted.groupBy("votes").count().collect()}
+    model = fit_label_model(ballots, len(rules))
+    base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PCT} * n_words"
+    scored = voted.withColumns(
+        {"base_failed": F.expr(base_failed), "quality": model.probability(F.col("votes"))}
+    )
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
+
+
+def _with_statistics(texts: DataFrame, carried: str) -> DataFrame:
     text = F.col("text")
 
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
-    parsed = document_texts(docs).select(
-        "doc_id",
+    parsed = texts.select(
+        carried,
         words_of(text, WHITESPACE).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]")).alias("lines"),
         matches("[#*$%&|<>]").alias("n_symbols"),
@@ -142,34 +178,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             ),
         }
     )
-    counts = counted.drop("words", "lines", "repeats")
-    return counts.select(*(F.col(name).cast("long") for name in counts.columns))
-
-
-def quality_scores(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
-) -> DataFrame:
-    """``text_statistics`` plus ``votes``, ``base_failed``, ``quality`` and ``kept``.
-
-    ``base_failed`` marks a text that is too short or too repetitive for any vote to save it, and
-    ``quality`` is the posterior probability that the text is good.
-    """
-    votes = F.array(*(rule.vote() for rule in rules))
-    voted = materialize(text_statistics(docs)).withColumn("votes", votes)
-    ballots = {tuple(ballot): count for ballot, count in voted.groupBy("votes").count().collect()}
-    model = fit_label_model(ballots, len(rules))
-    base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PCT} * n_words"
-    scored = voted.withColumns(
-        {"base_failed": F.expr(base_failed), "quality": model.probability(F.col("votes"))}
-    )
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
-
-
-def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
-) -> DataFrame:
-    """The documents that ``quality_scores`` keeps."""
-    return without_documents(docs, quality_scores(docs, rules, min_probability).where("NOT kept"))
+    counts = counted.drop(carried, "words", "lines", "repeats").columns
+    return counted.select(carried, *(F.col(name).cast("long") for name in counts))
 
 
 def _with_repeated_windows(parsed: DataFrame) -> DataFrame:
