@@ -13,6 +13,9 @@ from ledgercast.runtime import materialize_and_measure
 WHITESPACE = r"\x20\x09-\x0D"
 ASCII_NON_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
+# A set of document ids is broadcast up to this size, 80 MB, since that spares a shuffle of texts.
+MAX_BROADCAST_IDS = 10_000_000
+
 
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with all columns. Texts are shuffled only if an id does repeat."""
@@ -70,10 +73,16 @@ class Lookup:
         return rows.hint("broadcast" if fits else "shuffle_hash")
 
 
+def id_set(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` of one row per document, as the right side of a join with documents."""
+    ids = Lookup(rows.select("doc_id"))
+    fits = ids.count <= MAX_BROADCAST_IDS and broadcast_limit(rows.sparkSession) >= 0
+    return F.broadcast(ids.rows) if fits else ids.side()
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with their columns unchanged."""
-    ids = Lookup(unwanted.select("doc_id")).side()
-    return packed_documents(docs).join(ids, "doc_id", "left_anti").select("document.*")
+    return packed_documents(docs).join(id_set(unwanted), "doc_id", "left_anti").select("document.*")
 
 
 def with_edited_texts(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.batches import Ragged, map_batches
 from ledgercast.llm.components import component_roots, relabelled
-from ledgercast.llm.corpus import Lookup, document_texts, without_documents
+from ledgercast.llm.corpus import Lookup, document_texts, id_set, without_documents
 from ledgercast.llm.hashing import Words, ngram_hashes, scramble
 from ledgercast.llm.probminhash import signatures, similarity, similarity_bounds
 from ledgercast.runtime import materialize
@@ -112,12 +112,12 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _merges(members: DataFrame, texts: DataFrame, search: NearDuplicates) -> list[Lookup]:
     """The relabellings that lead from a distinct text's ``doc_id`` to its class, in order."""
     pairs = materialize(members.selectExpr("pivot AS left", "doc_id AS right").distinct())
-    candidates = Lookup(pairs.selectExpr("explode(array(left, right)) AS doc_id").distinct())
+    candidates = id_set(pairs.selectExpr("explode(array(left, right)) AS doc_id").distinct())
 
     def shingle(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], "shingles": search.shingles(batch["text"]).to_binary()}
 
-    wanted = texts.join(candidates.side(), "doc_id", "left_semi")
+    wanted = texts.join(candidates, "doc_id", "left_semi")
     sets = Lookup(map_batches(wanted, shingle, "doc_id long, shingles binary"), "length(shingles)")
     roots = component_roots(_verified(pairs, sets, search))
 
