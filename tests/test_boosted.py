@@ -179,8 +179,8 @@ def test_long_series_get_the_model_of_a_series_fitted_alone(spark, tmp_path):
     copies, hot, outliers = metrics = sorted(models.holdout_metrics(True).collect())
     assert hot.train_rows + hot.test_rows == 13_000 - 12 and hot.r2 > 0.9
     assert (copies.rmse, copies.r2) == (0, 1)
-    one_line_shorter = pytest.approx(relative_training_error(spiky_lines()[:-1]), rel=0.02)
-    assert outliers.train_rmse / fits["outliers", "West"].target.std() == one_line_shorter
+    in_one_task = relative_training_error(spiky_lines()) * fits["outliers", "West"].target.std()
+    assert outliers.train_rmse == round(in_one_task, 2)
 
     end = boosted.learning_curve(models).where("trees = 200").first()
     means = np.mean([(row.train_rmse, row.rmse) for row in metrics], axis=0)
