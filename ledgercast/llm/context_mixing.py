@@ -5,22 +5,30 @@ of counters and so predicts the next bit. A mixer adds their log-odds with weigh
 selects by how much evidence the long contexts have. An adaptive probability map then refines the
 mixed probability. Mixer and map learn online: they predict, and are corrected by what came.
 
-The input is *fragments*: byte strings whose first ``GIVEN_BYTES`` are context only.
+The input is *fragments*: byte strings whose first ``GIVEN_BYTES`` are context only. The short
+contexts share tables of fixed size. The longest one, the whole fragment so far, would overflow any
+such table, so it is counted exactly, one block of the sorted fragments at a time.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgercast.llm.batches import Ragged, ranges
 from ledgercast.llm.hashing import RunHasher, scramble
 
 GIVEN_BYTES = 4
 
-# The contexts are the last bytes, so many of them, and finally the whole word so far.
+# The contexts are the last bytes, so many of them, and finally the whole fragment so far.
 _ORDERS = (1, 2, 3, 5)
 _CONTEXTS = len(_ORDERS) + 1
-# How many bits smaller than the word context's table each context's table is.
-_SMALLER_BY = (6, 4, 3, 1, 0)
+# How many bits smaller than the largest table each context's table is.
+_SMALLER_BY = (6, 4, 2, 0, 2)
+# The longest context is counted exactly this far into a fragment, and in its table from there on.
+_EXACT_BYTES = 32
 
 _EVIDENCE_LEVELS = 12
 _GATES = _EVIDENCE_LEVELS**2
@@ -33,36 +41,98 @@ _KNOT_PRIOR = 20.0
 _BYTES_PER_STEP = 2048
 
 
-class Bits:
-    """The bits that a batch of fragments predicts, with the counters that predict each."""
+class _Bytes:
+    """The bytes that a batch of fragments predicts, and the fragment that each belongs to."""
 
-    def __init__(self, fragments: pa.Array, table_bits: int):
+    def __init__(self, fragments: pa.Array):
         text = Ragged.of_bytes(fragments)
         lengths = np.maximum(text.lengths - GIVEN_BYTES, 0)
-        position = ranges(text.starts + GIVEN_BYTES, lengths)
-        self._owners = np.repeat(np.arange(len(text)), lengths)
-        self._bytes = text.values[position]
-        spaces = np.where(text.values == ord(" "), np.arange(len(text.values)), 0)
-        starts = [*(position - n for n in _ORDERS), np.maximum.accumulate(spaces)[position - 1]]
-        hasher = RunHasher(scramble(np.arange(1, 257, dtype=np.uint64))[text.values])
-        first = text.starts[self._owners]
-        sizes = _table_sizes(table_bits)
-        self._slots = np.empty((_CONTEXTS, len(position)), np.int64)
-        for slots, start, size, base in zip(self._slots, starts, sizes, np.cumsum([0, *sizes])):
-            slots[:] = (hasher(np.maximum(start, first), position) & (size - 257)) + int(base)
+        self._position = ranges(text.starts + GIVEN_BYTES, lengths)
+        self._first = np.repeat(text.starts, lengths)
+        self._hasher = RunHasher(scramble(np.arange(1, 257, dtype=np.uint64))[text.values])
+        self.owners = np.repeat(np.arange(len(text)), lengths)
+        self.values = text.values[self._position]
+        self.prefixes = self._hasher(self._first, self._position)
+
+    def contexts(self, order: int) -> np.ndarray:
+        """The hash of at most ``order`` bytes before each; ``prefixes`` hashes all of them."""
+        return self._hasher(np.maximum(self._position - order, self._first), self._position)
+
+
+class PrefixCounts:
+    """Exact counts of what follows each prefix in one block of the sorted training fragments.
+
+    Fragments with the same prefix are neighbours in that order, so a block holds all of them,
+    unless the prefix is one of its first or last fragment. Those few are left to the shared table.
+    """
+
+    def __init__(self, fragments: pa.Array, occurrences: np.ndarray):
+        heads = _Bytes(pc.binary_slice(fragments, 0, _EXACT_BYTES))
+        at_edges = heads.prefixes[np.isin(heads.owners, (0, len(fragments) - 1))]
+        inner = ~np.isin(heads.prefixes, at_edges)
+        # The least and the greatest key are added unseen, so that every key has two neighbours.
+        keys = np.append((heads.prefixes << 8 | heads.values)[inner], np.uint64([0, 2**64 - 1]))
+        self._keys, entry = np.unique(keys, return_inverse=True)
+        seen = np.bincount(entry, np.append(occurrences[heads.owners[inner]], [0, 0]))
+        self._counts = np.empty((len(seen), 9))
+        for known_bits in range(9):
+            run = np.cumsum(np.diff(self._keys >> 8 - known_bits, prepend=np.uint64(0)) > 0)
+            self._counts[:, known_bits] = np.bincount(run, seen)[run]
+
+    def following(self, prefixes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Row ``i`` of nine: how often each prefix went on with the first ``i`` bits of its byte."""
+        keys = prefixes << 8 | values
+        above = np.maximum(self._keys.searchsorted(keys), 1)
+        nearest = above - (self._keys[above - 1] ^ keys < self._keys[above] ^ keys)
+        differing = (self._keys[nearest] ^ keys) >> np.arange(9, dtype=np.uint64)[::-1, None]
+        return self._counts[nearest].T * (differing == 0)
+
+
+class _Step(NamedTuple):
+    """A few thousand bits, each with its fragment and its counter slot in every context.
+
+    ``partial`` is the current byte so far, behind a leading 1. Where ``is_exact``, the longest
+    context has the counts ``zeros`` and ``ones`` in place of those in its slot.
+    """
+
+    fragment: np.ndarray
+    slots: np.ndarray
+    partial: np.ndarray
+    bit: np.ndarray
+    is_exact: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
 
-    def steps(self):
-        """``(fragment, slots, partial, bit)`` for a few thousand bits at a time.
 
-        ``partial`` is the current byte so far, behind a leading 1.
-        """
+class Bits:
+    """The bits that a batch of one block's fragments predicts, with the counters for each."""
+
+    def __init__(self, fragments: pa.Array, block: PrefixCounts, table_bits: int):
+        self._bytes, self._block = _Bytes(fragments), block
+        contexts = (*map(self._bytes.contexts, _ORDERS), self._bytes.prefixes)
+        sizes = _table_sizes(table_bits)
+        self._slots = np.empty((_CONTEXTS, len(self._bytes.values)), np.int64)
+        for slots, hashes, size, base in zip(self._slots, contexts, sizes, np.cumsum([0, *sizes])):
+            slots[:] = (hashes & (size - 257)) + int(base)
+
+    def steps(self) -> Iterator[_Step]:
         shifts = np.arange(7, -1, -1)[:, None]
-        for first in range(0, len(self._bytes), _BYTES_PER_STEP):
-            step = slice(first, first + _BYTES_PER_STEP)
-            with_bit = (self._bytes[step].astype(np.int64) | 256) >> shifts
-            partial = with_bit >> 1
-            slots = (self._slots[:, None, step] + partial).reshape(_CONTEXTS, -1)
-            yield np.tile(self._owners[step], 8), slots, partial.ravel(), (with_bit & 1).ravel()
+        for first in range(0, len(self._bytes.values), _BYTES_PER_STEP):
+            here = slice(first, first + _BYTES_PER_STEP)
+            values = self._bytes.values[here]
+            with_bit = (values.astype(np.int64) | 256) >> shifts
+            partial, bit = with_bit >> 1, with_bit & 1
+            seen = self._block.following(self._bytes.prefixes[here], values)
+            ones = np.where(bit, seen[1:], seen[:-1] - seen[1:])
+            yield _Step(
+                fragment=np.tile(self._bytes.owners[here], 8),
+                slots=(self._slots[:, None, here] + partial).reshape(_CONTEXTS, -1),
+                partial=partial.ravel(),
+                bit=bit.ravel(),
+                is_exact=np.tile(seen[0] > 0, 8),
+                zeros=(seen[:-1] - ones).ravel(),
+                ones=ones.ravel(),
+            )
 
 
 def empty_counters(table_bits: int) -> np.ndarray:
@@ -72,10 +142,12 @@ def empty_counters(table_bits: int) -> np.ndarray:
 
 def count_bits(counters: np.ndarray, bits: Bits, occurrences: np.ndarray) -> None:
     """Add each fragment's bits to the counters, as often as the fragment occurs."""
-    for fragment, slots, _, bit in bits.steps():
-        weight = occurrences[fragment].astype(counters.dtype)
-        for of_context in slots:
-            np.add.at(counters, 2 * of_context + bit, weight)
+    for step in bits.steps():
+        weight = occurrences[step.fragment].astype(counters.dtype)
+        *short, longest = 2 * step.slots + step.bit
+        for of_context in short:
+            np.add.at(counters, of_context, weight)
+        np.add.at(counters, longest[~step.is_exact], weight[~step.is_exact])
 
 
 class Mixer:
@@ -103,15 +175,15 @@ class Mixer:
 
         Each bit is predicted without its own count, as it would be in unseen text.
         """
-        for fragment, slots, partial, bit in bits.steps():
-            weight = occurrences[fragment].astype(np.float64)
-            inputs, gate, log_odds = self._mixed(slots, own=bit.astype(np.float32))
+        for step in bits.steps():
+            bit, weight = step.bit, occurrences[step.fragment].astype(np.float64)
+            inputs, gate, log_odds = self._mixed(step, own=bit.astype(np.float32))
             error = weight * (bit - _squash(log_odds))
             gradient = np.array([np.bincount(gate, error * given, _GATES) for given in inputs])
             self._squared_gradients += gradient**2
             self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
             self._gate_bits += np.bincount(gate, weight, _GATES)
-            for knot, share in _knots(partial, log_odds):
+            for knot, share in _knots(step.partial, log_odds):
                 self._knot_bits += np.bincount(knot, weight * share, 256 * _KNOTS)
                 self._knot_ones += np.bincount(knot, weight * share * bit, 256 * _KNOTS)
 
@@ -120,16 +192,18 @@ class Mixer:
         expected = np.tile(_squash(np.arange(-_MAX_LOG_ODDS, _MAX_LOG_ODDS + 1.0)), 256)
         mapped = (self._knot_ones + _KNOT_PRIOR * expected) / (self._knot_bits + _KNOT_PRIOR)
         lengths = np.zeros(n_fragments)
-        for fragment, slots, partial, bit in bits.steps():
-            _, _, log_odds = self._mixed(slots)
-            refined = sum(mapped[knot] * share for knot, share in _knots(partial, log_odds))
+        for step in bits.steps():
+            _, _, log_odds = self._mixed(step)
+            refined = sum(mapped[knot] * share for knot, share in _knots(step.partial, log_odds))
             one = (_squash(log_odds) + refined) / 2
-            np.add.at(lengths, fragment, -np.log2(np.where(bit, one, 1 - one)))
+            np.add.at(lengths, step.fragment, -np.log2(np.where(step.bit, one, 1 - one)))
         return lengths
 
-    def _mixed(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple:
-        counts = self._counters.take(slots, axis=0)
+    def _mixed(self, step: _Step, own: np.ndarray | None = None) -> tuple:
+        counts = self._counters.take(step.slots, axis=0)
         zeros, ones = counts[..., 0], counts[..., 1]
+        np.copyto(zeros[-1], step.zeros, where=step.is_exact)
+        np.copyto(ones[-1], step.ones, where=step.is_exact)
         if own is not None:
             zeros, ones = zeros - (1 - own), ones - own
         inputs = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))

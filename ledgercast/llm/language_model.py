@@ -8,8 +8,9 @@ every bit costs 1. Other odd rows follow the rules in :mod:`ledgercast.llm`.
 Each token is coded as two fragments: its *opening*, the first two bytes, given the end of the
 token before, and its *body*, given the opening. Equal fragments cost the same, so Spark counts
 the fragments of the whole corpus, and the bit-level work is done once per distinct fragment,
-weighted by its count. The fragment table grows with the corpus and stays distributed; only the
-hashed counters and the most frequent fragments, both of fixed size, are broadcast.
+weighted by its count. The fragment table grows with the corpus and stays distributed, in sorted
+blocks that hold the exact counts of the longest context. Only the hashed counters of the short
+contexts and the most frequent fragments, both of fixed size, are broadcast.
 """
 
 import math
@@ -19,24 +20,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgercast.llm.batches import Batches, Ragged, map_batches, map_partitions
-from ledgercast.llm.context_mixing import GIVEN_BYTES, Bits, Mixer, count_bits, empty_counters
+from ledgercast.llm.context_mixing import (
+    GIVEN_BYTES,
+    Bits,
+    Mixer,
+    PrefixCounts,
+    count_bits,
+    empty_counters,
+)
 from ledgercast.llm.corpus import Lookup, document_texts
 from ledgercast.operators.skew import task_count
-from ledgercast.runtime import materialize_and_measure
+from ledgercast.runtime import materialize, materialize_and_measure
 
 _OPENING_BYTES = 2
 # Only an opening has a space as its last given byte and something after it.
 _IS_BODY = f"length(fragment) <= {GIVEN_BYTES} OR substr(fragment, {GIVEN_BYTES}, 1) != X'20'"
 
-_FRAGMENTS_PER_COUNTING_TASK = 500_000
-_FRAGMENTS_PER_MIXER = 50_000
+_BLOCKS_PER_TABLE = 10
+_BLOCKS_PER_RANGE = 4
 _FRAGMENTS_PER_STEP = 10_000
-_NUMBERS_PER_BLOCK = 1 << 16
-_BLOCKS = "block long, numbers binary"
+_NUMBERS_PER_CHUNK = 1 << 16
+_CHUNKS = "chunk long, numbers binary"
 _TOTALS = ("n_tokens", "n_bytes", "n_known", "log_counts", "bits")
 
 
@@ -45,6 +53,7 @@ def score_documents(
     held_out: Column | None = None,
     table_bits: int = 21,
     broadcast_fragments: int = 300_000,
+    block_fragments: int = 50_000,
 ) -> DataFrame:
     """Train on all documents but those ``held_out``, a condition on ``doc_id``, and score all.
 
@@ -52,8 +61,9 @@ def score_documents(
     ``base_score`` is the log10 probability under add-one smoothed counts of single tokens, for
     comparison; ``n_known`` of a text's ``n_tokens`` occur among the ``train_tokens``.
 
-    The word context has ``2 ** table_bits`` counter slots, about 30 MB with the other contexts at
-    the default. ``broadcast_fragments`` trades memory against shuffle and does not change scores.
+    The largest hashed table has ``2 ** table_bits`` slots, about 30 MB with the others at the
+    default. One task holds the exact counts of ``block_fragments`` training fragments at a time.
+    ``broadcast_fragments`` trades memory against shuffle and does not change scores.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = document_texts(docs)
@@ -63,7 +73,9 @@ def score_documents(
         tokens=f"coalesce(sum(IF({_IS_BODY}, occurrences, 0)), 0)",
         vocabulary=f"count_if(occurrences > 0 AND ({_IS_BODY}))",
     )
-    costs = Lookup(_with_code_lengths(counts, facts["fragments"], table_bits), "length(fragment)")
+    blocks = _in_blocks(counts, facts["fragments"], block_fragments)
+    tasks = task_count(docs.sparkSession, facts["fragments"])
+    costs = Lookup(_with_code_lengths(blocks, tasks, table_bits), "length(fragment)")
     log_total = math.log10(facts["tokens"] + facts["vocabulary"] + 1)
     return _document_totals(texts, costs, broadcast_fragments).select(
         "doc_id",
@@ -121,84 +133,116 @@ def _fragment_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("fragment").agg(F.sum("seen").alias("occurrences"))
 
 
-def _with_code_lengths(counts: DataFrame, n_fragments: int, table_bits: int) -> DataFrame:
+def _in_blocks(counts: DataFrame, n_fragments: int, block_fragments: int) -> DataFrame:
+    """Sort the fragments, and start a new ``block`` at every so many of those seen in training.
+
+    ``part`` is the range of the sort that a fragment fell into. Ranges are of bounded size and
+    come from a sample, whereas blocks depend on the training documents alone.
+    """
+    parts = max(math.ceil(n_fragments / (_BLOCKS_PER_RANGE * block_fragments)), 1)
+    ordered = counts.repartitionByRange(parts, "fragment").sortWithinPartitions("fragment")
+    ordered = materialize(ordered.withColumn("part", F.spark_partition_id()))
+    sizes = ordered.groupBy("part").agg(F.expr("count_if(occurrences > 0)")).toArrow()
+    part, size = (column.to_numpy() for column in sizes.sort_by("part").columns)
+    before = dict(zip(part.tolist(), (np.cumsum(size) - size).tolist()))
+
+    def number_blocks(batches: Batches) -> Batches:
+        so_far = 0
+        for batch in batches:
+            seen = so_far + np.cumsum(batch["occurrences"].to_numpy() > 0)
+            so_far, rank = seen[-1], before[batch["part"][0].as_py()] + seen
+            yield batch.append_column("block", pa.array(rank // block_fragments))
+
+    schema = "fragment binary, occurrences long, part int, block long"
+    return map_partitions(ordered, number_blocks, schema, sized_by="fragment")
+
+
+def _with_code_lengths(blocks: DataFrame, tasks: int, table_bits: int) -> DataFrame:
     """Fill the counters, train the mixer, and add the ``bits`` that each fragment then costs."""
-    spark = counts.sparkSession
-    counters = _filled_counters(counts.where("occurrences > 0"), n_fragments, table_bits)
-    shards = max(math.ceil(n_fragments / _FRAGMENTS_PER_MIXER), 1)
-
-    # Each shard trains a mixer online in the order of a hash, and the mixers are averaged.
-    def train_mixer(shard: pa.Table) -> pa.Table:
-        mixer = Mixer(counters.value)
-        for bits, step in _steps(shard.sort_by("order").to_batches(), table_bits):
+    training = blocks.where("occurrences > 0").drop("part")
+    counters = _filled_counters(training, tasks, table_bits)
+
+    # Each block trains a mixer online in a shuffled order, and the mixers are averaged.
+    def train_mixer(block: pa.Table) -> pa.Table:
+        block, mixer = block.sort_by("fragment"), Mixer(counters.value)
+        shuffled = block.take(np.random.default_rng(0).permutation(len(block)))
+        for bits, step in _steps(shuffled, block, table_bits):
             mixer.learn(bits, step["occurrences"].to_numpy())
-        return pa.Table.from_batches(list(_blocks(mixer.learned())))
-
-    mixers = (
-        counts.where("occurrences > 0")
-        .withColumn("order", F.xxhash64("fragment"))
-        .withColumn("shard", F.pmod("order", F.lit(shards)))
-        .repartition(task_count(spark, n_fragments), "shard")
-        .groupBy("shard")
-        .applyInArrow(train_mixer, _BLOCKS)
-    )
+        return _chunks(mixer.learned())
+
+    mixers = _grouped(training, tasks, "block").applyInArrow(train_mixer, _CHUNKS)
     learned = _summed(mixers, np.zeros_like(Mixer(counters.value).learned()))
 
-    def code_fragments(batches: Batches) -> Batches:
+    def code_fragments(rows: pa.Table) -> pa.Table:
+        block = rows.filter(pc.field("occurrences") > 0).sort_by("fragment")
+        own = rows.filter(pc.field("part") == pc.field("lane")).select(["fragment", "occurrences"])
         mixer = Mixer(counters.value, learned)
-        for bits, step in _steps(batches, table_bits):
-            yield step.append_column("bits", pa.array(mixer.code_lengths(bits, len(step))))
+        costs = [mixer.code_lengths(bits, len(of)) for bits, of in _steps(own, block, table_bits)]
+        return own.append_column("bits", pa.chunked_array(costs, pa.float64()))
 
-    schema = "fragment binary, occurrences long, bits double"
-    return map_partitions(counts, code_fragments, schema, sized_by="fragment")
+    # Any number of unseen fragments may sort into one block. They are coded range by range, each
+    # range with its own copy of the block's training fragments.
+    spans = Lookup(blocks.groupBy("block").agg(F.min("part"), F.max("part")))
+    lanes = F.expr("explode(IF(occurrences > 0, sequence(first_part, last_part), array(part)))")
+    spread = blocks.join(spans.side("block", "first_part", "last_part"), "block")
+    groups = _grouped(spread.select(*blocks.columns, lanes.alias("lane")), tasks, "block", "lane")
+    return groups.applyInArrow(code_fragments, "fragment binary, occurrences long, bits double")
 
 
-def _filled_counters(counts: DataFrame, n_fragments: int, table_bits: int) -> Broadcast:
-    def fill_counters(batches: Batches) -> Batches:
+def _filled_counters(training: DataFrame, tasks: int, table_bits: int) -> Broadcast:
+    def fill_counters(blocks: pa.Table) -> pa.Table:
         counters = empty_counters(table_bits)
-        for bits, step in _steps(batches, table_bits):
-            count_bits(counters, bits, step["occurrences"].to_numpy())
-        yield from _blocks(counters)
-
-    # Every task returns whole tables, so there are no more tasks than the fragments call for.
-    tasks = max(math.ceil(n_fragments / _FRAGMENTS_PER_COUNTING_TASK), 1)
-    tables = map_partitions(counts.coalesce(tasks), fill_counters, _BLOCKS, sized_by="fragment")
+        for number in blocks["block"].unique():
+            block = blocks.filter(pc.field("block") == number).sort_by("fragment")
+            for bits, step in _steps(block, block, table_bits):
+                count_bits(counters, bits, step["occurrences"].to_numpy())
+        return _chunks(counters)
+
+    # Every group returns whole tables, so several blocks fill the same ones.
+    batched = training.withColumn("table", F.expr(f"block DIV {_BLOCKS_PER_TABLE}"))
+    tables = _grouped(batched, tasks, "table").applyInArrow(fill_counters, _CHUNKS)
     counters = _summed(tables, np.zeros_like(empty_counters(table_bits), np.float32))
-    return counts.sparkSession.sparkContext.broadcast(counters)
+    return training.sparkSession.sparkContext.broadcast(counters)
+
+
+def _grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
-def _steps(batches: Batches, table_bits: int) -> Iterator[tuple[Bits, pa.RecordBatch]]:
-    for batch in batches:
-        for first in range(0, len(batch), _FRAGMENTS_PER_STEP):
-            step = batch.slice(first, _FRAGMENTS_PER_STEP)
-            yield Bits(step["fragment"], table_bits), step
+def _steps(
+    rows: pa.Table, block: pa.Table, table_bits: int
+) -> Iterator[tuple[Bits, pa.RecordBatch]]:
+    """``rows`` in batches, with their bits as the sorted training ``block`` predicts them."""
+    counts = PrefixCounts(block["fragment"].combine_chunks(), block["occurrences"].to_numpy())
+    for step in rows.to_batches(_FRAGMENTS_PER_STEP):
+        yield Bits(step["fragment"], counts, table_bits), step
 
 
-def _blocks(numbers: np.ndarray) -> Batches:
-    for block, first in enumerate(range(0, len(numbers), _NUMBERS_PER_BLOCK)):
-        yield _block(block, numbers[first : first + _NUMBERS_PER_BLOCK])
+def _chunks(numbers: np.ndarray) -> pa.Table:
+    parts = np.split(numbers, range(_NUMBERS_PER_CHUNK, len(numbers), _NUMBERS_PER_CHUNK))
+    return pa.Table.from_batches(_chunk(chunk, part) for chunk, part in enumerate(parts))
 
 
-def _block(block: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": [block], "numbers": [numbers.tobytes()]})
+def _chunk(chunk: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"chunk": [chunk], "numbers": [numbers.tobytes()]})
 
 
-def _summed(blocks: DataFrame, total: np.ndarray) -> np.ndarray:
-    """Fill ``total`` with the sum of the arrays that tasks cut into blocks, added on executors."""
+def _summed(chunks: DataFrame, total: np.ndarray) -> np.ndarray:
+    """Fill ``total`` with the sum of the arrays that tasks cut into chunks, added on executors."""
     dtype = total.dtype
 
-    def add_blocks(batches: Batches) -> Batches:
+    def add_chunks(batches: Batches) -> Batches:
         sums = {}
         for batch in batches:
             parts = Ragged.of_bytes(batch["numbers"], np.float64)
-            for block, numbers in zip(batch["block"].to_pylist(), parts):
-                sums[block] = sums.get(block, 0) + numbers
-        yield from (_block(block, numbers.astype(dtype)) for block, numbers in sums.items())
-
-    summed = map_partitions(blocks.repartition("block"), add_blocks, _BLOCKS, sized_by="numbers")
-    for block, numbers in summed.collect():
-        first = block * _NUMBERS_PER_BLOCK
-        total[first : first + _NUMBERS_PER_BLOCK] = np.frombuffer(numbers, dtype)
+            for chunk, numbers in zip(batch["chunk"].to_pylist(), parts):
+                sums[chunk] = sums.get(chunk, 0) + numbers
+        yield from (_chunk(chunk, numbers.astype(dtype)) for chunk, numbers in sums.items())
+
+    summed = map_partitions(chunks.repartition("chunk"), add_chunks, _CHUNKS, sized_by="numbers")
+    for chunk, numbers in summed.collect():
+        first = chunk * _NUMBERS_PER_CHUNK
+        total[first : first + _NUMBERS_PER_CHUNK] = np.frombuffer(numbers, dtype)
     return total
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgercast.llm.context_mixing import Bits, Mixer, count_bits, empty_counters
+from ledgercast.llm.context_mixing import Bits, Mixer, PrefixCounts, count_bits, empty_counters
 from ledgercast.llm.language_model import score_documents
 from ledgercast.llm.queries import language_model_scores
 from tests.llm import corpora
@@ -36,28 +36,58 @@ def assert_base_scores(found: dict, texts: dict) -> None:
         assert row["score"] == pytest.approx(-bits * math.log10(2)) and bits > 0
 
 
+def counted_fragments(words: list[str]) -> tuple[pa.Array, np.ndarray]:
+    fragments, counts = zip(*sorted(Counter(f"    {word} ".encode() for word in words).items()))
+    return pa.array(fragments), np.array(counts)
+
+
 @pytest.fixture(scope="module")
 def trained():
-    fragments = pa.array([f"    {word} ".encode() for word in invented_words(6000, "train")])
-    bits, once = Bits(fragments, TABLE_BITS), np.ones(len(fragments), np.int64)
+    fragments, occurrences = counted_fragments(invented_words(6000, "train"))
+    block = PrefixCounts(fragments, occurrences)
+    order = np.random.default_rng(0).permutation(len(fragments))
+    bits = Bits(fragments.take(order), block, TABLE_BITS)
     counters = empty_counters(TABLE_BITS)
-    count_bits(counters, bits, once)
+    count_bits(counters, bits, occurrences[order])
     mixer = Mixer(counters)
-    mixer.learn(bits, once)
-    return counters, mixer.learned()
+    mixer.learn(bits, occurrences[order])
+    return block, counters, mixer.learned()
+
+
+def test_a_block_knows_the_corpus_counts_of_every_prefix_that_it_claims():
+    fragments, occurrences = counted_fragments(invented_words(3000, "train") + ["x" * 90, "é\0é"])
+    expected = Counter()
+    for fragment, count in zip(fragments.to_pylist(), occurrences):
+        spelled = "".join(f"{byte:08b}" for byte in fragment)
+        expected.update({spelled[: end + 1]: count for end in range(len(spelled))})
+    block = PrefixCounts(fragments[500:900], occurrences[500:900])
+    unseen = counted_fragments(invented_words(300, "test"))[0].to_pylist()
+    claimed = 0
+    for fragment in fragments[490:910].to_pylist() + unseen:
+        (step,) = Bits(pa.array([fragment]), block, TABLE_BITS).steps()
+        spelled = "".join(f"{byte:08b}" for byte in fragment)
+        for place in np.flatnonzero(step.is_exact):
+            bit, byte = divmod(place, len(fragment) - 4)
+            known = spelled[: 8 * (4 + byte) + bit]
+            assert step.zeros[place] == expected[known + "0"]
+            assert step.ones[place] == expected[known + "1"]
+            claimed += 1
+    assert claimed > 10_000
 
 
 @pytest.mark.parametrize("history", [b"    ", b"    kalo", b"abc qqq"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(trained, history):
     fragments = pa.array([history, *(history + bytes([byte]) for byte in range(256))])
-    lengths = Mixer(*trained).code_lengths(Bits(fragments, TABLE_BITS), len(fragments))
+    block, *model = trained
+    lengths = Mixer(*model).code_lengths(Bits(fragments, block, TABLE_BITS), len(fragments))
     assert np.sum(2 ** (lengths[0] - lengths[1:])) == pytest.approx(1)
 
 
 def test_learning_the_mixer_shortens_unseen_text(trained):
     fragments = pa.array([f"    {word} ".encode() for word in invented_words(1000, "test")])
-    bits = Bits(fragments, TABLE_BITS)
-    before, after = (m.code_lengths(bits, 1000).sum() for m in (Mixer(trained[0]), Mixer(*trained)))
+    block, *model = trained
+    bits = Bits(fragments, block, TABLE_BITS)
+    before, after = (m.code_lengths(bits, 1000).sum() for m in (Mixer(model[0]), Mixer(*model)))
     # The words are two to four of fifteen syllables, so no model can average under 13.3 bits.
     assert 13_000 < after < 0.97 * before and after < 14_500
 
@@ -81,6 +111,19 @@ def test_odd_rows_word_order_and_either_way_of_looking_up(spark):
     assert all(joined[doc_id] == pytest.approx(row, rel=1e-6) for doc_id, row in found.items())
 
 
+def test_many_blocks_learn_nothing_from_held_out_texts(spark):
+    texts = {i: " ".join(invented_words(60, i)) for i in range(1, 40)}
+    # Made-up words that all sort into one block, many times more than it has of its own.
+    crowd = {0: " ".join(f"zz{number}" for number in range(5000))}
+    held_out = F.col("doc_id") < 5
+    alone, beside = (
+        by_id(score_documents(docs, held_out, TABLE_BITS, block_fragments=300))
+        for docs in (documents(spark, texts), documents(spark, texts | crowd, partitions=5))
+    )
+    assert_base_scores(beside, texts | crowd)
+    assert all(beside[doc_id] == pytest.approx(row, rel=1e-6) for doc_id, row in alone.items())
+
+
 def test_without_training_every_bit_costs_one(spark):
     texts = {1: "never seen", 2: None}
     found = by_id(score_documents(documents(spark, texts), F.lit(True), TABLE_BITS, 0))
