@@ -136,13 +136,14 @@ def _pieces(lengths: np.ndarray, index: Bm25Index, packing: Packing) -> Iterator
 
 def _tokenized(texts: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     """Each document's ids, and a ``topic`` made of two MinHashes of its vocabulary."""
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast's value between tasks, and with it the words that it has encoded.
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(shared.value)
-            bare = encoder.encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = TextEncoder(shared.value["definition"])
+            bare = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(bare.values, bare.offsets[1:], end_id).astype(id_type)
             ids = Ragged.of_lengths(ended, bare.lengths + 1)
             yield pa.record_batch(

@@ -10,9 +10,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgercast.llm.batches import Ragged
+from ledgercast.llm.hashing import Words
 
 _MAX_CACHED_PIECES = 1_000_000
 _WORDS_PER_CALL = 200
+_UNCHANGED_BYTES = bytes(range(256))
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The cache is used only if it gives the tokenizer's own ids for this text.
@@ -68,14 +70,25 @@ class TextEncoder:
         return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
 
     def _cached(self, pieces: pa.Array) -> Ragged:
-        """The ids of each piece, encoding only those not seen before."""
+        """The ids of each piece, encoding only those not seen before.
+
+        A piece is looked up by its hash and then compared, so a collision only repeats some work.
+        """
         if len(self._known) > _MAX_CACHED_PIECES:
             self._forget()
-        seen = len(self._known)
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = numbered.dictionary
-        self._ids = _joined(self._ids, self._encode_pieces(self._known[seen:]))
-        return self._ids.take(numbered.indices.to_numpy()[seen:])
+        numbered = pieces.dictionary_encode()
+        distinct, hashes = numbered.dictionary, _piece_hashes(numbered.dictionary)
+        by_hash, entry = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places = self._hashes.searchsorted(hashes[by_hash])
+        entry[by_hash] = self._entries[places]
+        is_new = np.asarray(pc.not_equal(self._known.take(entry), distinct))[by_hash]
+        new, places = by_hash[is_new], places[is_new]
+        entry[new], unknown = len(self._known) + np.arange(len(new)), distinct.take(new)
+        self._ids = _joined(self._ids, self._encode_pieces(unknown))
+        self._known = pa.concat_arrays([self._known, unknown])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entry[new])
+        return self._ids.take(entry[numbered.indices.to_numpy()])
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """Plain words are encoded many to a call and parted again at their word-end tokens."""
@@ -90,7 +103,15 @@ class TextEncoder:
         return _joined(of_words, of_others).take(place)
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.string()), self._encode_whole([])
+        """Start with the empty piece under the greatest hash, where any search can end."""
+        self._known, self._ids = pa.array([""]), self._encode_whole([""])
+        self._hashes, self._entries = np.uint64([2**64 - 1]), np.int32([0])
+
+
+def _piece_hashes(pieces: pa.Array) -> np.ndarray:
+    words, hashes = Words(pieces, _UNCHANGED_BYTES).hashes(), np.zeros(len(pieces), np.uint64)
+    hashes[words.owners] = words.values
+    return hashes
 
 
 def _remainders(words: pa.Array, heads: pa.Array) -> pa.Array:
