@@ -33,7 +33,7 @@ _EXACT_BYTES = 32
 _EVIDENCE_LEVELS = 12
 _GATES = _EVIDENCE_LEVELS**2
 _COUNT_PRIOR = np.float32(0.25)
-_LEARNING_RATE = 0.08
+_LEARNING_RATE = 0.12
 # The probability map has a knot at each whole log-odds up to this far from zero.
 _MAX_LOG_ODDS = 12
 _KNOTS = 2 * _MAX_LOG_ODDS + 1
@@ -42,7 +42,10 @@ _BYTES_PER_STEP = 2048
 
 
 class _Bytes:
-    """The bytes that a batch of fragments predicts, and the fragment that each belongs to."""
+    """The bytes that a batch of fragments predicts, and the fragment that each belongs to.
+
+    A byte's key is the hash of its prefix, all of the fragment before it, and then its own bits.
+    """
 
     def __init__(self, fragments: pa.Array):
         text = Ragged.of_bytes(fragments)
@@ -51,12 +54,13 @@ class _Bytes:
         self._first = np.repeat(text.starts, lengths)
         self._hasher = RunHasher(scramble(np.arange(1, 257, dtype=np.uint64))[text.values])
         self.owners = np.repeat(np.arange(len(text)), lengths)
-        self.values = text.values[self._position]
         self.prefixes = self._hasher(self._first, self._position)
+        self.keys = self.prefixes << 8 | text.values[self._position]
 
-    def contexts(self, order: int) -> np.ndarray:
-        """The hash of at most ``order`` bytes before each; ``prefixes`` hashes all of them."""
-        return self._hasher(np.maximum(self._position - order, self._first), self._position)
+    def contexts(self, wanted: np.ndarray, order: int) -> np.ndarray:
+        """The hash of at most ``order`` bytes before each of the ``wanted`` ones."""
+        position = self._position[wanted]
+        return self._hasher(np.maximum(position - order, self._first[wanted]), position)
 
 
 class PrefixCounts:
@@ -71,7 +75,7 @@ class PrefixCounts:
         at_edges = heads.prefixes[np.isin(heads.owners, (0, len(fragments) - 1))]
         inner = ~np.isin(heads.prefixes, at_edges)
         # The least and the greatest key are added unseen, so that every key has two neighbours.
-        keys = np.append((heads.prefixes << 8 | heads.values)[inner], np.uint64([0, 2**64 - 1]))
+        keys = np.append(heads.keys[inner], np.uint64([0, 2**64 - 1]))
         self._keys, entry = np.unique(keys, return_inverse=True)
         seen = np.bincount(entry, np.append(occurrences[heads.owners[inner]], [0, 0]))
         self._counts = np.empty((len(seen), 9))
@@ -79,9 +83,8 @@ class PrefixCounts:
             run = np.cumsum(np.diff(self._keys >> 8 - known_bits, prepend=np.uint64(0)) > 0)
             self._counts[:, known_bits] = np.bincount(run, seen)[run]
 
-    def following(self, prefixes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Row ``i`` of nine: how often each prefix went on with the first ``i`` bits of its byte."""
-        keys = prefixes << 8 | values
+    def following(self, keys: np.ndarray) -> np.ndarray:
+        """Row ``i``: how often each prefix went on with the first ``i`` bits of its byte."""
         above = np.maximum(self._keys.searchsorted(keys), 1)
         nearest = above - (self._keys[above - 1] ^ keys < self._keys[above] ^ keys)
         differing = (self._keys[nearest] ^ keys) >> np.arange(9, dtype=np.uint64)[::-1, None]
@@ -89,13 +92,13 @@ class PrefixCounts:
 
 
 class _Step(NamedTuple):
-    """A few thousand bits, each with its fragment and its counter slot in every context.
+    """A few thousand bits, each with its node and its counter slot in every context.
 
     ``partial`` is the current byte so far, behind a leading 1. Where ``is_exact``, the longest
     context has the counts ``zeros`` and ``ones`` in place of those in its slot.
     """
 
-    fragment: np.ndarray
+    node: np.ndarray
     slots: np.ndarray
     partial: np.ndarray
     bit: np.ndarray
@@ -105,27 +108,42 @@ class _Step(NamedTuple):
 
 
 class Bits:
-    """The bits that a batch of one block's fragments predicts, with the counters for each."""
+    """The bits that a batch of one block's fragments predicts, with the counters for each.
+
+    A *node* is a byte after a prefix. Sorted fragments share most of theirs, so each is worked on
+    once, in the order of a hash. ``nodes`` gives the node of every predicted byte.
+    """
 
     def __init__(self, fragments: pa.Array, block: PrefixCounts, table_bits: int):
-        self._bytes, self._block = _Bytes(fragments), block
-        contexts = (*map(self._bytes.contexts, _ORDERS), self._bytes.prefixes)
+        text = _Bytes(fragments)
+        self._keys, self.nodes = np.unique(text.keys, return_inverse=True)
+        self._owners, self._block = text.owners, block
+        example = np.empty(len(self._keys), np.int64)
+        example[self.nodes] = np.arange(len(self.nodes))
+        contexts = (*(text.contexts(example, order) for order in _ORDERS), text.prefixes[example])
         sizes = _table_sizes(table_bits)
-        self._slots = np.empty((_CONTEXTS, len(self._bytes.values)), np.int64)
+        self._slots = np.empty((_CONTEXTS, len(self._keys)), np.int64)
         for slots, hashes, size, base in zip(self._slots, contexts, sizes, np.cumsum([0, *sizes])):
             slots[:] = (hashes & (size - 257)) + int(base)
 
+    def per_node(self, of_fragment: np.ndarray) -> np.ndarray:
+        """For each node, the sum over the fragments that hold it."""
+        return np.bincount(self.nodes, of_fragment[self._owners])
+
+    def per_fragment(self, of_node: np.ndarray, n_fragments: int) -> np.ndarray:
+        """For each fragment, the sum over its nodes."""
+        return np.bincount(self._owners, of_node[self.nodes], n_fragments).astype(np.float64)
+
     def steps(self) -> Iterator[_Step]:
-        shifts = np.arange(7, -1, -1)[:, None]
-        for first in range(0, len(self._bytes.values), _BYTES_PER_STEP):
+        shifts, nodes = np.arange(7, -1, -1)[:, None], np.arange(len(self._keys))
+        for first in range(0, len(nodes), _BYTES_PER_STEP):
             here = slice(first, first + _BYTES_PER_STEP)
-            values = self._bytes.values[here]
-            with_bit = (values.astype(np.int64) | 256) >> shifts
+            with_bit = ((self._keys[here] & 255).astype(np.int64) | 256) >> shifts
             partial, bit = with_bit >> 1, with_bit & 1
-            seen = self._block.following(self._bytes.prefixes[here], values)
+            seen = self._block.following(self._keys[here])
             ones = np.where(bit, seen[1:], seen[:-1] - seen[1:])
             yield _Step(
-                fragment=np.tile(self._bytes.owners[here], 8),
+                node=np.tile(nodes[here], 8),
                 slots=(self._slots[:, None, here] + partial).reshape(_CONTEXTS, -1),
                 partial=partial.ravel(),
                 bit=bit.ravel(),
@@ -142,8 +160,9 @@ def empty_counters(table_bits: int) -> np.ndarray:
 
 def count_bits(counters: np.ndarray, bits: Bits, occurrences: np.ndarray) -> None:
     """Add each fragment's bits to the counters, as often as the fragment occurs."""
+    weights = bits.per_node(occurrences)
     for step in bits.steps():
-        weight = occurrences[step.fragment].astype(counters.dtype)
+        weight = weights[step.node]
         *short, longest = 2 * step.slots + step.bit
         for of_context in short:
             np.add.at(counters, of_context, weight)
@@ -175,8 +194,9 @@ class Mixer:
 
         Each bit is predicted without its own count, as it would be in unseen text.
         """
+        weights = bits.per_node(occurrences)
         for step in bits.steps():
-            bit, weight = step.bit, occurrences[step.fragment].astype(np.float64)
+            bit, weight = step.bit, weights[step.node]
             inputs, gate, log_odds = self._mixed(step, own=bit.astype(np.float32))
             error = weight * (bit - _squash(log_odds))
             gradient = np.array([np.bincount(gate, error * given, _GATES) for given in inputs])
@@ -191,13 +211,13 @@ class Mixer:
         """The bits that an arithmetic coder would spend on each fragment."""
         expected = np.tile(_squash(np.arange(-_MAX_LOG_ODDS, _MAX_LOG_ODDS + 1.0)), 256)
         mapped = (self._knot_ones + _KNOT_PRIOR * expected) / (self._knot_bits + _KNOT_PRIOR)
-        lengths = np.zeros(n_fragments)
+        lengths = np.zeros(len(bits.nodes))
         for step in bits.steps():
             _, _, log_odds = self._mixed(step)
             refined = sum(mapped[knot] * share for knot, share in _knots(step.partial, log_odds))
             one = (_squash(log_odds) + refined) / 2
-            np.add.at(lengths, step.fragment, -np.log2(np.where(step.bit, one, 1 - one)))
-        return lengths
+            np.add.at(lengths, step.node, -np.log2(np.where(step.bit, one, 1 - one)))
+        return bits.per_fragment(lengths, n_fragments)
 
     def _mixed(self, step: _Step, own: np.ndarray | None = None) -> tuple:
         counts = self._counters.take(step.slots, axis=0)

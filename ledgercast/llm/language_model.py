@@ -162,11 +162,10 @@ def _with_code_lengths(blocks: DataFrame, tasks: int, table_bits: int) -> DataFr
     training = blocks.where("occurrences > 0").drop("part")
     counters = _filled_counters(training, tasks, table_bits)
 
-    # Each block trains a mixer online in a shuffled order, and the mixers are averaged.
+    # Each block trains a mixer online, and the mixers are averaged.
     def train_mixer(block: pa.Table) -> pa.Table:
         block, mixer = block.sort_by("fragment"), Mixer(counters.value)
-        shuffled = block.take(np.random.default_rng(0).permutation(len(block)))
-        for bits, step in _steps(shuffled, block, table_bits):
+        for bits, step in _steps(block, block, table_bits):
             mixer.learn(bits, step["occurrences"].to_numpy())
         return _chunks(mixer.learned())
 

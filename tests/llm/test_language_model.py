@@ -45,12 +45,11 @@ def counted_fragments(words: list[str]) -> tuple[pa.Array, np.ndarray]:
 def trained():
     fragments, occurrences = counted_fragments(invented_words(6000, "train"))
     block = PrefixCounts(fragments, occurrences)
-    order = np.random.default_rng(0).permutation(len(fragments))
-    bits = Bits(fragments.take(order), block, TABLE_BITS)
+    bits = Bits(fragments, block, TABLE_BITS)
     counters = empty_counters(TABLE_BITS)
-    count_bits(counters, bits, occurrences[order])
+    count_bits(counters, bits, occurrences)
     mixer = Mixer(counters)
-    mixer.learn(bits, occurrences[order])
+    mixer.learn(bits, occurrences)
     return block, counters, mixer.learned()
 
 
@@ -64,11 +63,12 @@ def test_a_block_knows_the_corpus_counts_of_every_prefix_that_it_claims():
     unseen = counted_fragments(invented_words(300, "test"))[0].to_pylist()
     claimed = 0
     for fragment in fragments[490:910].to_pylist() + unseen:
-        (step,) = Bits(pa.array([fragment]), block, TABLE_BITS).steps()
+        bits = Bits(pa.array([fragment]), block, TABLE_BITS)
+        (step,) = bits.steps()
         spelled = "".join(f"{byte:08b}" for byte in fragment)
         for place in np.flatnonzero(step.is_exact):
-            bit, byte = divmod(place, len(fragment) - 4)
-            known = spelled[: 8 * (4 + byte) + bit]
+            bit, node = divmod(place, len(fragment) - 4)
+            known = spelled[: 8 * (4 + bits.nodes.tolist().index(node)) + bit]
             assert step.zeros[place] == expected[known + "0"]
             assert step.ones[place] == expected[known + "1"]
             claimed += 1
