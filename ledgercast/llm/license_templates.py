@@ -1,8 +1,11 @@
 """Wordings by which common licences are recognised: short notices, and the key clauses of some.
 
-Licences are named by their SPDX identifiers where they have one.
+Licences are named by their SPDX identifiers where they have one. ``read_templates`` loads whole
+licence texts, to be used beside these.
 """
 
+from collections.abc import Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -74,7 +77,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": (RESTRICTED, "Attribution-NonCommercial-NoDerivatives"),
 }
 
-TEMPLATES = (
+_WORDINGS = (
     LicenseTemplate("MIT", PERMISSIVE, "under the MIT License"),
     LicenseTemplate("MIT", PERMISSIVE, _MIT),
     LicenseTemplate("ISC", PERMISSIVE, "under the ISC License"),
@@ -104,3 +107,26 @@ TEMPLATES = (
     LicenseTemplate("Unlicense", PUBLIC_DOMAIN, _UNLICENSE),
     LicenseTemplate("All-Rights-Reserved", RESTRICTED, "All rights reserved."),
 )
+
+_CATEGORIES = {wording.license: wording.category for wording in _WORDINGS}
+_WITHOUT_IDENTIFIER = ("GPL", "All-Rights-Reserved")
+
+TEMPLATES = _WORDINGS + tuple(
+    LicenseTemplate(name, category, f"SPDX-License-Identifier: {name}")
+    for name, category in _CATEGORIES.items()
+    if name not in _WITHOUT_IDENTIFIER
+)
+
+
+def read_templates(
+    folder: str, categories: Mapping[str, str] = _CATEGORIES
+) -> tuple[LicenseTemplate, ...]:
+    """One template per file of a local folder, named after the file less a ``.txt`` ending.
+
+    A licence that is not in ``categories`` counts as restricted.
+    """
+    files = {p.name.removesuffix(".txt"): p for p in Path(folder).iterdir() if p.is_file()}
+    return tuple(
+        LicenseTemplate(name, categories.get(name, RESTRICTED), path.read_text(encoding="utf-8"))
+        for name, path in sorted(files.items())
+    )

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from ledgercast.llm.license_templates import TEMPLATES, LicenseTemplate
+from ledgercast.llm.license_templates import TEMPLATES, LicenseTemplate, read_templates
 from ledgercast.llm.licenses import scan_licenses
 from ledgercast.llm.queries import license_matches
 from tests.llm import corpora
@@ -43,6 +43,23 @@ def test_several_licences_are_listed_with_their_spans(spark):
     assert spans == [("CC-BY-SA-4.0", 6, 12), ("MIT", 1, 5)]
 
 
+def test_whole_licence_files_and_identifier_tags(spark, tmp_path):
+    # A made-up long licence that mentions another, and a copy of it with a clause left out.
+    words = [*invented_words(900, "terms"), "under the MIT License", *invented_words(900, "more")]
+    (tmp_path / "Own-1.0.txt").write_text(" ".join(words), encoding="utf-8")
+    texts = {
+        1: "\n".join([prose(40, 1), *words[:300], *words[380:]]),
+        2: "// SPDX-License-Identifier: GPL-2.0-only",
+        3: "// SPDX-License-Identifier: see the other file",
+    }
+    found = by_id(scan_licenses(documents(spark, texts), TEMPLATES + read_templates(str(tmp_path))))
+    assert [(found[i]["license"], found[i]["category"], found[i]["n_matches"]) for i in texts] == [
+        ("Own-1.0", "restricted", 1),
+        ("GPL-2.0", "copyleft", 1),
+        (None, None, 0),
+    ]
+
+
 def test_the_size_bounds_lose_no_match(spark):
     # A made-up licence, and copies of it with words dropped and added.
     template, dice, texts = invented_words(30, "licence"), random.Random(7), {}
