@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The years 1900 to 2199. That makes 3,600 months, which bounds every group of one row per month.
 MONTH_PATTERN = "(?:19|20|21)[0-9]{2}-(?:0?[1-9]|1[0-2])"
-LAST_YEAR = 2199
+FIRST_YEAR, LAST_YEAR = 1900, 2199
 
 
 def first_day(month: str) -> date:

@@ -1,7 +1,8 @@
 """Choosing between models: their holdouts side by side, and true out-of-sample backtests.
 
 Holdout scores flatter the models, because the rolling features contain the value to predict. A
-backtest forecasts from a cutoff as a real run would, and so shows the error to expect.
+backtest forecasts from a cutoff as a real run would, and so shows the error to expect. It takes a
+ledger, raw or clean, and does not read the years after the cutoff for training.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.columns import FORECAST_AMOUNTS, SERIES_KEYS, quoted
 from ledgercast.functions.money import as_doubles, as_exact, double
-from ledgercast.functions.periods import first_day, month_label
+from ledgercast.functions.periods import FIRST_YEAR, first_day, month_label
 from ledgercast.functions.sketches import quantiles
 from ledgercast.models.arima import arima_forecast
 from ledgercast.models.boosted import BoostedTrees
@@ -19,6 +20,7 @@ from ledgercast.models.fitted import Method, train
 from ledgercast.models.linear import LinearRegression
 from ledgercast.models.training import HORIZON
 from ledgercast.operators.accuracy import IS_INSIDE, with_grade
+from ledgercast.operators.cleaning import clean_lines, in_years
 from ledgercast.operators.history import line_history, monthly_actuals
 from ledgercast.operators.relational import first_rows, stack
 
@@ -63,15 +65,15 @@ def up_to(lines: DataFrame, cutoff: str) -> DataFrame:
 
 
 def backtest(
-    lines: DataFrame,
+    ledger: DataFrame,
     method: Method,
     cutoff: str,
     keys: Sequence[str] = SERIES_KEYS,
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Train on lines up to ``cutoff`` and grade each forecast whose month was booked since."""
-    forecasts = train(line_history(up_to(lines, cutoff), keys), method).forecast(horizon)
-    return with_grade(with_outcomes(forecasts, lines, keys)).select(
+    forecasts = train(line_history(_known_at(ledger, cutoff), keys), method).forecast(horizon)
+    return with_grade(with_outcomes(forecasts, clean_lines(ledger), keys)).select(
         F.expr("forecast_period AS period"),
         *keys,
         "model",
@@ -84,7 +86,7 @@ def backtest(
 
 
 def rolling_backtest(
-    lines: DataFrame,
+    ledger: DataFrame,
     method: Method,
     cutoffs: Sequence[str],
     keys: Sequence[str] = SERIES_KEYS,
@@ -95,10 +97,11 @@ def rolling_backtest(
     The cutoff is treated as one more series key, so all cutoffs are trained in the same job.
     """
     dates = ", ".join(f"DATE '{day}'" for day in sorted({first_day(month) for month in cutoffs}))
+    lines = _known_at(ledger, max(cutoffs, key=first_day))
     known = lines.withColumn("cutoff", F.expr(f"explode(array({dates}))")).where("period <= cutoff")
     models = train(line_history(known, [*keys, "cutoff"]), method)
     forecasts = models.forecast(horizon, with_step=True)
-    pairs = as_exact(with_outcomes(forecasts, lines, keys), *FORECAST_AMOUNTS)
+    pairs = as_exact(with_outcomes(forecasts, clean_lines(ledger), keys), *FORECAST_AMOUNTS)
     return (
         pairs.withColumn("error", F.expr(double("$actual_revenue - $forecast")))
         .groupBy(month_label("cutoff").alias("cutoff"), "step")
@@ -113,21 +116,21 @@ def rolling_backtest(
 
 
 def leaderboard(
-    lines: DataFrame, cutoff: str, keys: Sequence[str] = SERIES_KEYS, horizon: int = HORIZON
+    ledger: DataFrame, cutoff: str, keys: Sequence[str] = SERIES_KEYS, horizon: int = HORIZON
 ) -> DataFrame:
     """One row per model, ARIMA included: its error from ``cutoff`` on, over the same months.
 
     ``wape_pct`` is the total absolute error as a percentage of the total absolute revenue, so
     large series weigh more; ``median_error_pct`` is that of the typical month.
     """
-    known = up_to(lines, cutoff)
+    known = _known_at(ledger, cutoff)
     history = line_history(known, keys)
     forecasts = stack(
         train(history, LinearRegression()).forecast(horizon),
         train(history, BoostedTrees()).forecast(horizon),
         arima_forecast(known, keys, horizon).drop("arima_order"),
     )
-    pairs = as_doubles(with_outcomes(forecasts, lines, keys))
+    pairs = as_doubles(with_outcomes(forecasts, clean_lines(ledger), keys))
     miss = "abs(actual_revenue - forecast)"
     covered = "actual_revenue BETWEEN lower_bound AND upper_bound"
     return pairs.groupBy("model").agg(
@@ -141,7 +144,7 @@ def leaderboard(
 
 
 def calibrated_forecasts(
-    lines: DataFrame,
+    ledger: DataFrame,
     method: Method,
     cutoff: str,
     keys: Sequence[str] = SERIES_KEYS,
@@ -156,7 +159,8 @@ def calibrated_forecasts(
     broadcast.
     """
     half_width = "(upper_bound - lower_bound) / 2"
-    past = train(line_history(up_to(lines, cutoff), keys), method).forecast(horizon, with_step=True)
+    lines, known = clean_lines(ledger), _known_at(ledger, cutoff)
+    past = train(line_history(known, keys), method).forecast(horizon, with_step=True)
     needed = f"try_divide(abs({double('$actual_revenue')} - forecast), {half_width})"
     per_step = with_outcomes(past, lines, keys).groupBy("step")
     factors = per_step.agg(*quantiles(needed, {"factor": coverage}))
@@ -181,3 +185,7 @@ def with_outcomes(forecasts: DataFrame, lines: DataFrame, keys: Sequence[str]) -
     """A run's own forecasts, a few per series and month, joined to that month's booked total."""
     dated = forecasts.withColumn("period", F.expr("date(forecast_period)"))
     return dated.join(monthly_actuals(lines, keys).hint("merge"), ["period", *keys]).drop("period")
+
+
+def _known_at(ledger: DataFrame, cutoff: str) -> DataFrame:
+    return up_to(clean_lines(in_years(ledger, FIRST_YEAR, first_day(cutoff).year)), cutoff)

@@ -45,19 +45,14 @@ def budgeted_cells(
     ``prior_year_revenue`` is the actual of the same names twelve calendar months earlier, and
     null if that cell does not exist.
     """
-    postings = _postings(actuals)
-    named = has_names(PRODUCT_KEYS)
-    sides = [postings.withColumn("booked", F.lit(True)), _plans(budget).where(named)]
-    if with_prior_year:
-        sides.append(
-            postings.where(named).selectExpr(
-                "add_months(period, 12) AS period",
-                *PRODUCT_KEYS,
-                "coalesce(actual_revenue, 0) AS prior_year_revenue",
-            )
-        )
-    cells = _sum_cells(stack(*sides), F.expr("any(booked) AS booked"))
-    return with_filled_amounts(cells.where("booked").drop("booked"), cost_ratio)
+    postings = _postings(actuals).withColumn("booked", F.lit(True))
+    sides = stack(postings, _plans(budget).where(has_names(PRODUCT_KEYS)))
+    cells = _sum_cells(sides, F.expr("any(booked) AS booked"))
+    cells = with_filled_amounts(cells.where("booked").drop("booked"), cost_ratio)
+    if not with_prior_year:
+        return cells
+    if_named = F.when(has_names(PRODUCT_KEYS), F.col("prior_year_revenue"))
+    return attach_prior_year(cells, PRODUCT_KEYS).withColumn("prior_year_revenue", if_named)
 
 
 def warehouse_ledger(

@@ -124,12 +124,14 @@ def linear_score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear forecasts of a year ago, graded against what was booked since."""
-    return evaluation.backtest(_lines(spark, data_dir), LinearRegression(), BACKTEST_CUTOFF)
+    ledger = require_columns(_ledger(spark, data_dir))
+    return evaluation.backtest(ledger, LinearRegression(), BACKTEST_CUTOFF)
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the linear models' true error grows with the horizon, from five quarterly cutoffs."""
-    return evaluation.rolling_backtest(_lines(spark, data_dir), LinearRegression(), ROLLING_CUTOFFS)
+    ledger = require_columns(_ledger(spark, data_dir))
+    return evaluation.rolling_backtest(ledger, LinearRegression(), ROLLING_CUTOFFS)
 
 
 def product_line_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,8 @@ def boosted_score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted forecasts of a year ago, graded against what was booked since."""
-    return evaluation.backtest(_lines(spark, data_dir), BoostedTrees(), BACKTEST_CUTOFF)
+    ledger = require_columns(_ledger(spark, data_dir))
+    return evaluation.backtest(ledger, BoostedTrees(), BACKTEST_CUTOFF)
 
 
 def pooled_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,13 +205,14 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true error over the last year of the linear, boosted and ARIMA models, a row each."""
-    return evaluation.leaderboard(_lines(spark, data_dir), BACKTEST_CUTOFF)
+    ledger = require_columns(_ledger(spark, data_dir))
+    return evaluation.leaderboard(ledger, BACKTEST_CUTOFF)
 
 
 def calibrated_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear forecasts whose bounds are sized to have held 95% of last year's outcomes."""
-    lines = _lines(spark, data_dir)
-    return evaluation.calibrated_forecasts(lines, LinearRegression(), BACKTEST_CUTOFF)
+    ledger = require_columns(_ledger(spark, data_dir))
+    return evaluation.calibrated_forecasts(ledger, LinearRegression(), BACKTEST_CUTOFF)
 
 
 def _new_warehouse(spark: SparkSession, data_dir: str) -> Settings:

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from ledgercast.cli import named_queries
+from ledgercast.models import evaluation
 from ledgercast.operators.cleaning import clean_lines
 from ledgercast.operators.features import prepared_with_history
+from ledgercast.operators.history import line_history
 from ledgercast.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import write_tables
 from tests.support import physical_plan, session_setting
@@ -90,6 +92,22 @@ def test_every_scan_of_a_report_on_this_year_skips_earlier_years(
     assert sorted(int(year[1]) for year in years) == first_years
 
 
+def test_a_backtest_does_not_read_later_years_for_training(spark, sample_data, monkeypatch):
+    plans = []
+
+    def recorded(lines, keys):
+        plans.append(physical_plan(lines))
+        return line_history(lines, keys)
+
+    monkeypatch.setattr(evaluation, "line_history", recorded)
+    QUERIES["linear_backtest"](spark, sample_data)
+    assert len(plans) == 1 and "LessThan(period,2026-)" in plans[0]
+
+
+def test_actuals_are_scanned_once_for_their_own_year_and_the_next(spark, sample_data):
+    assert operators(spark, "kpi_monthly_summary", sample_data).count("Scan") == 2
+
+
 @pytest.mark.parametrize("name", ["variance_drivers", "extract_ledger_files"])
 def test_what_is_used_twice_is_not_read_from_its_source_again(spark, sample_data, name):
     assert sample_data not in physical_plan(QUERIES[name](spark, sample_data))
