@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from ledgercast.operators.skew import broadcast_limit
 from ledgercast.runtime import materialize_and_measure
 
-# Characters that separate words, for use inside a regular expression's brackets.
-WHITESPACE = r"\x20\x09-\x0D"
-ASCII_NON_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# What words are made of, for use inside a regular expression's brackets: all but ASCII white space;
+# and ASCII letters and digits with all of non-ASCII. Java tries ranges in order, so the commonest
+# comes first, which is several times quicker than ruling out every range of separators.
+NON_SPACE = r"\S"
+ALPHANUMERIC = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
 
 # A set of document ids is broadcast up to this size, 80 MB, since that spares a shuffle of texts.
 MAX_BROADCAST_IDS = 10_000_000
@@ -39,9 +41,9 @@ def document_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def words_of(text: Column, separators: str) -> Column:
-    """The runs of characters other than ``separators``."""
-    return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
+def words_of(text: Column, characters: str) -> Column:
+    """The runs of ``characters`` in ``text``."""
+    return F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0)
 
 
 def ascii_lower(text: Column) -> Column:

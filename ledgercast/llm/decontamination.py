@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.corpus import (
-    ASCII_NON_ALPHANUMERIC,
+    ALPHANUMERIC,
     Lookup,
     ascii_lower,
     document_texts,
@@ -40,7 +40,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated``."""
     texts = document_texts(docs)
-    n_words = F.size(words_of(F.col("text"), ASCII_NON_ALPHANUMERIC)).cast("long")
+    n_words = F.size(words_of(F.col("text"), ALPHANUMERIC)).cast("long")
     spans = F.expr(f"coalesce(spans, {NO_SPANS})")
     return (
         texts.select("doc_id", n_words.alias("n_words"))
@@ -68,7 +68,7 @@ def cut_contaminated_spans(
 ) -> DataFrame:
     """All documents, with the words that are hit cut out of their texts."""
     hits = benchmark_hits(docs, benchmark, window)
-    return without_word_spans(docs, hits, ASCII_NON_ALPHANUMERIC)
+    return without_word_spans(docs, hits, ALPHANUMERIC)
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -113,4 +113,4 @@ def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _words() -> Column:
-    return words_of(ascii_lower(F.col("text")), ASCII_NON_ALPHANUMERIC)
+    return words_of(ascii_lower(F.col("text")), ALPHANUMERIC)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.corpus import WHITESPACE, document_texts, packed_documents, words_of
+from ledgercast.llm.corpus import NON_SPACE, document_texts, packed_documents, words_of
 from ledgercast.runtime import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -158,8 +158,8 @@ def _with_statistics(texts: DataFrame, carried: str) -> DataFrame:
 
     parsed = texts.select(
         carried,
-        words_of(text, WHITESPACE).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]")).alias("lines"),
+        words_of(text, NON_SPACE).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE)).alias("lines"),
         matches("[#*$%&|<>]").alias("n_symbols"),
         matches(r"[^\p{L}\p{M}\s]").alias("n_non_letters"),
         matches(r"\p{Lu}").alias("n_capitals"),

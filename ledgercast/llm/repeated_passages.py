@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.llm.batches import Ragged, map_batches, ranges
-from ledgercast.llm.corpus import WHITESPACE, Lookup, document_texts
+from ledgercast.llm.corpus import NON_SPACE, Lookup, document_texts
 from ledgercast.llm.hashing import GOLDEN, Words, ngram_hashes, scramble
 from ledgercast.llm.spans import NO_SPANS, covered, merged_spans, without_word_spans
 from ledgercast.runtime import materialize
@@ -73,7 +73,7 @@ def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> D
     texts = document_texts(docs)
     matches = _matches(texts, materialize(_anchors(texts, passages)), passages)
     removed = merged_spans(matches.where("is_later"), spans="true")
-    return without_word_spans(docs, removed, WHITESPACE)
+    return without_word_spans(docs, removed, NON_SPACE)
 
 
 def _anchors(texts: DataFrame, passages: Passages) -> DataFrame:

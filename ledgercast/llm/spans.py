@@ -58,12 +58,12 @@ def inside(items: Column, spans: Column) -> Column:
     return F.flatten(F.transform(F.array(items), slices)[0])
 
 
-def without_word_spans(docs: DataFrame, spans: DataFrame, separators: str) -> DataFrame:
+def without_word_spans(docs: DataFrame, spans: DataFrame, characters: str) -> DataFrame:
     """The documents without the words in ``spans``, a table of ``doc_id`` and ``spans``.
 
-    A word goes together with the separators that follow it.
+    A word is a run of ``characters``, and goes together with the separators that follow it.
     """
-    pattern = F.lit(f"[{separators}]*+[^{separators}]+[{separators}]*")
+    pattern = F.lit(f"[^{characters}]*+[{characters}]+[^{characters}]*")
 
     def cut(text: Column, unwanted: Column) -> Column:
         words = F.regexp_extract_all(text, pattern, 0)
