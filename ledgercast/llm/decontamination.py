@@ -23,10 +23,12 @@ from ledgercast.llm.corpus import (
 from ledgercast.llm.spans import NO_SPANS, covered, merged_spans, without_word_spans
 
 WINDOW_WORDS = 10
-# The hash set is broadcast up to this many n-grams, a few hundred megabytes in memory. For a
-# larger benchmark the windows are shuffled instead.
+# The hashes of the n-grams and of their openings are broadcast up to this many n-grams, a few
+# hundred megabytes each in memory. For a larger benchmark all windows are shuffled instead.
 MAX_BROADCAST_NGRAMS = 10_000_000
 
+_OPENING_WORDS = 3
+
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``item_ids`` (sorted as strings) and word ``spans`` of each document with a hit.
@@ -74,9 +76,9 @@ def cut_contaminated_spans(
 def _hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     ngrams = _benchmark_ngrams(benchmark, window)
     hashes = ngrams.rows.select(F.xxhash64("ngram").alias("known_hash"))
-    hashes = hashes.hint("broadcast" if ngrams.count <= MAX_BROADCAST_NGRAMS else "shuffle_hash")
+    hashes = hashes.hint("broadcast" if _fits(ngrams) else "shuffle_hash")
     verified = (
-        _windows(texts, sorted(ngrams.facts["lengths"]) or [window])
+        _windows(texts, ngrams)
         .join(hashes, F.xxhash64("ngram") == F.col("known_hash"), "left_semi")
         .select("doc_id", "start", "end", F.array_join("ngram", " ").alias("phrase"))
         .join(ngrams.side().selectExpr("array_join(ngram, ' ') AS phrase", "item_ids"), "phrase")
@@ -99,18 +101,35 @@ def _benchmark_ngrams(benchmark: DataFrame, window: int) -> Lookup:
     return Lookup(ngrams, payload, lengths="collect_set(size(ngram))")
 
 
-def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every run of words in a text that has one of the given lengths."""
-    starts = "IF(size(words) >= length, sequence(0, size(words) - length), NULL)"
-    return (
-        texts.select("doc_id", _words().alias("words"))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("start", F.expr(f"explode({starts})"))
-        .selectExpr(
-            "doc_id", "start", "start + length AS end", "slice(words, start + 1, length) AS ngram"
-        )
+def _windows(texts: DataFrame, ngrams: Lookup) -> DataFrame:
+    """The runs of words in each text that may be an n-gram.
+
+    The first few words at a place look up the lengths of the n-grams that open with them. Most
+    places thus give no window, and short items do not multiply the work by their lengths.
+    """
+    lengths = sorted(ngrams.facts["lengths"]) or [WINDOW_WORDS]
+    starts = f"IF(size(words) >= {lengths[0]}, sequence(0, size(words) - {lengths[0]}), NULL)"
+    words = texts.select("doc_id", _words().alias("words"))
+    places = words.withColumn("start", F.expr(f"explode({starts})"))
+
+    def opening(array: str, start: Column) -> Column:
+        first_words = range(min(lengths[0], _OPENING_WORDS))
+        return F.xxhash64(*(F.col(array)[start + at] for at in first_words)).alias("opening")
+
+    if _fits(ngrams):
+        known = ngrams.rows.select(opening("ngram", F.lit(0)), F.size("ngram").alias("length"))
+        places = places.select("*", opening("words", F.col("start")))
+        sized = places.join(F.broadcast(known.distinct()), "opening")
+    else:
+        sized = places.withColumn("length", F.explode(F.lit(lengths)))
+    return sized.where("start + length <= size(words)").selectExpr(
+        "doc_id", "start", "start + length AS end", "slice(words, start + 1, length) AS ngram"
     )
 
 
+def _fits(ngrams: Lookup) -> bool:
+    return ngrams.count <= MAX_BROADCAST_NGRAMS
+
+
 def _words() -> Column:
     return words_of(ascii_lower(F.col("text")), ALPHANUMERIC)

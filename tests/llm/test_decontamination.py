@@ -84,6 +84,17 @@ def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     assert [cut[doc_id] for doc_id in (1, 3, 4, 6)] == ["Before, After.", "gap ", "so ", "zzyzxx "]
 
 
+@pytest.mark.parametrize("shortest", [1, 2, 4])
+def test_items_of_every_length_may_share_an_opening(spark, shortest):
+    openings = {size: " ".join(QUESTION[:size]) for size in range(1, 12)}
+    items = spark.createDataFrame([*openings.items()][shortest - 1 :], "item_id long, text string")
+    found = by_id(contamination(documents(spark, openings), items))
+    for size in openings:
+        held = [item for item in range(shortest, 12) if min(item, 10) <= size]
+        assert found[size]["item_ids"] == sorted(map(str, held))
+        assert found[size]["n_hit"] == (size if held else 0)
+
+
 def test_an_empty_benchmark_hits_nothing(spark, benchmark):
     found = by_id(contamination(documents(spark, {1: TEXTS[1]}), benchmark.limit(0)))
     assert (found[1]["n_words"], found[1]["contaminated"]) == (27, False)
