@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import ledgercast
@@ -13,6 +13,19 @@ import ledgercast
 # Task code travels with the task, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(ledgercast)
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's defaults suit rows of a few numbers. Where a row is a whole series or model, they let
+    a batch grow to 64 MB, of which every Python worker holds several copies.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+
 
 def pack(fields: Sequence[str], where: str = "true") -> Column:
     """An aggregate that gathers a group's rows into an array of structs.

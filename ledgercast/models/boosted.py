@@ -31,8 +31,10 @@ _PARAMETERS = (
 )
 # Rows boosted in lockstep: enough to spread NumPy's cost per call, few enough to stay in cache.
 _BATCH_ROWS = 8192
+# Series that are sorted by length together; their models are all held until the last is done.
+_SORTED_SERIES = 1024
 # Models are handed back to Spark this many at a time, since each is far larger than its rows.
-_OUTPUT_SERIES = 1024
+_OUTPUT_SERIES = 128
 
 
 @dataclass(frozen=True)
@@ -48,9 +50,9 @@ class BoostedTrees:
         @F.arrow_udf(_PARAMETERS)
         def boost_series(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for packs in batches:
-                tables = unpack(packs, EXAMPLE_FIELDS)
-                for start in range(0, len(tables), _OUTPUT_SERIES):
-                    yield _boost_tables(tables[start : start + _OUTPUT_SERIES], params)
+                for start in range(0, len(packs), _SORTED_SERIES):
+                    tables = unpack(packs.slice(start, _SORTED_SERIES), EXAMPLE_FIELDS)
+                    yield from _boost_tables(tables, params)
 
         return boost_series(training)
 
@@ -130,7 +132,7 @@ def learning_curve(models: FittedModels) -> DataFrame:
     )
 
 
-def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructArray:
+def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> Iterator[pa.StructArray]:
     """Boost tables of similar length together, so that little work goes into padding."""
     waiting = sorted(range(len(tables)), key=lambda place: -len(tables[place]))
     fitted = {}
@@ -138,7 +140,9 @@ def _boost_tables(tables: Sequence[np.ndarray], params: Boosting) -> pa.StructAr
         size = max(1, _BATCH_ROWS // len(tables[waiting[0]]))
         batch, waiting = waiting[:size], waiting[size:]
         fitted.update(zip(batch, boost([tables[place] for place in batch], params)))
-    return _as_parameters([fitted[place] for place in range(len(tables))])
+    models = [fitted[place] for place in range(len(tables))]
+    for start in range(0, len(models), _OUTPUT_SERIES):
+        yield _as_parameters(models[start : start + _OUTPUT_SERIES])
 
 
 def _as_parameters(models: Sequence[Ensemble]) -> pa.StructArray:

@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.arrays import limit_batches
 from ledgercast.functions.periods import month_label
 from ledgercast.models.training import (
     HORIZON,
@@ -144,6 +145,7 @@ class FittedModels:
 
 def train(history: History, method: Method, train_share: float = TRAIN_SHARE) -> FittedModels:
     """Fit a model to the older rows of every eligible series; the test rows never train it."""
+    limit_batches(history.ordinary.sparkSession)
     keys = list(history.keys)
     size = F.expr("max(train_rows) AS train_rows")
     sides = [examples("is_train").alias("training"), examples("NOT is_train").alias("testing")]
@@ -165,6 +167,7 @@ def forecast_from_table(
     table: DataFrame, history: History, method: Method, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast with a saved ``FittedModels.table``, from a newer history of the same base year."""
+    limit_batches(table.sparkSession)
     keys = list(history.keys)
     series = summarize_series(history.rows, keys).join(table.hint("merge"), keys)
     return FittedModels(method, history, series).forecast(horizon)
