@@ -2,7 +2,8 @@
 
 The rows stay in blocks on the executors, each row with its residual. For every level of every
 tree, Spark sums residuals and counts per series, node, feature and cut, and the best cuts are
-chosen from those sums. Their size is bounded, whatever the number of rows.
+chosen from those sums. Their size is bounded, whatever the number of rows. Only the smaller child
+of each node is summed; the other has what is left of their parent's sums.
 
 That makes ``trees * depth`` small jobs over the same cached arrays. They run on an RDD, as MLlib's
 trees do, because planning a query for each would take longer than the work.
@@ -17,7 +18,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES
@@ -28,22 +29,28 @@ from ledgercast.models.trees import (
     Ensemble,
     cut_ranks,
     ensembles,
+    keep_heap,
     residual_unit,
     single_precision,
 )
-from ledgercast.operators.history import BLOCK_ROWS
-from ledgercast.operators.relational import number_rows
-from ledgercast.operators.skew import task_count
-from ledgercast.runtime import materialize
+from ledgercast.runtime import shared_folder
 
 # The most series to boost together. The sums of a level take up to 3 MB for each.
 MAX_SERIES = 32
 
-_ROWS_PER_CORE = 32_768
-_TREES_PER_CHECKPOINT = 10
+# Rows worked on at a time: few enough to stay in cache when summed, and more when searched.
+_SUMMED_ROWS = 30_000
+_SEARCHED_ROWS = 120_000
+_MIN_TASK_ROWS = 32_768
+_MAX_TASK_ROWS = 10_000_000
+_TREES_PER_UPDATE = 4
+_UPDATES_PER_CHECKPOINT = 10
+# Sums are merged in steps. One takes those of this many tasks, or of more if series are few.
 _SUMS_PER_MERGE = 8
+_SIGN_BIT = np.uint32(1 << 31)
 
-# A block is its series' index, and its rows' places, cuts reached per feature, and residuals.
+# A block is its series' index, and its rows' places, features and residuals. Once the cuts are
+# known, each feature is replaced by the last cut that it reaches.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # Per series: the occupied cells of node, offered feature and cut, and their residuals and counts.
 Sums = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -53,20 +60,21 @@ def boost_in_blocks(rows: DataFrame, params: Boosting) -> dict[int, Ensemble]:
     """The model of each of at most ``MAX_SERIES`` series.
 
     A row has a ``series`` number, a ``place`` by which it is drawn for trees, the ``FEATURES`` and
-    ``actual_revenue``.
+    ``actual_revenue``. ``rows`` are read twice, so they should come from a materialized table.
     """
     values = [f"double({name}) AS {name}" for name in (*FEATURES, "actual_revenue")]
-    rows = materialize(rows.selectExpr("series", "place", *values))
+    rows = rows.selectExpr("series", "place", *values)
     extremes = F.min("actual_revenue"), F.max("actual_revenue")
     ranges = rows.groupBy("series").agg(F.count("*"), *extremes)
     series, sizes, low, high = (c.to_numpy() for c in ranges.toArrow().sort_by("series").columns)
     if not len(series):
         return {}
-    index = F.array_position(F.lit(series.tolist()), F.col("series")) - 1
-    rows = rows.withColumn("series", index.cast("int"))
-    rows = rows.withColumn("size", F.lit(sizes.tolist())[F.col("series")].cast("long"))
-    cuts, unit = _cuts(rows, sizes), residual_unit(low, high)
-    blocks = _Blocks(_in_blocks(rows, cuts, low, unit, int(sizes.sum())))
+    shared_folder(rows.sparkSession)
+    unit = residual_unit(low, high)
+    pieces = _in_pieces(rows, series, low, unit, int(sizes.sum()))
+    cuts = _cuts(pieces.mapPartitions(partial(_joined, _SEARCHED_ROWS)), sizes)
+    encoded = pieces.mapPartitions(partial(_joined, _SUMMED_ROWS)).map(partial(_encoded, cuts))
+    blocks = _Blocks(encoded, len(series))
     try:
         mean = blocks.total(partial(_residual_sums, len(series)), operator.add) / sizes
         blocks.subtract([], np.rint(mean)[:, None])
@@ -78,12 +86,18 @@ def boost_in_blocks(rows: DataFrame, params: Boosting) -> dict[int, Ensemble]:
 
 
 class _Blocks:
-    """The cached blocks, checkpointed every few trees so that a lost executor costs little."""
+    """The cached blocks, checkpointed now and then so that a lost executor costs little.
 
-    def __init__(self, blocks: RDD):
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._updates = 0
-        self._merges = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)), 1)
+    Caching them anew costs more than applying a tree, so their residuals are updated only every
+    few trees. Until then those trees are ``pending``, and each job applies them to its own rows.
+    """
+
+    def __init__(self, blocks: RDD, series: int):
+        self.pending = ()
+        self._cached, self._updates = [], 0
+        self._cache(blocks)
+        per_merge = max(_SUMS_PER_MERGE, 2 * MAX_SERIES // series)
+        self._merges = max(math.ceil(math.log(blocks.getNumPartitions(), per_merge)), 1)
 
     def total(self, of_partition: Callable, add: Callable):
         total = self._cached[-1].mapPartitions(of_partition).treeReduce(add, self._merges)
@@ -92,73 +106,121 @@ class _Blocks:
 
     def subtract(self, levels: list, steps: np.ndarray) -> None:
         """Take from each row's residual the step of its leaf."""
-
-        def subtracted(block: Block) -> Block:
-            series, places, reached, residual = block
-            return series, places, reached, residual - steps[series, _nodes(block, levels)]
-
-        self._cached.append(self._cached[-1].map(subtracted).persist(StorageLevel.MEMORY_AND_DISK))
-        if self._updates % _TREES_PER_CHECKPOINT == 0:
-            self._cached[-1].checkpoint()
-        self._updates += 1
+        self.pending = (*self.pending, (levels, steps))
+        if len(self.pending) == _TREES_PER_UPDATE:
+            self._cache(self._cached[-1].map(partial(_subtracted, self.pending)))
+            if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+                self._cached[-1].checkpoint()
+            self.pending, self._updates = (), self._updates + 1
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
+    def _cache(self, blocks: RDD) -> None:
+        # At a serialized level, every job would have to decompress the blocks again.
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
-def _cuts(rows: DataFrame, sizes: np.ndarray) -> list[np.ndarray]:
-    """Per series and feature, the values at its ``cut_ranks``, from one distributed sort."""
-    each_feature = F.posexplode(F.array(*FEATURES)).alias("feature", "value")
-    values = rows.select("series", "size", "place", each_feature)
-    tasks = task_count(rows.sparkSession, len(FEATURES) * int(sizes.sum()))
-    numbered = number_rows(values, ["series", "feature", "value", "place"], "number", tasks)
-    firsts = 1 + len(FEATURES) * (np.cumsum(sizes) - sizes)
-    rank = (F.col("number") - F.lit(firsts.tolist())[F.col("series")]) % F.col("size")
-    is_cut = f"((rank * {MAX_CUTS} + size - 1) DIV size) * size DIV {MAX_CUTS} = rank"
-    found = numbered.withColumn("rank", rank).where(is_cut).select("number", "value").toArrow()
-    number, value = (column.to_numpy() for column in found.sort_by("number").columns)
-    features = np.arange(len(FEATURES))[:, None]
-    wanted = [first + features * size + cut_ranks(size) for first, size in zip(firsts, sizes)]
-    return [single_precision(value[number.searchsorted(numbers)]) for numbers in wanted]
-
-
-def _in_blocks(
-    rows: DataFrame, cuts: list[np.ndarray], low: np.ndarray, unit: np.ndarray, size: int
+
+def _in_pieces(
+    rows: DataFrame, series: np.ndarray, low: np.ndarray, unit: np.ndarray, size: int
 ) -> RDD:
-    """The blocks, with each target's distance from its series' lowest as the first residual."""
-
-    def encode(table: pa.Table) -> pa.Table:
-        series = table["series"][0].as_py()
-        reached = [
-            of_feature.searchsorted(single_precision(table[name].to_numpy()), "right") - 1
-            for name, of_feature in zip(FEATURES, cuts[series])
-        ]
-        units = np.rint((table["actual_revenue"].to_numpy() - low[series]) / unit[series])
-        arrays = table["place"].to_numpy(), np.array(reached, np.int16), units
-        return pa.table({"series": [series], "arrays": [[array.tobytes() for array in arrays]]})
-
-    def decode(row) -> Block:
-        places, reached, units = map(np.frombuffer, row.arrays, (np.int64, np.int16, np.float64))
-        return row.series, places, reached.reshape(len(FEATURES), -1), units
-
-    # A job over few rows is quickest on few tasks, and there are hundreds of jobs.
-    tasks = min(task_count(rows.sparkSession, size), 2 + size // _ROWS_PER_CORE)
-    block = F.expr(f"pmod(xxhash64(place), ceil(2 * size / {BLOCK_ROWS})) AS block")
-    keys = ["series", "block"]
-    groups = rows.select("*", block).repartition(tasks, *keys).groupBy(*keys)
-    return groups.applyInArrow(encode, "series long, arrays array<binary>").rdd.map(decode)
+    """The rows packed into arrays, by series, and dealt to the tasks that will keep them.
+
+    A target's distance from its series' lowest is its first residual.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, places, *features, target = map(np.asarray, batch.columns)
+            owner, features = series.searchsorted(numbers), single_precision(np.array(features))
+            for index in np.unique(owner).tolist():
+                own = owner == index
+                units = np.rint((target[own] - low[index]) / unit[index])
+                arrays = [part.tobytes() for part in (places[own], features.T[own], units)]
+                yield pa.record_batch({"series": [index], "rows": [len(units)], "arrays": [arrays]})
+
+    # There are hundreds of jobs, each quickest with one task per core, or fewer for few rows.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil(size / cores / _MAX_TASK_ROWS), 2 + size // _MIN_TASK_ROWS)
+    pieces = rows.mapInArrow(packed, "series long, rows long, arrays array<binary>")
+    pieces = pieces.repartition(tasks)
+    return (pieces.sortWithinPartitions("series") if len(series) > 1 else pieces).rdd
+
+
+def _joined(size: int, pieces: Iterable[Row]) -> Iterator[Block]:
+    """The pieces of one partition as blocks of about ``size`` rows."""
+
+    def block(series: int, few: list) -> Block:
+        parts = map(b"".join, zip(*few))
+        places, features, units = map(np.frombuffer, parts, (np.int64, np.float32, np.float64))
+        return series, places, features.reshape(len(places), -1).T.copy(), units
+
+    for series, own in groupby(pieces, operator.itemgetter(0)):
+        few, rows = [], 0
+        for piece in own:
+            if rows >= size:
+                yield block(series, few)
+                few, rows = [], 0
+            few.append(piece.arrays)
+            rows += piece.rows
+        yield block(series, few)
+
+
+def _cuts(blocks: RDD, sizes: np.ndarray) -> list[np.ndarray]:
+    """Per series and feature, exactly the values at its ``cut_ranks``, without a global sort.
+
+    The value at a rank is the largest that has no more rows below it than that rank. Each pass
+    counts the rows below three candidates, and so settles two more of its 32 bits.
+    """
+    in_order = _Blocks(blocks.map(lambda b: (b[0], np.sort(_sort_keys(b[2])))), len(sizes))
+    ranks = [cut_ranks(size)[:, None] for size in sizes]
+    found = [np.zeros((len(FEATURES), len(own)), np.uint32) for own in ranks]
+    try:
+        for shift in range(30, -1, -2):
+            tried = [own[..., None] | np.arange(1, 4, dtype=np.uint32) << shift for own in found]
+            for series, below in in_order.total(partial(_rows_below, tried), _added).items():
+                found[series] |= (below <= ranks[series]).sum(axis=2, dtype=np.uint32) << shift
+    finally:
+        in_order.release()
+    return [np.where(keys & _SIGN_BIT, keys ^ _SIGN_BIT, ~keys).view(np.float32) for keys in found]
+
+
+def _sort_keys(values: np.ndarray) -> np.ndarray:
+    """32-bit floats as unsigned integers in the same order, with NaN last."""
+    bits = values.view(np.uint32)
+    return np.where(values < 0, ~bits, bits | _SIGN_BIT)
+
+
+def _rows_below(tried: list[np.ndarray], blocks: Iterable[tuple]) -> Iterator[dict]:
+    counts = {}
+    for series, keys in blocks:
+        below = np.array(list(map(np.searchsorted, keys, tried[series])))
+        counts[series] = counts.get(series, 0) + below
+    yield counts
+
+
+def _added(some: dict, more: dict) -> dict:
+    return {series: some.get(series, 0) + more.get(series, 0) for series in some | more}
+
+
+def _encoded(cuts: list[np.ndarray], block: Block) -> Block:
+    series, places, features, residual = block
+    reached = [own.searchsorted(values, "right") - 1 for own, values in zip(cuts[series], features)]
+    return series, places, np.array(reached, np.int16), residual
 
 
 def _add_tree(
     blocks: _Blocks, cuts: list[np.ndarray], params: Boosting, tree: int, offer: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Grow one tree per series; return their split features, thresholds, gains and leaf steps."""
-    levels, gains = [], []
+    levels, gains, sums, smaller = [], [], None, None
     for level in range(params.depth):
-        sums = blocks.total(partial(_level_sums, params, tree, offer, levels), _merged)
+        of_partition = partial(_level_sums, params, tree, offer, blocks.pending, levels, smaller)
+        summed = blocks.total(of_partition, _merged)
+        sums = _with_siblings(summed, sums, smaller, len(offer)) if level else summed
         best = (_best_cuts(*sums[series], 1 << level, offer, params) for series in sorted(sums))
-        feature, cut, gain, steps = map(np.array, zip(*best))
+        feature, cut, gain, smaller, steps = map(np.array, zip(*best))
         levels, gains = [*levels, (feature, cut)], [*gains, gain]
     blocks.subtract(levels, steps)
     feature, cut = map(np.hstack, zip(*levels))
@@ -166,10 +228,26 @@ def _add_tree(
     return feature, np.where(feature == NO_SPLIT, np.inf, values), np.hstack(gains), steps
 
 
+def _with_siblings(summed: Sums, parents: Sums, smaller: np.ndarray, offered: int) -> Sums:
+    """The sums of a whole level, from those of the level above and of its ``smaller`` children."""
+    level, per_node = {}, offered * MAX_CUTS
+    for series, (cell, whole) in parents.items():
+        part = np.zeros_like(whole)
+        part[:, cell.searchsorted(summed[series][0])] = summed[series][1]
+        parent = cell // per_node
+        side = smaller[series][parent]
+        cells = np.hstack([cell + (parent + child) * per_node for child in (side, ~side)])
+        sums = np.hstack([part, whole - part])
+        occupied = np.flatnonzero(sums[1] > 0)
+        occupied = occupied[cells[occupied].argsort(kind="stable")]
+        level[series] = cells[occupied], sums.take(occupied, axis=1)
+    return level
+
+
 def _best_cuts(
     cell: np.ndarray, sums: np.ndarray, nodes: int, offer: np.ndarray, params: Boosting
 ) -> tuple[np.ndarray, ...]:
-    """The feature, cut and gain of each node of a level, and its children's steps as leaves.
+    """The feature, cut, gain and smaller child of each node, and its children's steps as leaves.
 
     Of equally good cuts, the one with the fewest rows on its left wins, and then the feature
     offered first. A node that gains nothing gets a cut that no row reaches.
@@ -192,25 +270,44 @@ def _best_cuts(
     feature[split], cut[split] = offer[choice[chosen]], reached[chosen + 1]
     on_left[:, split] = left[:, chosen]
     children = np.stack([on_left, whole - on_left], axis=-1).reshape(2, -1)
-    return feature, cut, gain, params.step(*children)
+    return feature, cut, gain, 2 * on_left[1] > whole[1], params.step(*children)
 
 
 def _level_sums(
-    params: Boosting, tree: int, offer: np.ndarray, levels: list, blocks: Iterable[Block]
+    params: Boosting,
+    tree: int,
+    offer: np.ndarray,
+    pending: tuple,
+    levels: list,
+    smaller: np.ndarray | None,
+    blocks: Iterable[Block],
 ) -> Iterator[Sums]:
-    """The sums of one partition's drawn rows; the blocks of a series follow each other."""
-    sums = {}
+    """The sums of one partition's drawn rows; the blocks of a series follow each other.
+
+    Below the root only the ``smaller`` children are summed, each under its parent's number. A
+    complex number carries a residual and a count, so that one pass adds up both.
+    """
+    keep_heap()
+    sums, parents = {}, 1 << max(len(levels) - 1, 0)
     for series, own_blocks in groupby(blocks, operator.itemgetter(0)):
-        pull, weight = dense = np.zeros((2, len(offer) * MAX_CUTS << len(levels)))
+        dense = np.zeros(parents * len(offer) * MAX_CUTS, complex)
         for block in own_blocks:
             _, places, reached, residual = block
-            drawn = np.flatnonzero(params.draws(tree, places))
-            histogram = _nodes(block, levels)[drawn] * len(offer) + np.arange(len(offer))[:, None]
-            cell = (histogram * MAX_CUTS + reached[offer].take(drawn, axis=1)).ravel()
-            np.add.at(pull, cell, np.tile(residual[drawn], len(offer)))
-            np.add.at(weight, cell, 1.0)
-        occupied = np.flatnonzero(weight > 0)
-        sums[series] = occupied.astype(np.int32), dense.take(occupied, axis=1)
+            parent = _nodes(block, levels[:-1])
+            if levels:
+                rows = np.flatnonzero(_in_child(block, parent, levels[-1], smaller[series]))
+                rows = rows.compress(params.draws(tree, places.take(rows)))
+            else:
+                rows = np.flatnonzero(params.draws(tree, places))
+            drawn = series, rows, reached.take(rows, axis=1), residual.take(rows)
+            _, _, reached, residual = _subtracted(pending, drawn)
+            first_cell = parent.take(rows).astype(np.intp) * (len(offer) * MAX_CUTS)
+            counted = residual + 1j
+            for choice, feature in enumerate(offer):
+                np.add.at(dense[choice * MAX_CUTS :], first_cell + reached[feature], counted)
+        occupied = np.flatnonzero(dense.imag > 0)
+        found = dense[occupied]
+        sums[series] = occupied.astype(np.int32), np.array([found.real, found.imag])
     yield sums
 
 
@@ -229,11 +326,27 @@ def _residual_sums(count: int, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
         yield np.bincount([series], [residual.sum()], count)
 
 
+def _subtracted(trees: tuple, block: Block) -> Block:
+    """A block with the steps of some trees, given as levels and steps, taken from its residuals."""
+    series, places, reached, residual = block
+    for levels, steps in trees:
+        residual = residual - steps[series].take(_nodes(block, levels))
+    return series, places, reached, residual
+
+
 def _nodes(block: Block, levels: list) -> np.ndarray:
     """Each row's node below the given levels of a tree, numbered from 0 within its level."""
-    series, places, reached, _ = block
-    node, row = np.zeros(len(places), np.intp), np.arange(len(places))
-    for feature, cut in levels:
-        first_value = feature[series].astype(np.intp) * len(places)
-        node = 2 * node + (reached.take(first_value[node] + row) >= cut[series][node])
+    node = np.zeros(len(block[1]), np.min_scalar_type(1 << len(levels)))
+    for depth, level in enumerate(levels):
+        node = node + node + _in_child(block, node, level, [True] * (1 << depth)).view(np.uint8)
     return node
+
+
+def _in_child(block: Block, node: np.ndarray, level: tuple, right: Iterable[bool]) -> np.ndarray:
+    """Whether each row goes on to a chosen child of its node: the ``right`` one, or the left."""
+    series, _, reached, _ = block
+    features, cuts = (part[series].tolist() for part in level)
+    chosen = np.zeros(len(node), bool)
+    for at, (feature, cut, is_right) in enumerate(zip(features, cuts, right)):
+        chosen |= (node == at) & (reached[feature] >= cut if is_right else reached[feature] < cut)
+    return chosen

@@ -51,9 +51,12 @@ class Boosting:
 
     def draws(self, tree: int, places: np.ndarray) -> np.ndarray:
         """Whether each row, known by its place in its series, is in a tree's sample."""
-        noise = (places.astype(np.uint64) + ((self.seed << 52) + (tree << 40)) % 2**64) * _INCREMENT
+        noise = places.astype(np.uint64)
+        noise += ((self.seed << 52) + (tree << 40)) % 2**64
+        noise *= _INCREMENT
         for multiplier, shift in zip(_MULTIPLIERS, (30, 27)):
-            noise = (noise ^ noise >> shift) * multiplier
+            noise ^= noise >> shift
+            noise *= multiplier
         return noise >> 32 < round(self.row_share * 2**32)
 
     def score(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -92,7 +95,7 @@ def boost(tables: Sequence[np.ndarray], params: Boosting) -> list[Ensemble]:
     Shorter tables are padded with weightless rows, and the random draws depend on a row's place
     alone, so no series' model depends on the others in its batch.
     """
-    _keep_heap()
+    keep_heap()
     batch = _Batch(tables, params)
     width, _, length = batch.values.shape
     grown = [
@@ -261,7 +264,7 @@ def _sums_so_far(
     return running
 
 
-def _keep_heap() -> None:
+def keep_heap() -> None:
     """Allocate and free one large block. After that glibc keeps freed memory for reuse instead of
     returning it to the system at every step, which takes about as long as the arithmetic."""
     np.empty(16 << 20, np.uint8)

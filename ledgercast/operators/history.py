@@ -17,7 +17,7 @@ from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
 from ledgercast.operators.relational import number_rows
-from ledgercast.operators.skew import GroupLookup, task_count
+from ledgercast.operators.skew import GroupLookup, sum_by_series, sum_task_count, task_count
 from ledgercast.runtime import materialize_and_measure, measured
 
 # The furthest that any feature looks back, in rows.
@@ -97,8 +97,9 @@ def monthly_history(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Hist
     """The history of each series' monthly totals, which is never longer than one block."""
     named = require_columns(lines, keys).where(has_names(keys))
     count, first_year = named.selectExpr("count(*)", "coalesce(year(min(period)), 0)").first()
-    tasks = task_count(lines.sparkSession, count)
-    rows = _whole_series(monthly_actuals(lines, keys), keys, ["period"], tasks, leak_free=False)
+    tasks = sum_task_count(lines.sparkSession, count)
+    months = sum_by_series(named, keys, lambda rows: monthly_actuals(rows, keys))
+    rows = _whole_series(months, keys, ["period"], tasks, leak_free=False)
     featured = as_doubles(rows).withColumns(calendar_features("period", first_year))
     return History(tuple(keys), first_year, featured)
 

@@ -1,12 +1,12 @@
 """Joins and task counts that keep work parallel when one group holds a large share of all rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.runtime import materialize_and_measure
+from ledgercast.runtime import estimated_bytes, materialize_and_measure
 
 # A group with more rows is joined in pieces of about this size.
 HOT_GROUP_ROWS = 50_000
@@ -15,6 +15,12 @@ HOT_GROUP_ROWS = 50_000
 MAX_PIECES = 10_000
 
 _ROWS_PER_TASK = 250_000
+# A table that is stored in fewer bytes is summed where it is read, without being counted first.
+_SMALL_TABLE_BYTES = 16 << 20
+# Series are counted in this many buckets, so that the counts are few however many series exist.
+_SERIES_BUCKETS = 8192
+# Large sums may take this many tasks, even in a session with fewer shuffle partitions.
+_SUM_TASKS = 200
 
 
 class GroupLookup:
@@ -95,3 +101,30 @@ def task_count(spark: SparkSession, rows: int) -> int:
     wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return min(wanted, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def sum_task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks over which ``sum_by_series`` deals ``rows`` rows."""
+    return max(task_count(spark, rows), min(rows // _ROWS_PER_TASK, _SUM_TASKS))
+
+
+def sum_by_series(
+    rows: DataFrame, keys: Sequence[str], totals: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``totals(rows)``, for an aggregation by ``keys`` and month that barely shrinks its rows.
+
+    Summing before the shuffle would make a task hold nearly all that it reads. So a large table
+    is first dealt by series to as many tasks as its rows call for. Only series with too many
+    rows for one task are summed where they are read; having few months, they do shrink. Finding
+    those takes one narrow pass.
+    """
+    if rows.isStreaming or estimated_bytes(rows) < _SMALL_TABLE_BYTES:
+        return totals(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SERIES_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    tasks = sum_task_count(rows.sparkSession, sum(sizes.values()))
+    hot = [number for number, size in sizes.items() if size > _ROWS_PER_TASK]
+    if not hot:
+        return totals(rows.repartition(tasks, *keys))
+    ordinary = rows.where(~bucket.isin(hot)).repartition(tasks, *keys)
+    return totals(ordinary).unionByName(totals(rows.where(bucket.isin(hot))))

@@ -53,6 +53,11 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of ``rows``, huge if it cannot tell. Starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint that outlives the loss of any executor."""
     shared_folder(rows.sparkSession)

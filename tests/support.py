@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgercast.operators import skew
 from ledgercast.sources.tables import SCHEMAS
 
 
@@ -76,6 +78,18 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_groups_per_task(rows: DataFrame, keys) -> int:
+    """The largest number of different ``keys`` in one partition."""
+    groups = rows.select(*keys, F.spark_partition_id().alias("task")).distinct()
+    return max(column(groups.groupBy("task").count(), "count"), default=0)
+
+
+def treat_as_large(monkeypatch) -> None:
+    """Have sums over small tables run as they do at scale."""
+    monkeypatch.setattr(skew, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 250)
+
+
 @contextlib.contextmanager
 def session_setting(spark, name: str, value):
     """Run a block with one session setting changed."""
