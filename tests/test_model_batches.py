@@ -17,6 +17,7 @@ MOST_MODELS = 160
 RESULT_ROWS = {
     "boosted_learning_curve": 200,
     "boosted_backtest": 12 * SERIES,
+    "boosted_holdout_metrics": SERIES,
 }
 
 
