@@ -18,6 +18,7 @@ RESULT_ROWS = {
     "boosted_learning_curve": 200,
     "boosted_backtest": 12 * SERIES,
     "boosted_holdout_metrics": SERIES,
+    "boosted_forecast_run": 12 * SERIES,
 }
 
 
