@@ -19,6 +19,7 @@ RESULT_ROWS = {
     "boosted_backtest": 12 * SERIES,
     "boosted_holdout_metrics": SERIES,
     "boosted_forecast_run": 12 * SERIES,
+    "retrain_changed_series": SERIES,
 }
 
 
