@@ -20,6 +20,7 @@ RESULT_ROWS = {
     "boosted_holdout_metrics": SERIES,
     "boosted_forecast_run": 12 * SERIES,
     "retrain_changed_series": SERIES,
+    "boosted_feature_importance": 8,
 }
 
 
