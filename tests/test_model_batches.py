@@ -21,6 +21,7 @@ RESULT_ROWS = {
     "boosted_forecast_run": 12 * SERIES,
     "retrain_changed_series": SERIES,
     "boosted_feature_importance": 8,
+    "boosted_score_saved_models": 12 * SERIES,
 }
 
 
