@@ -25,6 +25,7 @@ from ledgercast.operators.cleaning import (
 )
 from ledgercast.operators.features import with_line_metrics
 from ledgercast.operators.relational import stack
+from ledgercast.operators.skew import sum_by_series
 
 BOOKED_VALUES = ("actual_revenue", "cost", "transactions")
 
@@ -129,4 +130,8 @@ def _plans(budget: DataFrame) -> DataFrame:
 def _sum_cells(postings: DataFrame, *others: Column) -> DataFrame:
     amounts = {name: name for name in LEDGER_AMOUNTS if name in postings.columns}
     transactions = F.expr("sum(transactions) AS transactions")
-    return sum_amounts(postings, CELL, transactions, *others, **amounts)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return sum_amounts(rows, CELL, transactions, *others, **amounts)
+
+    return sum_by_series(postings, PRODUCT_KEYS, totals)
