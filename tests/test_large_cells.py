@@ -12,6 +12,7 @@ from tests.support import assert_same_table, most_groups_per_task, treat_as_larg
 CELL_QUERIES = [
     "monthly_executive_report",
     "merge_actuals_corrections",
+    "variance_drivers",
 ]
 
 
