@@ -85,6 +85,21 @@ class FittedModels:
         series = self.series if keep_training else self.series.drop("training")
         return replace(self, series=materialize(series))
 
+    def applied(self, horizon: int = HORIZON) -> "FittedModels":
+        """These models trained now, for just a ``forecast`` of this horizon and their test errors.
+
+        Only the predictions are kept, which are far smaller than the trees that made them.
+        """
+        if self.blocks is not None:
+            return self.materialized()
+        future = self.series.withColumn("rows", future_months(self.history.base_year, horizon))
+        predictions = {
+            f"predicted_{horizon}": self.method.predict("parameters", "rows"),
+            "predicted_tests": self.method.predict("parameters", "testing"),
+        }
+        series = future.withColumns(predictions).drop("training", "parameters", "rows")
+        return replace(self, series=materialize(series))
+
     def forecast(
         self, horizon: int = HORIZON, deviations: float = BOUND_DEVIATIONS, with_step: bool = False
     ) -> DataFrame:
@@ -94,7 +109,7 @@ class FittedModels:
         """
         future = self.series.withColumn("rows", future_months(self.history.base_year, horizon))
         margin = f"{deviations}D * spread"
-        return self._scored(future, "spread").select(
+        return self._scored(future, f"predicted_{horizon}", "spread").select(
             *self.history.keys,
             *(["row.step"] if with_step else []),
             month_label("row.period").alias("forecast_period"),
@@ -112,7 +127,8 @@ class FittedModels:
         """
         rows = "concat(testing, training)" if with_train_rmse else "testing"
         chosen = self.examples.withColumns({"rows": F.expr(rows), "tests": F.size("testing")})
-        scored = self._scored(chosen, "train_rows", "tests").selectExpr(
+        stored = None if with_train_rmse else "predicted_tests"
+        scored = self._scored(chosen, stored, "train_rows", "tests").selectExpr(
             "*",
             "IF(place < tests, row.actual_revenue, NULL) AS actual",
             "IF(place < tests, row.actual_revenue - prediction, NULL) AS error",
@@ -134,10 +150,13 @@ class FittedModels:
             metrics.append("bround(sqrt(avg(train_error * train_error)), 2) AS train_rmse")
         return scored.groupBy(*self.history.keys).agg(*map(F.expr, metrics))
 
-    def _scored(self, packed: DataFrame, *kept: str) -> DataFrame:
-        """One row per element of ``rows``: its ``place``, the ``row`` and its ``prediction``."""
-        names = [*self.history.keys, *kept]
-        predictions = self.method.predict("parameters", "rows")
+    def _scored(self, packed: DataFrame, stored: str | None, *kept: str) -> DataFrame:
+        """One row per element of ``rows``: its ``place``, the ``row`` and its ``prediction``.
+
+        Models that were ``applied`` have those predictions in the column ``stored``.
+        """
+        names, is_stored = [*self.history.keys, *kept], stored in packed.columns
+        predictions = F.col(stored) if is_stored else self.method.predict("parameters", "rows")
         pairs = F.posexplode(F.arrays_zip("rows", "predictions")).alias("place", "pair")
         unpacked = packed.withColumn("predictions", predictions).select(*names, pairs)
         return unpacked.selectExpr("*", "pair.rows AS row", "pair.predictions AS prediction")

@@ -63,6 +63,15 @@ class Boosting:
         """By how much a leaf would lower the penalized squared error of rows with these sums."""
         return pull**2 / (weight + self.l2_penalty)
 
+    def cut_scores(self, left: "_Sums", whole: "_Sums") -> np.ndarray:
+        """The ``score`` of both sides of each cut together, computed in place of ``left.pull``."""
+        scores, right = left.pull, whole.pull - left.pull
+        for pull, weight in ((scores, left.weight), (right, whole.weight - left.weight)):
+            np.square(pull, out=pull)
+            pull /= weight + self.l2_penalty
+        scores += right
+        return scores
+
     def step(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The value of a leaf whose rows have these sums, in whole units."""
         return np.rint(self.learning_rate * pull / (weight + self.l2_penalty))
@@ -199,42 +208,46 @@ class _Batch:
         sample = [part.take(drawn, axis=1).ravel() for part in rows]
         places = np.arange(self.weight.size).reshape(self.weight.shape)
         node = np.broadcast_to(self.series, places.shape)
+        sampled = places.take(drawn, axis=1)
+        owner = node.take(sampled)
 
         def node_sums(level: int) -> _Sums:
-            owner = node.take(drawn, axis=1).ravel()
-            return _Sums(*(np.bincount(owner, part, count << level) for part in sample))
+            return _Sums(*(np.bincount(owner.ravel(), part, count << level) for part in sample))
 
         levels = []
         for level in range(self.params.depth):
-            own_node = (node.take(drawn, axis=1) - (self.series << level)).astype(keys.dtype)
-            lined_up = np.sort(keys | own_node << 2 * self.bits)
+            lined_up = keys | (owner.astype(keys.dtype) & (1 << level) - 1) << 2 * self.bits
+            lined_up.sort()
             feature, threshold, gain = self._splits(lined_up, offer, node, rows, node_sums(level))
             levels.append([part.reshape(count, -1) for part in (feature, threshold, gain)])
-            value = self.values.take((feature * np.intp(places.size)).take(node) + places)
-            node = 2 * node + (value >= threshold.take(node))
+            value = _at(self.values, _at(feature * np.intp(places.size), node) + places)
+            node = 2 * node + (value >= _at(threshold, node))
+            owner = _at(node, sampled)
 
         step = self.params.step(*node_sums(self.params.depth))
-        self.residual -= step.take(node)
+        self.residual -= _at(step, node)
         return *map(np.hstack, zip(*levels)), step.reshape(count, -1)
 
     def _splits(
         self, keys: np.ndarray, offer: np.ndarray, node: np.ndarray, rows: _Sums, nodes: _Sums
     ) -> tuple[np.ndarray, ...]:
         """The feature, threshold and gain of the best cut in every node of one level."""
-        place = (keys & (1 << self.bits) - 1) + self.series * node.shape[1]
-        owner = node.take(place[0])
+        place = keys & (1 << self.bits) - 1
+        place += (self.series * node.shape[1]).astype(keys.dtype).repeat(keys.shape[2], axis=1)
+        place = place.astype(np.intp)
+        owner = _at(node, place[0])
         # Rows of equal weight add up alike in every feature's order, so one order serves for all.
         weighed = place[:1] if self.unweighted else place
         left = _Sums(
             _sums_so_far(rows.pull, nodes.pull, place, owner),
             _sums_so_far(rows.weight, nodes.weight, weighed, owner),
         )
-        right = _Sums(*(whole.take(owner) - part for whole, part in zip(nodes, left)))
-        score = self.params.score(*left) + self.params.score(*right)
+        score = self.params.cut_scores(left, _Sums(*(_at(whole, owner) for whole in nodes)))
 
         # A cut must lie between two rows that are in the same node and differ in rank.
-        change = np.zeros(keys.shape, keys.dtype)
-        np.bitwise_xor(keys[..., :-1], keys[..., 1:], out=change[..., :-1])
+        change = np.empty(keys.shape, keys.dtype)
+        np.bitwise_xor(keys.ravel()[:-1], keys.ravel()[1:], out=change.ravel()[:-1])
+        change[..., -1:] = 0
         score *= (change >= 1 << self.bits) & (change < 1 << 2 * self.bits)
         score, place = score.reshape(len(offer), -1), place.reshape(len(offer), -1)
 
@@ -243,9 +256,9 @@ class _Batch:
         best = np.zeros(len(nodes.pull))
         np.maximum.at(best, owner, candidate)
         gain = np.maximum(best - self.params.score(*nodes), 0)
-        winners = np.flatnonzero(candidate == np.where(gain > 0, best, -1).take(owner))
+        winners = np.flatnonzero(candidate == _at(np.where(gain > 0, best, -1), owner))
         cut = winners[np.diff(owner.take(winners), prepend=-1) > 0]
-        choice = score[:, cut].argmax(axis=0)
+        choice = score.take(cut, axis=1).argmax(axis=0)
 
         feature = np.full(len(gain), NO_SPLIT, np.int8)
         threshold = np.full(len(gain), np.inf, np.float32)
@@ -259,11 +272,16 @@ def _sums_so_far(
 ) -> np.ndarray:
     """The running sum along lined-up rows, starting afresh in each node."""
     per_series = of_nodes.reshape(len(of_rows), -1)
-    running = of_rows.take(place).cumsum(axis=2)
-    running -= (per_series.cumsum(axis=1) - per_series).take(owner)
+    running = _at(of_rows, place).cumsum(axis=2)
+    running -= _at(per_series.cumsum(axis=1) - per_series, owner)
     return running
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat places that are known to exist; wrapping is quicker than checking."""
+    return values.take(places, mode="wrap")
+
+
 def keep_heap() -> None:
     """Allocate and free one large block. After that glibc keeps freed memory for reuse instead of
     returning it to the system at every step, which takes about as long as the arithmetic."""

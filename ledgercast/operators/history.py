@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgercast.columns import FEATURES, SERIES_KEYS, TRAILING_FEATURES, quoted
-from ledgercast.functions.money import Ties, as_doubles, cents_and_rest, mean_of_cents, sum_amounts
+from ledgercast.functions.money import (
+    Ties,
+    as_doubles,
+    as_exact,
+    cents_and_rest,
+    mean_of_cents,
+    sum_amounts,
+)
 from ledgercast.functions.periods import calendar_features
 from ledgercast.operators.cleaning import has_names, require_columns
 from ledgercast.operators.relational import number_rows
@@ -96,12 +103,13 @@ def features_and_history(
 def monthly_history(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> History:
     """The history of each series' monthly totals, which is never longer than one block."""
     named = require_columns(lines, keys).where(has_names(keys))
-    count, first_year = named.selectExpr("count(*)", "coalesce(year(min(period)), 0)").first()
-    tasks = sum_task_count(lines.sparkSession, count)
     months = sum_by_series(named, keys, lambda rows: monthly_actuals(rows, keys))
-    rows = _whole_series(months, keys, ["period"], tasks, leak_free=False)
-    featured = as_doubles(rows).withColumns(calendar_features("period", first_year))
-    return History(tuple(keys), first_year, featured)
+    return _months_arranged(months, named, keys)
+
+
+def history_of_totals(months: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> History:
+    """The ``monthly_history`` of rows that are ``monthly_actuals`` already."""
+    return _months_arranged(as_exact(months, "actual_revenue"), months, keys)
 
 
 def monthly_actuals(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -147,6 +155,15 @@ def _line_order(lines: DataFrame) -> list[str]:
     return ["period", "line_id" if "line_id" in lines.columns else "actual_revenue"]
 
 
+def _months_arranged(months: DataFrame, source: DataFrame, keys: Sequence[str]) -> History:
+    """Count the ``source`` of the totals rather than them, so that they are summed only once."""
+    count, first_year = source.selectExpr("count(*)", "coalesce(year(min(period)), 0)").first()
+    tasks = sum_task_count(months.sparkSession, count)
+    rows = _whole_series(months, keys, ["period"], tasks, leak_free=False)
+    featured = as_doubles(rows).withColumns(calendar_features("period", first_year))
+    return History(tuple(keys), first_year, featured)
+
+
 def _all_arranged(lines: DataFrame, keys: Sequence[str]) -> History:
     """Each line with a null name is a series of its own, so that they do not gather in a task."""
     alone = F.when(~has_names(keys), F.xxhash64(*_line_order(lines)))

@@ -17,7 +17,8 @@ from ledgercast.models.evaluation import COMPARED
 from ledgercast.models.fitted import FittedModels
 from ledgercast.operators import kpi
 from ledgercast.operators.cleaning import clean_lines, has_names, require_columns
-from ledgercast.operators.history import monthly_actuals, monthly_history
+from ledgercast.operators.history import history_of_totals, monthly_actuals
+from ledgercast.operators.skew import sum_by_series
 from ledgercast.plans.forecast_run import log_holdout, log_skipped, stacked_forecasts, train_all
 from ledgercast.plans.warehouse_run import ACTUALS_TABLE, FORECASTS_TABLE, within_lookback
 from ledgercast.runtime import materialize, materialize_and_measure, run_together
@@ -36,7 +37,9 @@ def publish_run(spark: SparkSession, settings: Settings, as_of: date) -> DataFra
     """
     keys, target = list(settings.series_keys), open_warehouse(spark, settings.warehouse)
     actuals = open_warehouse(spark, settings.source).read(ACTUALS_TABLE)
-    months, fitted = _trained(_run_lines(actuals, as_of, settings), settings)
+    months, untrained = _models(_run_lines(actuals, as_of, settings), settings)
+    horizon = settings.forecast_horizon_months
+    fitted = run_together(spark, *(partial(models.applied, horizon) for models in untrained))
     issued_at = datetime.combine(as_of + timedelta(days=1), time(), UTC)
     this_run = F.col("issued_at") == issued_at
     forecasts = stacked_forecasts(fitted, settings).withColumn("issued_at", F.lit(issued_at))
@@ -121,7 +124,8 @@ class ModelStore:
                 late = lines.where(f"loaded_at > timestamp_micros({covered})")
         loads = F.expr("count(*) AS late_rows"), F.expr("max(loaded_at) AS loaded_at")
         changed = materialize(late.groupBy(*self.keys).agg(*loads))
-        _, fitted = _trained(lines, self.settings, only=changed)
+        _, untrained = _models(lines, self.settings, only=changed)
+        fitted = run_together(actuals.sparkSession, *(models.materialized for models in untrained))
         values = F.struct("forecast_period", "model", *FORECAST_AMOUNTS)
         forecasts = (
             stacked_forecasts(fitted, self.settings)
@@ -189,12 +193,11 @@ def _run_lines(actuals: DataFrame, as_of: date, settings: Settings) -> DataFrame
     return lines.where(has_names(settings.series_keys)).where(f"period <= DATE '{as_of}'")
 
 
-def _trained(
+def _models(
     lines: DataFrame, settings: Settings, only: DataFrame | None = None
 ) -> tuple[DataFrame, list[FittedModels]]:
     """The monthly totals of all series, or of those in ``only``, and each method's models."""
     keys = list(settings.series_keys)
-    months = as_doubles(monthly_actuals(lines, keys))
+    months = as_doubles(sum_by_series(lines, keys, partial(monthly_actuals, keys=keys)))
     months = materialize(months if only is None else months.join(only, keys, "left_semi"))
-    untrained = train_all(monthly_history(months, keys), settings)
-    return months, run_together(lines.sparkSession, *(models.materialized for models in untrained))
+    return months, train_all(history_of_totals(months, keys), settings)
